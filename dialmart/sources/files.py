@@ -37,9 +37,7 @@ class Location:
         """Sorted names of a folder's entries, without the hidden ones that Spark skips too."""
         if not self.exists():
             return []
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
-        names = (path.rsplit("/", 1)[-1] for path in listing.split("\0") if path)
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def files(self) -> Iterator["Location"]:
