@@ -62,6 +62,12 @@ def days_between(first: date, last: date) -> list[date]:
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]
 
 
+def shift_month(day: date, months: int) -> date:
+    """The first day of the month that lies `months` after the month of `day`."""
+    years, month = divmod(day.month - 1 + months, 12)
+    return date(day.year + years, month + 1, 1)
+
+
 def month_ends(first: date, last: date) -> list[date]:
     """The last days of the months that end from `first` through `last`."""
     return [day for day in days_between(first, last) if (day + timedelta(days=1)).day == 1]

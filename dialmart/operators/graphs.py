@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,9 +75,6 @@ def _task_merger() -> Callable:
     """The work of one task. It is a closure so that executors need not have this package installed."""
 
     def merge(batches):
-        import numpy as np
-        import pyarrow as pa
-
         batches = list(batches)
         if not batches:
             return

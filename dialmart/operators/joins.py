@@ -1,4 +1,4 @@
-"""The join that every job uses where a key can be hot."""
+"""Joins between two growing tables in which one key can be hot."""
 
 import zlib
 from collections.abc import Sequence

@@ -15,9 +15,10 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], c
     """The first `count` rows of each key by `order`, numbered from 1 in column `rank`.
 
     Spark applies the limit before the shuffle too (`WindowGroupLimit`), so a hot key sends only
-    `count` rows from each task to the one that ranks it.
+    `count` rows from each task to the one that ranks it. A hash leads the keys because Spark sorts
+    by the first eight bytes, in which order numbers hardly differ.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 

@@ -10,8 +10,6 @@ from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days
 from dialmart.sources.warehouse import Warehouse
 
-_MOST_WRITES_PER_MONTH = 200
-
 
 class RunningTable:
     """A table by `data_dt` that always equals `summarise` over all the evidence taken in so far.
@@ -35,24 +33,27 @@ class RunningTable:
         self._summarise = summarise
         self._groups = tuple(groups)
 
+    def last_batch(self) -> int:
+        """The number of the last batch that the result includes; -1 before the first."""
+        return self.result.notes().get("batch", -1)
+
     def absorb(self, evidence: DataFrame, batch: int, **notes) -> None:
         """Take in a batch; numbers must rise. Repeating the call, even after a failure, counts nothing twice."""
-        progress = self.result.notes()
-        done = progress.get("batch", -1)
+        done, started = self.last_batch(), self.evidence.notes().get("batch", -1)
         if batch <= done:
             return
-        if batch > self.evidence.notes().get("batch", -1):
+        if started == done:
             marks = {"batch": F.lit(batch).cast("bigint"), "evidence_month": month_of("data_dt")}
             self.evidence.append(evidence.withColumns(marks), batch=batch)
+        elif started != batch:
+            raise ValueError(f"batch {started} was interrupted and must be repeated before batch {batch}")
 
-        pending = self.evidence.read(since=progress.get("evidence_version", 0)).where(F.col("batch") > done)
-        notes |= {"batch": batch, "evidence_version": self.evidence.version()}
-        if progress:
-            days = distinct_days(pending, "data_dt")
-            self.result.replace_partitions(self._updated_days(pending, days), days, **notes)
+        pending = self.evidence.read_last_write()
+        if done < 0:
+            self.result.replace(self._summarise(pending), batch=batch, **notes)
         else:
-            self.result.replace(self._summarise(pending), **notes)
-        self.evidence.compact(_MOST_WRITES_PER_MONTH)
+            days = distinct_days(pending, "data_dt")
+            self.result.replace_partitions(self._updated_days(pending, days), days, batch=batch, **notes)
 
     def _updated_days(self, pending: DataFrame, days: list) -> DataFrame:
         known = self.evidence.read({day.replace(day=1) for day in days}).where(F.col("data_dt").isin(days))

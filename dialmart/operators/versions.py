@@ -2,13 +2,17 @@
 
 A version holds from its start date up to, but not on, its end date. People are matched on
 `person`, the lower-cased agent id. Versions of one person may overlap; where only one is wanted,
-the latest start wins, then the greatest key.
+the latest start wins, then the greatest key. Overlaps are settled within the roster, before it
+meets the far larger sales, so that no sale is multiplied and then reduced again.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import column
+from dialmart.functions.sales import TENURE_BUCKETS, tenure_bucket
 from dialmart.operators.joins import lookup
 
 START, END = "effective_start_date", "effective_end_date"
@@ -21,7 +25,7 @@ def usable_versions(roster: DataFrame) -> DataFrame:
 
 
 def valid_on(day: Column | str) -> Column:
-    """Whether a version holds on `day`."""
+    """Whether a version or span holds on `day`."""
     return (F.col(START) <= column(day)) & (column(day) < F.col(END))
 
 
@@ -30,25 +34,50 @@ def of_newest_version(value: Column | str) -> Column:
     return F.max_by(value, F.struct(START, "agent_roster_key"))
 
 
-def versions_by_day(rows: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every version that holds on each distinct `person` and `data_dt` of `rows`.
+def timeline(versions: DataFrame, *attributes: Column | str) -> DataFrame:
+    """Cut each person's history into spans that do not overlap, wherever a version starts or ends.
 
-    Intervals are tested once per person and day, not once per row, so a shared login with a
-    third of all sales costs no more here than any other agent.
+    A span has the number of `versions` that hold in it and the `attributes` of the winner. The
+    window runs over a person's distinct dates, so the calendar bounds it.
     """
-    days = rows.select("person", "data_dt").distinct()
-    return lookup(days, usable_versions(roster), "person", "inner", where=valid_on("data_dt"))
+    turns = versions.select("person", F.explode(F.array(START, END)).alias("since")).distinct()
+    spans = turns.withColumn("until", F.lead("since").over(Window.partitionBy("person").orderBy("since")))
+    return (
+        lookup(versions, spans, "person", "inner", where=valid_on("since"))
+        .groupBy("person", "since", "until")
+        .agg(F.count("*").alias("versions"), of_newest_version(F.struct(*attributes)).alias("winner"))
+        .select("person", F.col("since").alias(START), F.col("until").alias(END), "versions", "winner.*")
+    )
 
 
 def with_version(rows: DataFrame, roster: DataFrame, *attributes: Column | str) -> DataFrame:
-    """Add `attributes` of the winning version on each row's `data_dt`, and the number of `versions`.
+    """Add `attributes` of the version that wins for each row's `person` and `data_dt`, and the number of `versions`.
 
     No row is multiplied or lost; without a version the added columns are null.
     """
-    winners = (
-        versions_by_day(rows, roster)
-        .groupBy("person", "data_dt")
-        .agg(F.count("*").alias("versions"), of_newest_version(F.struct(*attributes)).alias("winner"))
-        .select("person", "data_dt", "versions", "winner.*")
-    )
-    return lookup(rows, winners, ["person", "data_dt"])
+    spans = timeline(usable_versions(roster), *attributes)
+    return lookup(rows, spans, "person", where=valid_on("data_dt")).drop(START, END)
+
+
+def number_periods(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give intervals that touch or overlap one `period` number; `starts` has one row per key and start date."""
+    in_order = Window.partitionBy(*keys).orderBy(START)
+    reach = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = starts.withColumn("after_gap", F.col(START) > reach)
+    return marked.withColumn("period", F.count_if("after_gap").over(in_order)).drop("after_gap")
+
+
+def split_by_tenure(versions: DataFrame) -> DataFrame:
+    """Cut versions where their agent enters another tenure bucket, and name each piece's `tenure_bucket`."""
+    steps = [F.least(F.greatest(F.date_add("lob_start_dt", days), START), END) for _, days in TENURE_BUCKETS]
+    pieces = F.arrays_zip(F.array(START, *steps).alias(START), F.array(*steps, END).alias(END))
+    cut = versions.select(*versions.drop(START, END).columns, F.inline(pieces))
+    return cut.where(F.col(START) < F.col(END)).withColumn("tenure_bucket", tenure_bucket(START))
+
+
+def tenure_periods(roster: DataFrame) -> DataFrame:
+    """The longest periods in which some version puts a `person` in a `tenure_bucket`."""
+    keys = ("person", "tenure_bucket")
+    starts = split_by_tenure(usable_versions(roster)).groupBy(*keys, START).agg(F.max(END).alias(END))
+    periods = number_periods(starts, keys).groupBy(*keys, "period")
+    return periods.agg(F.min(START).alias(START), F.max(END).alias(END)).drop("period")

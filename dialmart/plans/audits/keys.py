@@ -19,7 +19,7 @@ def business_key_collisions(spark: SparkSession, source_dir: str, **options) ->
     """
     warehouse = Warehouse(spark, source_dir, **options)
     lengths = [f"{piece}_length" for piece in KEY_PIECES]
-    keyed = lookup(warehouse.all_sales(), warehouse.product_file(), "css_product_id", "inner").select(
+    keyed = warehouse.all_sales().join(warehouse.product_file(), "css_product_id").select(
         business_key("prod_name").alias("core_sales_id"),
         "sale_rec_id",
         "sold_ban",

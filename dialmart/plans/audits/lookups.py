@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
 from dialmart.functions.measures import or_zero, ratio, sum_if
+from dialmart.operators.calls import CALL
 from dialmart.operators.joins import flag_matches, lookup
-from dialmart.operators.versions import versions_by_day
-from dialmart.plans.warehouse.unified import CALL
+from dialmart.operators.versions import with_version
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -15,23 +15,17 @@ def sale_reference_gaps(spark: SparkSession, source_dir: str, **options) -> Data
     """Count per feed and month the sales whose call, product or roster version is missing or ambiguous."""
     warehouse = Warehouse(spark, source_dir, **options)
     sales = warehouse.booked_sales().withColumn("person", F.lower("agent_id"))
-    versions = versions_by_day(sales, warehouse.source("agent_roster_scd")).groupBy("person", "data_dt").count()
     flagged = flag_matches(sales, warehouse.product_file(), "css_product_id", "has_product")
+    flagged = with_version(flagged, warehouse.source("agent_roster_scd"), "agent_roster_key")
     flagged = flag_matches(flagged, warehouse.all_calls(), CALL, "has_call")
-    alike = flagged.groupBy("feed", "person", "data_dt", "has_call", "has_product").agg(F.count("*").alias("rows"))
-
-    has_call, has_product, matches = F.col("has_call"), F.col("has_product"), or_zero("count")
-    return (
-        lookup(alike, versions, ["person", "data_dt"])
-        .groupBy("feed", month_of("data_dt").alias("month"))
-        .agg(
-            F.sum("rows").alias("sale_rows"),
-            sum_if(~has_call, "rows").alias("no_call"),
-            sum_if(~has_product, "rows").alias("no_product"),
-            sum_if(matches == 0, "rows").alias("no_roster"),
-            sum_if(matches > 1, "rows").alias("many_roster"),
-            sum_if(has_call & has_product & (matches == 1), "rows").alias("clean_rows"),
-        )
+    has_call, has_product, versions = F.col("has_call"), F.col("has_product"), or_zero("versions")
+    return flagged.groupBy("feed", month_of("data_dt").alias("month")).agg(
+        F.count("*").alias("sale_rows"),
+        F.count_if(~has_call).alias("no_call"),
+        F.count_if(~has_product).alias("no_product"),
+        F.count_if(versions == 0).alias("no_roster"),
+        F.count_if(versions > 1).alias("many_roster"),
+        F.count_if(has_call & has_product & (versions == 1)).alias("clean_rows"),
     )
 
 

@@ -39,7 +39,7 @@ def frequent_bundles(
     """
     warehouse = Warehouse(spark, source_dir, **options)
     named = warehouse.product_map().dropna(subset="prod_name_fr")
-    lines = lookup(warehouse.current_sales().where(F.col("order_id") != ""), named, "css_product_id", "inner")
+    lines = warehouse.current_sales().where(F.col("order_id") != "").join(named, "css_product_id")
     per_order = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("prod_name_fr")).alias("items"))
     orders = materialize(per_order.select("items"))
 

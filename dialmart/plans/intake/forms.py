@@ -46,16 +46,17 @@ def read_forms(messages: DataFrame) -> DataFrame:
             **{name: _plain_text(name) for name in ("sold_ban", "sold_at", "product_id", "quantity")},
         }
     )
-    typed = texts.withColumns(
-        {
-            **{name: readable_integer(name) for name in ("sold_ban", "product_id", "quantity")},
-            "line_no": F.col("position") + 1,
-            "agent": F.lower("agent"),
-            "sold_at": _by_vertical(lambda layout: layout.read_time(F.col("sold_at"))),
-        }
+    line = F.struct(
+        (F.col("position") + 1).alias("line_no"),
+        "order_id",
+        F.lower("agent").alias("agent"),
+        _by_vertical(lambda layout: layout.read_time(F.col("sold_at"))).alias("sold_at"),
+        *[readable_integer(name).alias(name) for name in ("sold_ban", "product_id", "quantity")],
     )
+    # Filters on a generator's output stay above it. Pushed further, each would parse the form anew.
+    typed = texts.select(*messages.columns, "form", F.inline(F.array(line))).withColumn("reason", _reason())
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return typed.withColumn("reason", _reason()).select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
+    return typed.select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
 
 
 def accepted_lines(forms: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from dialmart.sources.warehouse import Warehouse
 
 SCHEMA = SCHEMAS["sales_current"]
 
-# Export files follow RFC 4180. An empty field is null, and a quoted empty field is empty text.
+# How export files are written. Quotes are doubled, an empty field is null, and a quoted one is empty text.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -47,12 +47,12 @@ class ExportLoader:
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self._table = warehouse.table("sales_raw", partition_by="outcome")
+        self._table = warehouse.table("sales_raw")
 
     def load(self, delivery: str) -> Receipt:
         """Load the new files in or below `delivery`; one with another header is refused and may be sent again."""
         known = set(self.loaded_files())
-        offered = list(Location(self._spark, delivery).qualified().files())
+        offered = Location(self._spark, delivery).files()
         new = [file for file in offered if file.uri not in known]
         with ThreadPoolExecutor(_HEADER_READERS) as readers:
             fits = dict(zip((file.uri for file in new), readers.map(_has_declared_header, new), strict=True))
@@ -71,11 +71,11 @@ class ExportLoader:
 
     def rows(self) -> DataFrame:
         """The raw table, with every value as delivered."""
-        return self._table.read(["loaded"]).select(*SCHEMA.names)
+        return self._table.read().where(F.col("malformed_line").isNull()).select(*SCHEMA.names)
 
     def malformed_lines(self) -> DataFrame:
         """The lines that did not fit the schema, each with its `source_file`."""
-        return self._table.read(["malformed"]).select("source_file", "malformed_line")
+        return self._table.read().dropna(subset="malformed_line").select("source_file", "malformed_line")
 
     def _parse(self, files: list[str]) -> DataFrame:
         schema = StructType([*SCHEMA.fields, StructField("malformed_line", StringType())])
@@ -84,12 +84,8 @@ class ExportLoader:
         reader = self._spark.read.schema(schema).options(
             **DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="malformed_line"
         )
-        return reader.csv(files).withColumns(
-            {
-                "source_file": F.col("_metadata.file_path"),
-                "outcome": F.when(F.col("malformed_line").isNull(), "loaded").otherwise("malformed"),
-            }
-        )
+        lines = reader.csv([Location(self._spark, uri).pattern for uri in files])
+        return lines.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def _has_declared_header(file: Location) -> bool:

@@ -30,11 +30,8 @@ class IncrementalFact:
         applied = self.applied_loads()
         if number in applied:
             return
-        started = self._running.evidence.notes().get("batch", -1)
-        if number < max(started, 0):
+        if number <= self._running.last_batch():
             raise ValueError(f"load {number} is out of order: loads are numbered upwards from 0")
-        if number != started and started not in (-1, *applied):
-            raise ValueError(f"load {started} was interrupted and must be applied again before load {number}")
         rules = self._warehouse.rules
         items = fact_items(self._warehouse, reportable_sales(load, rules), few_sales=bool(applied))
         # A day counts as touched even if the fact's filters keep none of the load's rows for it.

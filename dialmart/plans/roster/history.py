@@ -4,15 +4,12 @@ Versions are grouped by their dates before any window runs over them, so the cal
 window's rows even if one id has a large share of the roster.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import each_day
-from dialmart.functions.sales import TENURE_BUCKETS, tenure_bucket
 from dialmart.operators.joins import lookup
-from dialmart.operators.versions import END, START, usable_versions, with_version
+from dialmart.operators.versions import END, START, number_periods, split_by_tenure, timeline, usable_versions
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -37,8 +34,8 @@ def roster_interval_audit(spark: SparkSession, source_dir: str, **options) -> Da
         .when(start > reach, "gap")
     )
     days = F.when(reach.isNotNull(), F.abs(F.datediff(F.least(reach, end), start)))
-    audited = lookup(versions, intervals, ["agent", START, END])
-    return audited.select("agent_roster_key", "agent", problem.alias("problem"), days.alias("days")).dropna(subset="problem")
+    audited = lookup(versions, intervals, ["agent", START, END]).withColumns({"problem": problem, "days": days})
+    return audited.select("agent_roster_key", "agent", "problem", "days").dropna(subset="problem")
 
 
 def roster_history_compaction(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -50,11 +47,8 @@ def roster_history_compaction(spark: SparkSession, source_dir: str, **options) -
     starts = versions.groupBy(*assignment, START).agg(
         F.max(END).alias(END), F.count("*").alias("versions"), F.min("agent_roster_key").alias("first_key")
     )
-    in_order = Window.partitionBy(*assignment).orderBy(START)
-    reach = F.max(END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        starts.withColumn("after_gap", F.col(START) > reach)
-        .withColumn("period", F.count_if("after_gap").over(in_order))
+        number_periods(starts, assignment)
         .groupBy(*assignment, "period")
         .agg(
             F.min("first_key").alias("first_key"),
@@ -66,19 +60,19 @@ def roster_history_compaction(spark: SparkSession, source_dir: str, **options) -
     )
 
 
-def staff_moves(roster: DataFrame, first: date, last: date) -> DataFrame:
-    """Each person's `seat` (program, location, tenure) and `old_seat` on the days on which it can change.
-
-    Days outside the range are moved to its edge: the day before `first` or the day after `last`.
-    """
-    eve, morrow = F.lit(first - timedelta(days=1)), F.lit(last + timedelta(days=1))
-    turns = F.array(START, END, *[F.date_add("lob_start_dt", begins) for _, begins in TENURE_BUCKETS])
-    days = usable_versions(roster).select("person", F.explode(turns).alias("day")).dropna()
-    days = days.select("person", F.least(F.greatest("day", eve), morrow).alias("data_dt")).distinct()
-    placed = with_version(days, roster, "program", "location", tenure_bucket("data_dt").alias("tenure_bucket"))
-    on_staff = F.col("versions").isNotNull() & (F.col("data_dt") < morrow)
-    seated = placed.withColumn("seat", F.when(on_staff, F.struct("program", "location", "tenure_bucket")))
-    return seated.withColumn("old_seat", F.lag("seat").over(Window.partitionBy("person").orderBy("data_dt")))
+def staff_changes(roster: DataFrame) -> DataFrame:
+    """Per `seat` (program, location, tenure) and day `since`: the net `change` in people, and how many `joined`."""
+    seat = F.struct("program", "location", "tenure_bucket").alias("seat")
+    spans = split_by_tenure(timeline(usable_versions(roster), "program", "location", "lob_start_dt"))
+    was_on_staff = F.lag(END).over(Window.partitionBy("person").orderBy(START)).eqNullSafe(F.col(START))
+    arrival = F.struct(F.col(START).alias("since"), F.lit(1).alias("change"), F.col("is_new").alias("joins"))
+    departure = F.struct(F.col(END).alias("since"), F.lit(-1).alias("change"), F.lit(False).alias("joins"))
+    return (
+        spans.withColumn("is_new", ~was_on_staff)
+        .select(seat, F.inline(F.array(arrival, departure)))
+        .groupBy("seat", "since")
+        .agg(F.sum("change").alias("change"), F.count_if("joins").alias("joined"))
+    )
 
 
 def roster_headcount_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -87,22 +81,17 @@ def roster_headcount_daily(spark: SparkSession, source_dir: str, **options) -> D
     Arrivals and departures are summed and accumulated, so no person is written out once per day.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    rules = warehouse.rules
-    moves = staff_moves(warehouse.source("agent_roster_scd"), rules.period_start, rules.period_end)
-    arrival = F.struct("seat", F.lit(1).alias("change"), F.col("old_seat").isNull().alias("joins"))
-    departure = F.struct(F.col("old_seat").alias("seat"), F.lit(-1).alias("change"), F.lit(False).alias("joins"))
-    changes = (
-        moves.select(F.col("data_dt").alias("since"), F.inline(F.array(arrival, departure)))
-        .where(F.col("seat").isNotNull())
-        .groupBy("seat", "since")
-        .agg(F.sum("change").alias("change"), F.count_if("joins").alias("joined"))
+    rules, in_order = warehouse.rules, Window.partitionBy("seat").orderBy("since")
+    levels = staff_changes(warehouse.source("agent_roster_scd")).withColumns(
+        {
+            "headcount": F.sum("change").over(in_order),
+            "first": F.greatest("since", F.lit(rules.period_start)),
+            "last": F.least(F.date_sub(F.lead("since").over(in_order), 1), F.lit(rules.period_end)),
+        }
     )
-    in_order = Window.partitionBy("seat").orderBy("since")
-    levels = changes.withColumns({"headcount": F.sum("change").over(in_order), "until": F.lead("since").over(in_order)})
     joiners = F.when(F.col("data_dt") == F.col("since"), F.col("joined")).otherwise(0)
     return (
-        levels.where(F.col("headcount") > 0)
-        .withColumn("data_dt", each_day(F.col("since"), F.date_sub("until", 1)))
-        .where(F.col("data_dt") >= rules.period_start)
+        levels.where((F.col("headcount") > 0) & (F.col("first") <= F.col("last")))
+        .withColumn("data_dt", each_day(F.col("first"), F.col("last")))
         .select("data_dt", "seat.*", "headcount", joiners.alias("joiners"))
     )

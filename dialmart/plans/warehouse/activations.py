@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
-from dialmart.functions.sales import KEY_PIECES, business_key, is_core, is_successful
-from dialmart.operators.joins import lookup
+from dialmart.functions.sales import KEY_PIECES, business_key, is_core
+from dialmart.operators.calls import successful_sales
 from dialmart.operators.rows import first_per_key
-from dialmart.plans.warehouse.unified import CALL
 from dialmart.rules import Rules
 from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
@@ -34,14 +33,9 @@ COLUMNS = (
 _PRECEDENCE = (*COLUMNS[1:3], *sorted(COLUMNS[3:]))
 
 
-def successful_sales(sales: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:
-    """The sales whose call, in their own feed, has a successful leg."""
-    return lookup(sales, calls.where(is_successful(rules)).select(*CALL).distinct(), CALL, "semi")
-
-
 def keyed_sales(sales: DataFrame, calls: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
     """Successful sales with each matching product and the business key, which is null if incomplete."""
-    return lookup(successful_sales(sales, calls, rules), products, "css_product_id").withColumns(
+    return successful_sales(sales, calls, rules).join(products, "css_product_id", "left").withColumns(
         {"core_sales_id": business_key("prod_name"), "agent": F.lower("orig_agent_id"), "handler": F.lower("agent_id")}
     )
 
@@ -60,11 +54,11 @@ def derive_activations(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 def read_activations(warehouse: Warehouse) -> DataFrame:
     """Activations for a downstream job, with the `month` of each.
 
-    They are read from the warehouse if `sales_activations` has stored them under the same rules,
-    and derived from the raw feeds if not.
+    They are read from the warehouse if `sales_activations` has stored them from the same source
+    and under the same rules, and derived from the raw feeds if not.
     """
     stored = warehouse.table("sales_activations") if warehouse.warehouse_dir else None
-    if stored and stored.notes().get("rules") == _deciding_rules(warehouse.rules):
+    if stored and stored.notes().get("origin") == _origin(warehouse):
         activations = stored.read()
     else:
         activations = derive_activations(warehouse, warehouse.booked_sales())
@@ -83,13 +77,12 @@ def sales_activations(spark: SparkSession | None = None, source_dir: str | None
     with the names of the `missing` pieces.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    rules = warehouse.rules
-    keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), rules)
+    keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), warehouse.rules)
     missing = F.concat_ws(",", *[F.when(F.col(piece).isNull(), piece) for piece in (*KEY_PIECES, "prod_name")])
     keyed = materialize(keyed.select(*COLUMNS, "feed", missing.alias("missing")))
     warehouse.table("sales_without_key").replace(keyed.where(F.col("core_sales_id").isNull()).drop("core_sales_id"))
-    return warehouse.table("sales_activations").replace(one_per_key(keyed), rules=_deciding_rules(rules)).read()
+    return warehouse.table("sales_activations").replace(one_per_key(keyed), origin=_origin(warehouse)).read()
 
 
-def _deciding_rules(rules: Rules) -> dict:
-    return {"cutover": rules.cutover.isoformat(), "success_codes": sorted(rules.success_codes)}
+def _origin(warehouse: Warehouse) -> list:
+    return [str(warehouse.source_dir), warehouse.rules.cutover.isoformat(), sorted(warehouse.rules.success_codes)]

@@ -21,8 +21,9 @@ from dialmart.functions.sales import (
     is_successful,
     tenure_bucket,
 )
+from dialmart.operators.calls import call_context
 from dialmart.operators.joins import lookup
-from dialmart.operators.versions import versions_by_day
+from dialmart.operators.versions import tenure_periods, valid_on
 from dialmart.rules import Rules
 from dialmart.sources.feeds import order_id
 from dialmart.sources.tables import StoredTable
@@ -56,22 +57,14 @@ def reportable_sales(raw: DataFrame, rules: Rules) -> DataFrame:
 
 def sale_lines(sales: DataFrame, calls: DataFrame, product_map: DataFrame, rules: Rules) -> DataFrame:
     """Each sale under every queue and every successful code of its call, with its mapped products."""
-    per_call = (
-        calls.groupBy("connect_rec_id")
-        .agg(
-            F.collect_set(F.struct("queue")).alias("queues"),
-            F.collect_set(F.when(is_successful(rules), F.col("call_release_code"))).alias("codes"),
-        )
-        .where(F.size("codes") > 0)
-    )
-    matched = lookup(lookup(sales, per_call, "connect_rec_id", "inner"), product_map, "css_product_id")
-    return matched.select("*", F.inline("queues")).withColumn("call_release_code", F.explode("codes"))
+    successes = call_context(calls, ["connect_rec_id"]).where(is_successful(rules))
+    return lookup(sales, successes, "connect_rec_id", "inner").join(product_map, "css_product_id", "left")
 
 
 def with_tenure(sales: DataFrame, roster: DataFrame) -> DataFrame:
     """Each sale under every tenure bucket that its agent's versions give on that day."""
-    buckets = versions_by_day(sales, roster).select("person", "data_dt", tenure_bucket("data_dt").alias("tenure_bucket"))
-    return lookup(sales, buckets.distinct(), ["person", "data_dt"]).fillna(UNKNOWN_TENURE, "tenure_bucket")
+    placed = lookup(sales, tenure_periods(roster), "person", where=valid_on("data_dt"))
+    return placed.fillna(UNKNOWN_TENURE, "tenure_bucket")
 
 
 def distinct_items(lines: DataFrame, grain: Sequence[str], rules: Rules) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.sales import basket_bucket, full_name, is_core, is_successful, is_tier_one
+from dialmart.operators.calls import successful_sales
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import usable_versions, valid_on
-from dialmart.plans.warehouse.activations import successful_sales
 from dialmart.rules import Rules
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def size_baskets(core_sales: DataFrame, product_map: DataFrame, roster: DataFram
     """
     tier_one = product_map.where(is_tier_one(rules)).select("css_product_id", "prod_name_fr")
     baskets = (
-        lookup(core_sales, tier_one, "css_product_id", "inner")
+        core_sales.join(tier_one, "css_product_id")
         .groupBy(*BASKET)
         .agg(F.count_distinct(F.concat("prod_name_fr", "ffh_order_id")).alias("product_count"))
         .withColumn("person", F.lower("agent_id"))
@@ -39,10 +39,9 @@ def size_baskets(core_sales: DataFrame, product_map: DataFrame, roster: DataFram
 def derive_baskets(warehouse: Warehouse) -> DataFrame:
     """Baskets straight from the raw feeds; other products are dropped before anything is shuffled."""
     rules, product_map = warehouse.rules, warehouse.product_map()
-    wanted = lookup(
-        warehouse.product_file().where(is_core()), product_map.where(is_tier_one(rules)), "css_product_id", "semi"
-    )
-    sales = lookup(warehouse.booked_sales(), wanted, "css_product_id", "semi")
+    core_products = warehouse.product_file().where(is_core())
+    wanted = core_products.join(product_map.where(is_tier_one(rules)), "css_product_id", "semi")
+    sales = warehouse.booked_sales().join(wanted, "css_product_id", "semi")
     core_sales = successful_sales(sales, warehouse.all_calls(), rules)
     return size_baskets(core_sales, product_map, warehouse.source("agent_roster_scd"), rules)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.sales import business_key
+from dialmart.operators.calls import CALL, call_context
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import REPEAT_BLOCK, repeat_rows
 from dialmart.operators.versions import END, START, usable_versions, valid_on
@@ -15,26 +16,6 @@ from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
-CALL = ("feed", "connect_rec_id")
-
-
-def call_context(calls: DataFrame) -> DataFrame:
-    """One row per call: its distinct `queues`, its `outcomes` with their number of legs, and `all_legs`.
-
-    Legs are counted, not listed, so a row's size depends on the queues and codes in use and not
-    on how many legs the call has.
-    """
-    legs = calls.where(F.col("connect_rec_id").isNotNull()).groupBy(*CALL, "queue", "call_release_code")
-    return (
-        legs.agg(F.count("*").alias("legs"))
-        .groupBy(*CALL)
-        .agg(
-            F.collect_set(F.struct("queue")).alias("queues"),
-            F.collect_list(F.struct("call_release_code", "legs")).alias("outcomes"),
-            F.sum("legs").alias("all_legs"),
-        )
-    )
-
 
 def unify_sales(
     sales: DataFrame, calls: DataFrame, products: DataFrame, roster: DataFrame, queue_map: DataFrame
@@ -46,14 +27,13 @@ def unify_sales(
     that differ in no column are only made at the very end.
     """
     context = materialize(call_context(calls))
-    has_runaway_call = not context.where(F.col("all_legs") > REPEAT_BLOCK).isEmpty()
+    has_runaway_call = not context.where(F.col("legs") > REPEAT_BLOCK).isEmpty()
     versions = usable_versions(roster).select("person", START, END, "agent_roster_key")
     mapped = queue_map.groupBy(F.col("portfolio_id").alias("css_portfolio_id"), "queue").count()
 
-    matched = lookup(sales.withColumn("person", F.lower("agent_id")), versions, "person", where=valid_on("data_dt"))
-    matched = lookup(lookup(matched, context, CALL), products, "css_product_id")
-    matched = lookup(matched.select("*", F.inline_outer("queues")), mapped, ["css_portfolio_id", "queue"])
-    combinations = matched.select("*", F.inline_outer("outcomes")).select(
+    staffed = lookup(sales.withColumn("person", F.lower("agent_id")), versions, "person", where=valid_on("data_dt"))
+    matched = lookup(staffed, context, CALL).join(products, "css_product_id", "left")
+    combinations = matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
         *SCHEMAS["sales_legacy"].names,
         business_key("prod_name").alias("core_sales_id"),
         "prod_lob",

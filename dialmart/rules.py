@@ -7,6 +7,9 @@ SYSTEM_AGENT = "SYS"
 WITHHELD_PHONE = 1000000000
 OPEN_END = date(9999, 1, 1)
 
+# By default, models learn from the days before this one and are applied from it on.
+HOLDOUT_START = date(2025, 8, 1)
+
 # Line-of-business code of each vertical.
 VERTICALS = {"mobility": "WLS", "home": "FFH", "security": "SHS", "health": "HLT"}
 

@@ -2,13 +2,12 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialmart.sources.files import Location
+from dialmart.sources.files import Location, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,6 +16,9 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A refresh generates far more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording where each expression was written takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,7 +50,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fresh_folder(spark: SparkSession, label: str) -> Location:
+def fresh_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """Name a new folder that every executor can reach, under `spark.checkpoint.dir`.
 
     Only a single-machine session may fall back to a temporary folder.
@@ -60,7 +62,7 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dialmart-"))
         root = context.getCheckpointDir()
-    return Location(spark, root) / f"{label}-{uuid.uuid4().hex}"
+    return ScratchFolder(Location(spark, root), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -69,8 +71,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives lost executors, and gives Spark a true size to choose joins by. It lies in
     a folder made for it alone, which is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    rows.write.parquet(folder.uri)
+    folder = fresh_folder(rows.sparkSession, "step")
+    copy = _copy(rows, folder)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.uri)
+    return copy
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but the copy lasts only for the block, so that a stream leaves none behind."""
+    folder = fresh_folder(rows.sparkSession, "step")
+    try:
+        yield _copy(rows, folder)
+    finally:
+        folder.remove()
+
+
+def _copy(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)

@@ -1,8 +1,10 @@
 """Small control files and listings, on whichever file system Spark itself is set up to use."""
 
+import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -13,24 +15,25 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._jvm = spark._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
-    def qualified(self) -> "Location":
-        """This location with its scheme and full path, so that it has only one spelling."""
-        return Location(self.spark, self._fs.makeQualified(self._path).toString())
+    @property
+    def pattern(self) -> str:
+        """The address for Spark's readers, which would take brackets and stars in a name for wildcards."""
+        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.uri)
 
     def exists(self) -> bool:
+        """Whether anything is there."""
         return self._fs.exists(self._path)
 
     def is_folder(self) -> bool:
+        """Whether it is a folder rather than a file."""
         return self._fs.getFileStatus(self._path).isDirectory()
 
     def modified_at(self) -> int:
+        """When it last changed, in milliseconds since 1970."""
         return self._fs.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:
@@ -40,15 +43,13 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def files(self) -> Iterator["Location"]:
-        """This file, or every visible file below this folder."""
-        if self.is_folder():
-            for name in self.names():
-                yield from (self / name).files()
-        else:
-            yield self
+    def files(self) -> list["Location"]:
+        """This file, or every visible file below this folder, each under its one full spelling."""
+        listing = self.spark.read.format("binaryFile").load(self.pattern, recursiveFileLookup=True)
+        return [Location(self.spark, unquote(uri)) for uri in sorted(listing.inputFiles())]
 
     def read_bytes(self, count: int | None = None) -> bytes:
+        """A small file's content, or its first `count` bytes."""
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
 
@@ -60,6 +61,25 @@ class Location:
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
+    @cached_property
+    def _path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class ScratchFolder(Location):
+    """A new folder with a random name inside `parent`. It is the only kind of location that can be removed."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove it now."""
+        self._fs.delete(self._path, True)
+
     def remove_at_exit(self) -> None:
-        """Remove this folder when the application ends. Only for folders that the run has made."""
+        """Remove it when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -8,7 +8,7 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -18,102 +18,107 @@ from pyspark.sql.types import StructType
 from dialmart.session import scoped_settings
 from dialmart.sources.files import Location
 
+# Appends are merged into one write once there are this many, so that small files do not pile up.
+MOST_LOOSE_WRITES = 100
+
+_LOOSE, _MERGED = "write=new-", "write=merged-"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StoredTable:
     """A table under `location`. Keywords passed to a write are kept with its commit, as notes.
 
-    `cluster_by` names a finer column than `partition_by` whose values are kept together in the
-    files, so that Parquet can skip by it.
+    Args:
+        partition_by: a date column, each value of which gets a folder of its own.
+        cluster_by: a finer column whose values are kept together, so that Parquet can skip by it.
     """
 
     def __init__(self, location: Location, partition_by: str | None = None, cluster_by: str | None = None):
         self.location = location
         self.partition_by = partition_by
         self.cluster_by = cluster_by or partition_by
-        self._commits = location / "commits"
         self._data = location / "data"
 
     def exists(self) -> bool:
-        return bool(self._commits.names())
+        """Whether anything has been committed."""
+        return self._commit_file(1).exists()
 
     def notes(self) -> dict:
         """What writers have noted so far, such as the last load applied."""
         return self._head()["notes"]
 
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._head()["version"]
-
-    def read(self, partitions: Iterable | None = None, since: int = 0) -> DataFrame:
-        """The committed rows, or those in `partitions` and written after version `since`.
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The committed rows, or those in `partitions`; the other folders are not even listed."""
+        head = self._head()
+        return self._scan(head, head["folders"] if partitions is None else _holding(head["folders"], partitions))
 
-        The folders left out are not even listed.
-        """
-        head, spark = self._head(), self.location.spark
-        if not head["version"]:
-            raise FileNotFoundError(f"no table is stored at {self.location.uri}")
-        schema = StructType.fromJson(head["schema"])
-        folders = head["folders"] if partitions is None else _holding(head["folders"], partitions)
-        if since:
-            folders = sorted(set(folders) - set(json.loads(self._commit_file(since).read_bytes())["folders"]))
-        if not folders:
-            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
-        reader = spark.read.schema(schema).option("basePath", self._data.uri)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-        with scoped_settings(spark, listing):
-            return reader.parquet(*[f"{self._data.uri}/{folder}" for folder in folders]).select(*schema.names)
+    def read_last_write(self) -> DataFrame:
+        """The rows that the latest commit brought."""
+        head = self._head()
+        return self._scan(head, head["folders"][head["kept"] :])
 
     def replace(self, rows: DataFrame, **notes) -> "StoredTable":
         """Make `rows` the whole table."""
         return self._commit(self._head(), rows, [], notes)
 
-    def append(self, rows: DataFrame, **notes) -> "StoredTable":
-        """Add `rows` to the table."""
-        head = self._head()
-        return self._commit(head, rows, head["folders"], notes)
-
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> "StoredTable":
         """Make `rows` the content of `partitions`; those that receive no row disappear."""
         head = self._head()
         kept = set(head["folders"]) - set(_holding(head["folders"], partitions))
         return self._commit(head, rows, sorted(kept), notes)
 
-    def compact(self, most_writes: int) -> None:
-        """Rewrite each partition that appends have scattered over more than `most_writes` folders."""
-        writes = Counter(_partition(folder) for folder in self._head()["folders"])
-        if scattered := [partition for partition, count in writes.items() if count > most_writes]:
-            self.replace_partitions(self.read(scattered), scattered)
+    def append(self, rows: DataFrame, **notes) -> "StoredTable":
+        """Add `rows` to the table. Merging earlier appends rewrites no row more than once."""
+        head = self._head()
+        loose = [folder for folder in head["folders"] if folder.startswith(_LOOSE)]
+        if len(_writes(loose)) >= MOST_LOOSE_WRITES:
+            self._commit(head, self._scan(head, loose), sorted(set(head["folders"]) - set(loose)), {}, _MERGED)
+            head = self._head()
+        return self._commit(head, rows, head["folders"], notes)
 
     def unused_folders(self) -> list[str]:
         """Writes that the table no longer reads from, for a retention policy to clear."""
-        used = {folder.split("/")[0] for folder in self._head()["folders"]}
-        return [f"{self._data.uri}/{name}" for name in self._data.names() if name not in used]
-
-    def _head(self) -> dict:
-        commits = self._commits.names()
-        if not commits:
-            return {"version": 0, "folders": [], "notes": {}}
-        return json.loads((self._commits / commits[-1]).read_bytes())
+        used = _writes(self._head()["folders"])
+        return [(self._data / name).uri for name in self._data.names() if name not in used]
 
     def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:010d}.json"
+        return self.location / "commits" / f"{version:010d}.json"
+
+    def _head(self) -> dict:
+        """The latest commit. Versions have no gaps, so it is found without listing a long history."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        if beyond == 1:
+            return {"version": 0, "folders": [], "kept": 0, "notes": {}}
+        missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._commit_file(n).exists())
+        return json.loads(self._commit_file(missing - 1).read_bytes())
+
+    def _scan(self, head: dict, folders: list[str]) -> DataFrame:
+        if not head["version"]:
+            raise FileNotFoundError(f"no table is stored at {self.location.uri}")
+        spark, schema = self.location.spark, StructType.fromJson(head["schema"])
+        if not folders:
+            return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        reader = spark.read.schema(schema).option("basePath", self._data.uri)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        with scoped_settings(spark, listing):
+            return reader.parquet(*[(self._data / folder).pattern for folder in folders]).select(*schema.names)
 
-    def _commit(self, head: dict, rows: DataFrame, kept: list[str], notes: dict) -> "StoredTable":
+    def _commit(self, head: dict, rows: DataFrame, kept: list[str], notes: dict, kind: str = _LOOSE) -> "StoredTable":
         if kept and StructType.fromJson(head["schema"]).simpleString() != rows.schema.simpleString():
             raise ValueError(f"the new rows' columns differ from those stored at {self.location.uri}")
         commit = {
             "version": head["version"] + 1,
             "schema": rows.schema.jsonValue(),
-            "folders": kept + self._write(rows),
+            "folders": kept + self._write(rows, kind + uuid.uuid4().hex),
+            "kept": len(kept),
             "notes": {**head["notes"], **notes},
         }
         self._commit_file(commit["version"]).write_once(json.dumps(commit).encode())
         return self
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, name: str) -> list[str]:
         target = self._data / name
         if not self.partition_by:
             rows.write.parquet(target.uri)
@@ -126,10 +131,10 @@ class StoredTable:
         return [f"{name}/{partition}" for partition in target.names()]
 
 
-def _partition(folder: str) -> str:
-    return folder.rsplit("=", 1)[1]
+def _writes(folders: list[str]) -> set[str]:
+    return {folder.split("/")[0] for folder in folders}
 
 
 def _holding(folders: list[str], partitions: Iterable) -> list[str]:
     wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return [folder for folder in folders if _partition(folder) in wanted]
+    return [folder for folder in folders if folder.rsplit("=", 1)[1] in wanted]

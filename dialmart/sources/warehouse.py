@@ -54,7 +54,7 @@ class Warehouse:
 
     def source(self, name: str) -> DataFrame:
         """A raw table, read with its declared schema once that has been checked."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.checked_source(name).uri)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.checked_source(name).pattern)
 
     def checked_source(self, name: str) -> Location:
         """Where raw table `name` lies; raises if it is missing or departs from its schema."""
@@ -63,7 +63,7 @@ class Warehouse:
         source = Location(self.spark, f"{self.source_dir}/{name}.parquet")
         if not source.exists():
             raise FileNotFoundError(f"source {name} is not at {source.uri}")
-        _check_once(self.spark, name, source.uri, source.modified_at())
+        _check_once(self.spark, name, source.pattern, source.modified_at())
         return source
 
     def current_sales(self) -> DataFrame:
@@ -96,6 +96,6 @@ class Warehouse:
 
 
 @lru_cache(maxsize=256)
-def _check_once(spark: SparkSession, name: str, uri: str, modified_at: int) -> None:
+def _check_once(spark: SparkSession, name: str, path: str, modified_at: int) -> None:
     """Reading a footer costs a Spark job, so an unchanged source is not checked again."""
-    check_schema(name, spark.read.parquet(uri).schema)
+    check_schema(name, spark.read.parquet(path).schema)

@@ -58,7 +58,7 @@ def stream_basket_buckets(spark: SparkSession, source_dir: str, **options) -> Da
     """Keep the 1p to 4p basket that each account has with an agent on a day, as its orders arrive."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
     products = warehouse.product_map().where(is_core() & is_tier_one(warehouse.rules))
-    lines = lookup(live_lines(warehouse).dropna(subset=["agent", "sold_ban"]), products, "css_product_id", "inner")
+    lines = live_lines(warehouse).dropna(subset=["agent", "sold_ban"]).join(products, "css_product_id")
     evidence = lines.select("data_dt", "agent", "sold_ban", "order_id", "prod_name_fr", "sold_at")
     return warehouse.maintain("live_baskets", evidence, basket_buckets, ["agent", "sold_ban"])
 
@@ -76,7 +76,7 @@ def stream_target_reached(spark: SparkSession, source_dir: str, **options) -> Da
     warehouse = LiveWarehouse(spark, source_dir, **options)
     targets = payable_targets(warehouse.source("agent_targets"))
     core_products = warehouse.product_file().where(is_core())
-    lines = lookup(live_lines(warehouse).dropna(subset="agent"), core_products, "css_product_id", "semi")
+    lines = live_lines(warehouse).dropna(subset="agent").join(core_products, "css_product_id", "semi")
     evidence = lines.select(month_of("sold_at").alias("data_dt"), "agent", "order_id", "css_product_id", "sold_at")
     board = warehouse.maintain("live_target_progress", evidence, lambda seen: target_progress(seen, targets), ["agent"])
     return board.withColumnRenamed("data_dt", "month")

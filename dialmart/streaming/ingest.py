@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import day_of
+from dialmart.functions.dates import day_of, month_of
 from dialmart.functions.measures import sum_if
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days
 from dialmart.plans.intake.forms import BAD_PAYLOAD, UNKNOWN_VERTICAL, accepted_lines, read_forms
-from dialmart.session import materialize
+from dialmart.session import materialized
 from dialmart.sources.warehouse import Warehouse
 from dialmart.streaming.runner import LiveWarehouse
 
@@ -31,7 +31,7 @@ def message_log(forms: DataFrame) -> DataFrame:
         .when(F.bool_or(reason == BAD_PAYLOAD), BAD_PAYLOAD)
         .otherwise("no_valid_line")
     )
-    return forms.groupBy("message_id", "received_at", "vertical", "received_day").agg(
+    return forms.groupBy("message_id", "received_at", "vertical").agg(
         status.alias("status"),
         F.count_if(accepted).alias("accepted_lines"),
         sum_if(accepted, "quantity").alias("units"),
@@ -46,35 +46,39 @@ class IntakeTables:
     def __init__(self, warehouse: Warehouse):
         self.lines = warehouse.table("live_intake_lines")
         self.quarantine = warehouse.table("live_intake_quarantine")
-        self.log = warehouse.table("live_intake_log", partition_by="received_day")
+        self.log = warehouse.table("live_intake_log", partition_by="received_month", cluster_by="received_day")
 
-    def take_batch(self, forms: DataFrame, batch: int) -> None:
+    def take_batch(self, messages: DataFrame, batch: int) -> None:
         """Store the messages of a batch that the log does not hold yet.
 
-        A redelivery carries the time of first receipt, so only those days of the log are searched,
-        however long ago they are. The log is written last: until then, a repeated batch finds
-        the same messages new.
+        The log is written last: until then, a repeated batch finds the same messages new.
         """
         if batch <= self.log.notes().get("batch", -1):
             return
-        new = materialize(forms.distinct().withColumn("received_day", day_of("received_at")))
-        if self.log.exists():
-            logged = self.log.read(distinct_days(new, "received_day")).select("message_id")
-            new = materialize(lookup(new, logged, "message_id", "anti"))
-        messages = message_log(new)
-        rejected = messages.where(F.col("status") != "accepted")
-        for table, rows in (
-            (self.lines, accepted_lines(new).drop("received_day")),
-            (self.quarantine, rejected.select("message_id", "received_at", "vertical", "status", "payload")),
-            (self.log, messages.drop("payload")),
-        ):
-            if batch > table.notes().get("batch", -1):
-                table.append(rows, batch=batch)
+        with materialized(read_forms(self._unseen(messages)).distinct()) as forms:
+            log = message_log(forms)
+            rejected = log.where(F.col("status") != "accepted")
+            filing = {"received_month": month_of("received_at"), "received_day": day_of("received_at")}
+            for table, rows in (
+                (self.lines, accepted_lines(forms)),
+                (self.quarantine, rejected.select("message_id", "received_at", "vertical", "status", "payload")),
+                (self.log, log.drop("payload").withColumns(filing)),
+            ):
+                if batch > table.notes().get("batch", -1):
+                    table.append(rows, batch=batch)
+
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        """A redelivery carries the time of first receipt, so only those days of the log are searched."""
+        if not self.log.exists():
+            return messages
+        days = distinct_days(messages, day_of("received_at"))
+        logged = self.log.read({day.replace(day=1) for day in days}).where(F.col("received_day").isin(days))
+        return messages.join(logged, "message_id", "anti")
 
 
 def stream_intake_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Ingest order forms from the stream, each message once, and return the log of all messages."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
     tables = IntakeTables(warehouse)
-    forms = read_forms(warehouse.stream("intake_messages"))
-    return warehouse.run(forms, tables.take_batch, tables.log).drop("received_day")
+    log = warehouse.run(warehouse.stream("intake_messages"), tables.take_batch, tables.log)
+    return log.drop("received_month", "received_day")

@@ -35,8 +35,10 @@ class LiveWarehouse(Warehouse):
         """Raw table `name` as a stream, with its declared schema."""
         source = self.checked_source(name)
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", self._files_per_batch)
-        # A file stream follows a folder or a pattern, so a lone file is named by a pattern.
-        return reader.parquet(source.uri if source.is_folder() else source.uri.removesuffix("parquet") + "{parquet}")
+        if source.is_folder():
+            return reader.parquet(source.pattern)
+        # A file stream follows a folder or a wildcard, so a lone file is named by a wildcard.
+        return reader.parquet(source.pattern.removesuffix("parquet") + "{parquet}")
 
     def run(self, stream: DataFrame, take_batch: Callable[[DataFrame, int], None], table: StoredTable) -> DataFrame:
         """Hand each batch and its number to `take_batch`, then return `table`.

@@ -1,18 +1,44 @@
 """Helpers that the tests share: writing raw tables, and comparing results with SQL."""
 
-import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dialmart import Warehouse
 from dialmart.definitions import definition
+from dialmart.sources.files import Location
 from dialmart.sources.schemas import SCHEMAS
 
 
+class Sandbox:
+    """Raw tables and a warehouse in a folder of their own."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        self.source_dir = write_sources(folder / "raw")
+        self.warehouse_dir = str(folder / "warehouse")
+        self.warehouse = Warehouse(spark, self.source_dir, self.warehouse_dir)
+
+    def deliver(self, **tables: list[dict]) -> None:
+        """Add one file to each of the named raw tables."""
+        for name, rows in tables.items():
+            write_rows(Path(self.source_dir), name, rows)
+
+    def run(self, job: Callable[..., DataFrame], **options) -> DataFrame:
+        return job(self.warehouse.spark, self.source_dir, warehouse_dir=self.warehouse_dir, **options)
+
+    def stored(self, name: str) -> DataFrame:
+        return self.warehouse.table(name).read()
+
+
 def write_rows(folder: Path, name: str, rows: list[dict]) -> None:
     """Add one file with `rows` to raw table `name`; columns that a row leaves out are null."""
     table = Path(folder) / f"{name}.parquet"
@@ -43,30 +69,47 @@ def defined(source_dir: str, name: str) -> pa.Table:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """A small frame's rows, or some of its columns, in a fixed order."""
-    return _in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    """A small frame's rows, or some of its columns, in ascending order with nulls first."""
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same(frame: DataFrame, expected: pa.Table) -> None:
     """Columns, types and the multiset of rows must agree; doubles may differ in their last digits."""
-    actual, names = frame.toArrow(), sorted(expected.column_names)
+    actual = frame.toArrow()
     assert {f.name: f.type for f in actual.schema} == {f.name: f.type for f in expected.schema}
-    ours, theirs = (_in_order(zip(*(t[name].to_pylist() for name in names), strict=True)) for t in (actual, expected))
-    for one, other in zip(ours, theirs, strict=False):
-        assert one == other or all(map(_close, one, other)), f"{names}\n   found {one}\nexpected {other}"
-    assert len(ours) == len(theirs)
+    assert actual.num_rows == expected.num_rows, f"found {actual.num_rows} rows, expected {expected.num_rows}"
+    doubles = [field.name for field in expected.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in expected.column_names if name not in doubles]
+    actual, expected = (t.sort_by([(name, "ascending") for name in exact + doubles]) for t in (actual, expected))
+    if not all(actual[name].equals(expected[name]) for name in exact):
+        for found, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist(), strict=True):
+            assert found == wanted, f"\n   found {found}\nexpected {wanted}"
+    for name in doubles:
+        assert actual[name].is_null().equals(expected[name].is_null()), name
+        np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, atol=1e-12, err_msg=name)
 
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that ran, after adaptive execution has had its say."""
-    frame.collect()
+    frame.toArrow()
+    return plan_of(frame)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as it stands."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def _in_order(rows) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row])
+@contextmanager
+def stopped_before_commit(table: str) -> Iterator[None]:
+    """Expect the block to be stopped after it has written files for `table` but before it commits them."""
+    write_once = Location.write_once
 
+    def fail(file: Location, content: bytes) -> None:
+        if f"/{table}/commits/" in file.uri:
+            raise OSError("stopped by the test")
+        write_once(file, content)
 
-def _close(one, other) -> bool:
-    both_doubles = isinstance(one, float) and isinstance(other, float)
-    return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) if both_doubles else one == other
+    with mock.patch.object(Location, "write_once", fail), pytest.raises(Exception, match="stopped by the test"):
+        yield
