@@ -25,17 +25,20 @@ from dialmart.sources.warehouse import Warehouse
 # The stretches of time that a proposal draws on: from and until which month, the target's being 0.
 STRETCHES = {"target": (0, 1), "recent": (-3, 0), "year": (-12, 0), "season": (-12, -11), "run_up": (-15, -12)}
 
-_PRIOR_DAYS = 30
-_PRIOR_SEASON_SALES = 200
+# The sales at which an agent's own pace, and last year's season, are trusted by half.
+_PRIOR_SALES, _PRIOR_SEASON_SALES = 10, 200
 _LEAST_RAMP_DAYS = 14
 
 
-def agent_records(spans: DataFrame, core_sales: DataFrame, month: date) -> DataFrame:
-    """Per person and tenure bucket, their days on the roster and their core sales in each of the `STRETCHES`."""
+def agent_records(spans: DataFrame, core_sales: DataFrame, month: date, known_since: date) -> DataFrame:
+    """Per person and tenure bucket, their days on the roster and their core sales in each of the `STRETCHES`.
+
+    Days before `known_since` are left out: the roster reaches further back than the sales do.
+    """
     daily = core_sales.where(F.col("data_dt") < month).groupBy(F.col("agent").alias("person"), "data_dt").count()
     days, sales = [], []
     for name, offsets in STRETCHES.items():
-        since, until = (F.lit(shift_month(month, offset)) for offset in offsets)
+        since, until = (F.lit(max(shift_month(month, offset), known_since)) for offset in offsets)
         overlap = F.datediff(F.least(END, until), F.greatest(START, since))
         days.append(sum_if(overlap > 0, overlap).alias(f"{name}_days"))
         sales.append(sum_if((F.col("data_dt") >= since) & (F.col("data_dt") < until), "count").alias(f"{name}_sales"))
@@ -81,18 +84,25 @@ def selling_staff(spans: DataFrame, records: DataFrame, month: date) -> DataFram
     return staff.where(is_folded_agent_id("person") & (~F.col("leads") | (F.col("recent_sales") > 0)))
 
 
-def propose_targets(core_sales: DataFrame, roster: DataFrame, targets: DataFrame, month: date) -> DataFrame:
+def trusted_pace() -> Column:
+    """Sales per weighed day: the agent's own pace as far as enough sales, made or due, vouch for it."""
+    own, peers = or_zero(ratio("recent_sales", "recent_days")), or_zero("peer_pace")
+    evidence = F.greatest("recent_sales", peers * F.col("recent_days"))
+    return (own * evidence + peers * _PRIOR_SALES) / (evidence + _PRIOR_SALES)
+
+
+def propose_targets(warehouse: Warehouse, month: date) -> DataFrame:
     """One proposal per agent for the month that starts on `month`, with the figures behind it."""
-    spans = timeline(usable_versions(roster), "program", "lob_start_dt", F.lower("sup_id").alias("boss"))
-    spans = materialize(split_by_tenure(spans))
-    records = materialize(agent_records(spans, core_sales, month))
-    earlier = payable_targets(targets).where(F.col("month") < month).withColumnRenamed("agent", "person")
+    versions = usable_versions(warehouse.source("agent_roster_scd")).withColumn("boss", F.lower("sup_id"))
+    spans = materialize(split_by_tenure(timeline(versions, "program", "lob_start_dt", "boss")))
+    records = materialize(agent_records(spans, read_core_sales(warehouse), month, warehouse.rules.period_start))
+    targets = payable_targets(warehouse.source("agent_targets")).withColumnRenamed("agent", "person")
+    earlier = targets.where(F.col("month") < month)
     previous = first_per_key(earlier, ["person"], [F.desc("month")]).drop("month")
     staff = materialize(selling_staff(spans, records, month).join(previous, "person", "left"))
 
     peers = staff.groupBy("program").agg(_median(ratio("recent_sales", "recent_days")).alias("peer_pace"))
-    pace = (F.col("recent_sales") + _PRIOR_DAYS * or_zero("peer_pace")) / (F.col("recent_days") + _PRIOR_DAYS)
-    season = F.lit(season_factor(records))
+    pace, season = trusted_pace(), F.lit(season_factor(records))
     return lookup(staff, peers, "program", nulls_match=True).select(
         F.col("person").alias("agent"),
         F.lit(month).alias("target_month"),
@@ -134,8 +144,7 @@ def dynamic_target_setting(
     warehouse = Warehouse(spark, source_dir, **options)
     month = shift_month(month, 0) if month else shift_month(warehouse.rules.period_end, 1)
     targets = warehouse.source("agent_targets")
-    proposals = propose_targets(read_core_sales(warehouse), warehouse.source("agent_roster_scd"), targets, month)
-    stored = warehouse.table("target_proposals").replace(proposals).read()
+    stored = warehouse.table("target_proposals").replace(propose_targets(warehouse, month)).read()
     warehouse.table("proposed_agent_targets").replace(as_target_rows(stored, targets, month, starter_plan))
     return stored
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from dialmart.definitions import definition
-from dialmart.functions.dates import days_between
+from dialmart.functions.dates import days_between, shift_month
 from dialmart.plans.incentives.commission import commission_monthly
 from dialmart.plans.models import recommendations
 from dialmart.plans.models.conversion import call_conversion_model
@@ -183,13 +183,14 @@ def test_recommendations_refuse_a_product_list_too_large_to_broadcast(spark, mes
         next_product_recommendations(spark, messy)
 
 
-def test_proposed_targets_come_closer_to_the_outcome_than_last_months_sales(spark, large_sample):
-    august, september = date(2025, 8, 1), date(2025, 9, 1)
-    proposals = dynamic_target_setting(spark, large_sample, month=september).toArrow().to_pandas().set_index("agent")
+@pytest.mark.parametrize("month", [date(2025, 8, 1), date(2025, 9, 1)], ids=str)
+def test_proposed_targets_come_closer_to_the_outcome_than_last_months_sales(spark, large_sample, month):
+    proposals = dynamic_target_setting(spark, large_sample, month=month).toArrow().to_pandas().set_index("agent")
     core = defined(large_sample, "monthly_activations").to_pandas().query("core_sale == 1")
     sold = pd.crosstab(core.agent, core.month).reindex(proposals.index, fill_value=0)
-    assert (proposals.core_target - sold[september]).abs().mean() < (sold[august] - sold[september]).abs().mean()
-    assert proposals.core_target.sum() == pytest.approx(sold[september].sum(), rel=0.1)
+    outcome, last_month = sold[month], sold[shift_month(month, -1)]
+    assert (proposals.core_target - outcome).abs().mean() < (last_month - outcome).abs().mean()
+    assert proposals.core_target.sum() == pytest.approx(outcome.sum(), rel=0.1)
 
 
 def test_proposals_cover_sellers_and_newcomers_and_feed_the_commission_run(sandbox):
