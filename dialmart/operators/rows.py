@@ -1,4 +1,4 @@
-"""Picking, repeating and numbering rows."""
+"""Picking, repeating, spreading and numbering rows."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -41,6 +41,12 @@ def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame
     return blocks.withColumn(copies, F.explode(block)).drop(copies)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan over more tasks ahead of costly work on each row, unless its files already keep all cores busy."""
+    is_coarse = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if is_coarse else rows
+
+
 def number_rows(rows: DataFrame, unique: str, name: str, after: int = 0) -> DataFrame:
     """Number rows `after + 1`, `after + 2`, ... without gaps and without a global sort.
 

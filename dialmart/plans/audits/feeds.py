@@ -52,13 +52,19 @@ def feed_cutover_reconciliation(
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """Exact counts for every column of the named tables, from one scan of each.
 
-    Values are counted before the shuffle, and the text tests run once per distinct value.
+    Values are counted before the shuffle, under their column's number rather than its name, and
+    the text tests run once per distinct value.
     """
-    column = ("table_name", "column_name", "is_text")
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in tables.items()])
-    values = cells.groupBy(*column, "value").agg(F.sum("weight").alias("rows"))
-    value, is_text = F.col("value"), F.col("is_text")
-    profile = values.groupBy(*column).agg(
+    columns, cells = [], []
+    for table, rows in tables.items():
+        cells.append(_cells(rows, first_number=len(columns)))
+        columns += [(table, name, kind == "string") for name, kind in rows.dtypes]
+    table_name, column_name, is_text = (F.lit(list(facts))[F.col("number")] for facts in zip(*columns, strict=True))
+    values = reduce(DataFrame.unionByName, cells).groupBy("number", "value").agg(F.sum("weight").alias("rows"))
+    value = F.col("value")
+    profile = values.groupBy("number").agg(
+        table_name.alias("table_name"),
+        column_name.alias("column_name"),
         F.sum("rows").alias("row_count"),
         sum_if(value.isNull(), "rows").alias("null_count"),
         F.count(value).alias("distinct_count"),
@@ -66,22 +72,17 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         F.when(is_text, sum_if(is_text & is_integer(value), "rows")).alias("integer_count"),
         F.when(is_text, F.max(F.length(value))).cast("bigint").alias("max_length"),
     )
-    return profile.drop("is_text")
+    return profile.drop("number")
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
     """One row per cell, as text. A weightless row of nulls keeps the columns of an empty table."""
     weightless = rows.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("weight"))
     padded = rows.withColumn("weight", F.lit(1)).unionByName(weightless, allowMissingColumns=True)
     # Adding zero turns -0.0 into 0.0, which is the same value in other digits.
     texts = [(F.col(name) + 0 if kind == "double" else F.col(name)).cast("string") for name, kind in rows.dtypes]
-    return padded.select("weight", F.posexplode(F.array(*texts)).alias("position", "value")).select(
-        F.lit(table).alias("table_name"),
-        F.lit(rows.columns)[F.col("position")].alias("column_name"),
-        F.lit([kind == "string" for _, kind in rows.dtypes])[F.col("position")].alias("is_text"),
-        "value",
-        "weight",
-    )
+    cells = padded.select("weight", F.posexplode(F.array(*texts)).alias("number", "value"))
+    return cells.withColumn("number", F.col("number") + first_number)
 
 
 def feed_column_profile(spark: SparkSession, source_dir: str, **options) -> DataFrame:

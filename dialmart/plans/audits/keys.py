@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.sales import KEY_PIECES, business_key
 from dialmart.operators.joins import flag_matches, lookup
 from dialmart.rules import SYSTEM_AGENT
+from dialmart.sources.feeds import ORDER_LINE
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -40,18 +41,17 @@ def business_key_collisions(spark: SparkSession, source_dir: str, **options) ->
 
 def double_credit_audit(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """List order lines credited to several agents: the agent is part of the key, so each is paid for it."""
-    line = ["order_id", "sold_ban", "css_product_id"]
     sales = (
         Warehouse(spark, source_dir, **options)
         .current_sales()
-        .select(*line, F.lower("orig_agent_id").alias("agent"), "sale_rec_id", "data_dt")
+        .select(*ORDER_LINE, F.lower("orig_agent_id").alias("agent"), "sale_rec_id", "data_dt")
         .dropna()
         .where(F.col("order_id") != "")
     )
-    shared = sales.groupBy(*line).agg(F.count_distinct("agent").alias("agents")).where(F.col("agents") > 1)
+    shared = sales.groupBy(*ORDER_LINE).agg(F.count_distinct("agent").alias("agents")).where(F.col("agents") > 1)
     return (
-        lookup(sales, shared, line, "inner")
-        .groupBy(*line, "agents")
+        lookup(sales, shared, ORDER_LINE, "inner")
+        .groupBy(*ORDER_LINE, "agents")
         .agg(
             F.count_distinct("sale_rec_id").alias("records"),
             F.min(F.struct("data_dt", "agent")).agent.alias("first_agent"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from dialmart.functions.dates import day_of, midnight, month_of
 from dialmart.functions.measures import handle_seconds, ratio, total_amount
 from dialmart.functions.sales import is_agent_id, is_core, is_successful
-from dialmart.operators.joins import flag_matches, lookup
+from dialmart.operators.joins import flag_matches
+from dialmart.plans.calls.routing import dated_leg
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -49,12 +50,11 @@ def fact_calls_efficiency(spark: SparkSession | None = None, source_dir: str | N
 def call_to_revenue_funnel(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Trace each month's calls, by the queue they came in on, through success, sale and core sale to revenue."""
     warehouse = Warehouse(spark, source_dir, **options)
-    dated_leg = F.when(F.col("call_start").isNotNull(), F.struct("call_start", F.col("queue").isNull(), "queue"))
     calls = (
         warehouse.source("calls_current")
         .dropna(subset="connect_rec_id")
         .groupBy("connect_rec_id")
-        .agg(F.min(dated_leg).alias("entry"), F.bool_or(is_successful(warehouse.rules)).alias("successful"))
+        .agg(F.min(dated_leg()).alias("entry"), F.bool_or(is_successful(warehouse.rules)).alias("successful"))
         .where(F.col("entry").isNotNull())
     )
     products = (
@@ -64,7 +64,7 @@ def call_to_revenue_funnel(spark: SparkSession, source_dir: str, **options) -> D
     )
     sold = warehouse.current_sales().select("connect_rec_id", "css_product_id").distinct()
     sales = (
-        lookup(sold, products, "css_product_id")
+        sold.join(products, "css_product_id", "left")
         .groupBy("connect_rec_id")
         .agg(F.lit(True).alias("sold"), F.bool_or("core").alias("core"), F.sum("fee").alias("fees"))
     )

@@ -1,13 +1,10 @@
 """How long call legs take, typically and at worst."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import midnight, month_of
+from dialmart.functions.dates import month_of
 from dialmart.functions.measures import handle_seconds
-from dialmart.sources.feeds import CURRENT, LEGACY
 from dialmart.sources.warehouse import Warehouse
 
 PERCENTILES = (50, 90, 99)
@@ -18,9 +15,7 @@ ACCURACY = 2000
 
 def approx_handle_time_quantiles(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Estimate the median and the tail of handle time per queue and month, across the cut-over."""
-    warehouse = Warehouse(spark, source_dir, **options)
-    is_current = F.col("call_start") >= midnight(warehouse.rules.cutover + timedelta(days=1))
-    legs = warehouse.source(LEGACY.calls).where(~is_current).unionByName(warehouse.source(CURRENT.calls).where(is_current))
+    legs = Warehouse(spark, source_dir, **options).booked_calls()
     estimates = F.percentile_approx(handle_seconds(), [percent / 100 for percent in PERCENTILES], ACCURACY)
     return (
         legs.where(F.col("talk_seconds") >= 0)

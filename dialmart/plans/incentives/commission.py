@@ -1,18 +1,15 @@
-"""Tiered commission: statements, their correction after payroll has closed, and their cost per team."""
-
-from datetime import date, timedelta
+"""Tiered commission: each agent's monthly statement, and what the statements cost per team."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import day_of, month_of
+from dialmart.functions.dates import month_of
 from dialmart.functions.measures import amount, or_zero, ratio, total_amount
-from dialmart.functions.parsing import readable_date
 from dialmart.functions.sales import is_core
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import END, START, of_newest_version, usable_versions
 from dialmart.plans.incentives.targets import payable_targets
-from dialmart.plans.warehouse.activations import derive_activations, read_activations
+from dialmart.plans.warehouse.activations import read_activations
 from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
@@ -36,7 +33,8 @@ def statements(monthly_sales: DataFrame, targets: DataFrame, tiers: DataFrame) -
     def is_reached(tier: Column) -> Column:
         return (tier.lo_pct * target <= 100 * sales) & (tier.hi_pct.isNull() | (100 * sales < tier.hi_pct * target))
 
-    plans = tiers.groupBy("pay_plan").agg(F.collect_list(F.struct("tier_id", "lo_pct", "hi_pct", "rate")).alias("tiers"))
+    terms = F.struct("tier_id", "lo_pct", "hi_pct", "rate")
+    plans = tiers.groupBy("pay_plan").agg(F.collect_list(terms).alias("tiers"))
     earned = targets.join(monthly_sales, AGENT_MONTH, "left").withColumn("core_sales", or_zero("core_sales"))
     tiered = lookup(earned, plans, "pay_plan").withColumn("tier", F.array_max(F.filter("tiers", is_reached)))
     return tiered.select(
@@ -56,13 +54,6 @@ def derive_statements(warehouse: Warehouse) -> DataFrame:
     return statements(monthly_core_sales(read_activations(warehouse)), targets, warehouse.source("commission_tiers"))
 
 
-def statements_as_of(warehouse: Warehouse, day: date) -> DataFrame:
-    """The statements by the sales exported and the targets set through `day`."""
-    activations = derive_activations(warehouse, warehouse.booked_sales().where(readable_date("file_export_dt") <= day))
-    targets = payable_targets(warehouse.source("agent_targets").where(day_of("set_at") <= day))
-    return statements(monthly_core_sales(activations), targets, warehouse.source("commission_tiers"))
-
-
 def commission_monthly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Store each agent's monthly commission in `commission_statements`.
 
@@ -77,37 +68,6 @@ def commission_monthly(spark: SparkSession, source_dir: str, **options) -> DataF
     return warehouse.table("commission_statements").replace(due).read()
 
 
-def commission_true_up(spark: SparkSession, source_dir: str, *, closed: date = date(2025, 8, 31), **options) -> DataFrame:
-    """Find what late exports and revised targets change in the pay of the months through `closed`.
-
-    The statements as of the close are written once, to `commission_closed_<day>`, and never
-    again. The differences are stored apart, in `commission_adjustments_<day>`.
-    """
-    warehouse = Warehouse(spark, source_dir, **options)
-    is_closed = F.last_day("month") < closed + timedelta(days=1)
-    payroll = warehouse.table(f"commission_closed_{closed:%Y%m%d}")
-    if not payroll.exists():
-        payroll.replace(statements_as_of(warehouse, closed).where(is_closed))
-
-    then, now = payroll.read().alias("then"), derive_statements(warehouse).where(is_closed).alias("now")
-    paid, owed = amount("then.commission"), amount("now.commission")
-    adjustments = (
-        then.join(now, AGENT_MONTH, "full")
-        .where(paid != owed)
-        .select(
-            *AGENT_MONTH,
-            F.col("then.core_sales").alias("closed_sales"),
-            F.col("now.core_sales").alias("final_sales"),
-            F.col("then.core_target").alias("closed_target"),
-            F.col("now.core_target").alias("final_target"),
-            paid.alias("paid"),
-            owed.alias("owed"),
-            amount(owed - paid).alias("adjustment"),
-        )
-    )
-    return warehouse.table(f"commission_adjustments_{closed:%Y%m%d}").replace(adjustments).read()
-
-
 def team_target_attainment(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Report target, sales and commission cost per month for each team, by the supervisor an agent had last."""
     warehouse = Warehouse(spark, source_dir, **options)

@@ -1,18 +1,29 @@
--- Commission statements twice: by what was known when August 2025 closed, and by all that is known.
--- uses: activation_candidates, target_revisions
-WITH sold AS (
+-- Commission statements three ways: by all that is known, by what was known when August 2025 closed,
+-- and with each order line credited to its first agent alone.
+-- uses: activation_candidates, booked_sales, target_revisions
+WITH first_claims AS (
+    SELECT order_id, sold_ban, css_product_id, first(lower(orig_agent_id) ORDER BY sale_day, lower(orig_agent_id)) AS claimant
+    FROM booked_sales
+    WHERE order_id <> '' AND orig_agent_id IS NOT NULL
+    GROUP BY ALL
+),
+sold AS (
     SELECT run, agent, CAST(date_trunc('month', data_dt) AS DATE) AS month, count(*) FILTER (core_sale = 1) AS sales
     FROM (SELECT DISTINCT ON (run, core_sales_id) *
           FROM (SELECT 'final' AS run, * FROM activation_candidates
                 UNION ALL
-                SELECT 'closed', * FROM activation_candidates WHERE export_day <= DATE '2025-08-31')
+                SELECT 'closed', * FROM activation_candidates WHERE export_day <= DATE '2025-08-31'
+                UNION ALL
+                SELECT 'single_credit', c.*
+                FROM activation_candidates c LEFT JOIN first_claims USING (order_id, sold_ban, css_product_id)
+                WHERE agent = coalesce(claimant, agent))
           ORDER BY run, core_sales_id, precedence)
     GROUP BY ALL
 ),
 due AS (
     SELECT run, agent, month, pay_plan, core_target, coalesce(sales, 0) AS core_sales
     FROM (SELECT DISTINCT ON (run, agent, month) *
-          FROM (SELECT 'final' AS run, * FROM target_revisions
+          FROM (SELECT unnest(['final', 'single_credit']) AS run, * FROM target_revisions
                 UNION ALL
                 SELECT 'closed', * FROM target_revisions WHERE set_at < TIMESTAMP '2025-09-01')
           ORDER BY run, agent, month, precedence)

@@ -6,21 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import readable_integer
+from dialmart.operators.rows import use_all_cores
 from dialmart.plans.intake.layouts import LAYOUTS, Layout
 from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
-LINE_COLUMNS = (
-    "message_id",
-    "line_no",
-    "vertical",
-    "order_id",
-    "agent",
-    "sold_ban",
-    "sold_at",
-    "product_id",
-    "quantity",
-)
+FORM_FIELDS = ("order_id", "agent", "sold_ban", "sold_at")
+LINE_FIELDS = ("product_id", "quantity")
+LINE_COLUMNS = ("message_id", "line_no", "vertical", *FORM_FIELDS, *LINE_FIELDS)
 UNKNOWN_VERTICAL, BAD_PAYLOAD = "unknown_vertical", "bad_payload"
 
 _END_MARK = "end of payload"
@@ -29,34 +22,27 @@ _END_MARK = "end of payload"
 def read_forms(messages: DataFrame) -> DataFrame:
     """One row per order line, or per message that has none, with the `reason` if it is rejected.
 
-    Only rejected rows keep their `payload`. Each row is read on its own, so this serves a stream
-    as well as a table; redelivered messages give repeated rows.
+    Only rejected rows keep their `payload`. Redelivered messages give repeated rows.
     """
-    forms = messages.withColumn("form", _parse(F.col("payload"))).withColumn("form", _only_object(F.col("form")))
-    lines = forms.select("*", F.posexplode_outer(_by_vertical(_lines)).alias("position", "line"))
-    values = lines.withColumns(
+    forms = use_all_cores(messages).withColumn("form", _parse("payload")).withColumn("form", _only_object("form"))
+    forms = forms.withColumns({name: _field("form", name) for name in FORM_FIELDS})
+    forms = forms.withColumns({name: _plain_text(name) for name in ("sold_ban", "sold_at")})
+    headed = forms.withColumns(
         {
-            **{name: _field("form", name) for name in ("order_id", "agent", "sold_ban", "sold_at")},
-            **{name: _field("line", name) for name in ("product_id", "quantity")},
+            "order_id": _any_scalar_text("order_id"),
+            "agent": F.lower(_any_scalar_text("agent")),
+            "sold_ban": readable_integer("sold_ban"),
+            "sold_at": _by_vertical(lambda layout: layout.read_time(F.col("sold_at"))),
         }
     )
-    texts = values.withColumns(
-        {
-            **{name: _any_scalar_text(name) for name in ("order_id", "agent")},
-            **{name: _plain_text(name) for name in ("sold_ban", "sold_at", "product_id", "quantity")},
-        }
-    )
-    line = F.struct(
-        (F.col("position") + 1).alias("line_no"),
-        "order_id",
-        F.lower("agent").alias("agent"),
-        _by_vertical(lambda layout: layout.read_time(F.col("sold_at"))).alias("sold_at"),
-        *[readable_integer(name).alias(name) for name in ("sold_ban", "product_id", "quantity")],
-    )
-    # Filters on a generator's output stay above it. Pushed further, each would parse the form anew.
-    typed = texts.select(*messages.columns, "form", F.inline(F.array(line))).withColumn("reason", _reason())
+    lines = _settled(headed, FORM_FIELDS).select("*", F.posexplode_outer(_by_vertical(_lines)).alias("place", "line"))
+    lines = lines.withColumns({name: _field("line", name) for name in LINE_FIELDS})
+    lines = lines.withColumns({name: _plain_text(name) for name in LINE_FIELDS})
+    lines = lines.withColumns({name: readable_integer(name) for name in LINE_FIELDS})
+
+    judged = _settled(lines, LINE_FIELDS).withColumn("line_no", F.col("place") + 1).withColumn("reason", _reason())
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return typed.select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
+    return judged.select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
 
 
 def accepted_lines(forms: DataFrame) -> DataFrame:
@@ -78,19 +64,24 @@ def intake_conformed(spark: SparkSession, source_dir: str, **options) -> DataFra
     return warehouse.table("intake_lines").replace(accepted_lines(forms).select(*LINE_COLUMNS)).read()
 
 
+def _settled(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Pass columns through a generator. Otherwise each filter on them would be pushed down and parse anew."""
+    return rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
+
+
 def _by_vertical(value: Callable[[Layout], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("vertical") == name, value(layout)) for name, layout in LAYOUTS.items()])
 
 
-def _parse(payload: Column) -> Column:
+def _parse(payload: str) -> Column:
     """Spark's parser stops after the first value. A mark that must follow it exposes trailing junk."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    marked = F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]'))
+    return F.when(F.col(payload).rlike(r"^\s*\{"), F.try_parse_json(marked))
 
 
-def _only_object(parsed: Column) -> Column:
+def _only_object(parsed: str) -> Column:
     is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    is_object = F.try_variant_get(parsed, "$[0]", "struct<any: variant>").isNotNull()
-    return F.when(is_whole & is_object, F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _lines(layout: Layout) -> Column:

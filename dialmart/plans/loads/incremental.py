@@ -1,15 +1,16 @@
 """The daily sales fact, kept current load by load instead of being rebuilt."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.parsing import leading_day, readable_date
+from dialmart.functions.parsing import leading_day
 from dialmart.operators.joins import lookup
 from dialmart.operators.running import RunningTable
 from dialmart.plans.warehouse.facts import FACT_GRAIN, count_items, fact_items, merge_items, reportable_sales
+from dialmart.sources.feeds import exported_between
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -60,8 +61,8 @@ def fact_sales_incremental(
     """
     warehouse = Warehouse(spark, source_dir, **options)
     fact, feed = IncrementalFact(warehouse), warehouse.source("sales_current")
-    exported = F.coalesce(readable_date("file_export_dt"), F.lit(date(1970, 1, 1)))
-    load = sum(((exported >= start).cast("int") for start in load_starts), F.lit(1))
-    for number in range(1, len(load_starts) + 2):
-        fact.apply(number, feed.where(load == number))
+    ends = [*(start - timedelta(days=1) for start in load_starts), None]
+    backlog, *later = (exported_between(first, last) for first, last in zip([None, *load_starts], ends, strict=True))
+    for number, load in enumerate([backlog | ~exported_between(), *later], start=1):
+        fact.apply(number, feed.where(load))
     return fact.table.read()

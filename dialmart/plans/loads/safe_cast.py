@@ -1,6 +1,7 @@
 """Defensive typing of the sales feeds: a bad value costs its row, never the job."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +26,16 @@ def cast_feed(raw: DataFrame, feed: Feed) -> DataFrame:
         "file_export_dt": readable_date("file_export_dt"),
         **typed_numbers(raw),
     }
-    rows = raw.select(
+    failed = {name: value.isNull() & F.col(name).isNotNull() for name, value in typed.items()}
+    failed["data_dt"] = typed["data_dt"].isNull()
+    return raw.select(
         F.lit(feed.name).alias("feed"),
         F.col("sale_rec_id").cast("string"),
         *[value.alias(name) for name, value in typed.items()],
+        F.concat_ws(",", *[F.when(failed[name], name) for name in sorted(failed)]).alias("problems"),
+        (~reduce(or_, (failed[name] for name in ESSENTIAL))).alias("accepted"),
         F.struct(*[F.col(name).cast("string").alias(name) for name in raw.columns]).alias("raw"),
     )
-    failed = {name: F.col(name).isNull() & F.col(f"raw.{name}").isNotNull() for name in typed}
-    failed["data_dt"] = F.col("data_dt").isNull()
-    return rows.withColumns(
-        {
-            "problems": F.concat_ws(",", *[F.when(failed[name], name) for name in sorted(failed)]),
-            "accepted": ~reduce(lambda either, other: either | other, (failed[name] for name in ESSENTIAL)),
-        }
-    )
 
 
 def sales_safe_cast(spark: SparkSession, source_dir: str, **options) -> DataFrame:

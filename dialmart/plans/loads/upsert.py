@@ -1,6 +1,6 @@
 """The latest state of every sale record, merged from exports that repeat and correct each other."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from dialmart.functions.dates import month_of
 from dialmart.functions.parsing import readable_date
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days, first_per_key
+from dialmart.sources.feeds import exported_between
 from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ class RecordStore:
     """Keeps the table `sales_records`, partitioned by the month in which the winning row was exported."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("sales_records", partition_by="export_month")
+        self.table = warehouse.table("sales_records", partition_by="export_month", cluster_by="file_export_dt")
 
     def merge(self, load: DataFrame) -> None:
         """Insert new records and update corrected ones, in one commit; safe to repeat after a stop.
@@ -59,7 +60,7 @@ def sales_records_upsert(
     """
     warehouse = Warehouse(spark, source_dir, **options)
     store, feed = RecordStore(warehouse), warehouse.source("sales_current")
-    exported = readable_date("file_export_dt")
-    for load in (exported >= recent_from, exported < recent_from, exported.isNull()):
+    older = exported_between(last=recent_from - timedelta(days=1))
+    for load in (exported_between(first=recent_from), older, ~exported_between()):
         store.merge(feed.where(load))
     return store.records()

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import day_of
-from dialmart.functions.measures import non_negative
+from dialmart.functions.dates import day_of, month_of
+from dialmart.functions.measures import non_negative, ratio
 from dialmart.functions.sales import tenure_bucket
 from dialmart.operators.rows import first_per_key
 from dialmart.operators.scorecard import fit_scorecard, with_probability
@@ -55,3 +55,24 @@ def call_conversion_model(spark: SparkSession, source_dir: str, *, first: date =
     """Give each call from `first` on its chance of a sale, by queue, talk time and the agent's tenure."""
     calls = score_calls(Warehouse(spark, source_dir, **options), first)
     return calls.select("connect_rec_id", "call_day", "converted", "probability")
+
+
+def agent_conversion_scorecard(
+    spark: SparkSession, source_dir: str, *, first: date = HOLDOUT_START, **options
+) -> DataFrame:
+    """Hold each agent's monthly conversions against those expected of the calls that they ended.
+
+    `z_score` is the difference in standard deviations, so beyond 2 either way it is hardly luck.
+    """
+    chance = F.col("probability")
+    conversions, expected = F.sum("converted"), F.sum(chance)
+    return (
+        score_calls(Warehouse(spark, source_dir, **options), first)
+        .groupBy(month_of("call_day").alias("month"), "agent")
+        .agg(
+            F.count("*").alias("calls"),
+            conversions.alias("conversions"),
+            expected.alias("expected_conversions"),
+            ratio(conversions - expected, F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+        )
+    )

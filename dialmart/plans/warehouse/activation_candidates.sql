@@ -7,7 +7,7 @@ SELECT *,
 FROM (SELECT s.order_id || s.orig_agent_id || s.sold_ban || s.phone_text || p.prod_name AS core_sales_id,
              s.sale_day AS data_dt, s.sale_rec_id, lower(s.orig_agent_id) AS agent, lower(s.agent_id) AS handler,
              s.sold_ban, s.css_portfolio_id, s.css_product_id, s.vendor_id, s.term_months,
-             p.prod_lob, p.prod_name, p.core_sale, p.unit_weight, p.monthly_fee, s.export_day
+             p.prod_lob, p.prod_name, p.core_sale, p.unit_weight, p.monthly_fee, s.export_day, s.order_id
       FROM booked_sales s
       JOIN product_file p ON p.product_id = s.css_product_id
       SEMI JOIN (FROM all_calls WHERE call_release_code IN (100, 104)) c

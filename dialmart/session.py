@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Judge a Parquet table by about its size in memory, not on disk, before broadcasting it.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # A refresh generates far more classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording where each expression was written takes longer than building the plans.

@@ -11,6 +11,9 @@ from dialmart.functions.parsing import readable_date, readable_integer
 # Numbers that the current feed delivers as text.
 NUMBER_COLUMNS = ("css_product_id", "vendor_id", "phone1", "sold_phone_num")
 
+# What names one product on one order, whoever is credited with it.
+ORDER_LINE = ("order_id", "sold_ban", "css_product_id")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -68,17 +71,13 @@ def as_delivered(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def sold_between(first: date | None = None, last: date | None = None) -> Column:
-    """Whether a conformed sale has a day within the inclusive bounds.
+    """Whether a conformed sale has a day within the inclusive bounds."""
+    return _text_between("sale_time", first, last) & F.col("data_dt").isNotNull()
 
-    Sale times start with their ISO day, so the bounds are tested on the delivered text, which
-    lets Parquet skip row groups. A test on the parsed day could not be pushed into the scan.
-    """
-    within = F.col("data_dt").isNotNull()
-    if first:
-        within = (F.col("sale_time") >= first.isoformat()) & within
-    if last:
-        within = (F.col("sale_time") < (last + timedelta(days=1)).isoformat()) & within
-    return within
+
+def exported_between(first: date | None = None, last: date | None = None) -> Column:
+    """Whether a sale has a readable export date within the inclusive bounds; never null."""
+    return _text_between("file_export_dt", first, last) & readable_date("file_export_dt").isNotNull()
 
 
 def of_record(cutover: date) -> Column:
@@ -86,3 +85,13 @@ def of_record(cutover: date) -> Column:
     from_legacy = (F.col("feed") == LEGACY.name) & sold_between(last=cutover)
     from_current = (F.col("feed") == CURRENT.name) & sold_between(first=cutover + timedelta(days=1))
     return from_legacy | from_current
+
+
+def _text_between(name: str, first: date | None, last: date | None) -> Column:
+    """Bounds on text that starts with an ISO day. Unlike a test on the parsed day, they let Parquet skip row groups."""
+    within = F.lit(True)
+    if first:
+        within &= F.col(name) >= first.isoformat()
+    if last:
+        within &= F.col(name) < (last + timedelta(days=1)).isoformat()
+    return within

@@ -1,14 +1,16 @@
 """One job's view of the world: its session, raw sources, stored tables and business rules."""
 
+from datetime import timedelta
 from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialmart.functions.dates import midnight
 from dialmart.functions.parsing import readable_integer
 from dialmart.rules import Rules
 from dialmart.session import build_session, fresh_folder
-from dialmart.sources.feeds import CURRENT, FEEDS, conform_sales, of_record
+from dialmart.sources.feeds import CURRENT, FEEDS, LEGACY, conform_sales, of_record
 from dialmart.sources.files import Location
 from dialmart.sources.schemas import SCHEMAS, check_schema
 from dialmart.sources.tables import StoredTable
@@ -85,6 +87,11 @@ class Warehouse:
         feeds = [self.source(feed.calls).withColumn("feed", F.lit(feed.name)) for feed in FEEDS]
         return reduce(DataFrame.unionByName, feeds)
 
+    def booked_calls(self) -> DataFrame:
+        """The dated call legs of the legacy feed through the cut-over, and of the current feed after it."""
+        is_current = F.col("call_start") >= midnight(self.rules.cutover + timedelta(days=1))
+        return self.source(LEGACY.calls).where(~is_current).unionByName(self.source(CURRENT.calls).where(is_current))
+
     def product_file(self) -> DataFrame:
         """The product list that holds verticals, weights and fees, keyed like the sales."""
         return self.source("product_file").withColumnRenamed("product_id", "css_product_id")

@@ -1,5 +1,7 @@
 """Live boards over the order forms: hourly sales, basket sizes and progress towards targets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,23 @@ from dialmart.streaming.ingest import is_late
 from dialmart.streaming.runner import LiveWarehouse
 
 
-def live_lines(warehouse: LiveWarehouse) -> DataFrame:
-    """The stream of accepted order lines, redeliveries included, keyed like the product lists."""
-    lines = accepted_lines(read_forms(warehouse.stream("intake_messages")))
+def order_lines(messages: DataFrame) -> DataFrame:
+    """A batch's accepted order lines, redeliveries included, keyed like the product lists."""
+    lines = accepted_lines(read_forms(messages))
     return lines.withColumnRenamed("product_id", "css_product_id").withColumn("data_dt", day_of("sold_at"))
 
 
+def hourly_evidence(messages: DataFrame) -> DataFrame:
+    """What the hourly board must remember: the lines that came on time, and the messages that did not."""
+    return order_lines(messages).select(
+        "data_dt",
+        floor_time("sold_at", 60).alias("hour_start"),
+        "vertical",
+        F.when(is_late(), F.col("message_id")).alias("late_message"),
+        *[F.when(~is_late(), F.col(name)).alias(name) for name in ("order_id", "line_no", "quantity")],
+    )
+
+
 def hourly_sales(evidence: DataFrame) -> DataFrame:
     """The board's rows. A line that was sent several times counts once, with its greatest quantity."""
     hour = ("data_dt", "hour_start", "vertical")
@@ -35,14 +48,20 @@ def hourly_sales(evidence: DataFrame) -> DataFrame:
 def stream_intake_hourly_sales(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep orders and units per hour of sale and vertical; forms that come late are only counted as such."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
-    evidence = live_lines(warehouse).select(
-        "data_dt",
-        floor_time("sold_at", 60).alias("hour_start"),
-        "vertical",
-        F.when(is_late(), F.col("message_id")).alias("late_message"),
-        *[F.when(~is_late(), F.col(name)).alias(name) for name in ("order_id", "line_no", "quantity")],
+    board = warehouse.maintain(
+        "live_hourly_sales",
+        warehouse.stream("intake_messages"),
+        extract=hourly_evidence,
+        summarise=hourly_sales,
+        groups=["hour_start", "vertical"],
     )
-    return warehouse.maintain("live_hourly_sales", evidence, hourly_sales, ["hour_start", "vertical"]).drop("data_dt")
+    return board.drop("data_dt")
+
+
+def basket_evidence(messages: DataFrame, tier_one: DataFrame) -> DataFrame:
+    """The lines that put a tier-1 product into a known account's basket with a known agent."""
+    lines = order_lines(messages).dropna(subset=["agent", "sold_ban"]).join(tier_one, "css_product_id")
+    return lines.select("data_dt", "agent", "sold_ban", "order_id", "prod_name_fr", "sold_at")
 
 
 def basket_buckets(evidence: DataFrame) -> DataFrame:
@@ -57,10 +76,20 @@ def basket_buckets(evidence: DataFrame) -> DataFrame:
 def stream_basket_buckets(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep the 1p to 4p basket that each account has with an agent on a day, as its orders arrive."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
-    products = warehouse.product_map().where(is_core() & is_tier_one(warehouse.rules))
-    lines = live_lines(warehouse).dropna(subset=["agent", "sold_ban"]).join(products, "css_product_id")
-    evidence = lines.select("data_dt", "agent", "sold_ban", "order_id", "prod_name_fr", "sold_at")
-    return warehouse.maintain("live_baskets", evidence, basket_buckets, ["agent", "sold_ban"])
+    tier_one = warehouse.product_map().where(is_core() & is_tier_one(warehouse.rules))
+    return warehouse.maintain(
+        "live_baskets",
+        warehouse.stream("intake_messages"),
+        extract=partial(basket_evidence, tier_one=tier_one),
+        summarise=basket_buckets,
+        groups=["agent", "sold_ban"],
+    )
+
+
+def target_evidence(messages: DataFrame, core_products: DataFrame) -> DataFrame:
+    """The core sales of known agents, filed under the first day of their month."""
+    lines = order_lines(messages).dropna(subset="agent").join(core_products, "css_product_id", "semi")
+    return lines.select(month_of("sold_at").alias("data_dt"), "agent", "order_id", "css_product_id", "sold_at")
 
 
 def target_progress(evidence: DataFrame, targets: DataFrame) -> DataFrame:
@@ -74,9 +103,11 @@ def target_progress(evidence: DataFrame, targets: DataFrame) -> DataFrame:
 def stream_target_reached(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep each agent's monthly core sales and when they reached their target; a late form can move that earlier."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
-    targets = payable_targets(warehouse.source("agent_targets"))
-    core_products = warehouse.product_file().where(is_core())
-    lines = live_lines(warehouse).dropna(subset="agent").join(core_products, "css_product_id", "semi")
-    evidence = lines.select(month_of("sold_at").alias("data_dt"), "agent", "order_id", "css_product_id", "sold_at")
-    board = warehouse.maintain("live_target_progress", evidence, lambda seen: target_progress(seen, targets), ["agent"])
+    board = warehouse.maintain(
+        "live_target_progress",
+        warehouse.stream("intake_messages"),
+        extract=partial(target_evidence, core_products=warehouse.product_file().where(is_core())),
+        summarise=partial(target_progress, targets=payable_targets(warehouse.source("agent_targets"))),
+        groups=["agent"],
+    )
     return board.withColumnRenamed("data_dt", "month")

@@ -1,6 +1,7 @@
 """Each queue's traffic over a sliding hour."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,5 +51,5 @@ def stream_queue_efficiency(spark: SparkSession, source_dir: str, **options) ->
     # A leg is filed under each day on which one of its windows starts.
     days = each_day(day_of(F.col("call_start") - _LOOKBACKS[-1]), day_of("call_start"))
     legs = warehouse.stream("calls_current").dropna(subset="call_start").withColumn("data_dt", days)
-    board = warehouse.maintain("live_queue_windows", legs, lambda seen: queue_windows(seen, warehouse.rules), ["queue"])
-    return board.drop("data_dt")
+    windows = partial(queue_windows, rules=warehouse.rules)
+    return warehouse.maintain("live_queue_windows", legs, summarise=windows, groups=["queue"]).drop("data_dt")

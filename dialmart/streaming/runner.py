@@ -59,10 +59,11 @@ class LiveWarehouse(Warehouse):
         self,
         name: str,
         stream: DataFrame,
+        *,
+        extract: Callable[[DataFrame], DataFrame] = lambda batch: batch,
         summarise: Callable[[DataFrame], DataFrame],
         groups: Sequence[str],
-        condense: Callable[[DataFrame], DataFrame] = lambda batch: batch.distinct(),
     ) -> DataFrame:
-        """Keep the `RunningTable` called `name`, with `condense` turning each batch into its evidence."""
+        """Keep the `RunningTable` called `name`, with `extract` turning each batch into its evidence."""
         running = RunningTable(self, name, summarise, groups)
-        return self.run(stream, lambda batch, number: running.absorb(condense(batch), number), running.result)
+        return self.run(stream, lambda batch, number: running.absorb(extract(batch), number), running.result)

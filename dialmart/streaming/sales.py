@@ -18,12 +18,13 @@ LONGEST_CALL_TO_SALE = timedelta(hours=2)
 def stream_fact_sales_daily(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep the daily sales fact, with exact distinct counts, from a stream of sale records."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
+    name = "live_fact_sales_daily"
     return warehouse.maintain(
-        "live_fact_sales_daily",
+        name,
         reportable_sales(warehouse.stream("sales_current"), warehouse.rules),
+        extract=lambda sales: fact_items(warehouse, sales, few_sales=warehouse.table(name).exists()),
         summarise=lambda items: count_items(merge_items(items, FACT_GRAIN), FACT_GRAIN),
-        groups=[name for name in FACT_GRAIN if name != "data_dt"],
-        condense=lambda sales: fact_items(warehouse, sales, few_sales=True),
+        groups=[column for column in FACT_GRAIN if column != "data_dt"],
     )
 
 
@@ -61,4 +62,5 @@ def stream_sale_call_match(spark: SparkSession, source_dir: str, **options) -> D
         .withColumn("data_dt", each_day(day_of("call_start"), day_of(F.col("call_start") + LONGEST_CALL_TO_SALE)))
     )
     evidence = sales.unionByName(legs, allowMissingColumns=True)
-    return warehouse.maintain("live_sale_calls", evidence, match_sales_to_calls, ["connect_rec_id"]).drop("data_dt")
+    matches = warehouse.maintain("live_sale_calls", evidence, summarise=match_sales_to_calls, groups=["connect_rec_id"])
+    return matches.drop("data_dt")

@@ -101,7 +101,7 @@ class MessyTables:
             "due_date": self.mostly(str(day + timedelta(days=self.random.randint(-2, 9))), *BAD_DAYS),
             "due_date_driven_by": self.pick("CUSTOMER", "COMPANY", None),
             "file_export_dt": self.mostly(str(day + timedelta(days=self.pick(-1, 0, 1, 1, 2, 40))), *BAD_DAYS),
-            "term_months": self.pick(None, -1, 0, 1, 24, 2**31 - 1),
+            "term_months": self.pick(None, -1, 0, 1, 6, 24, 2**31 - 1),
             "miscnum1": self.pick(None, 0.0, -0.0, 0.1 + 0.2, 1e300),
             "miscvar1": self.pick(*NOTES),
         }
