@@ -1,5 +1,6 @@
 -- uses: booked_sales, all_calls
-SELECT *, (joined_rows - sale_rows) / nullif(sum(joined_rows - sale_rows) OVER (PARTITION BY feed), 0) AS inflation_share
+SELECT *, (joined_rows - sale_rows) / nullif(sum(joined_rows - sale_rows) OVER (PARTITION BY feed), 0)
+       AS inflation_share
 FROM (SELECT feed, coalesce(c.queues, 0) AS queues, coalesce(c.legs, 0) AS legs, count(*) AS sale_rows,
              CAST(sum(coalesce(c.queues * c.legs, 1)) AS BIGINT) AS joined_rows
       FROM booked_sales

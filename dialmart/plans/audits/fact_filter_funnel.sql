@@ -10,7 +10,8 @@ FROM (SELECT sale_rec_id, CAST(date_trunc('month', leading_day) AS DATE) AS mont
                   WHEN NOT EXISTS (FROM calls_current c
                                    WHERE c.connect_rec_id = s.connect_rec_id AND call_release_code IN (100, 104))
                       THEN 'unsuccessful_call'
-                  WHEN NOT EXISTS (FROM typed_product_map WHERE product_id = s.css_product_id AND prod_name_fr IS NOT NULL)
+                  WHEN NOT EXISTS (FROM typed_product_map WHERE product_id = s.css_product_id
+                      AND prod_name_fr IS NOT NULL)
                       THEN 'unmapped_product'
                   WHEN order_id || orig_agent_id || sold_ban || phone_text IS NULL THEN 'incomplete_key'
                   ELSE 'counted' END AS outcome

@@ -10,6 +10,8 @@ entered AS (
     GROUP BY ALL
 )
 SELECT cohort_month, entry_lob, months_since, count(*) AS accounts,
-       count(*) FILTER (cross_month <= cohort_month + to_months(months_since)) AS crossed, crossed / accounts AS cross_rate
-FROM (SELECT *, CAST(unnest(range(date_diff('month', cohort_month, DATE '2025-10-01'))) AS INT) AS months_since FROM entered)
+       count(*) FILTER (cross_month <= cohort_month + to_months(months_since)) AS crossed,
+           crossed / accounts AS cross_rate
+FROM (SELECT *, CAST(unnest(range(date_diff('month', cohort_month, DATE '2025-10-01'))) AS INT) AS months_since
+      FROM entered)
 GROUP BY cohort_month, entry_lob, months_since

@@ -19,7 +19,8 @@ _MERGE_GROUPS = 256
 
 def store_account_summaries(warehouse: Warehouse) -> StoredTable:
     """Replace `account_summaries`: one mergeable sketch of the buying accounts per portfolio and day."""
-    days = warehouse.booked_sales().dropna(subset=["css_portfolio_id", "sold_ban"]).groupBy("css_portfolio_id", "data_dt")
+    sales = warehouse.booked_sales().dropna(subset=["css_portfolio_id", "sold_ban"])
+    days = sales.groupBy("css_portfolio_id", "data_dt")
     summaries = days.agg(F.count("*").alias("sale_rows"), F.hll_sketch_agg("sold_ban", REGISTER_BITS).alias("sketch"))
     return warehouse.table("account_summaries").replace(summaries)
 

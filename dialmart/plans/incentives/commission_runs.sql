@@ -2,7 +2,8 @@
 -- and with each order line credited to its first agent alone.
 -- uses: activation_candidates, booked_sales, target_revisions
 WITH first_claims AS (
-    SELECT order_id, sold_ban, css_product_id, first(lower(orig_agent_id) ORDER BY sale_day, lower(orig_agent_id)) AS claimant
+    SELECT order_id, sold_ban, css_product_id,
+           first(lower(orig_agent_id) ORDER BY sale_day, lower(orig_agent_id)) AS claimant
     FROM booked_sales
     WHERE order_id <> '' AND orig_agent_id IS NOT NULL
     GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: commission_runs
 SELECT agent, month,
        max(core_sales) FILTER (run = 'closed') AS closed_sales, max(core_sales) FILTER (run = 'final') AS final_sales,
-       max(core_target) FILTER (run = 'closed') AS closed_target, max(core_target) FILTER (run = 'final') AS final_target,
+       max(core_target) FILTER (run = 'closed') AS closed_target,
+           max(core_target) FILTER (run = 'final') AS final_target,
        coalesce(max(commission) FILTER (run = 'closed'), 0) AS paid,
        coalesce(max(commission) FILTER (run = 'final'), 0) AS owed,
        CAST(owed - paid AS DECIMAL(18, 2)) AS adjustment

@@ -21,8 +21,9 @@ def with_places(scores: DataFrame) -> DataFrame:
     board = Window.partitionBy(*BOARD)
     ahead = F.sum("count").over(board.orderBy(F.desc("core_sales"))) - F.col("count")
     share = ratio("core_sales", F.sum(F.col("core_sales") * F.col("count")).over(board))
-    places = scores.groupBy(*BOARD, "core_sales").count().withColumns({"place": (ahead + 1).cast("int"), "share": share})
-    return lookup(scores, places.drop("count"), [*BOARD, "core_sales"], "inner")
+    ties = scores.groupBy(*BOARD, "core_sales").count()
+    places = ties.select(*BOARD, "core_sales", (ahead + 1).cast("int").alias("place"), share.alias("share"))
+    return lookup(scores, places, [*BOARD, "core_sales"], "inner")
 
 
 def agent_leaderboard(spark: SparkSession, source_dir: str, *, places: int = 10, **options) -> DataFrame:

@@ -36,7 +36,8 @@ def target_pacing_daily(spark: SparkSession, source_dir: str, **options) -> Data
     warehouse = Warehouse(spark, source_dir, **options)
     revisions = target_revisions(warehouse.source("agent_targets"))
     agent_day = ["agent", "month", "data_dt"]
-    days = revisions.select("agent", "month").distinct().withColumn("data_dt", each_day(F.col("month"), F.last_day("month")))
+    months = revisions.select("agent", "month").distinct()
+    days = months.withColumn("data_dt", each_day(F.col("month"), F.last_day("month")))
     announced = revisions.withColumn("data_dt", F.greatest(day_of("set_at"), "month")).groupBy(*agent_day)
     sold = read_core_sales(warehouse).groupBy(*agent_day).count()
 
@@ -53,4 +54,5 @@ def target_pacing_daily(spark: SparkSession, source_dir: str, **options) -> Data
     )
     elapsed = F.dayofmonth("data_dt").cast("bigint")
     scaled = F.col("core_to_date") * F.dayofmonth(F.last_day("data_dt"))
-    return paced.withColumns({"projected": ratio(scaled, elapsed), "on_track": scaled >= F.col("core_target") * elapsed})
+    on_track = scaled >= F.col("core_target") * elapsed
+    return paced.withColumns({"projected": ratio(scaled, elapsed), "on_track": on_track})

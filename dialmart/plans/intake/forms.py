@@ -7,42 +7,41 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import readable_integer
 from dialmart.operators.rows import use_all_cores
-from dialmart.plans.intake.layouts import LAYOUTS, Layout
+from dialmart.plans.intake.layouts import FORM_FIELDS, LAYOUTS, LINE_FIELDS, Layout
 from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
-FORM_FIELDS = ("order_id", "agent", "sold_ban", "sold_at")
-LINE_FIELDS = ("product_id", "quantity")
 LINE_COLUMNS = ("message_id", "line_no", "vertical", *FORM_FIELDS, *LINE_FIELDS)
 UNKNOWN_VERTICAL, BAD_PAYLOAD = "unknown_vertical", "bad_payload"
 
-_END_MARK = "end of payload"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
 def read_forms(messages: DataFrame) -> DataFrame:
     """One row per order line, or per message that has none, with the `reason` if it is rejected.
 
-    Only rejected rows keep their `payload`. Redelivered messages give repeated rows.
+    Only rejected rows keep their `payload`. Redelivered messages give repeated rows. All fields
+    come out of one generator: Spark would push a filter on any other column down and parse anew.
     """
-    forms = use_all_cores(messages).withColumn("form", _parse("payload")).withColumn("form", _only_object("form"))
-    forms = forms.withColumns({name: _field("form", name) for name in FORM_FIELDS})
-    forms = forms.withColumns({name: _plain_text(name) for name in ("sold_ban", "sold_at")})
+    forms = use_all_cores(messages).withColumn("form", _by_vertical(_read_form))
     headed = forms.withColumns(
         {
-            "order_id": _any_scalar_text("order_id"),
-            "agent": F.lower(_any_scalar_text("agent")),
-            "sold_ban": readable_integer("sold_ban"),
-            "sold_at": _by_vertical(lambda layout: layout.read_time(F.col("sold_at"))),
+            "order_id": _scalar_text("order_id"),
+            "agent": F.lower(_scalar_text("agent")),
+            "sold_ban": readable_integer("form.sold_ban"),
+            "sold_at": _by_vertical(lambda layout: layout.read_time(F.col("form.sold_at"))),
+            "is_object": F.col("form").isNotNull(),
         }
     )
-    lines = _settled(headed, FORM_FIELDS).select("*", F.posexplode_outer(_by_vertical(_lines)).alias("place", "line"))
-    lines = lines.withColumns({name: _field("line", name) for name in LINE_FIELDS})
-    lines = lines.withColumns({name: _plain_text(name) for name in LINE_FIELDS})
-    lines = lines.withColumns({name: readable_integer(name) for name in LINE_FIELDS})
 
-    judged = _settled(lines, LINE_FIELDS).withColumn("line_no", F.col("place") + 1).withColumn("reason", _reason())
+    def typed_line(line: Column, place: Column) -> Column:
+        line_no = F.when(F.size("form.lines") > 0, place + 1).alias("line_no")
+        return F.struct(*FORM_FIELDS, "is_object", line_no, *[readable_integer(line[n]).alias(n) for n in LINE_FIELDS])
+
+    at_least_one = F.when(F.size("form.lines") > 0, F.col("form.lines")).otherwise(F.array(F.lit(None)))
+    lines = headed.select(*messages.columns, F.inline_outer(F.transform(at_least_one, typed_line)))
     rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
-    return judged.select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
+    return lines.withColumn("reason", _reason()).select(*LINE_COLUMNS, "received_at", "reason", rejected_payload)
 
 
 def accepted_lines(forms: DataFrame) -> DataFrame:
@@ -64,51 +63,39 @@ def intake_conformed(spark: SparkSession, source_dir: str, **options) -> DataFra
     return warehouse.table("intake_lines").replace(accepted_lines(forms).select(*LINE_COLUMNS)).read()
 
 
-def _settled(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    """Pass columns through a generator. Otherwise each filter on them would be pushed down and parse anew."""
-    return rows.select(*rows.drop(*names).columns, F.inline(F.array(F.struct(*names))))
-
-
 def _by_vertical(value: Callable[[Layout], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("vertical") == name, value(layout)) for name, layout in LAYOUTS.items()])
 
 
-def _parse(payload: str) -> Column:
-    """Spark's parser stops after the first value. A mark that must follow it exposes trailing junk."""
-    marked = F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]'))
-    return F.when(F.col(payload).rlike(r"^\s*\{"), F.try_parse_json(marked))
-
-
-def _only_object(parsed: str) -> Column:
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+def _read_form(layout: Layout) -> Column:
+    """The texts of a payload's fields and `lines`, in one shape for all layouts; null unless it is one JSON object.
 
+    Spark's parser ignores whatever follows the first value, so the payload is put in an envelope
+    whose end must still be reached. A `fault` may be no more than a field of the wrong shape, so
+    those few payloads are parsed once more to tell whether they are JSON.
+    """
+    text = F.concat(F.lit('{"forms":['), "payload", F.lit('],"sealed":true}'))
+    envelope = F.from_json(text, f"forms array<{layout.form_type()}>, sealed boolean, fault string", _STRICT_JSON)
 
-def _lines(layout: Layout) -> Column:
-    if layout.lines:
-        return F.try_variant_get("form", f"$.{layout.lines}", "array<variant>")
-    return F.when(F.col("form").isNotNull(), F.array("form"))
-
-
-def _field(holder: str, name: str) -> Column:
-    return _by_vertical(lambda layout: F.try_variant_get(holder, f"$.{getattr(layout, name)}", "variant"))
-
+    def opened(parsed: Column) -> Column:
+        is_json = parsed.fault.isNull() | F.try_parse_json(text).isNotNull()
+        is_one_object = F.col("payload").rlike(r"^\s*\{") & (F.size(parsed.forms) == 1) & parsed.sealed & is_json
+        return F.when(is_one_object, layout.texts(parsed.forms[0]))
 
-def _plain_text(name: str) -> Column:
-    """A JSON string or whole number as text; `2.0`, `true`, arrays and objects are null."""
-    return F.when(F.schema_of_variant(name).isin("STRING", "BIGINT"), F.col(name).cast("string"))
+    return F.transform(F.array(envelope), opened)[0]
 
 
-def _any_scalar_text(name: str) -> Column:
-    """As `_plain_text`, but other numbers count too. Parsing drops their `.0`, so they are read anew."""
-    written = _by_vertical(lambda layout: F.get_json_object("payload", f"$.{getattr(layout, name)}"))
-    return F.coalesce(_plain_text(name), F.when(F.schema_of_variant(name).rlike("^(DECIMAL|DOUBLE)"), written))
+def _scalar_text(name: str) -> Column:
+    """A field's text if it is a JSON string or number. Only text that could be something else is looked up again."""
+    text, form = F.col("form")[name], F.try_parse_json("payload")
+    value = _by_vertical(lambda layout: F.try_variant_get(form, f"$.{getattr(layout, name)}", "variant"))
+    return F.when(~text.rlike(r"^(true|false|\[|\{)") | (F.schema_of_variant(value) == "STRING"), text)
 
 
 def _reason() -> Column:
     return (
         F.when(F.col("vertical").isNull() | ~F.col("vertical").isin(*LAYOUTS), UNKNOWN_VERTICAL)
-        .when(F.col("form").isNull(), BAD_PAYLOAD)
+        .when(~F.col("is_object"), BAD_PAYLOAD)
         .when(F.col("line_no").isNull(), "no_lines")
         .when(F.col("order_id").isNull() | (F.col("order_id") == ""), "no_order_id")
         .when(F.col("sold_at").isNull(), "bad_sold_at")

@@ -1,13 +1,19 @@
 """Where each vertical's order form keeps its fields, and how it writes the time of sale."""
 
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import CLOCK_PATTERN, DAY_PATTERN, readable_integer, readable_timestamp
 
+FORM_FIELDS = ("order_id", "agent", "sold_ban", "sold_at")
+LINE_FIELDS = ("product_id", "quantity")
+
 _MILLIS_TO_YEAR_10000 = 253_402_300_800_000
 
 
@@ -49,6 +55,41 @@ class Layout:
     quantity: str
     lines: str | None = None
 
+    def form_type(self) -> str:
+        """The Spark type to parse a form as. Every value is taken as text, to be read strictly afterwards."""
+        if self.lines:
+            return _struct_type({**self._text_types(FORM_FIELDS), self.lines: "array<string>"})
+        return _struct_type(self._text_types(FORM_FIELDS + LINE_FIELDS))
+
+    def texts(self, form: Column) -> Column:
+        """A parsed form's fields under their common names, and its `lines`."""
+        lines = F.array(form)
+        if self.lines:
+            line_type = _struct_type(self._text_types(LINE_FIELDS))
+            lines = F.transform(_at(form, self.lines), lambda line: F.from_json(line, line_type))
+        named_lines = F.transform(lines, lambda line: F.struct(*self._fields(line, LINE_FIELDS)))
+        return F.struct(*self._fields(form, FORM_FIELDS), named_lines.alias("lines"))
+
+    def _text_types(self, names: Sequence[str]) -> dict[str, str]:
+        return {getattr(self, name): "string" for name in names}
+
+    def _fields(self, holder: Column, names: Sequence[str]) -> list[Column]:
+        return [_at(holder, getattr(self, name)).alias(name) for name in names]
+
+
+def _at(holder: Column, path: str) -> Column:
+    return reduce(getitem, path.split("."), holder)
+
+
+def _struct_type(types: dict[str, str]) -> str:
+    """The nested struct type that has the given type at each dotted path."""
+    members = defaultdict(dict)
+    for path, kind in types.items():
+        name, _, rest = path.partition(".")
+        members[name][rest] = kind
+    fields = (f"`{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
+
 
 LAYOUTS = {
     "mobility": Layout("order_id", "agent", "ban", "sold_at", readable_timestamp, "sku", "lines"),

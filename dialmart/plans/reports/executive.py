@@ -86,6 +86,7 @@ def sales_growth_monthly(spark: SparkSession, source_dir: str, **options) -> Dat
         for span, back in (("month", 1), ("year", 12))
     }
     compared = months.withColumns({f"previous_{span}": sales for span, sales in earlier.items()})
-    return compared.withColumns(
-        {f"{span}_growth": ratio(F.col("core_sales") - F.col(f"previous_{span}"), f"previous_{span}") for span in earlier}
-    )
+    for span in earlier:
+        before = F.col(f"previous_{span}")
+        compared = compared.withColumn(f"{span}_growth", ratio(F.col("core_sales") - before, before))
+    return compared

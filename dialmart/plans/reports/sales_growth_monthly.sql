@@ -1,6 +1,7 @@
 -- uses: monthly_activations
 WITH months AS (
-    SELECT month, vendor_id, prod_lob, CAST(json_array(vendor_id, prod_lob) AS VARCHAR) AS series, count(*) AS core_sales
+    SELECT month, vendor_id, prod_lob, CAST(json_array(vendor_id, prod_lob) AS VARCHAR) AS series,
+           count(*) AS core_sales
     FROM monthly_activations
     WHERE core_sale = 1
     GROUP BY ALL

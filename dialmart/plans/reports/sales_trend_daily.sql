@@ -6,7 +6,8 @@ SELECT css_product_id, data_dt, activations,
        lag(activations, 7) OVER days AS week_ago
 FROM (SELECT css_product_id, data_dt, count(core_sales_id) AS activations
       FROM (SELECT css_product_id,
-                   CAST(unnest(generate_series(DATE '2024-07-01', DATE '2025-09-30', INTERVAL 1 DAY)) AS DATE) AS data_dt
+                   CAST(unnest(generate_series(DATE '2024-07-01', DATE '2025-09-30', INTERVAL 1 DAY)) AS DATE)
+                       AS data_dt
             FROM (SELECT DISTINCT css_product_id FROM sales_activations
                   WHERE data_dt BETWEEN DATE '2024-07-01' AND DATE '2025-09-30'))
       LEFT JOIN sales_activations USING (css_product_id, data_dt)

@@ -63,8 +63,8 @@ def _with_known_details(opened: DataFrame, roster: DataFrame) -> DataFrame:
     The manager is the supervisor's supervisor, and service starts anew with a new program. A
     version that is already in the roster keeps the details it has.
     """
-    details = F.struct("first_name", "last_name", "sup_id", "sup_first_name", "sup_last_name", "program", "lob_start_dt")
-    people = roster.groupBy(F.lower("agent_id")).agg(of_newest_version(details))
+    details = ("first_name", "last_name", "sup_id", "sup_first_name", "sup_last_name", "program", "lob_start_dt")
+    people = roster.groupBy(F.lower("agent_id")).agg(of_newest_version(F.struct(*details)))
     own, lead = F.col("own"), F.col("lead")
     derived = {
         "first_name": own.first_name,

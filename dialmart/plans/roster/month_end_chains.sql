@@ -2,7 +2,8 @@
 -- uses: roster_versions
 WITH RECURSIVE bosses AS (
     SELECT month, person, first(lower(sup_id) ORDER BY precedence) AS boss
-    FROM (SELECT *, CAST(unnest(generate_series(DATE '2024-07-01', DATE '2025-09-01', INTERVAL 1 MONTH)) AS DATE) AS month
+    FROM (SELECT *, CAST(unnest(generate_series(DATE '2024-07-01', DATE '2025-09-01', INTERVAL 1 MONTH)) AS DATE)
+                 AS month
           FROM roster_versions)
     WHERE last_day(month) BETWEEN first_day AND last_day
     GROUP BY month, person

@@ -4,6 +4,7 @@ SELECT month, superior AS leader, count(*) - 1 AS people, count(*) FILTER (depth
 FROM (SELECT month, person, superior, depth FROM month_end_chains
       UNION
       SELECT month, superior, superior, 0 FROM month_end_chains)
-LEFT JOIN (SELECT month, handler AS person, count(*) AS closed FROM monthly_activations WHERE core_sale = 1 GROUP BY ALL)
+LEFT JOIN (SELECT month, handler AS person, count(*) AS closed FROM monthly_activations WHERE core_sale = 1
+           GROUP BY ALL)
      USING (month, person)
 GROUP BY month, superior

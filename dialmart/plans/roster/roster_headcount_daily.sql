@@ -1,7 +1,8 @@
 -- uses: roster_versions, tenure_steps
 WITH staff AS (
     SELECT DISTINCT ON (person, data_dt) *
-    FROM (SELECT *, CAST(unnest(generate_series(greatest(first_day, DATE '2024-06-30'), least(last_day, DATE '2025-09-30'),
+    FROM (SELECT *, CAST(unnest(generate_series(greatest(first_day, DATE '2024-06-30'),
+                 least(last_day, DATE '2025-09-30'),
                                                 INTERVAL 1 DAY)) AS DATE) AS data_dt
           FROM roster_versions)
     ORDER BY person, data_dt, precedence

@@ -4,7 +4,8 @@ WITH winners AS (
     WHERE agent_id IS NOT NULL AND effective_date IS NOT NULL
     QUALIFY change_id = max(change_id) OVER (PARTITION BY lower(agent_id), effective_date)
 )
-SELECT agent_roster_key AS old_key, CAST(NULL AS BIGINT) AS change_id, lower(agent_id) AS agent, sup_id, program, location,
+SELECT agent_roster_key AS old_key, CAST(NULL AS BIGINT) AS change_id, lower(agent_id) AS agent, sup_id, program,
+       location,
        effective_start_date,
        if(effective_end_date IS NULL OR effective_end_date > cut, cut, effective_end_date) AS effective_end_date
 FROM agent_roster_scd

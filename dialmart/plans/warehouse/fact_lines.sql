@@ -7,7 +7,8 @@ SELECT s.orig_agent_id, s.leading_day AS data_dt, s.css_portfolio_id, visited.qu
        if(p.core_sale = 1 AND s.css_portfolio_id IN (192, 193), s.sold_ban, NULL) AS ordering_account
 FROM typed_sales s
 JOIN (SELECT connect_rec_id, queue FROM calls_current GROUP BY ALL) visited USING (connect_rec_id)
-JOIN (SELECT connect_rec_id, call_release_code FROM calls_current WHERE call_release_code IN (100, 104) GROUP BY ALL) ended
+JOIN (SELECT connect_rec_id, call_release_code FROM calls_current WHERE call_release_code IN (100, 104)
+      GROUP BY ALL) ended
      USING (connect_rec_id)
 LEFT JOIN typed_product_map p ON p.product_id = s.css_product_id
 LEFT JOIN roster_versions v ON v.person = lower(s.agent_id) AND s.leading_day BETWEEN v.first_day AND v.last_day

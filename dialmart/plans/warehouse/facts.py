@@ -12,15 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import leading_day, readable_integer
-from dialmart.functions.sales import (
-    UNKNOWN_TENURE,
-    business_key,
-    is_add_on,
-    is_agent_id,
-    is_core,
-    is_successful,
-    tenure_bucket,
-)
+from dialmart.functions.sales import UNKNOWN_TENURE, business_key, is_add_on, is_agent_id, is_core, is_successful
 from dialmart.operators.calls import call_context
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import tenure_periods, valid_on
@@ -127,8 +119,9 @@ def derive_breakdown(warehouse: Warehouse) -> DataFrame:
 
 
 def store_sales_fact(warehouse: Warehouse) -> StoredTable:
-    """Replace `fact_sales_daily` in full."""
-    return warehouse.table("fact_sales_daily", partition_by="data_dt").replace(derive_sales_fact(warehouse), restated=[])
+    """Replace `fact_sales_daily` in full, restated days included."""
+    fact = warehouse.table("fact_sales_daily", partition_by="data_dt")
+    return fact.replace(derive_sales_fact(warehouse), restated=[])
 
 
 def stored_sales_fact(warehouse: Warehouse) -> StoredTable:

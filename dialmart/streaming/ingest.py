@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.dates import day_of, month_of
 from dialmart.functions.measures import sum_if
-from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days
 from dialmart.plans.intake.forms import BAD_PAYLOAD, UNKNOWN_VERTICAL, accepted_lines, read_forms
 from dialmart.session import materialized

@@ -8,5 +8,6 @@ SELECT m.message_id, m.received_at, m.vertical,
        CAST(coalesce(l.units, 0) AS BIGINT) AS units,
        m.received_at > l.sold_at + INTERVAL 24 HOUR AS late
 FROM intake_forms m
-LEFT JOIN (SELECT message_id, sold_at, count(*) AS line_count, sum(quantity) AS units FROM intake_conformed GROUP BY ALL) l
+LEFT JOIN (SELECT message_id, sold_at, count(*) AS line_count, sum(quantity) AS units FROM intake_conformed
+           GROUP BY ALL) l
        ON l.message_id = m.message_id

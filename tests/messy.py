@@ -15,6 +15,8 @@ QUEUES = ["HOME", "home", " HOME", "MOBILE", "Équipe", None]
 NAMES = ["Fibre", "Fibre1", "TV", "tv", "Alarme é", "Main Handset", "Value BYOD Tablet", "Stream Pack"]
 EDGES = [date(2024, 7, 1), *(date(2025, month, 1) for month in (1, 4, 6, 7, 8, 9, 10))]
 DAYS = [edge + timedelta(days=shift) for edge in EDGES for shift in (-8, -2, -1, 0, 1, 6)]
+TIMES = [time(0), time(0, 14, 59), time(2), time(9, 30), time(11, 30), time(23, 59, 59)]
+OFFSETS = ["+05:30", "-00:30", "-05:00", "Z"]
 BAD_DAYS = [None, "", "n/a", "2025-02-30", "0000-01-01", "2025-6-01", " 2025-06-01", "31/03/2025", "2025-06-01\n"]
 NOTES = [None, "", " ", "NULL", "007", 'say "hi", ok', "back\\slash\\", "two\nlines", "dos\r\nline\r", '""', "é😀", "￮"]
 
@@ -38,7 +40,7 @@ class MessyTables:
             "intake_messages": self.with_repeats([self.message(number) for number in range(600)]),
             "product_file": self.with_repeats([self.product(number % 11) for number in range(15)]),
             "product_map": self.with_repeats([self.mapping(1 + number % 11) for number in range(18)]),
-            "queue_portfolio_map": [{"portfolio_id": self.pick(190, 192, 199, None), "queue": self.pick(*QUEUES)} for _ in range(20)],
+            "queue_portfolio_map": [self.queue_pair() for _ in range(20)],
             "commission_tiers": [self.tier(key) for key in range(16)],
         }
 
@@ -59,7 +61,7 @@ class MessyTables:
         return self.mostly(str(number), None, "", f" 0{number} ", f"{number}.0", f"-{number}", f"{number}\n", "9" * 19)
 
     def moment(self, day: date) -> datetime:
-        return datetime.combine(day, self.pick(time(0), time(0, 14, 59), time(2), time(9, 30), time(11, 30), time(23, 59, 59)))
+        return datetime.combine(day, self.pick(*TIMES))
 
     def call(self) -> tuple[str | None, date]:
         number = self.random.randrange(400)
@@ -80,7 +82,8 @@ class MessyTables:
             if self.random.random() < 0.8:
                 data_dt = self.mostly(f"{sold:%Y-%m-%d:%H:%M:%S}", str(day), str(sold), *BAD_DAYS)
                 typed = {name: self.mostly(number) for name, number in numbers.items()}
-                legacy.append({**shared, **typed, "sale_rec_id": self.mostly(str(record), f"0{record}"), "data_dt": data_dt})
+                record_text = self.mostly(str(record), f"0{record}")
+                legacy.append({**shared, **typed, "sale_rec_id": record_text, "data_dt": data_dt})
             if self.random.random() < 0.9:
                 data_dt = self.mostly(str(sold), str(day), sold.isoformat(), f"{day} 24:00:00", *BAD_DAYS)
                 texts = {name: self.number_text(number) for name, number in numbers.items()}
@@ -106,6 +109,9 @@ class MessyTables:
             "miscvar1": self.pick(*NOTES),
         }
 
+    def duration(self) -> int | None:
+        return self.mostly(self.random.randrange(900), None, -5, 2**31 - 1)
+
     def leg(self) -> dict:
         call, day = self.call()
         return {
@@ -115,7 +121,7 @@ class MessyTables:
             "agent_id": self.agent(),
             "call_start": self.mostly(self.moment(day), None, self.moment(day) - timedelta(microseconds=1)),
             "caller_phone": self.mostly(self.pick(1, self.random.randrange(40)), None, 1000000000),
-            **{f"{part}_seconds": self.mostly(self.random.randrange(900), None, -5, 2**31 - 1) for part in ("talk", "hold", "wrap")},
+            **{f"{part}_seconds": self.duration() for part in ("talk", "hold", "wrap")},
         }
 
     def assignment(self) -> dict:
@@ -128,6 +134,7 @@ class MessyTables:
 
     def version(self, key: int) -> dict:
         start = self.pick(*DAYS)
+        ends = [day for day in DAYS if day >= start] + [date(9999, 1, 1)] * 6
         names = [f"{role}{part}_name" for role in ("", "sup_", "mgr_") for part in ("first", "last")]
         return {
             **self.assignment(),
@@ -135,7 +142,7 @@ class MessyTables:
             "agent_roster_key": key,
             "mgr_id": self.mostly("X000111", None, "x000111", "X000110"),
             "effective_start_date": self.mostly(start),
-            "effective_end_date": self.mostly(self.pick(*(day for day in DAYS if day >= start), *[date(9999, 1, 1)] * 6), None, DAYS[9]),
+            "effective_end_date": self.mostly(self.pick(*ends), None, DAYS[9]),
             "lob_start_dt": self.mostly(start - timedelta(days=self.pick(-1, 0, 29, 30, 59, 60, 400))),
         }
 
@@ -159,6 +166,9 @@ class MessyTables:
             "set_at": datetime.combine(month + timedelta(days=self.pick(-40, 0, 0, 70)), time(self.pick(0, 12))),
         }
 
+    def queue_pair(self) -> dict:
+        return {"portfolio_id": self.pick(190, 192, 199, None), "queue": self.pick(*QUEUES)}
+
     def tier(self, key: int) -> dict:
         low = self.pick(0, 50, 100, 150)
         return {
@@ -190,16 +200,18 @@ class MessyTables:
     def message(self, number: int) -> dict:
         vertical, sold = self.pick("mobility", "home", "security", "health"), self.moment(self.pick(*DAYS[-16:-8]))
         text = json.dumps(self.form(vertical, sold))
+        odd_texts = [None, "", "null", "{}", f" {text}\n", text[:-1], f"{text}]", f"[{text}]", text * 2]
         return {
             "message_id": number,
             "received_at": sold + timedelta(hours=self.pick(0, 0, 24), seconds=self.pick(0, 1)),
             "vertical": self.mostly(vertical, None, vertical.title()),
-            "payload": self.mostly(text, None, "", "null", "{}", f" {text}\n", text[:-1], f"{text}]", f"[{text}]", text * 2),
+            "payload": self.mostly(text, *odd_texts),
         }
 
     def form(self, vertical: str, sold: datetime) -> dict:
         def number(value: int):
-            return self.mostly(self.pick(value, str(value)), None, f" {value} ", float(value), -value, 0, "two", True, [value])
+            odd_values = [None, f" {value} ", float(value), -value, 0, "two", True, [value]]
+            return self.mostly(self.pick(value, str(value)), *odd_values)
 
         def line() -> tuple:
             return number(self.random.randrange(1, 13)), number(self.pick(1, 2, 3))
@@ -207,15 +219,17 @@ class MessyTables:
         order = self.mostly(f"F{self.random.randrange(80)}", None, "", 17, 2.0, True, "true", {"no": 1})
         agent, account = self.mostly(self.agent(), 101, False), number(self.pick(1, 12))
         if vertical == "home":
-            services = [self.mostly(dict(zip(("sku", "qty"), line(), strict=True)), None, 5) for _ in range(self.pick(1, 2, 6))]
+            sound = (dict(zip(("sku", "qty"), line(), strict=True)) for _ in range(self.pick(1, 2, 6)))
+            services = [self.mostly(service, None, 5) for service in sound]
             when = self.mostly(f"{sold:%d/%m/%Y %H:%M}", "31/02/2025 10:00", "1/8/2025 10:00", str(sold))
             services = self.mostly(services, [], None, services[0], json.dumps(services))
-            return {"order": self.mostly({"no": order, "rep": agent}, "F1"), "account": account, "when": when, "services": services}
+            head = self.mostly({"no": order, "rep": agent}, "F1")
+            return {"order": head, "account": account, "when": when, "services": services}
         millis = (sold - datetime(1970, 1, 1)) // timedelta(milliseconds=1) + self.pick(0, 1)
         fields, when = {
             "mobility": ("order_id agent ban sold_at sku lines", str(sold)),
             "security": ("contract advisor customer signed_ms kit devices", number(millis)),
-            "health": ("ref agent_id member enrolled plan seats", sold.isoformat() + self.pick("+05:30", "-00:30", "-05:00", "Z")),
+            "health": ("ref agent_id member enrolled plan seats", sold.isoformat() + self.pick(*OFFSETS)),
         }[vertical]
         values = (order, agent, account, self.mostly(when, None, "yesterday", 10**17, sold.isoformat()), *line())
         return dict(zip(fields.split(), values, strict=True))

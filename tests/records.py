@@ -7,6 +7,8 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+from dialmart.rules import OPEN_END
+
 AGENT, SUPERVISOR, MANAGER = "X000001", "X000900", "X000990"
 
 
@@ -59,10 +61,11 @@ def product(number: int = 1, **changes) -> dict:
 
 
 def mapping(number: int = 1, **changes) -> dict:
-    return {**product(number), "product_id": str(number), "prod_name_fr": f"Net {number}", "bundle_lob": "FFH", **changes}
+    reporting = {"product_id": str(number), "prod_name_fr": f"Net {number}", "bundle_lob": "FFH"}
+    return {**product(number), **reporting, **changes}
 
 
-def version(key: int = 1, start: date | None = date(2024, 1, 1), end: date | None = date(9999, 1, 1), **changes) -> dict:
+def version(key: int = 1, start: date | None = date(2024, 1, 1), end: date | None = OPEN_END, **changes) -> dict:
     return {
         "agent_roster_key": key,
         "agent_id": AGENT,

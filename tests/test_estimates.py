@@ -56,7 +56,7 @@ def test_estimates_are_close_to_the_exact_answers(spark, request, data):
     source_dir = request.getfixturevalue(data)
     assert_rolling_accounts_are_close(approx_rolling_accounts(spark, source_dir), source_dir)
     assert_quantiles_are_close(approx_handle_time_quantiles(spark, source_dir), source_dir)
-    counts = {(row["feed"], row["sold_ban"]): row["sale_rows"] for row in defined(source_dir, "account_rows").to_pylist()}
+    counts = defined(source_dir, "account_rows").to_pandas().set_index(["feed", "sold_ban"]).sale_rows.to_dict()
     assert_heavy_accounts_are_found(approx_heavy_accounts(spark, source_dir), counts, one_row_in=5000)
 
 
@@ -66,7 +66,8 @@ def test_summaries_stay_small_and_answer_any_range(sandbox):
     assert_rolling_accounts_are_close(sandbox.run(approx_rolling_accounts), sandbox.source_dir)
     summaries = sandbox.stored("account_summaries")
     assert summaries.agg(F.max(F.length("sketch"))).first()[0] < 17_000
-    assert rows_of(accounts_between(summaries, date(2025, 5, 1), date(2025, 6, 2))) == [(192, pytest.approx(50_000, rel=0.05))]
+    estimate = accounts_between(summaries, date(2025, 5, 1), date(2025, 6, 2))
+    assert rows_of(estimate) == [(192, pytest.approx(50_000, rel=0.05))]
 
 
 def test_quantiles_of_a_busy_queue_keep_their_rank(sandbox):

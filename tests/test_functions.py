@@ -95,5 +95,5 @@ def test_weeks_start_on_sunday_in_every_kind_of_year(spark):
 
 
 def test_month_arithmetic_crosses_years():
-    assert [shift_month(DAY, months) for months in (-2, 0, 11)] == [date(2023, 12, 1), date(2024, 2, 1), date(2025, 1, 1)]
+    assert [shift_month(DAY, n) for n in (-2, 0, 11)] == [date(2023, 12, 1), date(2024, 2, 1), date(2025, 1, 1)]
     assert month_ends(date(2023, 12, 31), date(2024, 3, 30)) == [date(2023, 12, 31), date(2024, 1, 31), DAY]

@@ -23,7 +23,7 @@ def floor(sandbox):
 def test_a_rerun_pays_nobody_twice_and_lists_who_has_no_target(floor):
     floor.deliver(
         sales_current=[sale(1), sale(2), sale(3, orig_agent_id="X000002")],
-        agent_targets=[target(1, core_target=9), target(2, core_target=2), target(3, agent_id="X000002", core_target=0)],
+        agent_targets=[target(1, core_target=9), target(2), target(3, agent_id="X000002", core_target=0)],
     )
     for _ in range(2):
         floor.run(commission_monthly)
@@ -45,7 +45,12 @@ def test_tied_agents_share_a_place_and_any_earlier_place_is_shown(floor):
     sales = [(day, f"X00000{agent}") for day, agents in credits.items() for agent in agents]
     floor.deliver(sales_current=[sale(n, day, orig_agent_id=agent) for n, (day, agent) in enumerate(sales)])
     board = rows_of(floor.run(agent_leaderboard, places=2), "month", "place", "agent", "previous_place")
-    assert [row[1:] for row in board] == [(1, "x000001", None), (1, "x000002", None), (1, "x000004", None), (2, "x000003", 3)]
+    assert [(month.month, *standing) for month, *standing in board] == [
+        (5, 1, "x000001", None),
+        (5, 1, "x000002", None),
+        (6, 1, "x000004", None),
+        (6, 2, "x000003", 3),
+    ]
 
 
 def test_a_day_is_an_outlier_against_the_lower_median_of_recent_days(floor):

@@ -11,10 +11,11 @@ SOLD_AT = datetime(2025, 6, 10, 10)
 
 
 def test_the_four_layouts_give_the_same_kind_of_line(sandbox):
+    order = {"no": "F1", "rep": AGENT}
     services = [{"sku": "2", "qty": 1}, {"sku": 3, "qty": 0}, {"sku": 4, "qty": " 2 "}]
     forms = {
         "mobility": mobility_form(note="ignored"),
-        "home": {"order": {"no": "F1", "rep": AGENT}, "account": "70", "when": "10/06/2025 10:00", "services": services},
+        "home": {"order": order, "account": "70", "when": "10/06/2025 10:00", "services": services},
         "security": {"contract": 17, "customer": "n/a", "signed_ms": 1749549600000, "kit": 5, "devices": 3},
         "health": {"ref": "H1", "agent_id": True, "enrolled": "2025-06-10T05:00:00-05:00", "plan": 6, "seats": 4},
     }
@@ -35,8 +36,12 @@ def test_every_rejection_keeps_its_payload_and_reason(sandbox):
     cases = [
         ("Mobility", sound, "unknown_vertical"),
         (None, sound, "unknown_vertical"),
-        *[("mobility", text, "bad_payload") for text in (None, "", sound[:-1], f"{sound} junk", f"[{sound}]", "7")],
-        ("home", "{}", "no_lines"),
+        *[("mobility", text, "bad_payload") for text in (None, "", "7", "null", sound[:-1], f"[{sound}]")],
+        *[("mobility", sound + junk, "bad_payload") for junk in (" junk", ",", "]}", "," + sound, ',"more":1')],
+        *[("mobility", sound.replace("70", value), "bad_payload") for value in ("NaN", "070", "'70'", '"7\n0"')],
+        ("home", '{"order": {"no": F1}, "services": []}', "bad_payload"),
+        *[("home", {"services": services}, "no_lines") for services in ([], None, {"sku": 1}, '[{"sku": 1}]')],
+        ("home", {"order": "F1", "services": [7]}, "no_order_id"),
         ("mobility", mobility_form(order_id=""), "no_order_id"),
         ("mobility", mobility_form(sold_at="2025-06-10"), "bad_sold_at"),
         ("mobility", mobility_form(sku=1.0), "bad_product_id"),

@@ -1,6 +1,6 @@
 """Models are judged on days that they have not seen, and must not peek at them."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,7 +10,7 @@ from dialmart.definitions import definition
 from dialmart.functions.dates import days_between, shift_month
 from dialmart.plans.incentives.commission import commission_monthly
 from dialmart.plans.models import recommendations
-from dialmart.plans.models.conversion import call_conversion_model
+from dialmart.plans.models.conversion import agent_conversion_scorecard, call_conversion_model
 from dialmart.plans.models.forecast import forecast_products, sales_forecast_daily
 from dialmart.plans.models.propensity import attach_propensity_model
 from dialmart.plans.models.recommendations import next_product_recommendations
@@ -83,6 +83,22 @@ def test_conversion_ignores_release_codes_and_the_sales_of_scored_calls(spark, m
     assert after == pytest.approx(before, abs=1e-4)
 
 
+def test_the_scorecard_tells_a_strong_agent_from_a_weak_one_on_equal_calls(sandbox):
+    shifts = [(7, "X000001", range(200)), (8, "X000002", range(200, 300)), (8, None, range(300, 400))]
+    sandbox.deliver(
+        calls_current=[
+            leg(connect_rec_id=f"C{call}", agent_id=agent, call_start=datetime(2025, month, 1))
+            for month, agent, calls in shifts * 2
+            for call in calls
+        ],
+        sales_current=[sale(call, connect_rec_id=f"C{call}") for call in (*range(100, 270), *range(360, 400))],
+    )
+    assert rows_of(sandbox.run(agent_conversion_scorecard)) == [
+        (HOLDOUT_START, None, 100, 40, pytest.approx(50), pytest.approx(-2)),
+        (HOLDOUT_START, "x000002", 100, 70, pytest.approx(50), pytest.approx(4)),
+    ]
+
+
 def test_propensity_ignores_later_add_ons(sandbox):
     cores = [sale(n, "2025-07-10" if n < 30 else "2025-08-10", sold_ban=n) for n in range(40)]
     add_ons = [{**core, "css_product_id": "2"} for core in cores]

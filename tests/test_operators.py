@@ -92,7 +92,8 @@ def test_rollup_equals_a_cube_with_distinct_counts(skewed):
     cube = rows.cube("d3", "d5").agg(
         F.grouping_id().cast("int").alias("rolled_up"), F.sum("key").alias("sum"), F.count_distinct("key").alias("keys")
     )
-    assert_same(rollup_with_distinct(rows, ["d3", "d5"], range(4), {"sum": F.col("key")}, {"keys": "key"}), cube.toArrow())
+    rolled_up = rollup_with_distinct(rows, ["d3", "d5"], range(4), {"sum": F.col("key")}, {"keys": "key"})
+    assert_same(rolled_up, cube.toArrow())
 
 
 def test_nth_time_equals_sorting(spark):
@@ -106,7 +107,7 @@ def test_nth_time_equals_sorting(spark):
 def test_the_latest_start_wins_on_every_day(spark, messy, messy_rows):
     days = days_between(date(2024, 6, 1), date(2025, 11, 1))
     own = [row for row in messy_rows["agent_roster_scd"] if row["agent_id"] == "X000100" and row[START] and row[END]]
-    holding = {day: [(row[START], row["agent_roster_key"]) for row in own if row[START] <= day < row[END]] for day in days}
+    holding = {day: [(v[START], v["agent_roster_key"]) for v in own if v[START] <= day < v[END]] for day in days}
     expected = [(day, len(held), max(held)[1]) if held else (day, None, None) for day, held in holding.items()]
     rows = spark.createDataFrame([("x000100", day) for day in days], "person string, data_dt date")
     placed = with_version(rows, Warehouse(spark, messy).source("agent_roster_scd"), "agent_roster_key")

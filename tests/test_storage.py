@@ -107,8 +107,8 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = mock.Mock(
-        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None, "sparkContext.master": "yarn"}
-    )
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         fresh_folder(cluster, "step")

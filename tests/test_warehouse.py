@@ -36,8 +36,9 @@ def shop(sandbox):
 
 
 def test_a_sale_appears_once_per_queue_leg_and_map_row(shop):
+    unmatched = sale(2, connect_rec_id=None, css_product_id="n/a", agent_id=None)
     shop.deliver(
-        sales_current=[sale(1, sold_phone_num="0555"), sale(2, connect_rec_id=None, css_product_id="n/a", agent_id=None)],
+        sales_current=[sale(1, sold_phone_num="0555"), unmatched],
         calls_current=[leg(queue=None, call_release_code=101)] * (REPEAT_BLOCK + 1) + [leg(connect_rec_id=None)],
         queue_portfolio_map=[{"portfolio_id": 192, "queue": "HOME"}] * 2,
     )
@@ -66,8 +67,9 @@ def test_the_cut_over_can_be_moved_and_undated_rows_are_set_aside(shop):
 
 
 def test_the_two_facts_total_their_loads_differently(shop):
+    unflagged = [sale(record, css_product_id="3") for record in (2, 3)]
     shop.deliver(
-        sales_current=[sale(1), sale(1), sale(2, css_product_id="3"), sale(3, css_product_id="3"), sale(4, vendor_id="1")],
+        sales_current=[sale(1), sale(1), *unflagged, sale(4, vendor_id="1")],
         product_map=[mapping(1, core_sale=0), mapping(3, core_sale=None)],
         agent_roster_scd=[version(2, agent_id="x000001", lob_start_dt=date(2025, 6, 10))],
     )
@@ -136,8 +138,8 @@ def test_a_stopped_refresh_goes_on_where_it_stopped(shop):
 def test_a_named_table_is_refreshed_after_its_prerequisite_every_time(shop):
     for record in (1, 2):
         shop.deliver(sales_current=[sale(record, sold_ban=record)])
-        report = shop.run(warehouse_refresh, only="penetration_buckets")
-        assert rows_of(report, "table_name", "row_count") == [("penetration_buckets", record), ("sales_unified", record)]
+        report = rows_of(shop.run(warehouse_refresh, only="penetration_buckets"), "table_name", "row_count")
+        assert report == [("penetration_buckets", record), ("sales_unified", record)]
     with pytest.raises(ValueError, match="choose from"):
         shop.run(warehouse_refresh, only="everything")
 
