@@ -28,7 +28,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def parse_option(text: str) -> tuple[str, object]:
-    """Read `name=value`. The value may be a date, JSON such as `7` or `[100, 104]`, or else plain text."""
+    """Read `name=value`. The value may be a date or `today`, JSON such as `7` or `[100, 104]`, or else plain text."""
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
@@ -71,7 +71,7 @@ def _with_dates(value: object) -> object:
         return tuple(map(_with_dates, value))
     if isinstance(value, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2}", value):
         return date.fromisoformat(value)
-    return value
+    return date.today() if value == "today" else value
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -16,9 +16,12 @@ EMPTY_BASKET = "Other"
 KEY_PIECES = ("order_id", "orig_agent_id", "sold_ban", "sold_phone_text")
 
 
-def business_key(product_name: str) -> Column:
+def business_key(product_name: str, separator: str = "") -> Column:
     """The text that identifies one activation across exports and feeds; null if a piece is."""
-    return F.concat(*[F.col(piece).cast("string") for piece in (*KEY_PIECES, product_name)])
+    pieces = [F.col(piece).cast("string") for piece in KEY_PIECES]
+    if separator:
+        pieces = [F.concat(piece, F.lit(separator)) for piece in pieces]
+    return F.concat(*pieces, product_name)
 
 
 def is_agent_id(text: Column | str) -> Column:

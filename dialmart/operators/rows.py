@@ -61,6 +61,9 @@ def number_rows(rows: DataFrame, unique: str, name: str, after: int = 0) -> Data
     return rows.withColumn(name, offset + F.row_number().over(Window.partitionBy(bucket).orderBy(unique)))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list:
-    """The distinct values of a date column, for choosing partitions; the calendar bounds their number."""
-    return [value for (value,) in rows.select(day).distinct().collect()]
+def distinct_days(rows: DataFrame, day: Column | str) -> list[str | None]:
+    """The distinct values of a date column, for choosing partitions; the calendar bounds their number.
+
+    They come as text, because placeholder times can lie outside the years that Python's dates cover.
+    """
+    return [text for (text,) in rows.select(day).distinct().toDF("day").select(F.col("day").cast("string")).collect()]

@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from dialmart.functions.dates import month_of
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days
+from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
 
+def read_days(table: StoredTable, days: list[str]) -> DataFrame:
+    """Some days of a table that is partitioned by month and clustered by day."""
+    months = {day.rsplit("-", 1)[0] + "-01" for day in days}
+    return table.read(months).where(F.col(table.cluster_by).isin(days))
+
+
 class RunningTable:
     """A table by `data_dt` that always equals `summarise` over all the evidence taken in so far.
 
@@ -55,8 +62,8 @@ class RunningTable:
             days = distinct_days(pending, "data_dt")
             self.result.replace_partitions(self._updated_days(pending, days), days, batch=batch, **notes)
 
-    def _updated_days(self, pending: DataFrame, days: list) -> DataFrame:
-        known = self.evidence.read({day.replace(day=1) for day in days}).where(F.col("data_dt").isin(days))
+    def _updated_days(self, pending: DataFrame, days: list[str]) -> DataFrame:
+        known = read_days(self.evidence, days)
         if not self._groups:
             return self._summarise(known)
         keys = ["data_dt", *self._groups]

@@ -37,15 +37,21 @@ def of_newest_version(value: Column | str) -> Column:
 def timeline(versions: DataFrame, *attributes: Column | str) -> DataFrame:
     """Cut each person's history into spans that do not overlap, wherever a version starts or ends.
 
-    A span has the number of `versions` that hold in it and the `attributes` of the winner. The
-    window runs over a person's distinct dates, so the calendar bounds it.
+    A span has the number of `versions` that hold in it and the `attributes` of the winner.
+    Versions with the same dates are reduced to one first, so the calendar bounds the work on a
+    person even if their id is on a large share of the roster.
     """
+    intervals = versions.groupBy("person", START, END).agg(
+        F.count("*").alias("versions"),
+        F.max_by(F.struct(*attributes), "agent_roster_key").alias("winner"),
+        F.max("agent_roster_key").alias("agent_roster_key"),
+    )
     turns = versions.select("person", F.explode(F.array(START, END)).alias("since")).distinct()
     spans = turns.withColumn("until", F.lead("since").over(Window.partitionBy("person").orderBy("since")))
     return (
-        lookup(versions, spans, "person", "inner", where=valid_on("since"))
+        lookup(intervals, spans, "person", "inner", where=valid_on("since"))
         .groupBy("person", "since", "until")
-        .agg(F.count("*").alias("versions"), of_newest_version(F.struct(*attributes)).alias("winner"))
+        .agg(F.sum("versions").alias("versions"), of_newest_version("winner").alias("winner"))
         .select("person", F.col("since").alias(START), F.col("until").alias(END), "versions", "winner.*")
     )
 

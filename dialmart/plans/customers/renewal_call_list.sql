@@ -7,8 +7,8 @@ WITH core AS (
 SELECT *
 FROM (SELECT sold_ban, prod_lob, count(*) AS contracts,
              CAST(coalesce(sum(monthly_fee), 0) AS DECIMAL(18, 2)) AS monthly_fees, min(expiry) AS first_expiry,
-             (SELECT max(data_dt) FROM core o WHERE o.sold_ban = c.sold_ban AND o.prod_lob IS NOT DISTINCT
-                 FROM c.prod_lob)
+             (SELECT max(data_dt) FROM core o
+              WHERE o.sold_ban = c.sold_ban AND o.prod_lob IS NOT DISTINCT FROM c.prod_lob)
                  AS last_bought
       FROM core c
       WHERE expiry - DATE '2025-09-30' BETWEEN 1 AND 90

@@ -3,8 +3,8 @@ WITH lines AS (
     SELECT message_id, vertical, 1 AS line_no,
            CASE vertical
                WHEN 'mobility' THEN json_extract(form, ['order_id', 'agent', 'ban', 'sold_at', 'sku', 'lines'])
-               WHEN 'security' THEN json_extract(form, ['contract', 'advisor', 'customer', 'signed_ms', 'kit',
-                   'devices'])
+               WHEN 'security'
+                   THEN json_extract(form, ['contract', 'advisor', 'customer', 'signed_ms', 'kit', 'devices'])
                WHEN 'health' THEN json_extract(form, ['ref', 'agent_id', 'member', 'enrolled', 'plan', 'seats'])
            END AS fields
     FROM intake_forms

@@ -2,8 +2,8 @@
 SELECT *
 FROM fact_sales_daily
 JOIN (SELECT leading_day AS data_dt,
-             max(CASE WHEN export_day >= DATE '2025-10-01' THEN 3 WHEN export_day >= DATE '2025-09-01'
-                 THEN 2 ELSE 1 END)
+             max(CASE WHEN export_day >= DATE '2025-10-01' THEN 3
+                      WHEN export_day >= DATE '2025-09-01' THEN 2 ELSE 1 END)
                  AS last_load
       FROM typed_sales
       WHERE feed = 'current'

@@ -35,9 +35,9 @@ _PRECEDENCE = (*COLUMNS[1:3], *sorted(COLUMNS[3:]))
 
 def keyed_sales(sales: DataFrame, calls: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
     """Successful sales with each matching product and the business key, which is null if incomplete."""
-    return successful_sales(sales, calls, rules).join(products, "css_product_id", "left").withColumns(
-        {"core_sales_id": business_key("prod_name"), "agent": F.lower("orig_agent_id"), "handler": F.lower("agent_id")}
-    )
+    key = business_key("prod_name", rules.key_separator)
+    named = successful_sales(sales, calls, rules).join(products, "css_product_id", "left")
+    return named.withColumns({"core_sales_id": key, "agent": F.lower("orig_agent_id"), "handler": F.lower("agent_id")})
 
 
 def one_per_key(keyed: DataFrame) -> DataFrame:
@@ -85,4 +85,5 @@ def sales_activations(spark: SparkSession | None = None, source_dir: str | None
 
 
 def _origin(warehouse: Warehouse) -> list:
-    return [str(warehouse.source_dir), warehouse.rules.cutover.isoformat(), sorted(warehouse.rules.success_codes)]
+    rules = warehouse.rules
+    return [str(warehouse.source_dir), rules.cutover.isoformat(), sorted(rules.success_codes), rules.key_separator]

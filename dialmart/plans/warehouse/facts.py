@@ -63,7 +63,8 @@ def distinct_items(lines: DataFrame, grain: Sequence[str], rules: Rules) -> Data
     """The distinct loads and ordering accounts of each group; a null item keeps a group that has neither."""
     is_order = is_core() & F.col("css_portfolio_id").isin(*rules.core_order_portfolios)
     roles = F.when(is_order, F.lit([False, True])).otherwise(F.lit([False]))
-    item = F.when(F.col("is_account"), F.col("sold_ban").cast("string")).otherwise(business_key("prod_name_fr"))
+    load = business_key("prod_name_fr", rules.key_separator)
+    item = F.when(F.col("is_account"), F.col("sold_ban").cast("string")).otherwise(load)
     items = lines.withColumn("is_account", F.explode(roles)).select(
         *grain, "is_account", item.alias("item"), is_core().alias("core"), is_add_on().alias("add_on")
     )

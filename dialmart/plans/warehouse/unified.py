@@ -10,6 +10,7 @@ from dialmart.operators.calls import CALL, call_context
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import REPEAT_BLOCK, repeat_rows
 from dialmart.operators.versions import END, START, usable_versions, valid_on
+from dialmart.rules import Rules
 from dialmart.session import materialize
 from dialmart.sources.feeds import FEEDS, as_delivered, sale_day
 from dialmart.sources.schemas import SCHEMAS
@@ -18,7 +19,7 @@ from dialmart.sources.warehouse import Warehouse
 
 
 def unify_sales(
-    sales: DataFrame, calls: DataFrame, products: DataFrame, roster: DataFrame, queue_map: DataFrame
+    sales: DataFrame, calls: DataFrame, products: DataFrame, roster: DataFrame, queue_map: DataFrame, rules: Rules
 ) -> DataFrame:
     """Enrich conformed sales, giving one row for each combination of matches.
 
@@ -35,7 +36,7 @@ def unify_sales(
     matched = lookup(staffed, context, CALL).join(products, "css_product_id", "left")
     combinations = matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
         *SCHEMAS["sales_legacy"].names,
-        business_key("prod_name").alias("core_sales_id"),
+        business_key("prod_name", rules.key_separator).alias("core_sales_id"),
         "prod_lob",
         "prod_name",
         "core_sale",
@@ -56,6 +57,7 @@ def store_unified_sales(warehouse: Warehouse) -> StoredTable:
         warehouse.product_file(),
         warehouse.source("agent_roster_scd"),
         warehouse.source("queue_portfolio_map"),
+        warehouse.rules,
     )
     warehouse.table("sales_undated").replace(reduce(DataFrame.unionByName, undated))
     return warehouse.table("sales_unified").replace(unified)

@@ -38,6 +38,8 @@ class Rules:
         success_codes: call release codes that mean the call ended well.
         core_order_portfolios: portfolios in which a buying account counts as a core order.
         excluded_products: reporting names left out of tier-1 baskets.
+        key_separator: text between the pieces of a business key. Keys in use have none; one that
+            no piece contains, such as `|`, stops different sales from sharing a key.
         calendar_start: first day of the calendar dimension.
         calendar_end: its last day; by default the end of the year after `period_end`.
         period_start: first day of the reporting period that gap-free series cover.
@@ -50,6 +52,7 @@ class Rules:
     success_codes: tuple[int, ...] = (100, 104)
     core_order_portfolios: tuple[int, ...] = (192, 193)
     excluded_products: tuple[str, ...] = NOT_TIER_ONE
+    key_separator: str = ""
     calendar_start: date = date(2024, 1, 1)
     calendar_end: date | None = None
     period_start: date = date(2024, 7, 1)

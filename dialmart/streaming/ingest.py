@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.dates import day_of, month_of
 from dialmart.functions.measures import sum_if
 from dialmart.operators.rows import distinct_days
+from dialmart.operators.running import read_days
 from dialmart.plans.intake.forms import BAD_PAYLOAD, UNKNOWN_VERTICAL, accepted_lines, read_forms
 from dialmart.session import materialized
 from dialmart.sources.warehouse import Warehouse
@@ -70,8 +71,7 @@ class IntakeTables:
         """A redelivery carries the time of first receipt, so only those days of the log are searched."""
         if not self.log.exists():
             return messages
-        days = distinct_days(messages, day_of("received_at"))
-        logged = self.log.read({day.replace(day=1) for day in days}).where(F.col("received_day").isin(days))
+        logged = read_days(self.log, distinct_days(messages, day_of("received_at")))
         return messages.join(logged, "message_id", "anti")
 
 

@@ -48,6 +48,13 @@ def test_a_sale_is_unmatched_only_until_its_call_arrives(sandbox):
     assert rows_of(sandbox.run(stream_sale_call_match), "queue", "seconds_to_sale") == [("HOME", 7200)]
 
 
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(sandbox):
+    for call in ("C1", "C2"):
+        sandbox.deliver(calls_current=[leg(connect_rec_id=call, call_start=t) for t in (datetime.min, datetime.max)])
+        windows = sandbox.run(stream_queue_efficiency)
+    assert rows_of(windows, "legs") == [(2,)] * 8
+
+
 def test_a_late_form_moves_the_time_at_which_a_target_was_reached(sandbox):
     def order_on(day: int) -> dict:
         return message(day, mobility_form(order_id=f"W{day}", sold_at=f"2025-06-{day} 00:00:00"))

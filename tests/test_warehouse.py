@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from dialmart.operators.rows import REPEAT_BLOCK
+from dialmart.plans.audits.keys import business_key_collisions
 from dialmart.plans.reports.series import fact_weekly_dashboard
 from dialmart.plans.warehouse.activations import read_activations, sales_activations
 from dialmart.plans.warehouse.dimensions import dim_agent_roster
@@ -113,6 +114,18 @@ def test_an_activation_counts_once_across_feeds_and_is_stored_for_other_jobs(spa
     assert rows_of(read_activations(other_rules), "sale_rec_id") == [("2",)]
 
 
+def test_a_separator_parts_the_sales_whose_keys_collide(shop):
+    shop.deliver(sales_current=[sale(1), sale(1, sold_ban=7, sold_phone_num="0555")])
+    assert rows_of(shop.run(business_key_collisions), "core_sales_id", "variants") == [("F1X00000170555Fibre 1", 2)]
+    parted = shop.run(sales_activations, key_separator="|")
+    assert rows_of(parted, "core_sales_id") == [("F1|X000001|70|555|Fibre 1",), ("F1|X000001|7|0555|Fibre 1",)]
+
+
+def test_a_misspelt_option_is_refused(shop):
+    with pytest.raises(TypeError, match="cut_over"):
+        shop.run(sales_unified, cut_over=date(2025, 2, 28))
+
+
 def test_the_dashboard_opens_only_the_days_asked_for(shop):
     shop.deliver(sales_current=[sale(day, f"2025-06-{day}") for day in (10, 13, 14, 17)])
     board = shop.run(fact_weekly_dashboard, first=date(2025, 6, 12), last=date(2025, 6, 15))
