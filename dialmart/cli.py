@@ -6,14 +6,19 @@ import inspect
 import json
 import pkgutil
 import re
+import shlex
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from dialmart import plans, streaming
+from dialmart.rules import Rules
 from dialmart.session import build_session
+from dialmart.sources.schemas import SchemaMismatch
 from dialmart.sources.warehouse import Warehouse
+from dialmart.streaming.runner import LiveWarehouse
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -27,6 +32,12 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
+def job_options(job: Callable) -> dict[str, object]:
+    """The keywords that a job takes besides the business rules, with their defaults."""
+    is_stream = job.__module__.startswith(streaming.__name__)
+    return {**(job.__kwdefaults__ or {}), **(LiveWarehouse.__init__.__kwdefaults__ if is_stream else {})}
+
+
 def parse_option(text: str) -> tuple[str, object]:
     """Read `name=value`. The value may be a date or `today`, JSON such as `7` or `[100, 104]`, or else plain text."""
     name, separator, value = text.partition("=")
@@ -45,17 +56,28 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if request.command == "list":
         for name in sorted(jobs):
             print(f"{name:30}{inspect.getdoc(jobs[name]).splitlines()[0]}")
-    elif request.job not in jobs:
+        return
+    if request.job not in jobs:
         parser.error(f"no job is called {request.job!r}; see `dialmart list`")
-    elif request.command == "show":
-        print(_describe(jobs[request.job]))
-    else:
-        _run(jobs[request.job], request)
+    job = jobs[request.job]
+    if request.command == "show":
+        print(_describe(job))
+        return
+    if unknown := dict(request.set).keys() - {*job_options(job), *asdict(Rules())}:
+        parser.error(f"{request.job} has no option {', '.join(sorted(unknown))}; see `dialmart show {request.job}`")
+    try:
+        _run(job, request)
+    except (FileNotFoundError, SchemaMismatch) as error:
+        parser.exit(1, f"dialmart: {error}\n")
 
 
 def _describe(job: Callable) -> str:
-    options = [f"  --set {name}={default}" for name, default in (job.__kwdefaults__ or {}).items()]
-    return "\n".join([inspect.getdoc(job), *(["", "Options and their defaults:", *options] if options else [])])
+    sections = [inspect.getdoc(job)]
+    for title, defaults in (("Options", job_options(job)), ("Business rules", asdict(Rules()))):
+        texts = {name: json.dumps(value, default=str).strip('"') for name, value in defaults.items()}
+        if lines := [f"  --set {name}={shlex.quote(text)}" for name, text in texts.items()]:
+            sections.append("\n".join([f"{title}, with their defaults:", *lines]))
+    return "\n\n".join(sections)
 
 
 def _run(job: Callable[..., DataFrame], request: argparse.Namespace) -> None:

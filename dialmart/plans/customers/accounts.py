@@ -9,6 +9,7 @@ from dialmart.functions.sales import is_core
 from dialmart.operators.graphs import connected_components
 from dialmart.operators.joins import lookup
 from dialmart.plans.warehouse.activations import read_activations, read_core_sales
+from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -66,7 +67,10 @@ def account_households(spark: SparkSession, source_dir: str, **options) -> DataF
     """Group accounts that buy for each other, over chains of any length, under their least account number."""
     links = Warehouse(spark, source_dir, **options).all_sales().select("ban", "sold_ban")
     linked = connected_components(links).withColumnRenamed("node", "account")
-    households = linked.groupBy("root").agg(F.min("account").alias("household"), F.count("*").alias("household_size"))
+    # With their true size known, a few giant households are joined without shuffling their members together.
+    households = materialize(
+        linked.groupBy("root").agg(F.min("account").alias("household"), F.count("*").alias("household_size"))
+    )
     accounts = links.select(F.explode(F.array("ban", "sold_ban")).alias("account")).dropna().distinct()
     return accounts.join(lookup(linked, households, "root"), "account", "left").select(
         "account",

@@ -4,6 +4,7 @@ import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,7 @@ class RunLog:
 
     def record(self, job: str, status: str, **details) -> None:
         """Add one outcome."""
-        outcome = {"job": job, "status": status, "at": time.time(), **details}
+        outcome = {"job": job, "status": status, "at": datetime.now(UTC).isoformat(timespec="seconds"), **details}
         (self._folder / f"{len(self._folder.names()):04d}.json").write_once(json.dumps(outcome).encode())
 
 
@@ -84,12 +85,13 @@ def refresh(warehouse: Warehouse, names: list[str], log: RunLog) -> None:
     for name in names:
         if name in finished:
             continue
+        started = time.monotonic()
         try:
             STEPS[name].store(warehouse)
         except Exception as error:
             log.record(name, "failed", error=str(error))
             raise
-        log.record(name, "finished")
+        log.record(name, "finished", seconds=round(time.monotonic() - started, 1))
 
 
 def describe_tables(warehouse: Warehouse, names: list[str]) -> DataFrame:

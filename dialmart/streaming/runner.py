@@ -23,6 +23,7 @@ class LiveWarehouse(Warehouse):
         self,
         spark: SparkSession,
         source_dir: str,
+        *,
         files_per_batch: int = 1000,
         interval: str | None = None,
         **options,

@@ -1,10 +1,14 @@
 """The command line."""
 
+import shlex
+from dataclasses import asdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from dialmart.cli import main, parse_option
+from dialmart import Rules
+from dialmart.cli import find_jobs, job_options, main, parse_option
 from tests.records import version
 from tests.support import rows_of
 
@@ -28,8 +32,25 @@ def test_jobs_are_listed_and_described(capsys):
     assert "fact_sales_daily " in capsys.readouterr().out
     main(["show", "fact_sales_restatement"])
     assert "--set first=2025-06-01" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["fact_sales_incremental", "dynamic_target_setting", "stream_intake_ingest"])
+def test_the_defaults_shown_can_be_pasted_back(capsys, name):
+    main(["show", name])
+    shown = [shlex.split(line)[1] for line in capsys.readouterr().out.splitlines() if line.startswith("  --set")]
+    assert dict(map(parse_option, shown)) == {**job_options(find_jobs()[name]), **asdict(Rules())}
+
+
+@pytest.mark.parametrize("arguments", [["agent_leaderbord"], ["agent_leaderboard", "--set", "place=3"]])
+def test_a_misspelt_job_or_option_is_refused_before_spark_starts(capsys, arguments):
     with pytest.raises(SystemExit):
-        main(["show", "nothing"])
+        main(["run", *arguments, "--source", "raw", "--warehouse", "stored"])
+    assert "see `dialmart " in capsys.readouterr().err
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
 
 
 def test_a_job_runs_under_the_given_rules_and_can_be_saved(spark, sandbox, capsys, monkeypatch):
