@@ -1,4 +1,4 @@
-"""The command line: `dialmart list`, `dialmart show JOB` and `dialmart run JOB`."""
+"""The command line: `dialmart list`, `dialmart show JOB`, `dialmart run JOB` and `dialmart sql STATEMENT`."""
 
 import argparse
 import importlib
@@ -51,43 +51,53 @@ def parse_option(text: str) -> tuple[str, object]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    jobs, parser = find_jobs(), _parser()
+    parser = _parser()
     request = parser.parse_args(arguments)
-    if request.command == "list":
-        for name in sorted(jobs):
-            print(f"{name:30}{inspect.getdoc(jobs[name]).splitlines()[0]}")
-        return
-    if request.job not in jobs:
-        parser.error(f"no job is called {request.job!r}; see `dialmart list`")
-    job = jobs[request.job]
-    if request.command == "show":
-        print(_describe(job))
-        return
-    if unknown := dict(request.set).keys() - {*job_options(job), *asdict(Rules())}:
-        parser.error(f"{request.job} has no option {', '.join(sorted(unknown))}; see `dialmart show {request.job}`")
     try:
-        _run(job, request)
-    except (FileNotFoundError, SchemaMismatch) as error:
-        parser.exit(1, f"dialmart: {error}\n")
+        request.command(request)
+    except (argparse.ArgumentTypeError, FileNotFoundError, SchemaMismatch) as error:
+        parser.exit(2, f"dialmart: {error}\n")
 
 
-def _describe(job: Callable) -> str:
-    sections = [inspect.getdoc(job)]
-    for title, defaults in (("Options", job_options(job)), ("Business rules", asdict(Rules()))):
-        texts = {name: json.dumps(value, default=str).strip('"') for name, value in defaults.items()}
-        if lines := [f"  --set {name}={shlex.quote(text)}" for name, text in texts.items()]:
-            sections.append("\n".join([f"{title}, with their defaults:", *lines]))
-    return "\n\n".join(sections)
+def _list(request: argparse.Namespace) -> None:
+    for name, job in sorted(find_jobs().items()):
+        print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
-def _run(job: Callable[..., DataFrame], request: argparse.Namespace) -> None:
+def _show(request: argparse.Namespace) -> None:
+    print(inspect.getdoc(request.job))
+    for title, defaults in (("Options", job_options(request.job)), ("Business rules", asdict(Rules()))):
+        if defaults:
+            print(f"\n{title}, with their defaults:")
+        for name, value in defaults.items():
+            text = json.dumps(value, default=str).strip('"')
+            print(f"  --set {name}={shlex.quote(text)}")
+
+
+def _run(request: argparse.Namespace) -> None:
+    job, options = request.job, dict(request.set)
+    if unknown := sorted(options.keys() - {*job_options(job), *asdict(Rules())}):
+        raise argparse.ArgumentTypeError(f"no option is called {unknown[0]!r}; see `dialmart show {job.__name__}`")
     spark = build_session(request.master)
-    result = job(spark, request.source, warehouse_dir=request.warehouse, **dict(request.set))
+    result = job(spark, request.source, warehouse_dir=request.warehouse, **options)
     if request.save_as:
         result = Warehouse(spark, request.source, request.warehouse).table(request.save_as).replace(result).read()
     result.show(request.rows, truncate=False)
 
 
+def _sql(request: argparse.Namespace) -> None:
+    spark = build_session(request.master)
+    Warehouse(spark, request.source, request.warehouse).create_views()
+    spark.sql(request.statement).show(request.rows, truncate=False)
+
+
+def _job(name: str) -> Callable[..., DataFrame]:
+    jobs = find_jobs()
+    if name not in jobs:
+        raise argparse.ArgumentTypeError(f"no job is called {name!r}; see `dialmart list`")
+    return jobs[name]
+
+
 def _with_dates(value: object) -> object:
     if isinstance(value, list):
         return tuple(map(_with_dates, value))
@@ -97,18 +107,29 @@ def _with_dates(value: object) -> object:
 
 
 def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--source", required=True, help="folder of the raw tables")
+    on_spark.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    on_spark.add_argument("--rows", type=int, default=20, help="how many rows to print")
+    on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     parser = argparse.ArgumentParser(prog="dialmart", description="A call-centre sales warehouse on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job")
-    commands.add_parser("show", help="describe a job and its options").add_argument("job")
-    run = commands.add_parser("run", help="run a job and print the start of its result")
-    run.add_argument("job")
-    run.add_argument("--source", required=True, help="folder of the raw tables")
-    run.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name every job").set_defaults(command=_list)
+
+    show = commands.add_parser("show", help="describe a job and its options")
+    show.add_argument("job", type=_job)
+    show.set_defaults(command=_show)
+
+    run = commands.add_parser("run", parents=[on_spark], help="run a job and print the start of its result")
+    run.add_argument("job", type=_job)
     run.add_argument(
         "--set", action="append", default=[], type=parse_option, metavar="NAME=VALUE", help="a job option or a rule"
     )
     run.add_argument("--save-as", metavar="TABLE", help="also store the whole result as this table")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to print")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.set_defaults(command=_run)
+
+    sql = commands.add_parser("sql", parents=[on_spark], help="query the raw and the stored tables by name")
+    sql.add_argument("statement")
+    sql.set_defaults(command=_sql)
     return parser

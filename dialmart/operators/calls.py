@@ -21,7 +21,7 @@ def call_context(calls: DataFrame, call: Sequence[str] = CALL) -> DataFrame:
     """
     queues = calls.select(*call, "queue").distinct()
     outcomes = calls.groupBy(*call, "call_release_code").agg(F.count("*").alias("legs"))
-    return outcomes.join(queues, list(call))
+    return lookup(outcomes, queues, call, "inner")
 
 
 def successful_sales(sales: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:

@@ -27,7 +27,7 @@ def fit_scorecard(rows: DataFrame, features: Sequence[str], label: str) -> Pipel
     penalty = 1 / cells.agg(F.sum("count")).first()[0]
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(
-        labelCol=label, weightCol="count", regParam=penalty, standardization=False, tol=1e-5
+        labelCol=label, weightCol="count", regParam=penalty, standardization=False, tol=1e-4
     )
     return Pipeline(stages=[hasher, regression]).fit(cells)
 

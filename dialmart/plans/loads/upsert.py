@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
 from dialmart.functions.parsing import readable_date
-from dialmart.operators.joins import lookup
 from dialmart.operators.rows import distinct_days, first_per_key
+from dialmart.session import materialized
 from dialmart.sources.feeds import exported_between
 from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.warehouse import Warehouse
@@ -34,16 +34,21 @@ class RecordStore:
     def merge(self, load: DataFrame) -> None:
         """Insert new records and update corrected ones, in one commit; safe to repeat after a stop.
 
-        Only the months that hold one of the load's records, or receive one, are rewritten.
+        Only the months that hold one of the load's records, or receive one, are rewritten, and
+        only those records are compared; the others pass through.
         """
         incoming = load.select(*COLUMNS, month_of(readable_date("file_export_dt")).alias("export_month"))
         if not self.table.exists():
             self.table.replace(latest_records(incoming))
             return
-        ids = incoming.select("sale_rec_id").distinct()
-        affected = lookup(self.table.read(), ids, "sale_rec_id", "semi")
-        months = distinct_days(incoming.unionByName(affected), "export_month")
-        self.table.replace_partitions(latest_records(self.table.read(months).unionByName(incoming)), months)
+        with materialized(incoming.select("sale_rec_id", "export_month").distinct()) as arrivals:
+            ids = arrivals.select("sale_rec_id")
+            rivals = self.table.read().join(ids, "sale_rec_id", "semi").select(*arrivals.columns)
+            months = distinct_days(arrivals.unionByName(rivals), "export_month")
+            stored = self.table.read(months)
+            winners = latest_records(stored.join(ids, "sale_rec_id", "semi").unionByName(incoming))
+            merged = stored.join(ids, "sale_rec_id", "anti").unionByName(winners)
+            self.table.replace_partitions(merged.select(*incoming.columns), months)
 
     def records(self) -> DataFrame:
         """Every record as last delivered."""

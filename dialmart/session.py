@@ -33,10 +33,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then put the caller's back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
+    """Apply SQL settings for the length of a block and then put the caller's back.
+
+    A setting that is already in force is left alone, so jobs in other threads leave none behind.
+    """
+    before = {key: old for key, value in settings.items() if (old := spark.conf.get(key, None)) != str(value)}
+    for key in before:
+        spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:

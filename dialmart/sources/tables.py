@@ -77,9 +77,15 @@ class StoredTable:
         return self._commit(head, rows, head["folders"], notes)
 
     def unused_folders(self) -> list[str]:
-        """Writes that the table no longer reads from, for a retention policy to clear."""
-        used = _writes(self._head()["folders"])
-        return [(self._data / name).uri for name in self._data.names() if name not in used]
+        """Folders that the table does not read from, for a retention policy to clear once they are old.
+
+        A young one may belong to a write that is under way, or to a reader of an earlier version.
+        """
+        used = set(self._head()["folders"])
+        unused = set(self._data.names()) - _writes(used)
+        for write in _writes(used) - used:
+            unused |= {f"{write}/{partition}" for partition in (self._data / write).names()} - used
+        return [(self._data / folder).uri for folder in sorted(unused)]
 
     def _commit_file(self, version: int) -> Location:
         return self.location / "commits" / f"{version:010d}.json"
@@ -131,7 +137,7 @@ class StoredTable:
         return [f"{name}/{partition}" for partition in target.names()]
 
 
-def _writes(folders: list[str]) -> set[str]:
+def _writes(folders: Iterable[str]) -> set[str]:
     return {folder.split("/")[0] for folder in folders}
 
 

@@ -68,6 +68,15 @@ class Warehouse:
         _check_once(self.spark, name, source.pattern, source.modified_at())
         return source
 
+    def create_views(self) -> list[str]:
+        """Make each raw and stored table a temporary view of its name, for ad-hoc SQL, and return the names."""
+        delivered = Location(self.spark, self.source_dir).names() if self.source_dir else []
+        views = {name: self.source(name) for name in SCHEMAS if f"{name}.parquet" in delivered}
+        views |= {name: self.table(name).read() for name in self.location.names() if self.table(name).exists()}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(f"`{name}`")
+        return sorted(views)
+
     def current_sales(self) -> DataFrame:
         """Every row of the current feed, conformed."""
         return conform_sales(self.source(CURRENT.sales), CURRENT)

@@ -53,10 +53,12 @@ def test_the_readme_names_every_job():
     assert [name for name in find_jobs() if f"`{name}`" not in readme] == []
 
 
-def test_a_job_runs_under_the_given_rules_and_can_be_saved(spark, sandbox, capsys, monkeypatch):
+def test_a_job_runs_under_the_given_rules_and_can_be_saved_and_queried(spark, sandbox, capsys, monkeypatch):
     monkeypatch.setattr("dialmart.cli.build_session", lambda master: spark)
     sandbox.deliver(agent_roster_scd=[version(end=date(2025, 2, 1))])
     folders = ["--source", sandbox.source_dir, "--warehouse", sandbox.warehouse_dir]
     main(["run", "roster_reporting_chain", *folders, "--set", "period_end=2025-01-31", "--save-as", "chain"])
     assert "x000900" in capsys.readouterr().out
     assert rows_of(sandbox.stored("chain")) == [("x000001", "x000900", 1, True)]
+    main(["sql", "SELECT first_name, superior FROM chain JOIN agent_roster_scd ON person = lower(agent_id)", *folders])
+    assert "|Ana       |x000900 |" in capsys.readouterr().out

@@ -52,6 +52,9 @@ def test_replacing_partitions_keeps_the_other_days_files(table, frame):
     table.replace_partitions(frame((TUESDAY, 5)), [TUESDAY, WEDNESDAY, None])
     assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 5)]
     assert table.read([MONDAY]).inputFiles() == monday_files
+    superseded = table.unused_folders()
+    assert len(superseded) == 3
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
 def test_a_filter_on_the_day_prunes_partitions(table, frame):
