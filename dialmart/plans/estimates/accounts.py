@@ -47,9 +47,9 @@ def rolling_accounts(summaries: DataFrame, days: int) -> DataFrame:
     )
 
 
-def approx_rolling_accounts(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store the daily account summaries, and estimate from them each portfolio's accounts over 1 and 30 days."""
-    return rolling_accounts(store_account_summaries(Warehouse(spark, source_dir, **options)).read(), days=30)
+def approx_rolling_accounts(spark: SparkSession, source_dir: str, *, days: int = 30, **options) -> DataFrame:
+    """Store the daily account summaries, and estimate from them each portfolio's accounts per day and over `days`."""
+    return rolling_accounts(store_account_summaries(Warehouse(spark, source_dir, **options)).read(), days)
 
 
 def heavy_accounts(sales: DataFrame, one_row_in: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import codecs
 import uuid
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ DIALECT = {
 
 _HEADER = ",".join(SCHEMA.names).encode() + b"\n"
 _HEADER_READERS = 32
+_PEEK_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -89,12 +91,17 @@ class ExportLoader:
 
 
 def _has_declared_header(file: Location) -> bool:
-    start = file.read_bytes(len(codecs.BOM_UTF8) + len(_HEADER) + 2 * len(SCHEMA))
+    start = file.read_bytes(_PEEK_BYTES)
+    if file.uri.endswith(".gz"):
+        try:
+            start = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(start, _PEEK_BYTES)
+        except zlib.error:
+            return False
     return start.removeprefix(codecs.BOM_UTF8).replace(b'"', b"").lower().startswith(_HEADER)
 
 
 def load_exports(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Load the export files that have arrived in `source_dir` and return the raw table.
+    """Load the export files, plain or gzipped, that have arrived in `source_dir` and return the raw table.
 
     Raises, after loading the others, if any file was refused.
     """

@@ -9,6 +9,7 @@ from dialmart.operators.calls import successful_sales
 from dialmart.operators.rows import first_per_key
 from dialmart.rules import Rules
 from dialmart.session import materialize
+from dialmart.sources.feeds import FEEDS
 from dialmart.sources.warehouse import Warehouse
 
 COLUMNS = (
@@ -54,8 +55,8 @@ def derive_activations(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
 def read_activations(warehouse: Warehouse) -> DataFrame:
     """Activations for a downstream job, with the `month` of each.
 
-    They are read from the warehouse if `sales_activations` has stored them from the same source
-    and under the same rules, and derived from the raw feeds if not.
+    They are read from the warehouse if `sales_activations` has stored them from the same files
+    and under the same rules. Otherwise they are derived from the raw feeds, so they are never stale.
     """
     stored = warehouse.table("sales_activations") if warehouse.warehouse_dir else None
     if stored and stored.notes().get("origin") == _origin(warehouse):
@@ -77,13 +78,15 @@ def sales_activations(spark: SparkSession | None = None, source_dir: str | None
     with the names of the `missing` pieces.
     """
     warehouse = Warehouse(spark, source_dir, **options)
+    origin = _origin(warehouse)
     keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), warehouse.rules)
     missing = F.concat_ws(",", *[F.when(F.col(piece).isNull(), piece) for piece in (*KEY_PIECES, "prod_name")])
     keyed = materialize(keyed.select(*COLUMNS, "feed", missing.alias("missing")))
     warehouse.table("sales_without_key").replace(keyed.where(F.col("core_sales_id").isNull()).drop("core_sales_id"))
-    return warehouse.table("sales_activations").replace(one_per_key(keyed), origin=_origin(warehouse)).read()
+    return warehouse.table("sales_activations").replace(one_per_key(keyed), origin=origin).read()
 
 
 def _origin(warehouse: Warehouse) -> list:
     rules = warehouse.rules
-    return [str(warehouse.source_dir), rules.cutover.isoformat(), sorted(rules.success_codes), rules.key_separator]
+    files = warehouse.fingerprint("product_file", *[name for feed in FEEDS for name in (feed.sales, feed.calls)])
+    return [files, rules.cutover.isoformat(), sorted(rules.success_codes), rules.key_separator]

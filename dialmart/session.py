@@ -20,6 +20,8 @@ _DEFAULTS = {
     "spark.sql.sources.fileCompressionFactor": "5",
     # A refresh generates far more classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # The jobs load no classes of their own; a class loader per session would compile every plan twice.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording where each expression was written takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

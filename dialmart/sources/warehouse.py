@@ -1,5 +1,6 @@
 """One job's view of the world: its session, raw sources, stored tables and business rules."""
 
+import hashlib
 from datetime import timedelta
 from functools import cached_property, lru_cache, reduce
 
@@ -68,6 +69,11 @@ class Warehouse:
         _check_once(self.spark, name, source.pattern, source.modified_at())
         return source
 
+    def fingerprint(self, *names: str) -> str:
+        """A digest of the named raw tables' listings, which changes when a file arrives or leaves."""
+        listings = [(self.checked_source(name).modified_at(), sorted(self.source(name).inputFiles())) for name in names]
+        return hashlib.sha256(repr(listings).encode()).hexdigest()
+
     def create_views(self) -> list[str]:
         """Make each raw and stored table a temporary view of its name, for ad-hoc SQL, and return the names."""
         delivered = Location(self.spark, self.source_dir).names() if self.source_dir else []

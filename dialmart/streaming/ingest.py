@@ -55,7 +55,7 @@ class IntakeTables:
         """
         if batch <= self.log.notes().get("batch", -1):
             return
-        with materialized(read_forms(self._unseen(messages)).distinct()) as forms:
+        with materialized(self._new_forms(messages)) as forms:
             log = message_log(forms)
             rejected = log.where(F.col("status") != "accepted")
             filing = {"received_month": month_of("received_at"), "received_day": day_of("received_at")}
@@ -67,12 +67,12 @@ class IntakeTables:
                 if batch > table.notes().get("batch", -1):
                     table.append(rows, batch=batch)
 
-    def _unseen(self, messages: DataFrame) -> DataFrame:
+    def _new_forms(self, messages: DataFrame) -> DataFrame:
         """A redelivery carries the time of first receipt, so only those days of the log are searched."""
+        forms = read_forms(messages).distinct()
         if not self.log.exists():
-            return messages
-        logged = read_days(self.log, distinct_days(messages, day_of("received_at")))
-        return messages.join(logged, "message_id", "anti")
+            return forms
+        return forms.join(read_days(self.log, distinct_days(messages, day_of("received_at"))), "message_id", "anti")
 
 
 def stream_intake_ingest(spark: SparkSession, source_dir: str, **options) -> DataFrame:

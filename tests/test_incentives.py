@@ -5,8 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from dialmart.plans.incentives.commission import commission_monthly, commission_true_up
+from dialmart.plans.incentives.commission import commission_monthly
 from dialmart.plans.incentives.controls import agent_day_outliers
+from dialmart.plans.incentives.corrections import commission_true_up, double_credit_clawback
 from dialmart.plans.incentives.leaderboard import agent_leaderboard
 from tests.records import leg, product, sale, target, tier
 from tests.support import rows_of
@@ -40,6 +41,16 @@ def test_closed_statements_stay_as_they_were_paid(floor):
     assert rows_of(floor.stored("commission_closed_20250831"), "commission") == [(Decimal("10.00"),)]
 
 
+def test_losing_a_double_credit_can_also_lose_a_tier(floor):
+    second = "X000002"
+    keyed_again = sale(2, "2025-06-12", ffh_order_id="F1", orig_agent_id=second)
+    floor.deliver(
+        sales_current=[sale(1), keyed_again, sale(3, orig_agent_id=second)],
+        agent_targets=[target(1), target(2, agent_id=second)],
+    )
+    assert rows_of(floor.run(double_credit_clawback)) == [("x000002", date(2025, 6, 1), 2, 1, 30, 10, -20)]
+
+
 def test_tied_agents_share_a_place_and_any_earlier_place_is_shown(floor):
     credits = {"2025-05-10": "1112223", "2025-06-10": "3344412"}
     sales = [(day, f"X00000{agent}") for day, agents in credits.items() for agent in agents]

@@ -1,5 +1,6 @@
 """Loads can be repeated, reordered and interrupted without losing or doubling a row."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -29,7 +30,8 @@ def export_line(**fields: object) -> str:
 
 def export_file(path: Path, *lines: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
 
 
 def test_export_values_survive_unchanged(sandbox, tmp_path):
@@ -45,7 +47,7 @@ def test_each_export_file_is_loaded_once_even_after_a_stop(sandbox, tmp_path):
     inbox = tmp_path / "inbox"
     export_file(inbox / "day 1 [100%].csv", HEADER, export_line(sale_rec_id=1), export_line(sale_rec_id=1))
     ExportLoader(sandbox.warehouse).load(str(inbox))
-    export_file(inbox / "later" / "day2.csv", HEADER, export_line(sale_rec_id=2))
+    export_file(inbox / "later" / "day2.csv.gz", HEADER, export_line(sale_rec_id=2))
     with stopped_before_commit("sales_raw"):
         ExportLoader(sandbox.warehouse).load(str(inbox))
     loader = ExportLoader(sandbox.warehouse)

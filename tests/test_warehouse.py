@@ -112,6 +112,8 @@ def test_an_activation_counts_once_across_feeds_and_is_stored_for_other_jobs(spa
     assert read_activations(shop.warehouse).inputFiles() == stored.inputFiles()
     other_rules = Warehouse(spark, shop.source_dir, shop.warehouse_dir, cutover=date(2025, 1, 31))
     assert rows_of(read_activations(other_rules), "sale_rec_id") == [("2",)]
+    shop.deliver(sales_current=[sale(4)])
+    assert rows_of(read_activations(shop.warehouse), "sale_rec_id") == [("1",), ("4",)]
 
 
 def test_a_separator_parts_the_sales_whose_keys_collide(shop):
