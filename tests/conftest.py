@@ -1,7 +1,9 @@
 """The session and the raw tables that the tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,24 @@ from dialmart.plans.warehouse.activations import sales_activations
 from tests.messy import MessyTables
 from tests.support import Sandbox, write_sources
 
+OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a `side_by_side` test when the first is due: small jobs mostly wait for Spark's scheduler."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(4) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -70,6 +90,12 @@ def messy(messy_rows, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("messy"), **messy_rows)
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """Raw tables without any row."""
+    return write_sources(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def sandbox(spark, tmp_path) -> Sandbox:
     """Empty raw tables and an empty warehouse, for one test to fill."""

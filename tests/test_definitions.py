@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+import shutil
+
 import pytest
 
 from dialmart.cli import find_jobs
@@ -8,10 +10,14 @@ from tests.support import assert_same, defined, plan_of
 
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 
+# Streams are compared in `test_streaming`, where their rows arrive in several batches.
+BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
+
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_its_sql_on_messy_rows(spark, messy, name):
     result = JOBS[name](spark, messy)
     plan = plan_of(result)
@@ -19,8 +25,10 @@ def test_job_matches_its_sql_on_messy_rows(spark, messy, name):
     assert_same(result, defined(messy, name))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_in_a_shared_warehouse(spark, sample, sample_warehouse, name):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_matches_its_sql_on_stored_activations(spark, sample, sample_warehouse, tmp_path_factory, name):
     expected = defined(sample, name)
     assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, sample, warehouse_dir=sample_warehouse), expected)
+    warehouse_dir = shutil.copytree(sample_warehouse, tmp_path_factory.getbasetemp() / name)
+    assert_same(JOBS[name](spark, sample, warehouse_dir=str(warehouse_dir)), expected)

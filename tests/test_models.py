@@ -40,12 +40,14 @@ def holdings(source_dir: str, later: bool = False) -> dict[int, set[int]]:
     return chosen.groupby("sold_ban").css_product_id.agg(set).to_dict()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("model", MODELS)
-def test_models_give_no_rows_for_no_data(sandbox, model):
-    assert sandbox.run(model).count() == 0
+def test_models_give_no_rows_for_no_data(spark, empty, model):
+    assert model(spark, empty).count() == 0
 
 
-@pytest.mark.parametrize("data", ["sample", "large_sample"])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 @pytest.mark.parametrize(
     ("model", "examples", "day", "label", "bar"),
     [
@@ -53,8 +55,8 @@ def test_models_give_no_rows_for_no_data(sandbox, model):
         (attach_propensity_model, "labelled_baskets", "data_dt", "attached", 0.97),
     ],
 )
-def test_chances_beat_the_past_rate_on_later_days(spark, request, data, model, examples, day, label, bar):
-    source_dir = request.getfixturevalue(data)
+def test_chances_beat_the_past_rate_on_later_days(spark, data_dir, scale, model, examples, day, label, bar):
+    source_dir = str(data_dir / scale)
     known = defined(source_dir, examples).to_pandas()
     past_rate = known[known[day] < HOLDOUT_START][label].mean()
     scored = model(spark, source_dir).toArrow().to_pandas()
@@ -112,9 +114,10 @@ def test_propensity_ignores_later_add_ons(sandbox):
     assert after == [(1, pytest.approx(chance)) for _, chance in before]
 
 
-@pytest.mark.parametrize(("data", "bar"), [("sample", 1.1), ("large_sample", 0.85)])
-def test_forecast_holds_up_against_the_four_week_mean(spark, request, data, bar):
-    rows = sales_forecast_daily(spark, request.getfixturevalue(data)).toArrow().to_pandas()
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("scale", "bar"), [("sf0.01", 1.1), ("sf0.1", 0.85)])
+def test_forecast_holds_up_against_the_four_week_mean(spark, data_dir, scale, bar):
+    rows = sales_forecast_daily(spark, str(data_dir / scale)).toArrow().to_pandas()
     assert ((rows.forecast - rows.actual) ** 2).sum() <= bar * ((rows.baseline - rows.actual) ** 2).sum()
 
 
@@ -137,9 +140,10 @@ def test_forecast_continues_trend_weekdays_and_closures_without_seeing_the_futur
     assert forecast == [(size, day, pytest.approx(size * sold(day))) for size in (1, 4) for day in days[-28:]]
 
 
-@pytest.mark.parametrize("data", ["sample", "large_sample"])
-def test_segments_are_settled_and_tighter_than_conversion_quartiles(spark, request, data):
-    agents = agent_segments(spark, request.getfixturevalue(data)).toArrow().to_pandas()
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_settled_and_tighter_than_conversion_quartiles(spark, data_dir, scale):
+    agents = agent_segments(spark, str(data_dir / scale)).toArrow().to_pandas()
     agents = agents.sort_values(["conversion", "agent"], ignore_index=True)
     points = agents[list(MEASURES)].apply(lambda measure: (measure - measure.mean()) / measure.std(ddof=0))
 
@@ -164,9 +168,10 @@ def test_agents_who_are_all_alike_share_one_segment(sandbox):
     assert rows_of(sandbox.run(agent_segments), "segment") == [(0,)] * 5
 
 
-@pytest.mark.parametrize(("data", "bar"), [("sample", 0.8), ("large_sample", 1.05)])
-def test_recommendations_hold_up_against_the_best_sellers(spark, request, data, bar):
-    source_dir = request.getfixturevalue(data)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("scale", "bar"), [("sf0.01", 0.8), ("sf0.1", 1.05)])
+def test_recommendations_hold_up_against_the_best_sellers(spark, data_dir, scale, bar):
+    source_dir = str(data_dir / scale)
     owned = holdings(source_dir)
     bought = {ban: new - owned[ban] for ban, new in holdings(source_dir, later=True).items() if ban in owned}
     owners = pd.Series([item for items in owned.values() for item in items]).value_counts()
@@ -199,6 +204,7 @@ def test_recommendations_refuse_a_product_list_too_large_to_broadcast(spark, mes
         next_product_recommendations(spark, messy)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("month", [date(2025, 8, 1), date(2025, 9, 1)], ids=str)
 def test_proposed_targets_come_closer_to_the_outcome_than_last_months_sales(spark, large_sample, month):
     proposals = dynamic_target_setting(spark, large_sample, month=month).toArrow().to_pandas().set_index("agent")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from dialmart.cli import find_jobs
 from dialmart.plans.intake.forms import LINE_COLUMNS
 from dialmart.streaming.boards import stream_basket_buckets, stream_intake_hourly_sales, stream_target_reached
 from dialmart.streaming.ingest import stream_intake_ingest
@@ -41,6 +42,17 @@ def test_a_stream_is_exact_after_each_run_and_resumes_after_a_stop(sandbox, mess
         assert_same(lines, defined(sandbox.source_dir, "intake_conformed"))
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_stream_matches_its_sql_on_the_sample(spark, sample, job):
+    expected = defined(sample, job.__name__)
+    assert expected.num_rows > 0
+    assert_same(job(spark, sample), expected)
+
+
+def test_no_stream_is_left_out():
+    assert {job for name, job in find_jobs().items() if name.startswith("stream_")} == STREAMS.keys()
+
+
 def test_a_sale_is_unmatched_only_until_its_call_arrives(sandbox):
     sandbox.deliver(sales_current=[sale(data_dt="2025-07-01 00:30:00")])
     assert rows_of(sandbox.run(stream_sale_call_match), "queue", "seconds_to_sale") == [(None, None)]
