@@ -1,5 +1,7 @@
 """How large baskets are, and which products they bundle."""
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,12 +45,14 @@ def frequent_bundles(
     per_order = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("prod_name_fr")).alias("items"))
     orders = materialize(per_order.select("items"))
 
-    all_orders = orders.count()
-    needed = max(least_orders, -(-all_orders // one_order_in))
+    is_bundle = F.size("items") > 1
+    all_orders, bundled_orders = orders.agg(F.count("*"), F.count_if(is_bundle)).first()
+    bundled, needed = orders.where(is_bundle), max(least_orders, math.ceil(all_orders / one_order_in))
     # Half an order less keeps the miner's own rounding from raising the bar.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(all_orders, needed), numPartitions=shuffle_partitions(spark))
-    frequent = miner.fit(orders).freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
-    return lookup(frequent.withColumn("items", F.sort_array("items")), orders.groupBy("items").count(), "items").select(
+    miner = FPGrowth(minSupport=(needed - 0.5) / max(bundled_orders, needed), numPartitions=shuffle_partitions(spark))
+    frequent = miner.fit(bundled).freqItemsets.where(is_bundle & (F.col("freq") >= needed))
+    exact = bundled.groupBy("items").count()
+    return lookup(frequent.withColumn("items", F.sort_array("items")), exact, "items").select(
         F.array_join("items", " + ").alias("bundle"),
         F.size("items").alias("item_count"),
         F.col("freq").alias("orders"),

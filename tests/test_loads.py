@@ -35,7 +35,8 @@ def export_file(path: Path, *lines: str) -> None:
 
 
 def test_export_values_survive_unchanged(sandbox, tmp_path):
-    written = {"": None, '""': "", "NULL": "NULL", " 007 ": " 007 ", '"a,""b""\r\n\\"': 'a,"b"\r\n\\', "#é😀": "#é😀"}
+    quoted = {'""': "", '"a,""b""\r\n\\"': 'a,"b"\r\n\\', '"\0""\0"': '\0"\0'}
+    written = {"": None, "NULL": "NULL", " 007 ": " 007 ", "#é😀": "#é😀", **quoted}
     lines = [export_line(sale_rec_id=number, miscvar1=field) for number, field in enumerate(written)]
     export_file(tmp_path / "inbox" / "a.csv", "\N{BYTE ORDER MARK}" + HEADER, *lines)
     loader = ExportLoader(sandbox.warehouse)
