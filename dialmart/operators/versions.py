@@ -17,6 +17,9 @@ from dialmart.operators.joins import lookup
 
 START, END = "effective_start_date", "effective_end_date"
 
+# A person with more versions than this is a placeholder id, whose versions one task should not hold.
+MANY_VERSIONS = 10_000
+
 
 def usable_versions(roster: DataFrame) -> DataFrame:
     """The versions that hold for somebody on at least one day, with `person` in place of `agent_id`."""
@@ -65,6 +68,20 @@ def with_version(rows: DataFrame, roster: DataFrame, *attributes: Column | str)
     return lookup(rows, spans, "person", where=valid_on("data_dt")).drop(START, END)
 
 
+def with_every_version(rows: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each row once per version that holds for its `person` and `data_dt`, with its `agent_roster_key`, or with null.
+
+    Spark cannot split the right side of a left join. So if one id crowds the roster, matched and
+    unmatched rows are found apart, at the price of reading `rows` twice.
+    """
+    versions, holds = usable_versions(roster).select("person", START, END, "agent_roster_key"), valid_on("data_dt")
+    if versions.groupBy("person").count().where(F.col("count") > MANY_VERSIONS).isEmpty():
+        return lookup(rows, versions, "person", where=holds).drop(START, END)
+    matched = lookup(rows, versions, "person", "inner", where=holds).drop(START, END)
+    unmatched = lookup(rows, versions.drop("agent_roster_key").distinct(), "person", "anti", where=holds)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
 def number_periods(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give intervals that touch or overlap one `period` number; `starts` has one row per key and start date."""
     in_order = Window.partitionBy(*keys).orderBy(START)

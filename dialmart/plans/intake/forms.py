@@ -82,6 +82,7 @@ def _read_form(layout: Layout) -> Column:
         is_one_object = F.col("payload").rlike(r"^\s*\{") & (F.size(parsed.forms) == 1) & parsed.sealed & is_json
         return F.when(is_one_object, layout.texts(parsed.forms[0]))
 
+    # As a lambda's argument the envelope is parsed once, not once for each use.
     return F.transform(F.array(envelope), opened)[0]
 
 

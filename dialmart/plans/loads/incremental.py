@@ -57,12 +57,14 @@ def fact_sales_incremental(
     """Catch the incremental fact up with the current feed, one window of export dates at a time.
 
     Load 1 is the backlog, with the rows whose export date is unreadable; each of `load_starts`
-    opens the next load. Loads that an earlier run has applied are skipped.
+    opens the next load. Loads that an earlier run has applied are skipped, so each new delivery
+    needs a later start added. `IncrementalFact.apply` takes a delivery's rows directly instead.
     """
     warehouse = Warehouse(spark, source_dir, **options)
     fact, feed = IncrementalFact(warehouse), warehouse.source("sales_current")
-    ends = [*(start - timedelta(days=1) for start in load_starts), None]
-    backlog, *later = (exported_between(first, last) for first, last in zip([None, *load_starts], ends, strict=True))
+    starts = sorted(load_starts)
+    ends = [*(start - timedelta(days=1) for start in starts), None]
+    backlog, *later = (exported_between(first, last) for first, last in zip([None, *starts], ends, strict=True))
     for number, load in enumerate([backlog | ~exported_between(), *later], start=1):
         fact.apply(number, feed.where(load))
     return fact.table.read()

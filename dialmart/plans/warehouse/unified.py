@@ -9,7 +9,7 @@ from dialmart.functions.sales import business_key
 from dialmart.operators.calls import CALL, call_context
 from dialmart.operators.joins import lookup
 from dialmart.operators.rows import REPEAT_BLOCK, repeat_rows
-from dialmart.operators.versions import END, START, usable_versions, valid_on
+from dialmart.operators.versions import with_every_version
 from dialmart.rules import Rules
 from dialmart.session import materialize
 from dialmart.sources.feeds import FEEDS, as_delivered, sale_day
@@ -29,10 +29,9 @@ def unify_sales(
     """
     context = materialize(call_context(calls))
     has_runaway_call = not context.where(F.col("legs") > REPEAT_BLOCK).isEmpty()
-    versions = usable_versions(roster).select("person", START, END, "agent_roster_key")
     mapped = queue_map.groupBy(F.col("portfolio_id").alias("css_portfolio_id"), "queue").count()
 
-    staffed = lookup(sales.withColumn("person", F.lower("agent_id")), versions, "person", where=valid_on("data_dt"))
+    staffed = with_every_version(sales.withColumn("person", F.lower("agent_id")), roster)
     matched = lookup(staffed, context, CALL).join(products, "css_product_id", "left")
     combinations = matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
         *SCHEMAS["sales_legacy"].names,

@@ -14,7 +14,7 @@ from dialmart.operators.joins import flag_matches, lookup
 from dialmart.operators.quantiles import nth_time
 from dialmart.operators.rollups import rollup_with_distinct
 from dialmart.operators.rows import REPEAT_BLOCK, number_rows, repeat_rows, top_per_key
-from dialmart.operators.versions import END, START, with_version
+from dialmart.operators.versions import END, START, with_every_version, with_version
 from dialmart.session import scoped_settings
 from dialmart.sources.warehouse import Warehouse
 from tests.support import assert_same, final_plan, plan_of, rows_of
@@ -114,6 +114,18 @@ def test_the_latest_start_wins_on_every_day(spark, messy, messy_rows):
     assert rows_of(placed, "data_dt", "versions", "agent_roster_key") == expected
 
 
+def test_an_id_that_crowds_the_roster_is_split_and_loses_no_row(spark, skewed):
+    first, end = date(2025, 1, 1), date(2025, 2, 1)
+    roster = skewed.select(F.col("key").cast("string"), "payload", F.lit(first), F.lit(end))
+    roster = roster.toDF("agent_id", "agent_roster_key", START, END)
+    rows = spark.createDataFrame([(None, first), ("0", first), ("0", end), ("1", first)], "person string, data_dt date")
+    with scoped_settings(spark, AS_IF_LARGE):
+        placed = with_every_version(rows, roster)
+        assert largest_task_share(placed) < 0.1
+    counts = placed.groupBy("person", "data_dt").agg(F.count("*"), F.count("agent_roster_key"))
+    assert [row[2:] for row in rows_of(counts)] == [(1, 0), (20_000, 20_000), (1, 0), (1, 1)]
+
+
 def test_chains_equal_a_walk_through_deep_lines_and_loops(spark):
     line = {n: n + 1 for n in range(40)}
     loop = {100 + n: 100 + (n + 1) % 7 for n in range(7)}
