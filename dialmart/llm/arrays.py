@@ -39,6 +39,10 @@ class Ragged(NamedTuple):
         taken = table.take(self.values)
         return Ragged(taken.values, taken.bounds[self.bounds])
 
+    def append(self, other: "Ragged") -> "Ragged":
+        """These rows and then the other's."""
+        return Ragged(np.append(self.values, other.values), np.append(self.bounds, self.bounds[-1] + other.bounds[1:]))
+
     def rows(self, start: int, stop: int) -> "Ragged":
         """A run of rows, without copying their values."""
         bounds = self.bounds[start : stop + 1]

@@ -3,11 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.llm.corpus import read_table
+from dialmart.llm.corpus import read_table, whole_text
+from dialmart.llm.decontamination import find_leaks
 from dialmart.llm.mixing import allocate_copies, cyclic_weights
+from dialmart.llm.near_duplicates import duplicate_classes
 from dialmart.llm.quality_rules import judge_quality
+from dialmart.llm.token_counts import chars_within, token_count, with_prefix_counts
+from dialmart.llm.token_store import new_token_store
 
 SOURCE_WEIGHTS = (3, 1, 2)
+CONTEXT_TOKENS = 2048
+
+
+def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one of the class that stays."""
+    classes = duplicate_classes(read_table(spark, corpus_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def benchmark_leaks(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document holds passages of the benchmark, and where."""
+    searched = find_leaks(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+    count = F.size("leaks")
+    return searched.select("doc_id", (count > 0).alias("contaminated"), count.alias("n_leaks"), "leaks")
+
+
+def stored_token_ids(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all documents to a new token store, and describe each as it reads back from the files."""
+    return new_token_store(spark).write(read_table(spark, corpus_dir, "documents")).documents()
+
+
+def token_budgets(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, whether it exceeds the context, and how many of its characters fit."""
+    return with_prefix_counts(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("bigint").alias("n_bytes"),
+        token_count().cast("bigint").alias("n_tokens"),
+        (token_count() > CONTEXT_TOKENS).alias("over_limit"),
+        chars_within(CONTEXT_TOKENS).cast("bigint").alias("chars_within_limit"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
