@@ -31,8 +31,9 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in the given order."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.bounds[rows], lengths)], bounds_of(lengths))
+        starts = self.bounds.take(rows)
+        lengths = self.bounds[1:].take(rows) - starts
+        return Ragged(self.values.take(ranges(starts, lengths)), bounds_of(lengths))
 
     def substitute(self, table: "Ragged") -> "Ragged":
         """Replace every value by the row of `table` that it names."""

@@ -3,18 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.llm.corpus import read_table, whole_text
+from dialmart.llm.corpus import is_held_out, read_table, whole_text
+from dialmart.llm.cotraining import classify_quality
 from dialmart.llm.decontamination import find_leaks
+from dialmart.llm.main_text import extract_main_text
 from dialmart.llm.mixing import allocate_copies, cyclic_weights
 from dialmart.llm.near_duplicates import duplicate_classes
 from dialmart.llm.quality_rules import judge_quality
 from dialmart.llm.token_counts import chars_within, token_count, with_prefix_counts
 from dialmart.llm.token_store import new_token_store
+from dialmart.llm.toxicity import score_toxicity, train_toxicity
 
 SOURCE_WEIGHTS = (3, 1, 2)
 CONTEXT_TOKENS = 2048
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each page's main text, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, corpus_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one of the class that stays."""
     classes = duplicate_classes(read_table(spark, corpus_dir, "documents"))
@@ -44,6 +53,12 @@ def token_budgets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, by a network that has seen no label of the held-out fifth."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return _predictions(score_toxicity(docs, train_toxicity(docs, _training_labels(spark, corpus_dir))))
+
+
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     verdicts = judge_quality(read_table(spark, corpus_dir, "documents"))
@@ -57,3 +72,18 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     allocated = allocate_copies(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allocated.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's chance of good quality, by two co-trained views that have seen no label of the held-out fifth."""
+    scored = classify_quality(read_table(spark, corpus_dir, "documents"), _training_labels(spark, corpus_dir))
+    return _predictions(scored, "text_score", "metadata_score").withColumn("kept", F.col("predicted") == 1)
+
+
+def _training_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    return read_table(spark, corpus_dir, "labels").where(~is_held_out())
+
+
+def _predictions(scored: DataFrame, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *more)
