@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from pathlib import Path
 from unittest import mock
 
@@ -10,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from dialmart import Warehouse
@@ -18,6 +20,8 @@ from dialmart.definitions import definition
 from dialmart.sources.files import Location
 from dialmart.sources.schemas import SCHEMAS
 
+_WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
+
 
 class Sandbox:
     """Raw tables and a warehouse in a folder of their own."""
@@ -101,6 +105,30 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of the frames that this thread writes as Parquet during the block."""
+    _watch_writes()
+    outer = _WRITTEN_PLANS.set(plans := [])
+    try:
+        yield plans
+    finally:
+        _WRITTEN_PLANS.reset(outer)
+
+
+@cache
+def _watch_writes() -> None:
+    """Wrap the writer once and for good, since tests that run side by side cannot each patch it."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        if (plans := _WRITTEN_PLANS.get()) is not None:
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    DataFrameWriter.parquet = watched
+
+
 @contextmanager
 def stopped_before_commit(table: str) -> Iterator[None]:
     """Expect the block to be stopped after it has written files for `table` but before it commits them."""
