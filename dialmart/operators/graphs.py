@@ -33,14 +33,14 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` that is linked to another the `root` that stands for its component.
 
-    `links` has two integer columns. Each pass lets every task merge the links it holds, and then
+    `links` has two integer columns, best without repeats. In a pass every task merges its links. It then
     links the roots that different tasks gave to one node. That smaller graph feeds the next pass,
     until all tasks agree. A hub's links are split over tasks like any others, so a node has at
     most one root per task.
     """
     edges, passes = links.toDF("a", "b").where(F.col("a") != F.col("b")), []
     while not passes or not edges.isEmpty():
-        roots = materialize(_roots_by_task(edges, seed=len(passes)))
+        roots = materialize(_roots_by_task(edges))
         passes.append(roots.select("node", "root"))
         edges = roots.select(F.col("root").alias("a"), F.explode("other_roots").alias("b"))
 
@@ -51,18 +51,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def _roots_by_task(edges: DataFrame, seed: int) -> DataFrame:
+def _roots_by_task(edges: DataFrame) -> DataFrame:
     """Each node's `root` of least rank, and the `other_roots` that tasks found for it.
 
-    Ranks are drawn anew in every pass, so no numbering of the nodes can slow the merging down.
+    Ranks are hashes, so no numbering of the nodes can slow the merging down. They are the same in
+    every pass, so the links to a chosen root all meet in one task of the next.
     """
 
     def ranked(node):
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), node.alias("node"))
+        return F.struct(F.xxhash64(node).alias("rank"), node.alias("node"))
 
     ends = ranked(F.col("a").cast("bigint")), ranked(F.col("b").cast("bigint"))
     low, high = F.least(*ends), F.greatest(*ends)
-    oriented = edges.select(low.node.alias("low"), high.node.alias("high"), low.rank, high.rank).distinct()
+    oriented = edges.select(low.node.alias("low"), high.node.alias("high"), low.rank, high.rank)
     merged = oriented.toDF("low", "high", "low_rank", "high_rank").hint("rebalance", "low")
     found = merged.mapInArrow(_task_merger(), "node bigint, root bigint").groupBy("node")
     root = F.array_min(F.transform("roots", ranked)).node

@@ -65,7 +65,7 @@ def cross_sell_cohorts(spark: SparkSession, source_dir: str, **options) -> DataF
 
 def account_households(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Group accounts that buy for each other, over chains of any length, under their least account number."""
-    links = Warehouse(spark, source_dir, **options).all_sales().select("ban", "sold_ban")
+    links = Warehouse(spark, source_dir, **options).all_sales().select("ban", "sold_ban").distinct()
     linked = connected_components(links).withColumnRenamed("node", "account")
     # With their true size known, a few giant households are joined without shuffling their members together.
     households = materialize(
