@@ -1,98 +1,71 @@
 """What to offer an account next, by what the owners of its products also own.
 
 A product's score for an account is the share of owners who have it too, summed over the products
-that the account has. The model is a square matrix over the product list, whatever the number of
-accounts. Tasks multiply their accounts' holdings with it, so no pairs of products or accounts are
-ever listed. Their functions are closures, so executors need not have this package installed.
+that the account has. Accounts that own the same products form one *portfolio*, which is counted
+and scored once. Only pairs of products that somebody owns together ever become rows.
 """
 
-from collections.abc import Callable
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dialmart.functions.measures import ratio
+from dialmart.operators.joins import lookup
+from dialmart.operators.rows import top_per_key
 from dialmart.plans.warehouse.activations import read_activations
 from dialmart.rules import HOLDOUT_START
-from dialmart.session import materialize
+from dialmart.session import materialize, shuffle_partitions
 from dialmart.sources.warehouse import Warehouse
 
-# The largest product list whose matrix is sent to every executor: 128 MB.
-MOST_PRODUCTS = 4096
+# A portfolio is dealt out in slices of this many products, so that a dealer's is paired up by many tasks.
+_SLICE = 32
 
 
-def catalogue(products: DataFrame) -> np.ndarray:
-    """The sorted ids of the product list, once it is known to be small enough."""
-    ids = products.select("css_product_id").distinct().take(MOST_PRODUCTS + 1)
-    if len(ids) > MOST_PRODUCTS:
-        raise ValueError(f"recommendations need a product list of at most {MOST_PRODUCTS} products")
-    return np.array(sorted(product for (product,) in ids), dtype=np.int64)
+def count_co_owners(portfolios: DataFrame) -> DataFrame:
+    """For products `held` and `offer`, the `accounts` that own both; where the two are one, its owners."""
+    starts = F.explode(F.sequence(F.lit(1), F.size("owned"), F.lit(_SLICE)))
+    slices = portfolios.withColumn("start", starts).repartition(shuffle_partitions(portfolios.sparkSession))
+    held = slices.withColumn("held", F.explode(F.slice("owned", "start", _SLICE)))
+    pairs = held.withColumn("offer", F.explode("owned"))
+    return pairs.groupBy("held", "offer").agg(F.sum("accounts").alias("accounts"))
 
 
-def count_co_owners(holdings: DataFrame, products: np.ndarray) -> np.ndarray:
-    """The number of accounts that own both of two products; the diagonal counts each product's owners."""
-    ownership, size = _ownership(products), len(products)
+def recommend(portfolios: DataFrame, co_owners: DataFrame, count: int) -> DataFrame:
+    """Each portfolio's `count` best products among those that it lacks and somebody owns.
 
-    def count(batches):
-        together = np.zeros((size, size))
-        for batch in batches:
-            owned = ownership(batch)
-            together += owned.T @ owned
-        cells = np.flatnonzero(together)
-        yield pa.record_batch({"cell": cells, "accounts": together.flat[cells]})
-
-    partial = holdings.select("owned").mapInArrow(count, "cell bigint, accounts double")
-    totals = partial.groupBy("cell").agg(F.sum("accounts").alias("accounts")).toArrow()
-    co_owners = np.zeros((size, size))
-    co_owners.flat[totals["cell"].to_numpy()] = totals["accounts"].to_numpy()
-    return co_owners
-
-
-def recommend(holdings: DataFrame, products: np.ndarray, co_owners: np.ndarray, count: int) -> DataFrame:
-    """Each account's `count` best products among those that it lacks and somebody owns.
-
-    Equal scores go to the product with more owners, then to the lesser id.
+    Equal scores go to the product with more owners, then to the lesser id. So the best sellers
+    join in with a score of 0, as many of them as it takes to have `count` that the portfolio lacks.
     """
-    ownership, owners = _ownership(products), co_owners.diagonal()
-    offered = np.argsort(-owners, kind="stable")[: np.count_nonzero(owners)]
-    shares = holdings.sparkSession.sparkContext.broadcast(co_owners[:, offered] / np.maximum(owners, 1)[:, None])
-
-    def pick(batches):
-        for batch in batches:
-            owned, accounts = ownership(batch), batch["sold_ban"].to_numpy()
-            scores = np.where(owned[:, offered] > 0, -1.0, (owned @ shares.value).round(9))
-            rows = np.arange(len(accounts))
-            for place in range(1, min(count, len(offered)) + 1):
-                best = scores.argmax(axis=1)
-                columns = [accounts, np.full(len(rows), place, np.int32), products[offered[best]]]
-                picks = pa.record_batch(columns, names=["sold_ban", "place", "css_product_id"])
-                yield picks.filter(scores[rows, best] >= 0)
-                scores[rows, best] = -1.0
-
-    return holdings.mapInArrow(pick, "sold_ban bigint, place int, css_product_id bigint")
+    owners = co_owners.where(F.col("held") == F.col("offer")).select("offer", F.col("accounts").alias("owners"))
+    ranking = materialize(owners.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("owners"), "offer"))))
+    shares = lookup(co_owners, ranking.select(F.col("offer").alias("held"), "owners"), "held")
+    shares = lookup(shares, ranking.drop("owners"), "offer").select(
+        "held", "rank", ratio("accounts", "owners").alias("share"), (F.col("held") == F.col("offer")).alias("has")
+    )
+    held = portfolios.select("portfolio", F.posexplode("owned").alias("place", "held"))
+    held = held.repartition(shuffle_partitions(held.sparkSession), "portfolio", F.floor(F.col("place") / _SLICE))
+    top_ranks = F.explode(F.sequence(F.lit(1), F.size("owned") + count)).alias("rank")
+    best_sellers = portfolios.select("portfolio", top_ranks, F.lit(0.0).alias("share"), F.lit(False).alias("has"))
+    scores = (
+        lookup(held, materialize(shares), "held", "inner")
+        .unionByName(best_sellers, allowMissingColumns=True)
+        .groupBy("portfolio", "rank")
+        .agg(F.rint(F.sum("share") * 1e9).alias("score"), F.bool_or("has").alias("has"))
+    )
+    picks = top_per_key(scores.where(~F.col("has")), ["portfolio"], [F.desc("score"), F.col("rank")], count, "place")
+    return lookup(picks, ranking, "rank", "inner").select("portfolio", "place", F.col("offer").alias("css_product_id"))
 
 
 def next_product_recommendations(
     spark: SparkSession, source_dir: str, *, before: date = HOLDOUT_START, count: int = 3, **options
 ) -> DataFrame:
     """Recommend `count` products to every account, best first, from the activations before `before`."""
-    warehouse = Warehouse(spark, source_dir, **options)
-    products = catalogue(warehouse.product_file())
-    accounts = read_activations(warehouse).where(F.col("data_dt") < before).groupBy("sold_ban")
-    holdings = materialize(accounts.agg(F.collect_set("css_product_id").alias("owned")))
-    return recommend(holdings, products, count_co_owners(holdings, products), count)
-
-
-def _ownership(products: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A function from a batch of holdings to its 0/1 matrix of accounts by listed products."""
-
-    def as_matrix(batch):
-        accounts, ids = batch["owned"].value_parent_indices().to_numpy(), batch["owned"].flatten().to_numpy()
-        listed = np.isin(ids, products)
-        matrix = np.zeros((batch.num_rows, len(products)))
-        matrix[accounts[listed], np.searchsorted(products, ids[listed])] = 1
-        return matrix
-
-    return as_matrix
+    activations = read_activations(Warehouse(spark, source_dir, **options)).where(F.col("data_dt") < before)
+    owned = F.sort_array(F.collect_set("css_product_id")).alias("owned")
+    holdings = materialize(activations.groupBy("sold_ban").agg(owned))
+    alike = holdings.groupBy("owned").agg(F.min("sold_ban").alias("portfolio"), F.count("*").alias("accounts"))
+    portfolios = materialize(alike)
+    picks = recommend(portfolios, materialize(count_co_owners(portfolios)), count)
+    placed = lookup(holdings, portfolios, "owned").select("sold_ban", "portfolio")
+    return lookup(placed, picks, "portfolio", "inner").drop("portfolio")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.measures import non_negative, or_zero, ratio
 from dialmart.functions.sales import is_folded_agent_id
 from dialmart.operators.joins import lookup
+from dialmart.operators.rows import top_per_key
 from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
@@ -54,10 +55,25 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     return best.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("segment"))
 
 
+def fill_segments(assigned: DataFrame, segments: int) -> DataFrame:
+    """Give each empty segment an agent whom another can spare.
+
+    A segment stays empty when there are too few distinct profiles. Each segment then holds equal
+    ones, so the agent who moves is as near to the new segment as to the old.
+    """
+    firsts = top_per_key(assigned, ["segment"], [F.col("agent")], segments, "place").collect()
+    empty = sorted(set(range(segments)) - {row.segment for row in firsts})
+    segment = F.col("segment")
+    for number, agent in zip(empty, sorted(row.agent for row in firsts if row.place > 1), strict=False):
+        segment = F.when(F.col("agent") == agent, number).otherwise(segment)
+    return assigned.withColumn("segment", segment)
+
+
 def agent_segments(
     spark: SparkSession, source_dir: str, *, segments: int = 4, least_calls: int = 20, **options
 ) -> DataFrame:
     """Group the agents with `least_calls` or more into coaching segments by conversion, talk time and basket size."""
     warehouse = Warehouse(spark, source_dir, **options)
     profiles = agent_profiles(warehouse.source("calls_current"), warehouse.source("sales_current"))
-    return assign_segments(materialize(profiles.where(F.col("calls") >= least_calls)), segments)
+    busy = materialize(profiles.where(F.col("calls") >= least_calls))
+    return fill_segments(assign_segments(busy, segments), segments)
