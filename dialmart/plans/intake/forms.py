@@ -14,7 +14,7 @@ from dialmart.sources.warehouse import Warehouse
 LINE_COLUMNS = ("message_id", "line_no", "vertical", *FORM_FIELDS, *LINE_FIELDS)
 UNKNOWN_VERTICAL, BAD_PAYLOAD = "unknown_vertical", "bad_payload"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_forms(messages: DataFrame) -> DataFrame:
@@ -23,11 +23,12 @@ def read_forms(messages: DataFrame) -> DataFrame:
     Only rejected rows keep their `payload`. Redelivered messages give repeated rows. All fields
     come out of one generator: Spark would push a filter on any other column down and parse anew.
     """
-    forms = use_all_cores(messages).withColumn("form", _by_vertical(_read_form))
+    form = F.when(_is_json_object(F.col("payload")), _by_vertical(lambda layout: layout.texts(F.col("payload"))))
+    forms = use_all_cores(messages).withColumn("form", form)
     headed = forms.withColumns(
         {
-            "order_id": _scalar_text("order_id"),
-            "agent": F.lower(_scalar_text("agent")),
+            "order_id": F.col("form.order_id"),
+            "agent": F.lower("form.agent"),
             "sold_ban": readable_integer("form.sold_ban"),
             "sold_at": _by_vertical(lambda layout: layout.read_time(F.col("form.sold_at"))),
             "is_object": F.col("form").isNotNull(),
@@ -67,30 +68,15 @@ def _by_vertical(value: Callable[[Layout], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("vertical") == name, value(layout)) for name, layout in LAYOUTS.items()])
 
 
-def _read_form(layout: Layout) -> Column:
-    """The texts of a payload's fields and `lines`, in one shape for all layouts; null unless it is one JSON object.
+def _is_json_object(payload: Column) -> Column:
+    """Whether a payload is one JSON object and nothing more.
 
-    Spark's parser ignores whatever follows the first value, so the payload is put in an envelope
-    whose end must still be reached. A `fault` may be no more than a field of the wrong shape, so
-    those few payloads are parsed once more to tell whether they are JSON.
+    Spark's parser ignores whatever follows the first value. So the payload is made the first of
+    two elements of an array. The second is its own digest, which no payload can hold.
     """
-    text = F.concat(F.lit('{"forms":['), "payload", F.lit('],"sealed":true}'))
-    envelope = F.from_json(text, f"forms array<{layout.form_type()}>, sealed boolean, fault string", _STRICT_JSON)
-
-    def opened(parsed: Column) -> Column:
-        is_json = parsed.fault.isNull() | F.try_parse_json(text).isNotNull()
-        is_one_object = F.col("payload").rlike(r"^\s*\{") & (F.size(parsed.forms) == 1) & parsed.sealed & is_json
-        return F.when(is_one_object, layout.texts(parsed.forms[0]))
-
-    # As a lambda's argument the envelope is parsed once, not once for each use.
-    return F.transform(F.array(envelope), opened)[0]
-
-
-def _scalar_text(name: str) -> Column:
-    """A field's text if it is a JSON string or number. Only text that could be something else is looked up again."""
-    text, form = F.col("form")[name], F.try_parse_json("payload")
-    value = _by_vertical(lambda layout: F.try_variant_get(form, f"$.{getattr(layout, name)}", "variant"))
-    return F.when(~text.rlike(r"^(true|false|\[|\{)") | (F.schema_of_variant(value) == "STRING"), text)
+    seal = F.md5(payload)
+    parsed = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT_JSON)
+    return payload.rlike(r"^\s*\{") & (F.get(parsed, 1) == seal)
 
 
 def _reason() -> Column:

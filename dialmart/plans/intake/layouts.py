@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +15,11 @@ LINE_FIELDS = ("product_id", "quantity")
 
 _MILLIS_TO_YEAR_10000 = 253_402_300_800_000
 
+# Asked for text, Spark's parser rewrites a number, and gives an object just as it gives a string that
+# holds one. So every string and number of a form, names included, is first made a string with this mark.
+_MARK = "_"
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
+
 
 def day_first_time(text: Column) -> Column:
     """A time written exactly `dd/MM/yyyy HH:mm`."""
@@ -55,18 +59,23 @@ class Layout:
     quantity: str
     lines: str | None = None
 
-    def form_type(self) -> str:
-        """The Spark type to parse a form as. Every value is taken as text, to be read strictly afterwards."""
-        if self.lines:
-            return _struct_type({**self._text_types(FORM_FIELDS), self.lines: "array<string>"})
-        return _struct_type(self._text_types(FORM_FIELDS + LINE_FIELDS))
+    def texts(self, payload: Column) -> Column:
+        """A valid JSON form's fields under their common names, and its `lines`.
+
+        Strings and numbers give their text as it is written, and all other values null.
+        """
+        fields = self._text_types(FORM_FIELDS)
+        fields |= {self.lines: "array<string>"} if self.lines else self._text_types(LINE_FIELDS)
+        marked = F.regexp_replace(payload, _STRING_OR_NUMBER, f'"{_MARK}$1$2"')
+        # As a lambda's argument the form is parsed once, not once for each use.
+        return F.transform(F.array(F.from_json(marked, _struct_type(fields))), self._named)[0]
 
-    def texts(self, form: Column) -> Column:
-        """A parsed form's fields under their common names, and its `lines`."""
+    def _named(self, form: Column) -> Column:
         lines = F.array(form)
         if self.lines:
             line_type = _struct_type(self._text_types(LINE_FIELDS))
-            lines = F.transform(_at(form, self.lines), lambda line: F.from_json(line, line_type))
+            objects = F.transform(_at(form, self.lines), lambda line: F.when(line.startswith("{"), line))
+            lines = F.transform(objects, lambda line: F.from_json(line, line_type))
         named_lines = F.transform(lines, lambda line: F.struct(*self._fields(line, LINE_FIELDS)))
         return F.struct(*self._fields(form, FORM_FIELDS), named_lines.alias("lines"))
 
@@ -74,11 +83,15 @@ class Layout:
         return {getattr(self, name): "string" for name in names}
 
     def _fields(self, holder: Column, names: Sequence[str]) -> list[Column]:
-        return [_at(holder, getattr(self, name)).alias(name) for name in names]
+        return [_unmarked(_at(holder, getattr(self, name))).alias(name) for name in names]
+
+
+def _unmarked(value: Column) -> Column:
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def _at(holder: Column, path: str) -> Column:
-    return reduce(getitem, path.split("."), holder)
+    return reduce(lambda struct, name: struct[_MARK + name], path.split("."), holder)
 
 
 def _struct_type(types: dict[str, str]) -> str:
@@ -87,7 +100,7 @@ def _struct_type(types: dict[str, str]) -> str:
     for path, kind in types.items():
         name, _, rest = path.partition(".")
         members[name][rest] = kind
-    fields = (f"`{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in members.items())
+    fields = (f"`{_MARK}{name}`: {inner.get('') or _struct_type(inner)}" for name, inner in members.items())
     return f"struct<{', '.join(fields)}>"
 
 

@@ -31,6 +31,16 @@ def test_the_four_layouts_give_the_same_kind_of_line(sandbox):
     assert rows_of(sandbox.stored("intake_rejections"), "message_id", "line_no", "reason") == [(1, 2, "bad_quantity")]
 
 
+def test_numbers_keep_their_text_and_strings_are_not_parsed_again(sandbox):
+    orders = ["1.50", "12e3", "-0", '"{\\"a\\": 1}"', '"true"']
+    forms = [json.dumps(mobility_form()).replace('"W1"', order) for order in orders]
+    services = [json.dumps({"sku": 7, "qty": 1}), {"sku": 8, "qty": 1}]
+    home = {"order": {"no": "F1"}, "when": "10/06/2025 10:00", "services": services}
+    sandbox.deliver(intake_messages=[*(message(*pair) for pair in enumerate(forms)), message(9, home, "home")])
+    lines = rows_of(sandbox.run(intake_conformed), "message_id", "order_id", "product_id")
+    assert lines == [(0, "1.50", 1), (1, "12e3", 1), (2, "-0", 1), (3, '{"a": 1}', 1), (4, "true", 1), (9, "F1", 8)]
+
+
 def test_every_rejection_keeps_its_payload_and_reason(sandbox):
     sound = json.dumps(mobility_form())
     cases = [
@@ -38,6 +48,7 @@ def test_every_rejection_keeps_its_payload_and_reason(sandbox):
         (None, sound, "unknown_vertical"),
         *[("mobility", text, "bad_payload") for text in (None, "", "7", "null", sound[:-1], f"[{sound}]")],
         *[("mobility", sound + junk, "bad_payload") for junk in (" junk", ",", "]}", "," + sound, ',"more":1')],
+        *[("mobility", sound + junk, "bad_payload") for junk in ('],"x":[1', '],"sealed":true} junk', ',"a"] junk')],
         *[("mobility", sound.replace("70", value), "bad_payload") for value in ("NaN", "070", "'70'", '"7\n0"')],
         ("home", '{"order": {"no": F1}, "services": []}', "bad_payload"),
         *[("home", {"services": services}, "no_lines") for services in ([], None, {"sku": 1}, '[{"sku": 1}]')],
