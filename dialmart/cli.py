@@ -35,7 +35,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 def job_options(job: Callable) -> dict[str, object]:
     """The keywords that a job takes besides the business rules, with their defaults."""
     is_stream = job.__module__.startswith(streaming.__name__)
-    return {**(job.__kwdefaults__ or {}), **(LiveWarehouse.__init__.__kwdefaults__ if is_stream else {})}
+    return {**(job.__kwdefaults__ or {}), **(LiveWarehouse.__init__.__kwdefaults__ if is_stream else {}), "inputs": {}}
 
 
 def parse_option(text: str) -> tuple[str, object]:

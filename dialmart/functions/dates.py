@@ -1,6 +1,6 @@
 """Calendar arithmetic. None of it depends on the session's time zone."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,6 +57,17 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.transform(F.sequence(F.lit(0), F.datediff(last, first), F.lit(1)), lambda n: first + n))
 
 
+def each_hour(first: Column, last: Column) -> Column:
+    """One row for the start of every clock hour from that of `first` through that of `last`."""
+    hours = F.sequence(F.lit(0), F.timestamp_diff("HOUR", floor_time(first, 60), last).cast("int"))
+    return F.explode(F.transform(hours, lambda hour: floor_time(first, 60) + F.make_dt_interval(hours=hour)))
+
+
+def today() -> date:
+    """The current date in UTC."""
+    return datetime.now(UTC).date()
+
+
 def days_between(first: date, last: date) -> list[date]:
     """The days from `first` through `last`."""
     return [first + timedelta(days=n) for n in range((last - first).days + 1)]

@@ -1,7 +1,5 @@
 """What a sale takes from the call that it was made on."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,26 @@ from dialmart.rules import Rules
 CALL = ("feed", "connect_rec_id")
 
 
-def call_context(calls: DataFrame, call: Sequence[str] = CALL) -> DataFrame:
-    """Each `queue` that a call passed through beside each `call_release_code` that it had, on that many `legs`.
+def call_context(calls: DataFrame) -> DataFrame:
+    """One row per call: its distinct `queues`, and its `outcomes`, each a release code on so many legs.
 
     Legs are counted before they are shuffled, so a call costs by its queues and codes, however
-    many legs it has.
+    many legs it has. A queue is wrapped in a struct, since a set would drop a null one.
     """
-    queues = calls.select(*call, "queue").distinct()
-    outcomes = calls.groupBy(*call, "call_release_code").agg(F.count("*").alias("legs"))
-    return lookup(outcomes, queues, call, "inner")
+    legs = calls.groupBy(*CALL, "queue", "call_release_code").agg(F.count("*").alias("legs"))
+    return legs.groupBy(*CALL).agg(
+        F.collect_set(F.struct("queue")).alias("queues"),
+        F.collect_list(F.struct("call_release_code", "legs")).alias("outcomes"),
+    )
+
+
+def successful_calls(calls: DataFrame, rules: Rules) -> DataFrame:
+    """One row per call of one feed that has a successful leg: all its distinct `queues`, and its successful `codes`."""
+    summary = calls.groupBy("connect_rec_id").agg(
+        F.collect_set(F.struct("queue")).alias("queues"),
+        F.collect_set(F.when(is_successful(rules), F.col("call_release_code"))).alias("codes"),
+    )
+    return summary.where(F.size("codes") > 0)
 
 
 def successful_sales(sales: DataFrame, calls: DataFrame, rules: Rules) -> DataFrame:

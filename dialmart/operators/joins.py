@@ -45,6 +45,12 @@ def _cast_like(rows: DataFrame, theirs: dict[str, str]) -> list[Column]:
     return [F.col(other).try_cast(rows.schema[key].dataType) for key, other in theirs.items()]
 
 
+def among(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `few`. The span of those keys is tested in the scan, before any shuffle."""
+    least, greatest = few.agg(F.min(key), F.max(key)).first()
+    return lookup(rows.where(F.col(key).between(least, greatest)), few.select(key).distinct(), key, "semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Add boolean column `flag`: whether `table` holds the row's key. No row is multiplied."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -27,18 +27,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return top_per_key(rows, keys, order, 1, "_position").drop("_position")
 
 
-def repeat_rows(rows: DataFrame, copies: str, spread: bool = False) -> DataFrame:
-    """Write each row as often as its column `copies` says, which must be at least 1.
+def in_blocks(rows: DataFrame, copies: str, block: str) -> DataFrame:
+    """Cut each row's number of `copies`, which must be at least 1, into blocks numbered from 0 in column `block`.
 
-    Copies are made in blocks, so no count is too large for memory. With `spread`, the blocks
-    are dealt out over all tasks first, which pays when a few rows have most of the copies.
+    No block is too large for memory, and a shuffle by its number spreads a row that has most of the copies.
     """
-    left = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-REPEAT_BLOCK)))
-    blocks = rows.withColumn(copies, left)
-    if spread:
-        blocks = blocks.repartition(shuffle_partitions(rows.sparkSession))
-    block = F.array_repeat(F.lit(True), F.least(F.col(copies), F.lit(REPEAT_BLOCK)).cast("int"))
-    return blocks.withColumn(copies, F.explode(block)).drop(copies)
+    numbered = rows.withColumn(block, F.explode(F.sequence(F.lit(0), F.floor((F.col(copies) - 1) / REPEAT_BLOCK))))
+    return numbered.withColumn(copies, F.least(F.col(copies) - F.col(block) * REPEAT_BLOCK, F.lit(REPEAT_BLOCK)))
+
+
+def repeat_rows(blocks: DataFrame, copies: str) -> DataFrame:
+    """Write each row of `in_blocks` as often as its column `copies` says."""
+    return blocks.withColumn(copies, F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))).drop(copies)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

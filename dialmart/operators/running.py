@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
 from dialmart.operators.joins import lookup
-from dialmart.operators.rows import distinct_days
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
+# A part is named by its day, this mark, and what tells it from the day's other parts.
+_PART_MARK = "_"
+
 
 def read_days(table: StoredTable, days: list[str]) -> DataFrame:
-    """Some days of a table that is partitioned by month and clustered by day."""
+    """Some days, or parts of days, of a table that is partitioned by month and clustered by them."""
     months = {day.rsplit("-", 1)[0] + "-01" for day in days}
-    return table.read(months).where(F.col(table.cluster_by).isin(days))
+    return table.read(months).where(f"{table.cluster_by} IN ({', '.join(map(repr, days)) or 'NULL'})")
 
 
 class RunningTable:
@@ -23,22 +25,32 @@ class RunningTable:
 
     Distinct counts cannot be added up, and no row may be dropped for being late, so what has been
     seen must be remembered for good. That memory is a second table, `<name>_evidence`, rather
-    than executor state that would grow without end. A batch reads back only the days it touches,
-    summarises only the groups it touches, and rewrites only those days of the result.
+    than executor state that would grow without end. A batch reads back only the parts it touches,
+    summarises only the groups it touches, and rewrites only those parts of the result. A part is
+    a day, or a finer slice of one. The first batch, which may hold years, stores whole days; a
+    day is cut into its parts when a later batch first touches it.
 
     Args:
         summarise: gives the result rows of the groups whose complete evidence it is handed. The
             evidence may hold repeats, and has the number of the `batch` that brought each row.
         groups: columns of both evidence and result that, with `data_dt`, make independent groups.
+        slice_of_day: a small natural number that follows from the `groups`, such as the hour.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, summarise: Callable[[DataFrame], DataFrame], groups: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        summarise: Callable[[DataFrame], DataFrame],
+        groups: Sequence[str] = (),
+        slice_of_day: Column | None = None,
     ):
-        self.result = warehouse.table(name, partition_by="data_dt")
-        self.evidence = warehouse.table(f"{name}_evidence", partition_by="evidence_month", cluster_by="data_dt")
+        slices = [] if slice_of_day is None else [slice_of_day.cast("string")]
+        self.result = warehouse.table(name, partition_by="part" if slices else "data_dt")
+        self.evidence = warehouse.table(f"{name}_evidence", partition_by="evidence_month", cluster_by="part")
         self._summarise = summarise
         self._groups = tuple(groups)
+        self._part = F.concat_ws(_PART_MARK, F.col("data_dt").cast("string"), *slices)
 
     def last_batch(self) -> int:
         """The number of the last batch that the result includes; -1 before the first."""
@@ -50,23 +62,36 @@ class RunningTable:
         if batch <= done:
             return
         if started == done:
-            marks = {"batch": F.lit(batch).cast("bigint"), "evidence_month": month_of("data_dt")}
+            marks = {"batch": F.lit(batch).cast("bigint"), "evidence_month": month_of("data_dt"), "part": self._part}
             self.evidence.append(evidence.withColumns(marks), batch=batch)
         elif started != batch:
             raise ValueError(f"batch {started} was interrupted and must be repeated before batch {batch}")
 
         pending = self.evidence.read_last_write()
         if done < 0:
-            self.result.replace(self._summarise(pending), batch=batch, **notes)
+            whole_days = self._filed(self._summarise(pending), F.col("data_dt").cast("string"))
+            self.result.replace(whole_days, batch=batch, **notes)
         else:
-            days = distinct_days(pending, "data_dt")
-            self.result.replace_partitions(self._updated_days(pending, days), days, batch=batch, **notes)
+            parts = [part for (part,) in pending.select("part").distinct().collect()]
+            folders = {*parts, *(part.partition(_PART_MARK)[0] for part in parts)}
+            rows = self._updated(pending, read_days(self.evidence, parts), folders)
+            self.result.replace_partitions(self._filed(rows, self._part), folders, batch=batch, **notes)
+
+    def start_over(self, **notes) -> None:
+        """Forget all evidence. The result stays readable until the next batch replaces it as the first."""
+        if self.result.exists():
+            self.result.append(self.result.read([]), batch=-1, **notes)
+        if self.evidence.exists():
+            self.evidence.replace(self.evidence.read([]), batch=-1)
+
+    def _filed(self, rows: DataFrame, part: Column) -> DataFrame:
+        return rows.withColumn("part", part) if self.result.partition_by == "part" else rows
 
-    def _updated_days(self, pending: DataFrame, days: list[str]) -> DataFrame:
-        known = read_days(self.evidence, days)
+    def _updated(self, pending: DataFrame, known: DataFrame, folders: set[str]) -> DataFrame:
         if not self._groups:
             return self._summarise(known)
         keys = ["data_dt", *self._groups]
         changed = pending.select(*keys).distinct()
         fresh = self._summarise(lookup(known, changed, keys, "semi", nulls_match=True))
-        return fresh.unionByName(lookup(self.result.read(days), changed, keys, "anti", nulls_match=True))
+        stored = self.result.read(folders).drop("part")
+        return fresh.unionByName(lookup(stored, changed, keys, "anti", nulls_match=True))

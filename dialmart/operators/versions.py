@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dialmart.functions.parsing import column
 from dialmart.functions.sales import TENURE_BUCKETS, tenure_bucket
 from dialmart.operators.joins import lookup
+from dialmart.session import materialize
 
 START, END = "effective_start_date", "effective_end_date"
 
@@ -42,21 +43,41 @@ def timeline(versions: DataFrame, *attributes: Column | str) -> DataFrame:
 
     A span has the number of `versions` that hold in it and the `attributes` of the winner.
     Versions with the same dates are reduced to one first, so the calendar bounds the work on a
-    person even if their id is on a large share of the roster.
+    person even if their id is on a large share of the roster. The count is a running sum over
+    the days on which something changes.
     """
     intervals = versions.groupBy("person", START, END).agg(
         F.count("*").alias("versions"),
-        F.max_by(F.struct(*attributes), "agent_roster_key").alias("winner"),
-        F.max("agent_roster_key").alias("agent_roster_key"),
+        F.max(F.struct(START, "agent_roster_key", F.struct(*attributes).alias("attributes"))).alias("claim"),
     )
-    turns = versions.select("person", F.explode(F.array(START, END)).alias("since")).distinct()
-    spans = turns.withColumn("until", F.lead("since").over(Window.partitionBy("person").orderBy("since")))
-    return (
-        lookup(intervals, spans, "person", "inner", where=valid_on("since"))
-        .groupBy("person", "since", "until")
-        .agg(F.sum("versions").alias("versions"), of_newest_version("winner").alias("winner"))
-        .select("person", F.col("since").alias(START), F.col("until").alias(END), "versions", "winner.*")
+    edges = F.stack(F.lit(2), START, "versions", END, -F.col("versions")).alias("day", "change")
+    by_day = Window.partitionBy("person").orderBy("day")
+    events = intervals.select("person", "claim", END, edges).withColumns(
+        {"turn": F.dense_rank().over(by_day) - 1, "versions": F.sum("change").over(by_day)}
     )
+    spans = _strongest_claims(events).withColumn(END, F.lead("day").over(by_day)).where(F.col("versions") > 0)
+    return spans.select("person", F.col("day").alias(START), END, "versions", "claim.attributes.*")
+
+
+def _strongest_claims(events: DataFrame) -> DataFrame:
+    """For each person and `day` of a change, the greatest `claim` among the intervals that hold from it on.
+
+    No interval meets each of its days. The days are grouped into aligned runs of 1, 2, 4, ... An
+    interval claims the first and the last run of each length that it covers, which together
+    cover it, and a day looks up the one run of each length that it lies in.
+    """
+    bounded = events.withColumns(
+        {
+            "last_turn": F.max("turn").over(Window.partitionBy("person")),
+            "end_turn": F.max("turn").over(Window.partitionBy("person", f"claim.{START}", END)),
+        }
+    )
+    levels = bounded.withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("last_turn")) - 1)))
+    own, first, last = map(F.expr, ("turn >> level", "-(-turn >> level)", "(end_turn >> level) - 1"))
+    runs = F.stack(F.lit(3), own, F.lit(False), first, first <= last, last, first <= last).alias("run", "is_claimed")
+    strongest = F.max(F.when(F.col("is_claimed"), F.col("claim"))).over(Window.partitionBy("person", "level", "run"))
+    found = levels.select("*", runs).withColumn("claim", strongest).where(F.col("run") == own)
+    return found.groupBy("person", "day", "versions").agg(F.max("claim").alias("claim"))
 
 
 def with_version(rows: DataFrame, roster: DataFrame, *attributes: Column | str) -> DataFrame:
@@ -71,15 +92,18 @@ def with_version(rows: DataFrame, roster: DataFrame, *attributes: Column | str)
 def with_every_version(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Each row once per version that holds for its `person` and `data_dt`, with its `agent_roster_key`, or with null.
 
-    Spark cannot split the right side of a left join. So if one id crowds the roster, matched and
-    unmatched rows are found apart, at the price of reading `rows` twice.
+    Spark cannot split the right side of a left join. So there, an id that crowds the roster has
+    only its distinct intervals, which mark its rows as matched; its versions come through an inner
+    join, which Spark can split. With no such id that side is empty, and Spark never runs that join.
     """
     versions, holds = usable_versions(roster).select("person", START, END, "agent_roster_key"), valid_on("data_dt")
-    if versions.groupBy("person").count().where(F.col("count") > MANY_VERSIONS).isEmpty():
-        return lookup(rows, versions, "person", where=holds).drop(START, END)
-    matched = lookup(rows, versions, "person", "inner", where=holds).drop(START, END)
-    unmatched = lookup(rows, versions.drop("agent_roster_key").distinct(), "person", "anti", where=holds)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    crowds = materialize(versions.groupBy("person").count().where(F.col("count") > MANY_VERSIONS))
+    own_key = F.when(F.col("count").isNull(), F.col("agent_roster_key"))
+    marks = lookup(versions, crowds, "person").withColumn("agent_roster_key", own_key).drop("count").distinct()
+    placed = lookup(rows, marks, "person", where=holds)
+    settled = placed.where(F.col(START).isNull() | F.col("agent_roster_key").isNotNull())
+    crowded = lookup(lookup(rows, crowds, "person", "semi"), versions, "person", "inner", where=holds)
+    return settled.unionByName(crowded).drop(START, END)
 
 
 def number_periods(starts: DataFrame, keys: Sequence[str]) -> DataFrame:

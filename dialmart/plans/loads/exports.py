@@ -1,15 +1,16 @@
 """Loading delimited sales export files into the raw table, each file exactly once."""
 
 import codecs
-import uuid
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from dialmart.session import materialized
+from dialmart.sources.delimited import numbered_lines, parse_records
+from dialmart.sources.deliveries import DeliveryLedger
 from dialmart.sources.files import Location
 from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.warehouse import Warehouse
@@ -27,68 +28,67 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_HEADER = ",".join(SCHEMA.names).encode() + b"\n"
+_HEADERS = tuple(",".join(SCHEMA.names).encode() + line_end for line_end in (b"\n", b"\r\n"))
 _HEADER_READERS = 32
 _PEEK_BYTES = 4096
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What became of the files of one delivery."""
+    """What became of the new files of one delivery."""
 
     loaded: list[str]
-    already_loaded: list[str]
     refused: list[str]
 
+    def raise_if_refused(self) -> None:
+        """Raise if any file had another header than the declared one."""
+        if self.refused:
+            raise ValueError(f"refused for their header: {', '.join(self.refused)}")
+
 
 class ExportLoader:
-    """Keeps the table `sales_raw`.
+    """Keeps the tables `sales_raw` and `sales_malformed`, whose rows carry their `source_file` and `delivery`.
 
-    Rows, malformed lines and the names of their files are committed together, so after a stop a
-    file is either wholly loaded and on record, or not loaded at all. A file is known by its path.
+    A file is known by its path, and is entered in `sales_raw_files` before it is read. A load
+    that was stopped is completed by the next one, so no file is lost or taken twice.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._spark = warehouse.spark
-        self._table = warehouse.table("sales_raw")
+        self._malformed = warehouse.table("sales_malformed")
+        self.table = warehouse.table("sales_raw")
+        self.ledger = DeliveryLedger(warehouse.table("sales_raw_files"))
 
     def load(self, delivery: str) -> Receipt:
         """Load the new files in or below `delivery`; one with another header is refused and may be sent again."""
-        known = set(self.loaded_files())
-        offered = Location(self._spark, delivery).files()
-        new = [file for file in offered if file.uri not in known]
+        unseen = self.ledger.unseen(Location(self._spark, delivery).listing())
+        new = sorted(path for (path,) in unseen.select("path").collect())
         with ThreadPoolExecutor(_HEADER_READERS) as readers:
-            fits = dict(zip((file.uri for file in new), readers.map(_has_declared_header, new), strict=True))
-        accepted = [uri for uri in fits if fits[uri]]
-        if accepted or not self._table.exists():
-            self._table.append(self._parse(accepted), files=sorted(known.union(accepted)))
-        return Receipt(
-            loaded=accepted,
-            already_loaded=[file.uri for file in offered if file.uri in known],
-            refused=[uri for uri in fits if not fits[uri]],
-        )
-
-    def loaded_files(self) -> list[str]:
-        """Every file loaded so far."""
-        return self._table.notes().get("files", [])
-
-    def rows(self) -> DataFrame:
-        """The raw table, with every value as delivered."""
-        return self._table.read().where(F.col("malformed_line").isNull()).select(*SCHEMA.names)
+            fits = readers.map(_has_declared_header, (Location(self._spark, path) for path in new))
+        refused = [path for path, is_fit in zip(new, fits, strict=True) if not is_fit]
+        if len(refused) < len(new) or not self.ledger.last():
+            self.ledger.record(unseen.where(~F.col("path").isin(refused)))
+        for number in range(self.table.notes().get("delivery", 0), self.ledger.last()):
+            self._take_in(number + 1)
+        return Receipt(loaded=sorted(set(new) - set(refused)), refused=refused)
+
+    def rows(self, after: int = 0) -> DataFrame:
+        """The raw table, with every value as delivered; or only the deliveries `after` a number."""
+        return self.table.read().where(F.col("delivery") > after).select(*SCHEMA.names)
 
     def malformed_lines(self) -> DataFrame:
         """The lines that did not fit the schema, each with its `source_file`."""
-        return self._table.read().dropna(subset="malformed_line").select("source_file", "malformed_line")
+        return self._malformed.read().select("source_file", "malformed_line")
 
-    def _parse(self, files: list[str]) -> DataFrame:
-        schema = StructType([*SCHEMA.fields, StructField("malformed_line", StringType())])
-        # Spark turns any field equal to `nullValue` into null, quoted or not. A value that no file
-        # can hold leaves that to the unquoted empty field alone.
-        reader = self._spark.read.schema(schema).options(
-            **DIALECT, multiLine=True, nullValue=uuid.uuid4().hex, columnNameOfCorruptRecord="malformed_line"
-        )
-        lines = reader.csv([Location(self._spark, uri).pattern for uri in files])
-        return lines.withColumn("source_file", F.col("_metadata.file_path"))
+    def _take_in(self, number: int) -> None:
+        with (
+            materialized(numbered_lines(self._spark, self.ledger.files(number))) as lines,
+            materialized(parse_records(lines, SCHEMA).withColumn("delivery", F.lit(number))) as records,
+        ):
+            if self._malformed.notes().get("delivery", 0) < number:
+                malformed = records.dropna(subset="malformed_line").select("source_file", "malformed_line", "delivery")
+                self._malformed.append(malformed.hint("rebalance"), delivery=number)
+            self.table.append(records.where(F.col("malformed_line").isNull()).drop("malformed_line"), delivery=number)
 
 
 def _has_declared_header(file: Location) -> bool:
@@ -98,7 +98,7 @@ def _has_declared_header(file: Location) -> bool:
             start = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(start, _PEEK_BYTES)
         except zlib.error:
             return False
-    return start.removeprefix(codecs.BOM_UTF8).replace(b'"', b"").lower().startswith(_HEADER)
+    return (start + b"\n").removeprefix(codecs.BOM_UTF8).replace(b'"', b"").lower().startswith(_HEADERS)
 
 
 def load_exports(spark: SparkSession, source_dir: str, **options) -> DataFrame:
@@ -107,6 +107,5 @@ def load_exports(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     Raises, after loading the others, if any file was refused.
     """
     loader = ExportLoader(Warehouse(spark, source_dir, **options))
-    if refused := loader.load(source_dir).refused:
-        raise ValueError(f"refused for their header: {', '.join(refused)}")
+    loader.load(source_dir).raise_if_refused()
     return loader.rows()

@@ -3,23 +3,35 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import leading_day
 from dialmart.operators.joins import lookup
 from dialmart.operators.running import RunningTable
-from dialmart.plans.warehouse.facts import FACT_GRAIN, count_items, fact_items, merge_items, reportable_sales
+from dialmart.plans.warehouse.facts import (
+    FACT_GRAIN,
+    batch_items,
+    count_items,
+    fact_recipe,
+    merge_items,
+    reportable_sales,
+)
+from dialmart.sources.deliveries import DeliveryLedger
 from dialmart.sources.feeds import exported_between
+from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.warehouse import Warehouse
 
+TABLE = "fact_sales_incremental"
+
 
 class IncrementalFact:
     """Keeps `fact_sales_incremental`: the daily fact, and the `last_load` that touched each day."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._running = RunningTable(warehouse, "fact_sales_incremental", _fact_with_last_load)
+        self._running = RunningTable(warehouse, TABLE, _fact_with_last_load)
+        self._ledger = DeliveryLedger(warehouse.table(f"{TABLE}_files"))
         self.table = self._running.result
 
     def applied_loads(self) -> list[int]:
@@ -34,11 +46,33 @@ class IncrementalFact:
         if number <= self._running.last_batch():
             raise ValueError(f"load {number} is out of order: loads are numbered upwards from 0")
         rules = self._warehouse.rules
-        items = fact_items(self._warehouse, reportable_sales(load, rules), few_sales=bool(applied))
+        items = batch_items(self._warehouse, reportable_sales(load, rules), TABLE)
         # A day counts as touched even if the fact's filters keep none of the load's rows for it.
         days = load.select(leading_day("data_dt").alias("data_dt")).distinct()
         evidence = items.unionByName(days.where(F.col("data_dt") >= rules.fact_start), allowMissingColumns=True)
-        self._running.absorb(evidence, number, loads=[*applied, number])
+        self._running.absorb(evidence, number, loads=[*applied, number], built_by=fact_recipe(self._warehouse))
+
+    def catch_up(self, first_loads: Sequence[Column]) -> None:
+        """Take in the files of the current feed that no load has covered.
+
+        Those found by the first run are split into loads by the conditions `first_loads`. Whatever
+        a later run finds is one more load. Rows cannot be taken back, so if a covered file has
+        changed or gone, or the rules are others, the fact is built anew.
+        """
+        listing, recipe = self._warehouse.checked_source("sales_current").listing(), fact_recipe(self._warehouse)
+        if self.table.notes().get("built_by", recipe) != recipe or not self._ledger.is_intact(listing):
+            self._running.start_over(loads=[])
+            self._ledger.clear()
+        if not (unseen := self._ledger.unseen(listing)).isEmpty():
+            self._ledger.record(unseen)
+        reader = self._warehouse.spark.read.schema(SCHEMAS["sales_current"])
+        loads = [(1, condition) for condition in first_loads]
+        loads += [(delivery, F.lit(True)) for delivery in range(2, self._ledger.last() + 1)]
+        applied = set(self.applied_loads())
+        for number, (delivery, condition) in enumerate(loads, start=1):
+            if number not in applied:
+                files = [file.pattern for file in self._ledger.files(delivery)]
+                self.apply(number, reader.parquet(*files).where(condition))
 
 
 def _fact_with_last_load(evidence: DataFrame) -> DataFrame:
@@ -54,17 +88,15 @@ def fact_sales_incremental(
     load_starts: Sequence[date] = (date(2025, 9, 1), date(2025, 10, 1)),
     **options,
 ) -> DataFrame:
-    """Catch the incremental fact up with the current feed, one window of export dates at a time.
+    """Catch the incremental fact up with the files of the current feed.
 
-    Load 1 is the backlog, with the rows whose export date is unreadable; each of `load_starts`
-    opens the next load. Loads that an earlier run has applied are skipped, so each new delivery
-    needs a later start added. `IncrementalFact.apply` takes a delivery's rows directly instead.
+    On the first run, load 1 is the backlog, with the rows whose export date is unreadable, and
+    each of `load_starts` opens the next load; keep them the same from run to run. The files that
+    have arrived by a later run are one further load, whatever their export dates.
     """
-    warehouse = Warehouse(spark, source_dir, **options)
-    fact, feed = IncrementalFact(warehouse), warehouse.source("sales_current")
+    fact = IncrementalFact(Warehouse(spark, source_dir, **options))
     starts = sorted(load_starts)
     ends = [*(start - timedelta(days=1) for start in starts), None]
     backlog, *later = (exported_between(first, last) for first, last in zip([None, *starts], ends, strict=True))
-    for number, load in enumerate([backlog | ~exported_between(), *later], start=1):
-        fact.apply(number, feed.where(load))
+    fact.catch_up([backlog | ~exported_between(), *later])
     return fact.table.read()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.dates import days_between
 from dialmart.functions.parsing import readable_date
-from dialmart.operators.joins import lookup
-from dialmart.plans.warehouse.facts import FACT_GRAIN, count_items, fact_items, reportable_sales, stored_sales_fact
+from dialmart.operators.joins import among, lookup
+from dialmart.plans.warehouse.facts import count_sales, reportable_sales, stored_sales_fact
+from dialmart.session import materialized
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ def corrected_rows(feed: DataFrame, first: date, last: date) -> DataFrame:
     after = last + timedelta(days=1)
     in_range = feed.where((F.col("data_dt") >= first.isoformat()) & (F.col("data_dt") < after.isoformat()))
     exported = readable_date("file_export_dt")
-    latest = feed.groupBy("sale_rec_id").agg(F.max(exported).alias("latest_export"))
+    latest = among(feed, in_range, "sale_rec_id").groupBy("sale_rec_id").agg(F.max(exported).alias("latest_export"))
     return lookup(in_range, latest, "sale_rec_id", "semi", where=exported.eqNullSafe(F.col("latest_export")))
 
 
@@ -28,8 +29,10 @@ def restate(warehouse: Warehouse, fact: StoredTable, first: date, last: date) ->
         raise ValueError(f"the range to restate ends ({last}) before it begins ({first})")
     sales = reportable_sales(corrected_rows(warehouse.source("sales_current"), first, last), warehouse.rules)
     ranges = {*map(tuple, fact.notes().get("restated", [])), (first.isoformat(), last.isoformat())}
-    rows = count_items(fact_items(warehouse, sales), FACT_GRAIN)
-    return fact.replace_partitions(rows, days_between(first, last), restated=sorted(ranges))
+    with materialized(sales) as sales:
+        legs = among(warehouse.source("calls_current"), sales, "connect_rec_id")
+        rows = count_sales(warehouse, sales, legs)
+        return fact.replace_partitions(rows, days_between(first, last), restated=sorted(ranges))
 
 
 def with_restated_flag(fact: StoredTable) -> DataFrame:

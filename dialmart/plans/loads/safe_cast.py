@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import readable_date
+from dialmart.session import materialized
 from dialmart.sources.feeds import FEEDS, Feed, sale_day, typed_numbers
 from dialmart.sources.warehouse import Warehouse
 
@@ -15,7 +16,7 @@ ESSENTIAL = ("data_dt", "css_product_id", "vendor_id")
 
 
 class RowsLost(RuntimeError):
-    """The rows stored do not add up to the rows read."""
+    """The rows accepted or quarantined do not add up to the rows read."""
 
 
 def cast_feed(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -39,12 +40,18 @@ def cast_feed(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def sales_safe_cast(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Type both feeds into `sales_typed`, put unusable rows in `sales_quarantine`, and return them all."""
+    """Type both feeds into `sales_typed`, put unusable rows in `sales_quarantine`, and return them all.
+
+    Each feed is read and typed once, and neither table is replaced unless the rows add up.
+    """
     warehouse = Warehouse(spark, source_dir, **options)
-    rows = reduce(DataFrame.unionByName, [cast_feed(warehouse.source(feed.sales), feed) for feed in FEEDS])
-    quarantined = warehouse.table("sales_quarantine").replace(rows.where(~F.col("accepted"))).read()
-    accepted = warehouse.table("sales_typed").replace(rows.where("accepted").drop("raw")).read()
-    stored = accepted.unionByName(quarantined.drop("raw"))
-    if (kept := stored.count()) != (read := rows.count()):
-        raise RowsLost(f"{read} rows were read but {kept} accepted or quarantined")
-    return stored
+    feeds = {feed: warehouse.source(feed.sales) for feed in FEEDS}
+    read, typed = {feed: Observation() for feed in FEEDS}, Observation()
+    counted = [cast_feed(raw.observe(read[feed], F.count("*").alias("rows")), feed) for feed, raw in feeds.items()]
+    rows = reduce(DataFrame.unionByName, counted).withColumn("raw", F.when(~F.col("accepted"), F.col("raw")))
+    with materialized(rows.observe(typed, F.count("accepted").alias("rows"))) as rows:
+        if (judged := typed.get["rows"]) != (total := sum(seen.get["rows"] for seen in read.values())):
+            raise RowsLost(f"{total} rows were read but {judged} accepted or quarantined")
+        quarantined = warehouse.table("sales_quarantine").replace(rows.where(~F.col("accepted")))
+        accepted = warehouse.table("sales_typed").replace(rows.where("accepted").drop("raw"))
+    return accepted.read().unionByName(quarantined.read().drop("raw"))

@@ -2,8 +2,8 @@
 -- uses: booked_sales, all_calls
 SELECT *,
        row_number() OVER (ORDER BY data_dt, sale_rec_id, agent, core_sale, css_portfolio_id, css_product_id, handler,
-                                   monthly_fee, prod_lob, prod_name, sold_ban, term_months, unit_weight, vendor_id)
-           AS precedence
+                                   monthly_fee, prod_lob, prod_name, sold_ban, term_months, unit_weight, vendor_id,
+                                   order_id) AS precedence
 FROM (SELECT s.order_id || s.orig_agent_id || s.sold_ban || s.phone_text || p.prod_name AS core_sales_id,
              s.sale_day AS data_dt, s.sale_rec_id, lower(s.orig_agent_id) AS agent, lower(s.agent_id) AS handler,
              s.sold_ban, s.css_portfolio_id, s.css_product_id, s.vendor_id, s.term_months,

@@ -8,8 +8,9 @@ from dialmart.functions.sales import KEY_PIECES, business_key, is_core
 from dialmart.operators.calls import successful_sales
 from dialmart.operators.rows import first_per_key
 from dialmart.rules import Rules
-from dialmart.session import materialize
+from dialmart.session import materialized
 from dialmart.sources.feeds import FEEDS
+from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
 COLUMNS = (
@@ -31,7 +32,7 @@ COLUMNS = (
 )
 
 # The earliest record stands for its key; the other columns only make the choice repeatable.
-_PRECEDENCE = (*COLUMNS[1:3], *sorted(COLUMNS[3:]))
+_PRECEDENCE = (*COLUMNS[1:3], *sorted(COLUMNS[3:]), "order_id")
 
 
 def keyed_sales(sales: DataFrame, calls: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
@@ -43,7 +44,7 @@ def keyed_sales(sales: DataFrame, calls: DataFrame, products: DataFrame, rules:
 
 def one_per_key(keyed: DataFrame) -> DataFrame:
     """Reduce keyed sales to activations. `agent` is credited with the sale and `handler` closed it."""
-    complete = keyed.where(F.col("core_sales_id").isNotNull()).select(*COLUMNS)
+    complete = keyed.where(F.col("core_sales_id").isNotNull()).select(*COLUMNS, "order_id")
     return first_per_key(complete, ["core_sales_id"], [F.asc_nulls_last(name) for name in _PRECEDENCE])
 
 
@@ -52,18 +53,17 @@ def derive_activations(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return one_per_key(keyed_sales(sales, warehouse.all_calls(), warehouse.product_file(), warehouse.rules))
 
 
-def read_activations(warehouse: Warehouse) -> DataFrame:
+def read_activations(warehouse: Warehouse, with_order_id: bool = False) -> DataFrame:
     """Activations for a downstream job, with the `month` of each.
 
-    They are read from the warehouse if `sales_activations` has stored them from the same files
-    and under the same rules. Otherwise they are derived from the raw feeds, so they are never stale.
+    They are read from the warehouse if `sales_activations` has stored them under the same rules
+    and from files of the same names, lengths and times. Otherwise they are derived from the feeds.
     """
-    stored = warehouse.table("sales_activations") if warehouse.warehouse_dir else None
-    if stored and stored.notes().get("origin") == _origin(warehouse):
-        activations = stored.read()
+    if warehouse.holds("sales_activations", activations_origin):
+        activations = warehouse.table("sales_activations").read()
     else:
-        activations = derive_activations(warehouse, warehouse.booked_sales())
-    return activations.withColumn("month", month_of("data_dt"))
+        activations = derive_activations(warehouse, warehouse.booked_sales()).withColumn("month", month_of("data_dt"))
+    return activations if with_order_id else activations.drop("order_id")
 
 
 def read_core_sales(warehouse: Warehouse) -> DataFrame:
@@ -71,22 +71,28 @@ def read_core_sales(warehouse: Warehouse) -> DataFrame:
     return read_activations(warehouse).where(is_core())
 
 
+def store_activations(warehouse: Warehouse) -> StoredTable:
+    """Replace `sales_activations`, stored by `month`, and `sales_without_key`."""
+    origin = activations_origin(warehouse)
+    keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), warehouse.rules)
+    missing = F.concat_ws(",", *[F.when(F.col(piece).isNull(), piece) for piece in (*KEY_PIECES, "prod_name")])
+    with materialized(keyed.select(*COLUMNS, "order_id", "feed", missing.alias("missing"))) as keyed:
+        warehouse.table("sales_without_key").replace(keyed.where(F.col("core_sales_id").isNull()).drop("core_sales_id"))
+        table = warehouse.table("sales_activations", partition_by="month", cluster_by="data_dt")
+        return table.replace(one_per_key(keyed).withColumn("month", month_of("data_dt")), origin=origin)
+
+
 def sales_activations(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:
     """Store one row per activation for the jobs downstream.
 
     Successful sales that lack a piece of the key cannot be counted; they go to `sales_without_key`
     with the names of the `missing` pieces.
     """
-    warehouse = Warehouse(spark, source_dir, **options)
-    origin = _origin(warehouse)
-    keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), warehouse.rules)
-    missing = F.concat_ws(",", *[F.when(F.col(piece).isNull(), piece) for piece in (*KEY_PIECES, "prod_name")])
-    keyed = materialize(keyed.select(*COLUMNS, "feed", missing.alias("missing")))
-    warehouse.table("sales_without_key").replace(keyed.where(F.col("core_sales_id").isNull()).drop("core_sales_id"))
-    return warehouse.table("sales_activations").replace(one_per_key(keyed), origin=origin).read()
+    return store_activations(Warehouse(spark, source_dir, **options)).read().select(*COLUMNS)
 
 
-def _origin(warehouse: Warehouse) -> list:
+def activations_origin(warehouse: Warehouse) -> list:
+    """The state of the sources and the rules that activations depend on, in a form to note with a commit."""
     rules = warehouse.rules
     files = warehouse.fingerprint("product_file", *[name for feed in FEEDS for name in (feed.sales, feed.calls)])
     return [files, rules.cutover.isoformat(), sorted(rules.success_codes), rules.key_separator]

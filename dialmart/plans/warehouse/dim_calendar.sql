@@ -13,4 +13,5 @@ SELECT d AS date,
        if(isodow(d) >= 6, 'Weekend', 'Weekday') AS day_type,
        month_name || '-' || year(d) AS month_year_label,
        quarter_label || ',' || year(d) AS quarter_year_label
-FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS d)
+FROM (SELECT CAST(unnest(generate_series(DATE '2024-01-01', make_timestamp(epoch_us(now())), INTERVAL 1 DAY)) AS DATE)
+          AS d)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import SATURDAY, SUNDAY, month_year_label, quarter_year_label, sunday_week
+from dialmart.functions.dates import SATURDAY, SUNDAY, month_year_label, quarter_year_label, sunday_week, today
 from dialmart.functions.sales import full_name, is_agent_id
 from dialmart.operators.versions import END, START
 from dialmart.sources.tables import StoredTable
@@ -61,13 +61,9 @@ def roster_dimension(roster: DataFrame) -> DataFrame:
 
 
 def store_calendar(warehouse: Warehouse) -> StoredTable:
-    """Replace `dim_calendar`.
-
-    Its end follows the rules and not the clock, so a rerun stores the same days, and due dates
-    and targets that lie ahead find theirs. Pass `calendar_end=date.today()` to stop at today.
-    """
+    """Replace `dim_calendar`, which runs through the rules' `calendar_end`, or else through today."""
     rules = warehouse.rules
-    last = rules.calendar_end or date(rules.period_end.year + 1, 12, 31)
+    last = rules.calendar_end or today()
     return warehouse.table("dim_calendar").replace(calendar(warehouse.spark, rules.calendar_start, last))
 
 

@@ -8,12 +8,12 @@ Items from different runs can be merged, which keeps incremental and streaming f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import leading_day, readable_integer
 from dialmart.functions.sales import UNKNOWN_TENURE, business_key, is_add_on, is_agent_id, is_core, is_successful
-from dialmart.operators.calls import call_context
+from dialmart.operators.calls import successful_calls
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import tenure_periods, valid_on
 from dialmart.rules import Rules
@@ -25,6 +25,11 @@ _SHARED_GRAIN = ("orig_agent_id", "data_dt", "css_portfolio_id", "queue", "call_
 FACT_GRAIN = (*_SHARED_GRAIN, "tenure_bucket")
 BREAKDOWN_GRAIN = (*_SHARED_GRAIN, "product_text", "prod_name")
 
+FACT_SOURCES = ("sales_current", "calls_current", "product_map", "agent_roster_scd")
+
+# Call ids are handed out in order, so those that differ only in their last characters are stored on one shelf.
+_SHELVES, _SHELF_CHARACTERS = 1 << 14, 3
+
 
 def reportable_sales(raw: DataFrame, rules: Rules) -> DataFrame:
     """Rows of the raw current feed that the facts cover: in their period, by their vendor and a real agent."""
@@ -47,16 +52,15 @@ def reportable_sales(raw: DataFrame, rules: Rules) -> DataFrame:
     ).where(F.col("data_dt").isNotNull())
 
 
-def sale_lines(sales: DataFrame, calls: DataFrame, product_map: DataFrame, rules: Rules) -> DataFrame:
-    """Each sale under every queue and every successful code of its call, with its mapped products."""
-    successes = call_context(calls, ["connect_rec_id"]).where(is_successful(rules))
-    return lookup(sales, successes, "connect_rec_id", "inner").join(product_map, "css_product_id", "left")
+def on_successful_calls(sales: DataFrame, calls: DataFrame) -> DataFrame:
+    """The sales whose call is among the `successful_calls`, with its `queues` and `codes`."""
+    return lookup(sales, calls, "connect_rec_id", "inner")
 
 
-def with_tenure(sales: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each sale under every tenure bucket that its agent's versions give on that day."""
-    placed = lookup(sales, tenure_periods(roster), "person", where=valid_on("data_dt"))
-    return placed.fillna(UNKNOWN_TENURE, "tenure_bucket")
+def sale_lines(sales: DataFrame, product_map: DataFrame) -> DataFrame:
+    """Each sale under every queue and every successful code of its call, with its mapped products."""
+    mapped = sales.join(product_map, "css_product_id", "left")
+    return mapped.select("*", F.inline("queues")).withColumn("call_release_code", F.explode("codes"))
 
 
 def distinct_items(lines: DataFrame, grain: Sequence[str], rules: Rules) -> DataFrame:
@@ -89,29 +93,47 @@ def count_items(items: DataFrame, grain: Sequence[str]) -> DataFrame:
     )
 
 
-def fact_items(warehouse: Warehouse, sales: DataFrame, few_sales: bool = False) -> DataFrame:
-    """The items that reportable sales bring to the daily fact.
+def fact_items(warehouse: Warehouse, sales: DataFrame, calls: DataFrame, tenures: DataFrame) -> DataFrame:
+    """The items that reportable sales bring to the daily fact, by their `successful_calls` and `tenure_periods`."""
+    placed = lookup(on_successful_calls(sales, calls), tenures, "person", where=valid_on("data_dt"))
+    lines = sale_lines(placed.fillna(UNKNOWN_TENURE, "tenure_bucket"), warehouse.product_map())
+    return distinct_items(lines, FACT_GRAIN, warehouse.rules)
+
+
+def count_sales(warehouse: Warehouse, sales: DataFrame, legs: DataFrame) -> DataFrame:
+    """The daily fact over some reportable sales, given at least the `legs` of their calls."""
+    calls, tenures = successful_calls(legs, warehouse.rules), tenure_periods(warehouse.source("agent_roster_scd"))
+    return count_items(fact_items(warehouse, sales, calls, tenures), FACT_GRAIN)
 
-    With `few_sales`, as for one load or one batch, only those sales' calls are summarised.
+
+def batch_items(warehouse: Warehouse, sales: DataFrame, owner: str) -> DataFrame:
+    """`fact_items` for one of the many loads or batches of the table `owner`.
+
+    Calls and tenures are summarised once for each state of their sources, in `<owner>_calls` and
+    `<owner>_tenures`. A batch reads only the shelves that hold its own calls.
     """
-    rules, calls = warehouse.rules, warehouse.source("calls_current")
-    if few_sales:
-        calls = lookup(calls, sales.select("connect_rec_id").distinct(), "connect_rec_id", "semi")
-    sales = with_tenure(sales, warehouse.source("agent_roster_scd"))
-    return distinct_items(sale_lines(sales, calls, warehouse.product_map(), rules), FACT_GRAIN, rules)
+    calls, tenures = warehouse.table(f"{owner}_calls", cluster_by="shelf"), warehouse.table(f"{owner}_tenures")
+    origin = [warehouse.fingerprint("calls_current", "agent_roster_scd"), sorted(warehouse.rules.success_codes)]
+    if calls.notes().get("origin") != origin:
+        tenures.replace(tenure_periods(warehouse.source("agent_roster_scd")))
+        summary = successful_calls(warehouse.source("calls_current"), warehouse.rules)
+        calls.replace(summary.withColumn("shelf", _shelf()), origin=origin)
+    shelves = ", ".join(str(shelf) for (shelf,) in sales.select(_shelf()).distinct().collect())
+    return fact_items(warehouse, sales, calls.read().where(f"shelf IN ({shelves or 'NULL'})"), tenures.read())
 
 
 def derive_sales_fact(warehouse: Warehouse) -> DataFrame:
     """The daily fact over the whole current feed. `total_loads` counts each load once, whatever its flag."""
     sales = reportable_sales(warehouse.source("sales_current"), warehouse.rules)
-    return count_items(fact_items(warehouse, sales), FACT_GRAIN)
+    return count_sales(warehouse, sales, warehouse.source("calls_current"))
 
 
 def derive_breakdown(warehouse: Warehouse) -> DataFrame:
     """The per-product fact. Its `total_loads` is core plus add-on loads, so unflagged ones are left out."""
     rules = warehouse.rules
     sales = reportable_sales(warehouse.source("sales_current"), rules)
-    lines = sale_lines(sales, warehouse.source("calls_current"), warehouse.product_map(), rules)
+    calls = successful_calls(warehouse.source("calls_current"), rules)
+    lines = sale_lines(on_successful_calls(sales, calls), warehouse.product_map())
     return (
         count_items(distinct_items(lines, BREAKDOWN_GRAIN, rules), BREAKDOWN_GRAIN)
         .withColumn("total_loads", F.col("core_sales") + F.col("non_core_sales"))
@@ -122,13 +144,20 @@ def derive_breakdown(warehouse: Warehouse) -> DataFrame:
 def store_sales_fact(warehouse: Warehouse) -> StoredTable:
     """Replace `fact_sales_daily` in full, restated days included."""
     fact = warehouse.table("fact_sales_daily", partition_by="data_dt")
-    return fact.replace(derive_sales_fact(warehouse), restated=[])
+    return fact.replace(derive_sales_fact(warehouse), restated=[], built_by=fact_recipe(warehouse))
 
 
 def stored_sales_fact(warehouse: Warehouse) -> StoredTable:
-    """The stored `fact_sales_daily`, built first if the warehouse does not hold it yet."""
+    """The stored `fact_sales_daily`, built first unless the warehouse holds one from these sources and rules."""
     fact = warehouse.table("fact_sales_daily", partition_by="data_dt")
-    return fact if fact.exists() else store_sales_fact(warehouse)
+    return fact if fact.notes().get("built_by") == fact_recipe(warehouse) else store_sales_fact(warehouse)
+
+
+def fact_recipe(warehouse: Warehouse) -> list:
+    """Where a daily fact comes from and the rules that shape it, in a form to note with its commit."""
+    rules, sources = warehouse.rules, [warehouse.address(name) for name in FACT_SOURCES]
+    codes, portfolios = sorted(rules.success_codes), sorted(rules.core_order_portfolios)
+    return [sources, rules.fact_start.isoformat(), rules.vendor_id, codes, portfolios, rules.key_separator]
 
 
 def store_breakdown(warehouse: Warehouse) -> StoredTable:
@@ -144,3 +173,7 @@ def fact_sales_daily(spark: SparkSession | None = None, source_dir: str | None =
 def product_breakdown_daily(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:
     """Store distinct sales per credited agent, day, portfolio, queue, release code and product."""
     return store_breakdown(Warehouse(spark, source_dir, **options)).read()
+
+
+def _shelf() -> Column:
+    return F.pmod(F.hash(F.left("connect_rec_id", F.length("connect_rec_id") - _SHELF_CHARACTERS)), F.lit(_SHELVES))

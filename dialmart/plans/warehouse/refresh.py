@@ -3,13 +3,14 @@
 import json
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialmart.functions.dates import today
 from dialmart.plans.warehouse.dimensions import store_calendar, store_roster_dimension
 from dialmart.plans.warehouse.facts import store_breakdown, store_sales_fact
 from dialmart.plans.warehouse.penetration import store_baskets
@@ -66,6 +67,13 @@ class RunLog:
         """The jobs that need not run again."""
         return {outcome["job"] for outcome in self.outcomes() if outcome["status"] == "finished"}
 
+    def run_day(self) -> date:
+        """The day on which the run first started. It is recorded when first asked for, so a restart keeps it."""
+        if not self.outcomes():
+            self.record("run", "started", day=today().isoformat())
+        first = self.outcomes()[0]
+        return date.fromisoformat(first.get("day") or first["at"][: len("yyyy-MM-dd")])
+
     def record(self, job: str, status: str, **details) -> None:
         """Add one outcome."""
         outcome = {"job": job, "status": status, "at": datetime.now(UTC).isoformat(timespec="seconds"), **details}
@@ -80,7 +88,9 @@ def with_prerequisites(names: list[str]) -> list[str]:
 def refresh(warehouse: Warehouse, names: list[str], log: RunLog) -> None:
     """Store the tables that `log` does not show as finished; nothing is written if a source is wrong."""
     for source in sorted({source for name in names for source in STEPS[name].sources}):
-        warehouse.checked_source(source)
+        warehouse.source(source)
+    run_day = log.run_day()
+    warehouse.rules = replace(warehouse.rules, calendar_end=warehouse.rules.calendar_end or run_day)
     finished = log.finished()
     for name in names:
         if name in finished:

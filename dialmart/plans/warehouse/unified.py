@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialmart.functions.dates import month_of
 from dialmart.functions.sales import business_key
 from dialmart.operators.calls import CALL, call_context
 from dialmart.operators.joins import lookup
-from dialmart.operators.rows import REPEAT_BLOCK, repeat_rows
+from dialmart.operators.rows import in_blocks, repeat_rows
 from dialmart.operators.versions import with_every_version
 from dialmart.rules import Rules
-from dialmart.session import materialize
 from dialmart.sources.feeds import FEEDS, as_delivered, sale_day
 from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.tables import StoredTable
@@ -21,19 +21,18 @@ from dialmart.sources.warehouse import Warehouse
 def unify_sales(
     sales: DataFrame, calls: DataFrame, products: DataFrame, roster: DataFrame, queue_map: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Enrich conformed sales, giving one row for each combination of matches.
+    """Enrich conformed sales, giving each combination of matches with its number of `copies`.
 
     A sale appears once per distinct queue of its call, leg of its call, product row, roster
     version and queue-map row. Sales cross the network once for both call lookups, and the copies
-    that differ in no column are only made at the very end.
+    that differ in no column are only counted.
     """
-    context = materialize(call_context(calls))
-    has_runaway_call = not context.where(F.col("legs") > REPEAT_BLOCK).isEmpty()
     mapped = queue_map.groupBy(F.col("portfolio_id").alias("css_portfolio_id"), "queue").count()
 
     staffed = with_every_version(sales.withColumn("person", F.lower("agent_id")), roster)
-    matched = lookup(staffed, context, CALL).join(products, "css_product_id", "left")
-    combinations = matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
+    called = lookup(staffed, call_context(calls), CALL).join(products, "css_product_id", "left")
+    matched = called.select("*", F.inline_outer("queues")).select("*", F.inline_outer("outcomes"))
+    return matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
         *SCHEMAS["sales_legacy"].names,
         business_key("prod_name", rules.key_separator).alias("core_sales_id"),
         "prod_lob",
@@ -44,11 +43,10 @@ def unify_sales(
         "call_release_code",
         (F.coalesce("legs", F.lit(1)) * F.coalesce("count", F.lit(1))).alias("copies"),
     )
-    return repeat_rows(combinations, "copies", spread=has_runaway_call)
 
 
 def store_unified_sales(warehouse: Warehouse) -> StoredTable:
-    """Replace `sales_unified`, and `sales_undated` with the raw rows whose day cannot be read."""
+    """Replace `sales_unified`, stored by `month`, and `sales_undated` with the raw rows whose day cannot be read."""
     undated = [as_delivered(warehouse.source(feed.sales).where(sale_day(feed).isNull()), feed) for feed in FEEDS]
     unified = unify_sales(
         warehouse.booked_sales(),
@@ -59,7 +57,9 @@ def store_unified_sales(warehouse: Warehouse) -> StoredTable:
         warehouse.rules,
     )
     warehouse.table("sales_undated").replace(reduce(DataFrame.unionByName, undated))
-    return warehouse.table("sales_unified").replace(unified)
+    blocks = in_blocks(unified.withColumn("month", month_of("data_dt")), "copies", "block")
+    table = warehouse.table("sales_unified", partition_by="month", cluster_by="data_dt")
+    return table.replace_unfolded(blocks, "block", lambda spread: repeat_rows(spread.drop("block"), "copies"))
 
 
 def sales_unified(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:
@@ -67,4 +67,4 @@ def sales_unified(spark: SparkSession | None = None, source_dir: str | None = No
 
     The keyword `cutover` is the last day taken from the legacy feed.
     """
-    return store_unified_sales(Warehouse(spark, source_dir, **options)).read()
+    return store_unified_sales(Warehouse(spark, source_dir, **options)).read().drop("month")

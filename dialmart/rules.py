@@ -41,9 +41,11 @@ class Rules:
         key_separator: text between the pieces of a business key. Keys in use have none; one that
             no piece contains, such as `|`, stops different sales from sharing a key.
         calendar_start: first day of the calendar dimension.
-        calendar_end: its last day; by default the end of the year after `period_end`.
+        calendar_end: its last day; by default the day, in UTC, on which the run began.
         period_start: first day of the reporting period that gap-free series cover.
         period_end: its last day, and the day of snapshots such as the reporting chain.
+        grace_days: a sale that is cancelled within this many days loses its commission.
+        observed_through: the last day whose cancellations are known.
     """
 
     cutover: date = date(2025, 3, 31)
@@ -57,3 +59,5 @@ class Rules:
     calendar_end: date | None = None
     period_start: date = date(2024, 7, 1)
     period_end: date = date(2025, 9, 30)
+    grace_days: int = 30
+    observed_through: date = date(2025, 10, 31)

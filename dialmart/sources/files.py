@@ -4,9 +4,8 @@ import re
 import uuid
 from contextlib import closing
 from functools import cached_property
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -43,10 +42,10 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def files(self) -> list["Location"]:
-        """This file, or every visible file below this folder, each under its one full spelling."""
-        listing = self.spark.read.format("binaryFile").load(self.pattern, recursiveFileLookup=True)
-        return [Location(self.spark, unquote(uri)) for uri in sorted(listing.inputFiles())]
+    def listing(self) -> DataFrame:
+        """This file, or every visible file below this folder: its full `path`, `length` and `modified` time."""
+        files = self.spark.read.format("binaryFile").load(self.pattern, recursiveFileLookup=True)
+        return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
 
     def read_bytes(self, count: int | None = None) -> bytes:
         """A small file's content, or its first `count` bytes."""

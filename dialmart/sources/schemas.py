@@ -92,6 +92,15 @@ SCHEMAS = {
         target_id=_LONG, agent_id=_TEXT, target_month=_DATE, core_target=_INT, pay_plan=_TEXT, set_at=_TIME
     ),
     "intake_messages": _schema(message_id=_LONG, received_at=_TIME, vertical=_TEXT, payload=_TEXT),
+    "cancellations": _schema(
+        cancellation_id=_LONG,
+        recorded_at=_TIME,
+        order_id=_TEXT,
+        sold_ban=_LONG,
+        product_id=_LONG,
+        cancelled_on=_DATE,
+        reason=_TEXT,
+    ),
     "product_file": _schema(
         product_id=_LONG,
         prod_lob=_TEXT,

@@ -9,7 +9,7 @@ A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class StoredTable:
     """A table under `location`. Keywords passed to a write are kept with its commit, as notes.
 
     Args:
-        partition_by: a date column, each value of which gets a folder of its own.
+        partition_by: a column of days or short labels, each value of which gets a folder of its own.
         cluster_by: a finer column whose values are kept together, so that Parquet can skip by it.
     """
 
@@ -43,6 +43,10 @@ class StoredTable:
         """Whether anything has been committed."""
         return self._commit_file(1).exists()
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._head()["version"]
+
     def notes(self) -> dict:
         """What writers have noted so far, such as the last load applied."""
         return self._head()["notes"]
@@ -59,22 +63,43 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, **notes) -> "StoredTable":
         """Make `rows` the whole table."""
-        return self._commit(self._head(), rows, [], notes)
+        return self._commit(self._head(), self._clustered(rows), [], notes)
+
+    def replace_unfolded(self, rows: DataFrame, spread: str, unfold: Callable[[DataFrame], DataFrame]) -> "StoredTable":
+        """Make `unfold(rows)` the whole table. Rows are shuffled before they multiply, and also by column `spread`."""
+        return self._commit(self._head(), unfold(rows.hint("rebalance", self.cluster_by, spread)), [], {})
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> "StoredTable":
         """Make `rows` the content of `partitions`; those that receive no row disappear."""
         head = self._head()
         kept = set(head["folders"]) - set(_holding(head["folders"], partitions))
-        return self._commit(head, rows, sorted(kept), notes)
+        return self._commit(head, self._clustered(rows), sorted(kept), notes)
 
     def append(self, rows: DataFrame, **notes) -> "StoredTable":
         """Add `rows` to the table. Merging earlier appends rewrites no row more than once."""
         head = self._head()
         loose = [folder for folder in head["folders"] if folder.startswith(_LOOSE)]
         if len(_writes(loose)) >= MOST_LOOSE_WRITES:
-            self._commit(head, self._scan(head, loose), sorted(set(head["folders"]) - set(loose)), {}, _MERGED)
+            merged = self._clustered(self._scan(head, loose))
+            self._commit(head, merged, sorted(set(head["folders"]) - set(loose)), {}, _MERGED)
             head = self._head()
-        return self._commit(head, rows, head["folders"], notes)
+        return self._commit(head, self._clustered(rows), head["folders"], notes)
+
+    def as_sql(self) -> str:
+        """A query for the rows committed now, which any Spark session can run without this package."""
+        head = self._head()
+        schema, parts = StructType.fromJson(head["schema"]), []
+        for write in sorted(_writes(head["folders"])):
+            held = [folder.split("/")[1].split("=") for folder in head["folders"] if folder.startswith(f"{write}/")]
+            parts.append(f"FROM parquet.{_quoted((self._data / write).pattern)}")
+            if 0 < len(held) < len((self._data / write).names()):
+                values = ", ".join(f"'{value}'" for _, value in held)
+                parts[-1] += f" WHERE coalesce(string({_quoted(held[0][0])}), '{_NULL_PARTITION}') IN ({values})"
+        columns = ", ".join(
+            f"CAST({_quoted(f.name) if parts else 'NULL'} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}"
+            for f in schema
+        )
+        return " UNION ALL ".join(f"SELECT {columns} {part}" for part in parts or ["WHERE false"])
 
     def unused_folders(self) -> list[str]:
         """Folders that the table does not read from, for a retention policy to clear once they are old.
@@ -124,19 +149,26 @@ class StoredTable:
         self._commit_file(commit["version"]).write_once(json.dumps(commit).encode())
         return self
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives few files per partition yet splits a hot one."""
+        return rows.hint("rebalance", self.cluster_by) if self.cluster_by else rows
+
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         target = self._data / name
         if not self.partition_by:
-            rows.write.parquet(target.uri)
+            (rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows).write.parquet(target.uri)
             return [name]
-        # Rebalancing gives few files per partition yet splits a hot one. A small write that spans
-        # many partitions is bound by opening files, so it is not merged into a single task.
-        arranged = rows.hint("rebalance", self.cluster_by).sortWithinPartitions(self.partition_by, self.cluster_by)
+        # A small write that spans many partitions is bound by opening files, so it is not merged into a single task.
+        arranged = rows.sortWithinPartitions(self.partition_by, self.cluster_by)
         with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             arranged.write.partitionBy(self.partition_by).parquet(target.uri)
         return [f"{name}/{partition}" for partition in target.names()]
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _writes(folders: Iterable[str]) -> set[str]:
     return {folder.split("/")[0] for folder in folders}
 

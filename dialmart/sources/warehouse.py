@@ -1,6 +1,8 @@
 """One job's view of the world: its session, raw sources, stored tables and business rules."""
 
 import hashlib
+from collections.abc import Callable, Mapping
+from copy import copy
 from datetime import timedelta
 from functools import cached_property, lru_cache, reduce
 
@@ -29,6 +31,7 @@ class Warehouse:
             the session's `spark.dialmart.source.dir`.
         warehouse_dir: folder of the stored tables; by default `spark.dialmart.warehouse.dir`.
             With neither, the job gets an empty warehouse of its own in the shared folder.
+        inputs: stored tables to read in place of raw ones, such as `{"sales_current": "sales_records"}`.
         rules: overrides of `Rules` fields, such as `cutover=date(2025, 2, 28)`.
     """
 
@@ -37,30 +40,50 @@ class Warehouse:
         spark: SparkSession | None = None,
         source_dir: str | None = None,
         warehouse_dir: str | None = None,
+        inputs: Mapping[str, str] | None = None,
         **rules,
     ):
         self.spark = spark or SparkSession.getActiveSession() or build_session()
         self.source_dir = source_dir or self.spark.conf.get(SOURCE_SETTING, None)
         self.warehouse_dir = warehouse_dir or self.spark.conf.get(WAREHOUSE_SETTING, None)
+        self.inputs = dict(inputs or {})
         self.rules = Rules(**rules)
+        if unknown := sorted(self.inputs.keys() - SCHEMAS.keys()):
+            raise ValueError(f"no raw table is called {unknown[0]!r}")
+
+    def reading(self, **inputs: str) -> "Warehouse":
+        """This warehouse, with further raw tables replaced by the named stored ones."""
+        layer = copy(self)
+        layer.warehouse_dir, layer.inputs = self.location.uri, self.inputs | inputs
+        return layer
 
     @cached_property
     def location(self) -> Location:
         """The folder that holds the stored tables."""
-        if self.warehouse_dir:
-            return Location(self.spark, self.warehouse_dir)
-        return fresh_folder(self.spark, "warehouse")
+        self.warehouse_dir = self.warehouse_dir or fresh_folder(self.spark, "warehouse").uri
+        return Location(self.spark, self.warehouse_dir)
 
     def table(self, name: str, partition_by: str | None = None, cluster_by: str | None = None) -> StoredTable:
         """The stored table `name`, whether or not it has been written yet."""
         return StoredTable(self.location / name, partition_by, cluster_by)
 
+    def holds(self, name: str, origin: Callable[["Warehouse"], list]) -> bool:
+        """Whether table `name` is stored, and its commit notes the `origin` that a new build would have."""
+        noted = self.warehouse_dir and self.table(name).notes().get("origin")
+        return bool(noted) and noted == origin(self)
+
     def source(self, name: str) -> DataFrame:
-        """A raw table, read with its declared schema once that has been checked."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.checked_source(name).pattern)
+        """A raw table, or the stored one that replaces it, with its declared schema once that has been checked."""
+        if name not in self.inputs:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.checked_source(name).pattern)
+        stored = self.table(self.inputs[name]).read()
+        check_schema(name, stored.schema)
+        return stored.select(*SCHEMAS[name].names)
 
     def checked_source(self, name: str) -> Location:
         """Where raw table `name` lies; raises if it is missing or departs from its schema."""
+        if name in self.inputs:
+            raise ValueError(f"this job follows the files of {name}, so no stored table can replace them")
         if not self.source_dir:
             raise ValueError(f"pass source_dir or set {SOURCE_SETTING}")
         source = Location(self.spark, f"{self.source_dir}/{name}.parquet")
@@ -69,10 +92,16 @@ class Warehouse:
         _check_once(self.spark, name, source.pattern, source.modified_at())
         return source
 
+    def address(self, name: str) -> str:
+        """Where `source` finds a table."""
+        return self.table(self.inputs[name]).location.uri if name in self.inputs else self.checked_source(name).uri
+
     def fingerprint(self, *names: str) -> str:
-        """A digest of the named raw tables' listings, which changes when a file arrives or leaves."""
-        listings = [(self.checked_source(name).modified_at(), sorted(self.source(name).inputFiles())) for name in names]
-        return hashlib.sha256(repr(listings).encode()).hexdigest()
+        """A digest of the named sources, which changes when a file arrives, leaves or is rewritten."""
+        marks = [(self.address(name), self.table(self.inputs[name]).version()) for name in names if name in self.inputs]
+        if listings := [self.checked_source(name).listing() for name in names if name not in self.inputs]:
+            marks.append(reduce(DataFrame.union, listings).selectExpr("bit_xor(xxhash64(*))").first()[0])
+        return hashlib.sha256(repr(marks).encode()).hexdigest()
 
     def create_views(self) -> list[str]:
         """Make each raw and stored table a temporary view of its name, for ad-hoc SQL, and return the names."""

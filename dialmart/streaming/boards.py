@@ -15,6 +15,9 @@ from dialmart.plans.intake.forms import accepted_lines, read_forms
 from dialmart.streaming.ingest import is_late
 from dialmart.streaming.runner import LiveWarehouse
 
+# A month's progress is stored in this many slices of agents, and a batch touches only those of its own.
+AGENT_SLICES = 256
+
 
 def order_lines(messages: DataFrame) -> DataFrame:
     """A batch's accepted order lines, redeliveries included, keyed like the product lists."""
@@ -109,5 +112,6 @@ def stream_target_reached(spark: SparkSession, source_dir: str, **options) -> Da
         extract=partial(target_evidence, core_products=warehouse.product_file().where(is_core())),
         summarise=partial(target_progress, targets=payable_targets(warehouse.source("agent_targets"))),
         groups=["agent"],
+        slice_of_day=F.pmod(F.hash("agent"), F.lit(AGENT_SLICES)),
     )
     return board.withColumnRenamed("data_dt", "month")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import day_of, each_day, floor_time
+from dialmart.functions.dates import day_of, each_hour, floor_time
 from dialmart.functions.measures import ratio
 from dialmart.functions.sales import is_successful
 from dialmart.rules import Rules
@@ -19,12 +19,12 @@ _LOOKBACKS = [timedelta(minutes=minutes) for minutes in range(0, WINDOW_MINUTES,
 
 
 def queue_windows(evidence: DataFrame, rules: Rules) -> DataFrame:
-    """The windows that start on each `data_dt`. Legs are summed per slide first, and only the sums overlap."""
+    """The windows that start in each `hour`. Legs are summed per slide first, and only the sums overlap."""
     talk = F.when(F.col("talk_seconds") >= 0, F.col("talk_seconds"))
     slides = (
-        evidence.select("data_dt", *SCHEMAS["calls_current"].names)
+        evidence.select("hour", *SCHEMAS["calls_current"].names)
         .distinct()
-        .groupBy("data_dt", floor_time("call_start", SLIDE_MINUTES).alias("slide"), "queue")
+        .groupBy("hour", floor_time("call_start", SLIDE_MINUTES).alias("slide"), "queue")
         .agg(
             F.count("*").alias("legs"),
             F.count_if(is_successful(rules)).alias("successes"),
@@ -34,8 +34,8 @@ def queue_windows(evidence: DataFrame, rules: Rules) -> DataFrame:
     )
     return (
         slides.withColumn("window_start", F.explode(F.array(*[F.col("slide") - back for back in _LOOKBACKS])))
-        .where(day_of("window_start") == F.col("data_dt"))
-        .groupBy("data_dt", "window_start", "queue")
+        .where(floor_time("window_start", 60) == F.col("hour"))
+        .groupBy(day_of("hour").alias("data_dt"), "hour", "window_start", "queue")
         .agg(
             F.sum("legs").alias("legs"),
             F.sum("successes").alias("successful_legs"),
@@ -48,8 +48,14 @@ def queue_windows(evidence: DataFrame, rules: Rules) -> DataFrame:
 def stream_queue_efficiency(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Keep legs, success share and talk time per queue for the hour from every quarter past."""
     warehouse = LiveWarehouse(spark, source_dir, **options)
-    # A leg is filed under each day on which one of its windows starts.
-    days = each_day(day_of(F.col("call_start") - _LOOKBACKS[-1]), day_of("call_start"))
-    legs = warehouse.stream("calls_current").dropna(subset="call_start").withColumn("data_dt", days)
-    windows = partial(queue_windows, rules=warehouse.rules)
-    return warehouse.maintain("live_queue_windows", legs, summarise=windows, groups=["queue"]).drop("data_dt")
+    # A leg is filed under each hour in which one of its windows starts.
+    hours = each_hour(F.col("call_start") - _LOOKBACKS[-1], F.col("call_start"))
+    legs = warehouse.stream("calls_current").dropna(subset="call_start").withColumn("hour", hours)
+    windows = warehouse.maintain(
+        "live_queue_windows",
+        legs.withColumn("data_dt", day_of("hour")),
+        summarise=partial(queue_windows, rules=warehouse.rules),
+        groups=["hour", "queue"],
+        slice_of_day=F.hour("hour"),
+    )
+    return windows.drop("data_dt", "hour")

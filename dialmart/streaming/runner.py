@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dialmart.operators.running import RunningTable
 from dialmart.sources.schemas import SCHEMAS
@@ -64,7 +64,9 @@ class LiveWarehouse(Warehouse):
         extract: Callable[[DataFrame], DataFrame] = lambda batch: batch,
         summarise: Callable[[DataFrame], DataFrame],
         groups: Sequence[str],
+        slice_of_day: Column | None = None,
     ) -> DataFrame:
         """Keep the `RunningTable` called `name`, with `extract` turning each batch into its evidence."""
-        running = RunningTable(self, name, summarise, groups)
-        return self.run(stream, lambda batch, number: running.absorb(extract(batch), number), running.result)
+        running = RunningTable(self, name, summarise, groups, slice_of_day)
+        result = self.run(stream, lambda batch, number: running.absorb(extract(batch), number), running.result)
+        return result.drop("part")

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.dates import day_of, each_day
+from dialmart.functions.dates import day_of, each_hour, floor_time
 from dialmart.functions.parsing import readable_timestamp
 from dialmart.functions.sales import is_successful
 from dialmart.operators.joins import lookup
-from dialmart.plans.warehouse.facts import FACT_GRAIN, count_items, fact_items, merge_items, reportable_sales
+from dialmart.plans.warehouse.facts import FACT_GRAIN, batch_items, count_items, merge_items, reportable_sales
 from dialmart.streaming.runner import LiveWarehouse
 
 LONGEST_CALL_TO_SALE = timedelta(hours=2)
@@ -22,7 +22,7 @@ def stream_fact_sales_daily(spark: SparkSession, source_dir: str, **options) ->
     return warehouse.maintain(
         name,
         reportable_sales(warehouse.stream("sales_current"), warehouse.rules),
-        extract=lambda sales: fact_items(warehouse, sales, few_sales=warehouse.table(name).exists()),
+        extract=lambda sales: batch_items(warehouse, sales, name),
         summarise=lambda items: count_items(merge_items(items, FACT_GRAIN), FACT_GRAIN),
         groups=[column for column in FACT_GRAIN if column != "data_dt"],
     )
@@ -30,13 +30,13 @@ def stream_fact_sales_daily(spark: SparkSession, source_dir: str, **options) ->
 
 def match_sales_to_calls(evidence: DataFrame) -> DataFrame:
     """Each distinct sale with every successful leg that began shortly before it, or with nulls."""
-    call = ["data_dt", "connect_rec_id"]
+    call = ["data_dt", "hour", "connect_rec_id"]
     sales = evidence.where(F.col("sold_at").isNotNull()).select(*call, "sale_rec_id", "sold_at").distinct()
     legs = evidence.where(F.col("call_start").isNotNull()).select(*call, "call_start", "queue").distinct()
     in_time = F.col("sold_at").between(F.col("call_start"), F.col("call_start") + LONGEST_CALL_TO_SALE)
     waited = (F.col("sold_at") - F.col("call_start")).cast("bigint").alias("seconds_to_sale")
     return lookup(sales, legs, call, where=in_time).select(
-        "sale_rec_id", "connect_rec_id", "sold_at", "call_start", "queue", waited, "data_dt"
+        "sale_rec_id", "connect_rec_id", "sold_at", "call_start", "queue", waited, "data_dt", "hour"
     )
 
 
@@ -51,16 +51,21 @@ def stream_sale_call_match(spark: SparkSession, source_dir: str, **options) -> D
         warehouse.stream("sales_current")
         .select("sale_rec_id", "connect_rec_id", readable_timestamp("data_dt").alias("sold_at"))
         .dropna(subset="sold_at")
-        .withColumn("data_dt", day_of("sold_at"))
+        .withColumn("hour", floor_time("sold_at", 60))
     )
-    # A leg is filed under each day on which it could lead to a sale.
+    # A leg is filed under each hour in which it could lead to a sale, and meets only that hour's sales.
     legs = (
         warehouse.stream("calls_current")
         .where(is_successful(warehouse.rules))
         .select("connect_rec_id", "call_start", "queue")
         .dropna(subset=["connect_rec_id", "call_start"])
-        .withColumn("data_dt", each_day(day_of("call_start"), day_of(F.col("call_start") + LONGEST_CALL_TO_SALE)))
+        .withColumn("hour", each_hour(F.col("call_start"), F.col("call_start") + LONGEST_CALL_TO_SALE))
     )
-    evidence = sales.unionByName(legs, allowMissingColumns=True)
-    matches = warehouse.maintain("live_sale_calls", evidence, summarise=match_sales_to_calls, groups=["connect_rec_id"])
-    return matches.drop("data_dt")
+    matches = warehouse.maintain(
+        "live_sale_calls",
+        sales.unionByName(legs, allowMissingColumns=True).withColumn("data_dt", day_of("hour")),
+        summarise=match_sales_to_calls,
+        groups=["hour", "connect_rec_id"],
+        slice_of_day=F.hour("hour"),
+    )
+    return matches.drop("data_dt", "hour")

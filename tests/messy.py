@@ -42,6 +42,7 @@ class MessyTables:
             "product_map": self.with_repeats([self.mapping(1 + number % 11) for number in range(18)]),
             "queue_portfolio_map": [self.queue_pair() for _ in range(20)],
             "commission_tiers": [self.tier(key) for key in range(16)],
+            "cancellations": self.with_repeats([self.cancellation(n, self.pick(*legacy)) for n in range(900)]),
         }
 
     def pick(self, *values):
@@ -197,6 +198,17 @@ class MessyTables:
             "bundle_lob": self.mostly("FFH", "WLS", None),
         }
 
+    def cancellation(self, number: int, sale: dict) -> dict:
+        return {
+            "cancellation_id": number,
+            "recorded_at": self.moment(self.pick(*DAYS)),
+            "order_id": self.mostly(sale["wls_order_id"] or sale["ffh_order_id"], None, "", "f1"),
+            "sold_ban": self.mostly(sale["sold_ban"]),
+            "product_id": self.mostly(sale["css_product_id"]),
+            "cancelled_on": self.mostly(self.pick(*DAYS) + timedelta(days=self.pick(0, 0, 30, 31))),
+            "reason": self.pick("PRICE", "déménagé", "", None),
+        }
+
     def message(self, number: int) -> dict:
         vertical, sold = self.pick("mobility", "home", "security", "health"), self.moment(self.pick(*DAYS[-16:-8]))
         text = json.dumps(self.form(vertical, sold))

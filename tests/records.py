@@ -114,6 +114,19 @@ def tier(number: int = 1, lo_pct: int = 0, hi_pct: int | None = None, rate: str
     return {"tier_id": number, "pay_plan": "standard", "lo_pct": lo_pct, "hi_pct": hi_pct, "rate": Decimal(rate)}
 
 
+def cancellation(number: int, day: str, **changes) -> dict:
+    return {
+        "cancellation_id": number,
+        "recorded_at": datetime(2025, 11, 1),
+        "order_id": f"F{number}",
+        "sold_ban": 70,
+        "product_id": 1,
+        "cancelled_on": date.fromisoformat(day),
+        "reason": "PRICE",
+        **changes,
+    }
+
+
 def mobility_form(**changes) -> dict:
     form = {"order_id": "W1", "agent": AGENT, "ban": 70, "sold_at": "2025-06-10 10:00:00", "sku": 1, "lines": 1}
     return {**form, **changes}

@@ -1,5 +1,6 @@
 """Helpers that the tests share: writing raw tables, and comparing results with SQL."""
 
+import gzip
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -20,6 +21,8 @@ from dialmart.definitions import definition
 from dialmart.sources.files import Location
 from dialmart.sources.schemas import SCHEMAS
 
+EXPORT_HEADER = ",".join(SCHEMAS["sales_current"].names)
+
 _WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
 
 
@@ -36,6 +39,12 @@ class Sandbox:
         for name, rows in tables.items():
             write_rows(Path(self.source_dir), name, rows)
 
+    def rewrite_last(self, **tables: list[dict]) -> None:
+        """Give the newest file of each named raw table other rows, under the same name."""
+        for name, rows in tables.items():
+            file = max(Path(self.source_dir, f"{name}.parquet").iterdir())
+            pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), file)
+
     def run(self, job: Callable[..., DataFrame], **options) -> DataFrame:
         return job(self.warehouse.spark, self.source_dir, warehouse_dir=self.warehouse_dir, **options)
 
@@ -58,6 +67,16 @@ def write_sources(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def export_line(**fields: object) -> str:
+    return ",".join(str(fields.get(name, "")) for name in SCHEMAS["sales_current"].names)
+
+
+def export_file(path: Path, *lines: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+
+
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the raw tables in `source_dir`."""
     with duckdb.connect() as database:
@@ -105,6 +124,19 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def most_rows_in_a_step(frame: DataFrame) -> int:
+    """Run a frame, and give the most rows that any step of its plan put out."""
+    frame.toArrow()
+    steps, most = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        children = [step.children().apply(place) for place in range(step.children().size())]
+        steps += [step.plan()] if "QueryStage" in step.nodeName() else children
+    return most
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The physical plans of the frames that this thread writes as Parquet during the block."""

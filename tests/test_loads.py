@@ -1,22 +1,22 @@
 """Loads can be repeated, reordered and interrupted without losing or doubling a row."""
 
-import gzip
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from dialmart.plans.audits.feeds import feed_cutover_reconciliation
+from dialmart.plans.loads import safe_cast
 from dialmart.plans.loads.exports import SCHEMA, ExportLoader, load_exports
-from dialmart.plans.loads.incremental import IncrementalFact
+from dialmart.plans.loads.incremental import IncrementalFact, fact_sales_incremental
 from dialmart.plans.loads.restatement import fact_sales_restatement
-from dialmart.plans.loads.safe_cast import sales_safe_cast
+from dialmart.plans.loads.safe_cast import RowsLost, cast_feed, sales_safe_cast
 from dialmart.plans.loads.upsert import RecordStore
+from dialmart.plans.reports.series import fact_weekly_dashboard
 from dialmart.plans.warehouse.facts import fact_sales_daily
+from dialmart.session import scoped_settings
 from tests.records import leg, legacy_sale, mapping, sale
-from tests.support import rows_of, stopped_before_commit
-
-HEADER = ",".join(SCHEMA.names)
+from tests.support import EXPORT_HEADER, assert_same, defined, export_file, export_line, rows_of, stopped_before_commit
 
 
 @pytest.fixture
@@ -24,21 +24,11 @@ def load(spark):
     return lambda *rows: spark.createDataFrame(rows, SCHEMA)
 
 
-def export_line(**fields: object) -> str:
-    return ",".join(str(fields.get(name, "")) for name in SCHEMA.names)
-
-
-def export_file(path: Path, *lines: str) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    content = "".join(f"{line}\n" for line in lines).encode()
-    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
-
-
 def test_export_values_survive_unchanged(sandbox, tmp_path):
     quoted = {'""': "", '"a,""b""\r\n\\"': 'a,"b"\r\n\\', '"\0""\0"': '\0"\0'}
     written = {"": None, "NULL": "NULL", " 007 ": " 007 ", "#é😀": "#é😀", **quoted}
     lines = [export_line(sale_rec_id=number, miscvar1=field) for number, field in enumerate(written)]
-    export_file(tmp_path / "inbox" / "a.csv", "\N{BYTE ORDER MARK}" + HEADER, *lines)
+    export_file(tmp_path / "inbox" / "a.csv", "\N{BYTE ORDER MARK}" + EXPORT_HEADER, *lines)
     loader = ExportLoader(sandbox.warehouse)
     loader.load(str(tmp_path / "inbox"))
     assert rows_of(loader.rows(), "sale_rec_id", "miscvar1") == list(enumerate(written.values()))
@@ -46,31 +36,47 @@ def test_export_values_survive_unchanged(sandbox, tmp_path):
 
 def test_each_export_file_is_loaded_once_even_after_a_stop(sandbox, tmp_path):
     inbox = tmp_path / "inbox"
-    export_file(inbox / "day 1 [100%].csv", HEADER, export_line(sale_rec_id=1), export_line(sale_rec_id=1))
+    export_file(inbox / "day 1 [100%].csv", EXPORT_HEADER, export_line(sale_rec_id=1), export_line(sale_rec_id=1))
     ExportLoader(sandbox.warehouse).load(str(inbox))
-    export_file(inbox / "later" / "day2.csv.gz", HEADER, export_line(sale_rec_id=2))
+    export_file(inbox / "later" / "day2.csv.gz", EXPORT_HEADER, export_line(sale_rec_id=2))
     with stopped_before_commit("sales_raw"):
         ExportLoader(sandbox.warehouse).load(str(inbox))
     loader = ExportLoader(sandbox.warehouse)
     receipt = loader.load(f"file:{inbox}/")
-    assert (len(receipt.loaded), len(receipt.already_loaded)) == (1, 1)
+    assert (receipt.loaded, loader.ledger.table.read().count()) == ([], 2)
     assert rows_of(loader.rows(), "sale_rec_id") == [(1,), (1,), (2,)]
 
 
 def test_bad_headers_are_refused_and_bad_lines_set_aside(spark, sandbox, tmp_path):
     # The malformed lines are made up for the test.
     inbox, malformed = tmp_path / "inbox", [export_line(sale_rec_id=5) + ",extra", export_line(ban="many"), "1,short"]
-    export_file(inbox / "mixed.csv", HEADER, export_line(sale_rec_id=1), *malformed)
+    export_file(inbox / "mixed.csv", EXPORT_HEADER, export_line(sale_rec_id=1), *malformed)
     export_file(inbox / "swapped.csv", ",".join(reversed(SCHEMA.names)), export_line(sale_rec_id=2))
     with pytest.raises(ValueError, match="swapped.csv"):
         load_exports(spark, str(inbox), warehouse_dir=sandbox.warehouse_dir)
     set_aside = rows_of(ExportLoader(sandbox.warehouse).malformed_lines())
     assert {(Path(file).name, line) for file, line in set_aside} == {("mixed.csv", line) for line in malformed}
 
-    export_file(inbox / "swapped.csv", HEADER, export_line(sale_rec_id=2))
+    export_file(inbox / "swapped.csv", EXPORT_HEADER, export_line(sale_rec_id=2))
     assert rows_of(load_exports(spark, str(inbox), warehouse_dir=sandbox.warehouse_dir), "sale_rec_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("line_end", ["", "\r"])
+def test_an_unclosed_quote_costs_one_line_wherever_the_file_is_split(spark, sandbox, tmp_path, line_end):
+    # The broken lines are made up for the test. One note holds what looks like a whole record.
+    notes = ["plain", '"two\nlines"', f'"a\r\n\n{export_line(sale_rec_id=999)}\n""b"""', '5" screen', '""'] * 20
+    lines = [export_line(sale_rec_id=number, miscvar1=note, data_dt="end") for number, note in enumerate(notes)]
+    broken = export_line(sale_rec_id=500, due_date='"never closed')
+    lines = [EXPORT_HEADER, lines[0], broken, *lines[1:], "", broken]
+    export_file(tmp_path / "inbox" / "a.csv", *(line + line_end for line in lines))
+    loader = ExportLoader(sandbox.warehouse)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        loader.load(str(tmp_path / "inbox"))
+    values = [note[1:-1].replace('""', '"') if note.startswith('"') else note for note in notes]
+    assert rows_of(loader.rows(), "sale_rec_id", "miscvar1", "data_dt") == [(*row, "end") for row in enumerate(values)]
+    assert rows_of(loader.malformed_lines(), "malformed_line") == [(broken,)] * 2
+
+
 def test_an_empty_inbox_gives_an_empty_raw_table(spark, tmp_path):
     assert load_exports(spark, str(tmp_path)).count() == 0
 
@@ -88,6 +94,14 @@ def test_only_rows_with_an_essential_fault_are_quarantined(sandbox):
     ]
 
 
+def test_no_typed_table_is_replaced_if_rows_went_missing(sandbox, monkeypatch):
+    sandbox.deliver(sales_current=[sale(1), sale(2)])
+    monkeypatch.setattr(safe_cast, "cast_feed", lambda raw, feed: cast_feed(raw, feed).where("sale_rec_id = '1'"))
+    with pytest.raises(RowsLost, match="2 rows were read but 1"):
+        sandbox.run(sales_safe_cast)
+    assert not Path(sandbox.warehouse_dir).exists()
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0, 2)])
 def test_the_latest_export_wins_in_any_order_of_loads(sandbox, load, order):
     loads = [
@@ -125,6 +139,33 @@ def test_a_late_load_rewrites_only_its_days_and_survives_a_stop(sandbox, load):
     assert fact.table.read([date(2025, 6, 1)]).inputFiles() == untouched
 
 
+def test_a_rerun_takes_in_new_files_whatever_their_export_dates(sandbox):
+    def rerun(**options) -> list[tuple]:
+        fact = sandbox.run(fact_sales_incremental, **options)
+        return [(day.day, *rest) for day, *rest in rows_of(fact, "data_dt", "core_sales", "last_load")]
+
+    first = [sale(1, "2025-06-01"), sale(2, "2025-06-02")]
+    sandbox.deliver(sales_current=first, calls_current=[leg()], product_map=[mapping()])
+    assert rerun() == [(1, 1, 1), (2, 1, 1)]
+    before = set(sandbox.stored("fact_sales_incremental").inputFiles())
+
+    exports = enumerate(["2025-10-20", "2025-01-01", "n/a"], start=3)
+    sandbox.deliver(sales_current=[sale(record, "2025-06-02", file_export_dt=day) for record, day in exports])
+    assert rerun() == rerun() == [(1, 1, 1), (2, 4, 4)]
+    assert len(before & set(sandbox.stored("fact_sales_incremental").inputFiles())) == 1
+
+    sandbox.rewrite_last(sales_current=[sale(3, "2025-06-03")])
+    assert_same(sandbox.run(fact_sales_incremental).drop("last_load"), defined(sandbox.source_dir, "fact_sales_daily"))
+
+
+def test_a_fact_built_under_other_rules_is_not_served(sandbox):
+    sales = [sale(1, "2025-06-10"), sale(2, "2025-07-10"), *(sale(n, "2025-07-10", vendor_id="3") for n in (3, 4))]
+    sandbox.deliver(sales_current=sales, calls_current=[leg()], product_map=[mapping()])
+    for job, expected in ((fact_sales_restatement, [(1,), (1,)]), (fact_weekly_dashboard, [(1,)])):
+        assert rows_of(sandbox.run(fact_sales_daily, vendor_id=3), "core_sales") == [(2,)]
+        assert rows_of(sandbox.run(job), "core_sales") == expected
+
+
 def test_a_restatement_replaces_its_range_and_nothing_else(sandbox):
     moved = [sale(1, "2025-05-10"), sale(1, "2025-05-20")]
     corrected = [sale(2, "2025-05-11"), sale(2, "2025-05-11", file_export_dt="2025-06-01", sold_ban=71)]

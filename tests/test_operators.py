@@ -13,11 +13,11 @@ from dialmart.operators.graphs import connected_components, follow_chains
 from dialmart.operators.joins import flag_matches, lookup
 from dialmart.operators.quantiles import nth_time
 from dialmart.operators.rollups import rollup_with_distinct
-from dialmart.operators.rows import REPEAT_BLOCK, number_rows, repeat_rows, top_per_key
-from dialmart.operators.versions import END, START, with_every_version, with_version
+from dialmart.operators.rows import REPEAT_BLOCK, in_blocks, number_rows, repeat_rows, top_per_key
+from dialmart.operators.versions import END, START, timeline, with_every_version, with_version
 from dialmart.session import scoped_settings
 from dialmart.sources.warehouse import Warehouse
-from tests.support import assert_same, final_plan, plan_of, rows_of
+from tests.support import assert_same, final_plan, most_rows_in_a_step, plan_of, rows_of
 
 # Spark's size limits, scaled down so that a few thousand rows are treated as billions would be.
 AS_IF_LARGE = {
@@ -69,16 +69,20 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert rows_of(top.where("key = 0"), "payload") == rows_of(hot, "payload")[:3]
 
 
-@pytest.mark.parametrize("spread", [False, True])
-def test_rows_are_repeated_exactly_across_block_edges(spark, spread):
+def test_rows_are_repeated_exactly_across_block_edges(spark):
     counts = [1, 2, REPEAT_BLOCK, REPEAT_BLOCK + 1, 3 * REPEAT_BLOCK - 1]
     rows = spark.createDataFrame([(count, count) for count in counts], "id bigint, copies bigint")
-    assert rows_of(repeat_rows(rows, "copies", spread).groupBy("id").count()) == [(count, count) for count in counts]
+    repeated = repeat_rows(in_blocks(rows, "copies", "block"), "copies")
+    assert rows_of(repeated.groupBy("id").count()) == [(count, count) for count in counts]
 
 
-def test_the_copies_of_one_row_can_be_spread_over_tasks(spark):
-    row = spark.range(1).withColumn("copies", F.lit(40 * REPEAT_BLOCK))
-    assert largest_task_share(repeat_rows(row, "copies", spread=True)) < 0.2
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, sandbox):
+    blocks = in_blocks(spark.range(1).withColumn("copies", F.lit(40 * REPEAT_BLOCK)), "copies", "block")
+    table = sandbox.warehouse.table("copies", cluster_by="id")
+    with scoped_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace_unfolded(blocks, "block", lambda spread: repeat_rows(spread, "copies"))
+    per_file = [count for _, count in rows_of(table.read().groupBy(F.input_file_name()).count())]
+    assert sum(per_file) == 40 * REPEAT_BLOCK and max(per_file) < 0.2 * sum(per_file)
 
 
 def test_row_numbers_have_no_gaps_and_ignore_partitioning(spark):
@@ -114,6 +118,14 @@ def test_the_latest_start_wins_on_every_day(spark, messy, messy_rows):
     assert rows_of(placed, "data_dt", "versions", "agent_roster_key") == expected
 
 
+def test_thousands_of_open_versions_are_not_paired_with_each_other(spark):
+    start = F.date_add(F.lit(date(2015, 1, 1)), F.col("id").cast("int"))
+    versions = spark.range(2000).select(F.lit("x"), "id", start, F.lit(date(9999, 1, 1)))
+    spans = timeline(versions.toDF("person", "agent_roster_key", START, END), "agent_roster_key")
+    assert most_rows_in_a_step(spans) < 2000 * 70
+    assert rows_of(spans, "agent_roster_key", "versions") == [(key, key + 1) for key in range(2000)]
+
+
 def test_an_id_that_crowds_the_roster_is_split_and_loses_no_row(spark, skewed):
     first, end = date(2025, 1, 1), date(2025, 2, 1)
     roster = skewed.select(F.col("key").cast("string"), "payload", F.lit(first), F.lit(end))

@@ -1,18 +1,22 @@
 """Streams end in the same table for any batching and arrival order, and after a stop in mid-batch."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from dialmart.cli import find_jobs
 from dialmart.plans.intake.forms import LINE_COLUMNS
+from dialmart.plans.warehouse.facts import batch_items, reportable_sales
+from dialmart.rules import Rules
+from dialmart.session import scoped_settings
 from dialmart.streaming.boards import stream_basket_buckets, stream_intake_hourly_sales, stream_target_reached
 from dialmart.streaming.ingest import stream_intake_ingest
 from dialmart.streaming.queues import stream_queue_efficiency
 from dialmart.streaming.runner import LiveWarehouse
 from dialmart.streaming.sales import stream_fact_sales_daily, stream_sale_call_match
-from tests.records import leg, message, mobility_form, product, sale, target
-from tests.support import assert_same, defined, rows_of, stopped_before_commit
+from tests.records import leg, mapping, message, mobility_form, product, sale, target
+from tests.support import assert_same, defined, plan_of, rows_of, stopped_before_commit
 
 # Each job with the table that it commits last and the raw tables that it reads as streams.
 STREAMS = {
@@ -60,6 +64,36 @@ def test_a_sale_is_unmatched_only_until_its_call_arrives(sandbox):
     assert rows_of(sandbox.run(stream_sale_call_match), "queue", "seconds_to_sale") == [("HOME", 7200)]
 
 
+def test_a_later_batch_reads_only_its_own_calls_until_those_change(sandbox):
+    sandbox.deliver(sales_current=[sale(1)], calls_current=[leg()], product_map=[mapping()])
+    sandbox.run(stream_fact_sales_daily)
+    sandbox.deliver(sales_current=[sale(2)])
+    sandbox.run(stream_fact_sales_daily)
+    assert sandbox.warehouse.table("live_fact_sales_daily_calls").version() == 1
+
+    sandbox.deliver(sales_current=[sale(3, connect_rec_id="D2000")], calls_current=[leg(connect_rec_id="D2000")])
+    assert rows_of(sandbox.run(stream_fact_sales_daily), "core_sales") == [(3,)]
+    batch = reportable_sales(sandbox.warehouse.source("sales_current").where("sale_rec_id = 3"), Rules())
+    items = batch_items(sandbox.warehouse, batch, "live_fact_sales_daily")
+    assert not [file for file in items.inputFiles() if re.search("calls_current|agent_roster_scd", file)]
+    with scoped_settings(batch.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert re.search(r"PushedFilters: \[[^]]*EqualTo\(shelf,", plan_of(items))
+
+
+@pytest.mark.parametrize("job", [stream_sale_call_match, stream_queue_efficiency, stream_target_reached])
+def test_a_later_batch_leaves_the_rest_of_its_day_untouched(sandbox, job):
+    sandbox.deliver(product_file=[product()], agent_targets=[target(n, agent_id=f"X0000{n}") for n in (10, 15, 20)])
+    files = []
+    for hour in (10, 15, 20):
+        sandbox.deliver(
+            sales_current=[sale(hour, data_dt=f"2025-06-10 {hour}:30:00")],
+            calls_current=[leg(call_start=datetime(2025, 6, 10, hour, 20))],
+            intake_messages=[message(hour, mobility_form(agent=f"X0000{hour}"))],
+        )
+        files.append(set(sandbox.run(job).inputFiles()))
+    assert files[1] < files[2]
+
+
 def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(sandbox):
     for call in ("C1", "C2"):
         sandbox.deliver(calls_current=[leg(connect_rec_id=call, call_start=t) for t in (datetime.min, datetime.max)])

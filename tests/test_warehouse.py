@@ -1,5 +1,6 @@
 """The warehouse tables on hand-made rows with known answers, and their refresh."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from dialmart.operators.rows import REPEAT_BLOCK
 from dialmart.plans.audits.keys import business_key_collisions
 from dialmart.plans.reports.series import fact_weekly_dashboard
+from dialmart.plans.warehouse import refresh
 from dialmart.plans.warehouse.activations import read_activations, sales_activations
 from dialmart.plans.warehouse.dimensions import dim_agent_roster
 from dialmart.plans.warehouse.facts import fact_sales_daily, product_breakdown_daily
@@ -20,7 +22,7 @@ from dialmart.session import scoped_settings
 from dialmart.sources.schemas import SchemaMismatch
 from dialmart.sources.warehouse import SOURCE_SETTING, WAREHOUSE_SETTING, Warehouse
 from tests.records import leg, legacy_sale, mapping, product, sale, version
-from tests.support import assert_same, defined, rows_of, stopped_before_commit
+from tests.support import assert_same, defined, rows_of, stopped_before_commit, written_plans
 
 
 @pytest.fixture
@@ -81,6 +83,19 @@ def test_the_two_facts_total_their_loads_differently(shop):
     assert all("/data_dt=2025-06-10/" in file for file in fact.inputFiles() + breakdown.inputFiles())
 
 
+@pytest.mark.parametrize("job", [fact_sales_daily, product_breakdown_daily])
+def test_a_fact_scans_the_calls_once(shop, job):
+    with written_plans() as plans:
+        shop.run(job)
+    assert len(re.findall(r"FileScan parquet \[[^]]*call_release_code", "".join(plans))) == 1
+
+
+@pytest.mark.parametrize("job", [sales_unified, sales_activations])
+def test_the_large_tables_are_stored_by_month(shop, job):
+    shop.deliver(sales_current=[sale(1), sale(2, "2025-07-02")])
+    assert {Path(file).parent.name for file in shop.run(job).inputFiles()} == {"month=2025-06-01", "month=2025-07-01"}
+
+
 def test_baskets_follow_the_given_rules_and_come_newest_first(shop):
     shop.deliver(
         sales_current=[
@@ -150,6 +165,15 @@ def test_a_stopped_refresh_goes_on_where_it_stopped(shop):
     assert RunLog.open(shop.warehouse, "all").finished() == set()
 
 
+def test_a_restart_keeps_its_run_day_and_the_next_run_lengthens_the_calendar(shop, monkeypatch):
+    monkeypatch.setattr(refresh, "STEPS", {"dim_calendar": STEPS["dim_calendar"]})
+    monkeypatch.setattr(refresh, "today", lambda: date(2024, 1, 10))
+    with stopped_before_commit("dim_calendar"):
+        shop.run(warehouse_refresh)
+    monkeypatch.setattr(refresh, "today", lambda: date(2024, 1, 11))
+    assert [shop.run(warehouse_refresh).first().row_count for _ in range(2)] == [10, 11]
+
+
 def test_a_named_table_is_refreshed_after_its_prerequisite_every_time(shop):
     for record in (1, 2):
         shop.deliver(sales_current=[sale(record, sold_ban=record)])
