@@ -1,11 +1,10 @@
 -- Commission statements three ways: by all that is known, by what was known when August 2025 closed,
 -- and with each order line credited to its first agent alone.
--- uses: activation_candidates, booked_sales, target_revisions
+-- uses: activation_candidates, target_revisions
 WITH first_claims AS (
-    SELECT order_id, sold_ban, css_product_id,
-           first(lower(orig_agent_id) ORDER BY sale_day, lower(orig_agent_id)) AS claimant
-    FROM booked_sales
-    WHERE order_id <> '' AND orig_agent_id IS NOT NULL
+    SELECT order_id, sold_ban, css_product_id, first(agent ORDER BY data_dt, agent) AS claimant
+    FROM activation_candidates
+    WHERE order_id <> ''
     GROUP BY ALL
 ),
 sold AS (

@@ -10,7 +10,8 @@ from dialmart.functions.measures import amount
 from dialmart.operators.joins import lookup
 from dialmart.plans.incentives.commission import AGENT_MONTH, derive_statements, monthly_core_sales, statements
 from dialmart.plans.incentives.targets import payable_targets
-from dialmart.plans.warehouse.activations import derive_activations
+from dialmart.plans.warehouse.activations import COLUMNS, derive_activations, keyed_sales, one_per_key
+from dialmart.session import materialize
 from dialmart.sources.feeds import ORDER_LINE, exported_between
 from dialmart.sources.warehouse import Warehouse
 
@@ -62,10 +63,10 @@ def commission_true_up(
 
 def first_credits(sales: DataFrame) -> DataFrame:
     """The sales without those that credit an order line to another agent than its first; ties go to the least id."""
-    agent = F.lower("orig_agent_id")
-    claims = sales.where((F.col("order_id") != "") & agent.isNotNull()).groupBy(*ORDER_LINE)
+    agent = F.col("agent")
+    claims = sales.where(F.col("order_id") != "").groupBy(*ORDER_LINE)
     contested = claims.agg(
-        F.min(F.struct("data_dt", agent.alias("agent"))).agent.alias("first_agent"),
+        F.min(F.struct("data_dt", agent)).agent.alias("first_agent"),
         (F.min(agent) < F.max(agent)).alias("is_contested"),
     ).where("is_contested")
     return lookup(sales, contested, ORDER_LINE, "anti", where=agent != F.col("first_agent"))
@@ -74,8 +75,15 @@ def first_credits(sales: DataFrame) -> DataFrame:
 def double_credit_clawback(spark: SparkSession, source_dir: str, **options) -> DataFrame:
     """Price the order lines credited to several agents: each agent's monthly pay if only the first had the credit."""
     warehouse = Warehouse(spark, source_dir, **options)
-    rightful = statements_for(warehouse, first_credits(warehouse.booked_sales()), warehouse.source("agent_targets"))
-    return pay_differences(derive_statements(warehouse), rightful).select(
+    keyed = keyed_sales(warehouse.booked_sales(), warehouse.all_calls(), warehouse.product_file(), warehouse.rules)
+    # Only a sale that can be paid for has a claim on its order line.
+    payable = materialize(keyed.dropna(subset="core_sales_id").select(*COLUMNS, "order_id"))
+    targets, tiers = payable_targets(warehouse.source("agent_targets")), warehouse.source("commission_tiers")
+    paid, rightful = (
+        statements(monthly_core_sales(one_per_key(sales)), targets, tiers)
+        for sales in (payable, first_credits(payable))
+    )
+    return pay_differences(paid, rightful).select(
         *AGENT_MONTH,
         F.col("closed_sales").alias("credited_sales"),
         F.col("final_sales").alias("rightful_sales"),

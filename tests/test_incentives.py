@@ -9,6 +9,7 @@ from dialmart.plans.incentives.commission import commission_monthly
 from dialmart.plans.incentives.controls import agent_day_outliers
 from dialmart.plans.incentives.corrections import commission_true_up, double_credit_clawback
 from dialmart.plans.incentives.leaderboard import agent_leaderboard
+from dialmart.plans.warehouse.activations import sales_activations
 from tests.records import leg, product, sale, target, tier
 from tests.support import rows_of
 
@@ -32,6 +33,13 @@ def test_a_rerun_pays_nobody_twice_and_lists_who_has_no_target(floor):
     assert rows_of(floor.stored("commission_without_target")) == [("x000002", date(2025, 6, 1), 1)]
 
 
+def test_a_file_rewritten_under_its_name_changes_the_pay(floor):
+    floor.deliver(sales_current=[sale(1)], agent_targets=[target()])
+    floor.run(sales_activations)
+    floor.rewrite_last(sales_current=[sale(1), sale(2)])
+    assert rows_of(floor.run(commission_monthly), "commission") == [(30,)]
+
+
 def test_closed_statements_stay_as_they_were_paid(floor):
     floor.deliver(sales_current=[sale(1), sale(2, file_export_dt="2025-09-01")], agent_targets=[target()])
     assert rows_of(floor.run(commission_true_up), "paid", "owed", "adjustment") == [(10, 30, 20)]
@@ -51,6 +59,13 @@ def test_losing_a_double_credit_can_also_lose_a_tier(floor):
     assert rows_of(floor.run(double_credit_clawback)) == [("x000002", date(2025, 6, 1), 2, 1, 30, 10, -20)]
 
 
+def test_a_sale_that_earned_nothing_has_no_claim_on_its_order_line(floor):
+    failed, keyless = sale(1, connect_rec_id="dropped"), sale(2, ffh_order_id="F1", sold_phone_num=None)
+    real = sale(3, "2025-06-12", ffh_order_id="F1", orig_agent_id="X000002")
+    floor.deliver(sales_current=[failed, keyless, real], agent_targets=[target(1), target(2, agent_id="X000002")])
+    assert floor.run(double_credit_clawback).count() == 0
+
+
 def test_tied_agents_share_a_place_and_any_earlier_place_is_shown(floor):
     credits = {"2025-05-10": "1112223", "2025-06-10": "3344412"}
     sales = [(day, f"X00000{agent}") for day, agents in credits.items() for agent in agents]
