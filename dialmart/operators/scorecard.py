@@ -6,9 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialmart.functions.measures import sum_if
+from dialmart.operators.joins import lookup
 from dialmart.session import materialize
 
 _FEATURE_SLOTS = 2**14
@@ -32,6 +34,19 @@ def fit_scorecard(rows: DataFrame, features: Sequence[str], label: str) -> Pipel
     return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
+def with_habit(rows: DataFrame, person: str, label: str, known: Column, prior_rows: int) -> DataFrame:
+    """Add the feature `habit`: the `person`'s rate of `label` less everybody's, in percentage points.
+
+    It is taken from their `known` rows of other values of `month`, so that no row's own outcome
+    leaks into its feature. Their record counts as much as everybody's once it has `prior_rows`.
+    """
+    usual = rows.where(known).agg(F.avg(label)).first()[0] or 0.0
+    months = rows.groupBy(person, "month").agg(F.count_if(known).alias("seen"), sum_if(known, label).alias("hits"))
+    seen, hits = (F.sum(name).over(Window.partitionBy(person)) - F.col(name) for name in ("seen", "hits"))
+    habit = F.round(100 * (hits - usual * seen) / (seen + prior_rows)).alias("habit")
+    return lookup(rows, months.select(person, "month", habit), [person, "month"], "inner", nulls_match=True)
+
+
 def with_probability(rows: DataFrame, scorecard: PipelineModel) -> DataFrame:
     """Add each row's `probability`; a null or unseen feature value counts neither way."""
     return scorecard.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

@@ -2,13 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.functions.measures import sum_if
 from dialmart.functions.sales import basket_bucket, is_add_on, is_core
-from dialmart.operators.joins import lookup
-from dialmart.operators.scorecard import fit_scorecard, with_probability
+from dialmart.operators.scorecard import fit_scorecard, with_habit, with_probability
 from dialmart.plans.warehouse.activations import read_activations
 from dialmart.rules import HOLDOUT_START
 from dialmart.session import materialize
@@ -37,22 +35,6 @@ def core_baskets(activations: DataFrame) -> DataFrame:
     )
 
 
-def attach_habits(baskets: DataFrame, before: date) -> DataFrame:
-    """Per agent and month, the `habit`: their attach rate less the company's, in percentage points.
-
-    It is taken from their baskets before `before` in other months, so that no basket's own
-    outcome leaks into its feature.
-    """
-    known = F.col("data_dt") < before
-    usual = baskets.where(known).agg(F.avg("attached")).first()[0] or 0.0
-    months = baskets.groupBy("agent", "month").agg(
-        F.count_if(known).alias("baskets"), sum_if(known, "attached").alias("attached")
-    )
-    seen, attached = (F.sum(name).over(Window.partitionBy("agent")) - F.col(name) for name in ("baskets", "attached"))
-    habit = F.round(100 * (attached - usual * seen) / (seen + _PRIOR_BASKETS))
-    return months.select("agent", "month", habit.alias("habit"))
-
-
 def attach_propensity_model(
     spark: SparkSession, source_dir: str, *, first: date = HOLDOUT_START, **options
 ) -> DataFrame:
@@ -61,7 +43,7 @@ def attach_propensity_model(
     A likely basket that is not `attached` is a missed opportunity.
     """
     baskets = materialize(core_baskets(read_activations(Warehouse(spark, source_dir, **options))))
-    described = lookup(baskets, attach_habits(baskets, first), ["agent", "month"], "inner")
+    described = with_habit(baskets, "agent", "attached", F.col("data_dt") < first, _PRIOR_BASKETS)
     scorecard = fit_scorecard(described.where(F.col("data_dt") < first), FEATURES, "attached")
     scored = with_probability(described.where(F.col("data_dt") >= first), scorecard)
     return scored.select(*BASKET, "attached", "probability")

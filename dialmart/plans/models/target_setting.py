@@ -29,6 +29,8 @@ STRETCHES = {"target": (0, 1), "recent": (-3, 0), "year": (-12, 0), "season": (-
 _PRIOR_SALES, _PRIOR_SEASON_SALES = 10, 200
 _LEAST_RAMP_DAYS = 14
 
+STARTER_PLAN = "ramp"
+
 
 def agent_records(spans: DataFrame, core_sales: DataFrame, month: date, known_since: date) -> DataFrame:
     """Per person and tenure bucket, their days on the roster and their core sales in each of the `STRETCHES`.
@@ -132,8 +134,15 @@ def as_target_rows(proposals: DataFrame, targets: DataFrame, month: date, starte
     )
 
 
+def store_proposals(warehouse: Warehouse, month: date, starter_plan: str, reasons: str, targets: str) -> DataFrame:
+    """Store the proposals with their figures as the table `reasons`, and laid out like `agent_targets` as `targets`."""
+    stored = warehouse.table(reasons).replace(propose_targets(warehouse, month)).read()
+    warehouse.table(targets).replace(as_target_rows(stored, warehouse.source("agent_targets"), month, starter_plan))
+    return stored
+
+
 def dynamic_target_setting(
-    spark: SparkSession, source_dir: str, *, month: date | None = None, starter_plan: str = "ramp", **options
+    spark: SparkSession, source_dir: str, *, month: date | None = None, starter_plan: str = STARTER_PLAN, **options
 ) -> DataFrame:
     """Propose each agent's core-sales target for `month`, by default the one after the reporting period.
 
@@ -143,10 +152,7 @@ def dynamic_target_setting(
     """
     warehouse = Warehouse(spark, source_dir, **options)
     month = shift_month(month, 0) if month else shift_month(warehouse.rules.period_end, 1)
-    targets = warehouse.source("agent_targets")
-    stored = warehouse.table("target_proposals").replace(propose_targets(warehouse, month)).read()
-    warehouse.table("proposed_agent_targets").replace(as_target_rows(stored, targets, month, starter_plan))
-    return stored
+    return store_proposals(warehouse, month, starter_plan, "target_proposals", "proposed_agent_targets")
 
 
 def _median(value: Column) -> Column:

@@ -9,12 +9,13 @@ import pytest
 from dialmart.definitions import definition
 from dialmart.functions.dates import days_between, shift_month
 from dialmart.plans.incentives.commission import commission_monthly
-from dialmart.plans.models import recommendations
+from dialmart.plans.models.cancellation import early_cancellation_model
 from dialmart.plans.models.conversion import agent_conversion_scorecard, call_conversion_model
 from dialmart.plans.models.forecast import forecast_products, sales_forecast_daily
 from dialmart.plans.models.propensity import attach_propensity_model
 from dialmart.plans.models.recommendations import next_product_recommendations
 from dialmart.plans.models.segments import MEASURES, agent_segments
+from dialmart.plans.models.target_costing import target_plan_costing
 from dialmart.plans.models.target_setting import dynamic_target_setting
 from dialmart.rules import HOLDOUT_START
 from tests.records import AGENT, SUPERVISOR, leg, product, sale, target, tier, version
@@ -27,6 +28,8 @@ MODELS = [
     agent_segments,
     next_product_recommendations,
     dynamic_target_setting,
+    target_plan_costing,
+    early_cancellation_model,
 ]
 
 
@@ -162,10 +165,16 @@ def test_segmented_agents_carry_their_exact_profile(spark, messy):
     assert_same(agent_segments(spark, messy).drop("segment"), defined(messy, "agent_profiles"))
 
 
-def test_agents_who_are_all_alike_share_one_segment(sandbox):
-    calls = [leg(connect_rec_id=f"C{call}", agent_id=f"X00000{agent}") for agent in range(5) for call in range(20)]
+@pytest.mark.parametrize("profiles", [1, 3])
+def test_all_segments_occur_and_none_mixes_profiles_when_those_are_few(sandbox, profiles):
+    calls = [
+        leg(connect_rec_id=f"C{call}", agent_id=f"X{agent:06d}", talk_seconds=100 * (agent % profiles))
+        for agent in range(24)
+        for call in range(20)
+    ]
     sandbox.deliver(calls_current=calls)
-    assert rows_of(sandbox.run(agent_segments), "segment") == [(0,)] * 5
+    found = set(rows_of(sandbox.run(agent_segments), "segment", "avg_talk"))
+    assert sorted(segment for segment, _ in found) == [0, 1, 2, 3]
 
 
 @pytest.mark.side_by_side
@@ -198,10 +207,25 @@ def test_recommendations_equal_a_brute_force_ranking(spark, messy):
     assert rows_of(next_product_recommendations(spark, messy)) == expected
 
 
-def test_recommendations_refuse_a_product_list_too_large_to_broadcast(spark, messy, monkeypatch):
-    monkeypatch.setattr(recommendations, "MOST_PRODUCTS", 5)
-    with pytest.raises(ValueError, match="at most 5 products"):
-        next_product_recommendations(spark, messy)
+def test_recommendations_need_no_bound_on_the_products(sandbox):
+    sales = [sale(number, css_product_id=str(number), sold_ban=number) for number in range(5000)]
+    sales += [sale(9000, css_product_id="4999", sold_ban=7)]
+    sandbox.deliver(sales_current=sales, calls_current=[leg()], product_file=[product(n) for n in range(5000)])
+    picks = rows_of(sandbox.run(next_product_recommendations))
+    assert len(picks) == 3 * 5000
+    assert [item for ban, _, item in picks if ban in (0, 7, 4999)] == [4999, 1, 2, 0, 1, 2, 7, 0, 1]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("scale", "bar"), [("sf0.01", 1.02), ("sf0.1", 0.98)])
+def test_cancellation_risks_hold_up_against_the_usual_rate(spark, data_dir, scale, bar):
+    core = defined(str(data_dir / scale), "activation_lifecycle").to_pandas().query("core_sale == 1")
+    early = (core.days_active <= 30).astype(int)
+    scored = early_cancellation_model(spark, str(data_dir / scale)).toArrow().to_pandas()
+    later = core.data_dt >= HOLDOUT_START
+    assert dict(zip(scored.core_sales_id, scored.cancelled_early)) == dict(zip(core.core_sales_id[later], early[later]))
+    usual = early[core.data_dt < date(2025, 7, 1)].mean()
+    assert log_loss(scored.cancelled_early, scored.probability) <= bar * log_loss(scored.cancelled_early, usual)
 
 
 @pytest.mark.side_by_side
@@ -238,6 +262,20 @@ def test_proposals_cover_sellers_and_newcomers_and_feed_the_commission_run(sandb
     new_targets = sandbox.stored("proposed_agent_targets")
     assert rows_of(new_targets, "agent_id", "pay_plan") == [(AGENT, "standard"), (newcomer, "ramp")]
     assert rows_of(new_targets, "target_id") == [(8,), (9,)]
-    sandbox.deliver(agent_targets=new_targets.toArrow().to_pylist())
-    october = sandbox.run(commission_monthly).where("month = '2025-10-01'")
+    october = sandbox.run(commission_monthly, inputs={"agent_targets": "proposed_agent_targets"})
     assert rows_of(october, "agent", "core_target", "commission") == [("x000001", 31, 50), ("x000002", 10, 0)]
+
+
+def test_costing_prices_the_proposals_and_leaves_the_real_statements_alone(sandbox):
+    september = date(2025, 9, 1)
+    sandbox.deliver(
+        sales_current=[sale(n, str(day)) for n, day in enumerate(days_between(date(2025, 6, 1), date(2025, 9, 20)))],
+        calls_current=[leg()],
+        product_file=[product()],
+        agent_targets=[target(target_month=september - timedelta(days=1)), target(2, target_month=september)],
+        commission_tiers=[tier(1, 0, 100, "10.00"), tier(2, 100, None, "15.00")],
+        agent_roster_scd=[version()],
+    )
+    costs = rows_of(sandbox.run(target_plan_costing))
+    assert costs == [("x000001", september, "standard", 30, 20, 1, 200, 2, 300, -100)]
+    assert not sandbox.warehouse.table("commission_statements").exists()
