@@ -2,7 +2,7 @@
 
 Beside most jobs lies `<name>.sql`, which states in DuckDB's dialect what the job returns, with no
 thought for scale. The tests hold each job to it. A definition may build on others, which it lists
-in a line `-- uses: a, b`.
+in a line `-- uses: a, b`. A line `-- reads: c as table` puts another result in a raw table's place.
 """
 
 import re
@@ -16,9 +16,13 @@ def _texts() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def _listed(name: str, heading: str) -> list[str]:
+    line = re.search(rf"^-- {heading}: (.+)$", _texts()[name], re.MULTILINE)
+    return line[1].split(", ") if line else []
+
+
 def _uses(name: str) -> dict[str, list[str]]:
-    listed = re.search(r"^-- uses: (.+)$", _texts()[name], re.MULTILINE)
-    graph = {name: listed[1].split(", ") if listed else []}
+    graph = {name: _listed(name, "uses")}
     for other in graph[name]:
         graph |= _uses(other)
     return graph
@@ -32,4 +36,7 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """One self-contained statement over the raw tables that gives the result called `name`."""
     parts = [f"{part} AS (\n{_texts()[part]})" for part in TopologicalSorter(_uses(name)).static_order()]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    statement = ",\n".join(parts)
+    for other, table in (entry.split(" as ") for entry in _listed(name, "reads")):
+        statement = f"new_{table} AS (\n{definition(other)}),\n" + re.sub(rf"\b{table}\b", f"new_{table}", statement)
+    return f"WITH {statement}\nSELECT * FROM {name}"

@@ -31,7 +31,7 @@ class RecordStore:
     def __init__(self, warehouse: Warehouse):
         self.table = warehouse.table("sales_records", partition_by="export_month", cluster_by="file_export_dt")
 
-    def merge(self, load: DataFrame) -> None:
+    def merge(self, load: DataFrame, **notes) -> None:
         """Insert new records and update corrected ones, in one commit; safe to repeat after a stop.
 
         Only the months that hold one of the load's records, or receive one, are rewritten, and
@@ -39,7 +39,7 @@ class RecordStore:
         """
         incoming = load.select(*COLUMNS, month_of(readable_date("file_export_dt")).alias("export_month"))
         if not self.table.exists():
-            self.table.replace(latest_records(incoming))
+            self.table.replace(latest_records(incoming), **notes)
             return
         with materialized(incoming.select("sale_rec_id", "export_month").distinct()) as arrivals:
             ids = arrivals.select("sale_rec_id")
@@ -48,7 +48,7 @@ class RecordStore:
             stored = self.table.read(months)
             winners = latest_records(stored.join(ids, "sale_rec_id", "semi").unionByName(incoming))
             merged = stored.join(ids, "sale_rec_id", "anti").unionByName(winners)
-            self.table.replace_partitions(merged.select(*incoming.columns), months)
+            self.table.replace_partitions(merged.select(*incoming.columns), months, **notes)
 
     def records(self) -> DataFrame:
         """Every record as last delivered."""

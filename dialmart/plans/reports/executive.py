@@ -9,6 +9,7 @@ from dialmart.functions.sales import is_core
 from dialmart.operators.rollups import rollup_with_distinct
 from dialmart.plans.warehouse.activations import read_activations, read_core_sales
 from dialmart.rules import VERTICALS
+from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
 _REACH = {"accounts": "sold_ban", "agents": "agent"}
@@ -31,9 +32,8 @@ def unified_sales_units(spark: SparkSession, source_dir: str, **options) -> Data
     )
 
 
-def executive_overview_monthly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
-    """Store each month's volume, reach, units and new monthly revenue, per vertical and in total."""
-    warehouse = Warehouse(spark, source_dir, **options)
+def store_overview(warehouse: Warehouse) -> StoredTable:
+    """Replace `executive_overview_monthly`."""
     sums = {
         "activations": F.lit(1),
         "core_sales": is_core().cast("int"),
@@ -55,7 +55,12 @@ def executive_overview_monthly(spark: SparkSession, source_dir: str, **options)
         amount("new_revenue").alias("new_revenue"),
         ratio("new_revenue", month_revenue).alias("revenue_share"),
     )
-    return warehouse.table("executive_overview_monthly").replace(overview).read()
+    return warehouse.table("executive_overview_monthly").replace(overview)
+
+
+def executive_overview_monthly(spark: SparkSession, source_dir: str, **options) -> DataFrame:
+    """Store each month's volume, reach, units and new monthly revenue, per vertical and in total."""
+    return store_overview(Warehouse(spark, source_dir, **options)).read()
 
 
 def distinct_sales_cube(spark: SparkSession, source_dir: str, **options) -> DataFrame:

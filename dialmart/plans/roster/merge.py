@@ -54,16 +54,24 @@ def merge_roster(roster: DataFrame, winners: DataFrame) -> DataFrame:
     opened = number_rows(opened, "change_id", "new_key", after=highest_key)
     opened = lookup(opened, roster.select("change_id", "agent_roster_key"), "change_id")
     opened = opened.withColumn("agent_roster_key", F.coalesce("agent_roster_key", "new_key"))
-    return kept.select(*COLUMNS).unionByName(_with_known_details(opened, roster).select(*COLUMNS))
+    opened = _with_known_details(_with_service_start(opened, kept), roster)
+    return kept.select(*COLUMNS).unionByName(opened.select(*COLUMNS))
+
+
+def _with_service_start(opened: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add `served_from`: the latest start in the program that a kept version knows, or else its first new version's."""
+    program = ["person", "program"]
+    known = kept.groupBy(*program).agg(F.max("lob_start_dt").alias("served_from"))
+    served_from = F.coalesce("served_from", F.min(START).over(Window.partitionBy(*program)))
+    return lookup(opened, known, program, nulls_match=True).withColumn("served_from", served_from)
 
 
 def _with_known_details(opened: DataFrame, roster: DataFrame) -> DataFrame:
     """Fill in what a change does not say, from the newest versions of the agent and of their supervisor.
 
-    The manager is the supervisor's supervisor, and service starts anew with a new program. A
-    version that is already in the roster keeps the details it has.
+    The manager is the supervisor's supervisor. A version that is already in the roster keeps the details it has.
     """
-    details = ("first_name", "last_name", "sup_id", "sup_first_name", "sup_last_name", "program", "lob_start_dt")
+    details = ("first_name", "last_name", "sup_id", "sup_first_name", "sup_last_name")
     people = roster.groupBy(F.lower("agent_id")).agg(of_newest_version(F.struct(*details)))
     own, lead = F.col("own"), F.col("lead")
     derived = {
@@ -74,7 +82,7 @@ def _with_known_details(opened: DataFrame, roster: DataFrame) -> DataFrame:
         "mgr_id": lead.sup_id,
         "mgr_first_name": lead.sup_first_name,
         "mgr_last_name": lead.sup_last_name,
-        "lob_start_dt": F.when(own.program == F.col("program"), own.lob_start_dt).otherwise(F.col(START)),
+        "lob_start_dt": F.col("served_from"),
     }
     known = lookup(opened, people.toDF("person", "own"), "person")
     known = lookup(known.withColumn("supervisor", F.lower("sup_id")), people.toDF("supervisor", "lead"), "supervisor")

@@ -6,12 +6,13 @@ import pytest
 
 from dialmart.cli import find_jobs
 from dialmart.definitions import has_definition
-from tests.support import assert_same, defined, plan_of
+from tests.support import assert_same, defined, plan_of, written_plans
 
 JOBS = {name: job for name, job in find_jobs().items() if has_definition(name)}
 
-# Streams are compared in `test_streaming`, where their rows arrive in several batches.
-BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
+# Streams are compared in `test_streaming`, where their rows arrive in several batches, and the job
+# that starts from export files in `test_layers`.
+BATCH_JOBS = [name for name in JOBS if not name.startswith(("stream_", "exports_"))]
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -19,9 +20,9 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_job_matches_its_sql_on_messy_rows(spark, messy, name):
-    result = JOBS[name](spark, messy)
-    plan = plan_of(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    with written_plans() as plans:
+        result = JOBS[name](spark, messy)
+    assert [step for step in UNSCALABLE_STEPS for plan in (*plans, plan_of(result)) if step in plan] == []
     assert_same(result, defined(messy, name))
 
 
