@@ -53,7 +53,7 @@ class _Examples(NamedTuple):
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraining()) -> DataFrame:
-    """One row for each row of `docs`: `doc_id`, and the chance of good quality as `text_score`, `metadata_score` and `score`.
+    """For each row of `docs`: `doc_id`, and its chance of being good as `text_score`, `metadata_score` and `score`.
 
     `labels` gives some ids a `quality` of 0 or 1; all other documents are unlabelled. Texts are read
     once, and the rounds work on their stored views.
@@ -94,9 +94,10 @@ def _exchange(unlabelled: DataFrame, examples: list[_Examples], prior: float, se
             break
         handed_over += surest["key"].to_pylist()
         teachers, guesses = surest["teacher"].to_numpy(), surest["label"].to_numpy()
+        views = unpack_views(surest["views"].combine_chunks())
         examples = [
             _Examples(np.concatenate([rows, view[teachers != pupil]]), np.append(labels, guesses[teachers != pupil]))
-            for pupil, ((rows, labels), view) in enumerate(zip(examples, unpack_views(surest["views"].combine_chunks())))
+            for pupil, ((rows, labels), view) in enumerate(zip(examples, views))
         ]
         models = _fit(examples)
     return models
@@ -119,7 +120,7 @@ def _surest(pool: DataFrame, models: list[Linear], prior: float, settings: CoTra
 
 
 def _with_views(chosen: DataFrame, viewed: DataFrame) -> pa.Table:
-    """Collect a bounded choice of documents with their views. Choosing by keys first keeps the views out of the sort."""
+    """Collect a bounded choice of documents with their views. Choosing by keys keeps the views out of the sort."""
     found = viewed.select("key", "views").join(F.broadcast(materialize(chosen.distinct())), "key").distinct()
     return found.toArrow().sort_by([(name, "ascending") for name in chosen.columns])
 

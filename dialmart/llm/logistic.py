@@ -25,7 +25,7 @@ class Linear(NamedTuple):
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float) -> Linear:
-    """Fit by Newton's method. Targets are drawn in from 0 and 1 as Platt (1999) does, so one class or none is no trouble."""
+    """Fit by Newton's method. Targets are drawn in from 0 and 1 (Platt, 1999), so one class or none will do."""
     ones = labels.sum()
     targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
     design = np.column_stack([rows, np.ones(len(rows), rows.dtype)])

@@ -21,7 +21,8 @@ LAYOUTS = (
     "<td>{Title}</table>{menu}<form><p>{text}</p></form></main><div><h3>{title}</h3>{menu}</div><div>{text}</div>",
     "<div>{title}</div><div>{menu}</div><div><h1>{Title}</h1><p>{Long}</p>{Body}</div><div><h3>{title}</h3>{menu}</div>"
     "<div><div><p>{note}</p></div><div><p>{note}</p></div></div><div>{note} {links}</div>",
-    "<table><tr><td>{links}<tr><td>{menu}<td><h2>{Title}</h2>{Long}<br>{Text}<br>{Title}<td>{note}</table><p>{note}</p>",
+    "<table><tr><td>{links}<tr><td>{menu}<td><h2>{Title}</h2>{Long}<br>{Text}<br>{Title}<td>{note}</table>"
+    "<p>{note}</p>",
     "<header>{text}</header><nav>{links}</nav><h1>{Title}</h1>{Body}<p>{links}</p><footer>{texts}</footer>",
     "<div>{links}</div><div><div>{Long}</div><div>{Long}</div></div><div>{note}</div><div class='footer'>{text}</div>",
     "<div>{links}</div><div>{texts}</div><article><h1>{Title}</h1>{Body}</article>",

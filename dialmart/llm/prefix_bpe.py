@@ -46,9 +46,9 @@ _EMPTY = _Prefix(None, 0, 0, [("", None, 0)])
 
 
 class _Reading(NamedTuple):
-    """A normalised text so far: the tokens of its `settled` pieces, and the last `piece`, which a `kind` of character extends.
+    """A normalised text so far: the tokens of its `settled` pieces, the last `piece`, and the `kind` that extends it.
 
-    While a contraction may be under way, `apostrophe` holds the reading just after its apostrophe, and the letters since.
+    While a contraction may be under way, `apostrophe` holds the reading just after its start, and the letters since.
     """
 
     settled: int

@@ -40,7 +40,7 @@ class MatchRule:
     q: int = 7
 
     def __post_init__(self):
-        if not (1 <= self.q <= min(8, self.min_chars) and self.min_chars <= self.passage_chars and self.error_rate >= 0):
+        if not (1 <= self.q <= 8 and self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
             raise ValueError("need 1 <= q <= 8, q <= min_chars <= passage_chars and error_rate >= 0")
 
     def budget(self, length):

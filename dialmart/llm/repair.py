@@ -76,7 +76,7 @@ class Decoder:
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers at the least fixed width from 16 bits: their count, their low halves, then a bitmap per higher bit."""
+    """Unsigned numbers at a fixed width: their count, their low 16 bits, then a bitmap for each higher bit in use."""
     width = int(numbers.max(initial=0)).bit_length()
     planes = [np.packbits((numbers >> bit).astype(np.uint8) & 1).tobytes() for bit in range(16, width)]
     return b"".join([len(numbers).to_bytes(4, "little"), numbers.astype("<u2").tobytes(), *planes])

@@ -29,11 +29,11 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str | None = None) -> Da
     A null or empty text gets `[0]`, and a long one is counted to its end. Rows are independent, so
     repeats and nulls elsewhere do not matter. Other columns pass through, except a `prefix_tokens`.
     """
-    definition = read_tokenizer(tokenizer_file)
+    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
     if not is_word_level(json.loads(definition)):
         raise ValueError("prefix counts need a lower-casing BPE tokenizer with word ends")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    count = per_batch(docs.sparkSession, lambda texts: count_prefixes(prefix_counter(shared.value), texts), "array<int>")
+    shared = spark.sparkContext.broadcast(definition)
+    count = per_batch(spark, lambda texts: count_prefixes(prefix_counter(shared.value), texts), "array<int>")
     return docs.withColumn("prefix_tokens", count(whole_text()))
 
 

@@ -82,7 +82,7 @@ class _Windows(NamedTuple):
 
 
 class ToxicityModel:
-    """A network trained on `texts` and their `labels`. Unless both labels occur, it gives all texts the one that does, or 0."""
+    """A network trained on `texts` and their `labels`. If only one label occurs, that is every score; if none, 0."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, training: Training = Training()):
         self._training, random = training, np.random.default_rng(training.seed)
@@ -148,7 +148,9 @@ class ToxicityModel:
                 places = np.arange(self._training.window)[:, None] + chosen * self._training.window
                 self._learn(words.take(places.ravel()), targets[chosen], left_out, optimiser)
 
-    def _worst_windows(self, block: _Windows, labels: np.ndarray, left_out: list[np.ndarray], by_network: bool) -> _Words:
+    def _worst_windows(
+        self, block: _Windows, labels: np.ndarray, left_out: list[np.ndarray], by_network: bool
+    ) -> _Words:
         """The words of each text's most suspect window, one window after the other."""
         inputs = np.concatenate([self._embed(block.vocabulary, evidence) for evidence in left_out])
         owners = np.repeat(np.arange(len(labels)), np.diff(block.bounds))
@@ -200,7 +202,7 @@ def _spell(words: pa.Array) -> _Words:
 
 
 def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """Which texts share no band of a short signature with an earlier one of their label. Copies would vouch for each other."""
+    """Which texts share no signature band with an earlier one of their label. Copies would vouch for each other."""
     signed = np.concatenate([signatures(weighted_shingles(block, 3, 0), 24) for block in text_blocks(texts)])
     bands = signed.reshape(len(texts), -1, 3).sum(axis=2).T + labels.astype(np.uint64)
     firsts = np.concatenate([np.unique(band, return_index=True)[1] for band in bands])

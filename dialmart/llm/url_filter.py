@@ -67,7 +67,7 @@ def canonical_url(url: Column) -> Column:
 
 
 def build_bloom_filter(hashes: DataFrame, blocks: int) -> np.ndarray:
-    """A filter of `blocks` blocks that holds column `hash`. Spark merges the bits; only finished blocks are collected."""
+    """A filter of `blocks` blocks that holds column `hash`. Spark merges the bits; finished blocks are collected."""
     key = F.col("hash")
     block = (F.shiftrightunsigned(key, 32) * _BLOCK_MULTIPLIER + key.bitwiseAND(0xFFFFFFFF)) % blocks
     words = [F.expr(f"bit_or(shiftleft(1L, int(shiftright(hash, {6 * n}) & 63))) AS word_{n}") for n in range(_WORDS)]
@@ -93,7 +93,7 @@ def judge_urls(
     bits_per_url: int = 16,
     max_filter_bytes: int = 64 << 20,
 ) -> DataFrame:
-    """Add to each row of `pages` the `host` and `path` of its `url`, its `rule`, whether it is `listed`, and a `verdict`.
+    """Add to each page the `host` and `path` of its `url`, its `rule`, whether it is `listed`, and a `verdict`.
 
     The longest rule that fits decides; of equally long ones, the longer host and then a block.
     Without a rule, a page is blocked if its canonical URL is that of a `url` in `block_list`.

@@ -15,7 +15,8 @@ from tests.support import rows_of
 def plain_targets(sizes: dict, weights: dict, mixture: Mixture) -> dict:
     full = {}
     while True:
-        level = (mixture.scale * sum(sizes.values()) - sum(full.values())) / sum(weights[s] for s in sizes.keys() - full)
+        to_share = mixture.scale * sum(sizes.values()) - sum(full.values())
+        level = to_share / sum(weights[s] for s in sizes.keys() - full)
         over = {s: mixture.max_copies * n for s, n in sizes.items() if level * weights[s] > mixture.max_copies * n}
         if over == full:
             return {source: full.get(source, level * weights[source]) for source in sizes}
@@ -55,7 +56,8 @@ def test_odd_rows_are_repeated_whole(spark):
     rows = [(None, "a b", None, None), (1, "a", "en", "x"), (1, "a", "en", "x"), (2, "w " * 500_000, "en", "x")]
     unwanted = [(3, None, "en", "x"), (4, "", "en", "empty"), (5, "a", "en", "unweighted")]
     docs = with_clashing_columns(documents(spark, rows + unwanted))
-    weights = spark.createDataFrame([("x", 1), ("x", 1), (None, 1), ("empty", 1), ("gone", 9)], "source string, weight int")
+    entries = [("x", 1), ("x", 1), (None, 1), ("empty", 1), ("gone", 9)]
+    weights = spark.createDataFrame(entries, "source string, weight int")
     mixed = mix_sources(docs, weights, Mixture(scale=5))
     assert mixed.columns == docs.columns
     assert Counter(rows_of(mixed, "doc_id", "text", "lang", "source")) == Counter(rows * 2)

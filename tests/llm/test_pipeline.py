@@ -12,7 +12,8 @@ QUESTION = prose("question", 40)
 
 def write_corpus(spark, folder, docs) -> str:
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, QUESTION)], "item_id bigint, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -62,7 +62,8 @@ def test_a_text_is_judged_by_its_own_source_without_any_python(spark):
     rows = [(n, *row) for n, row in enumerate([*sound, *((text, "en", "web") for text in junk)])]
     with written_plans() as plans:
         verdicts = rows_of(judge_quality(documents(spark, rows)), "doc_id", "base_failed", "kept")
-    assert [verdict[1:] for verdict in verdicts] == [(False, True)] * len(sound) + [(False, False)] * 3 + [(True, False)] * 4
+    expected = [(False, True)] * len(sound) + [(False, False)] * 3 + [(True, False)] * 4
+    assert [verdict[1:] for verdict in verdicts] == expected
     assert plans and not re.search("EvalPython|InArrow|InPandas", "".join(plans))
 
 

@@ -38,7 +38,8 @@ def test_gradients_equal_finite_differences():
         for place in np.ndindex(array.shape):
             before = Pass(weights, windows).logits @ by_logit
             array[place] += 1e-7
-            assert (Pass(weights, windows).logits @ by_logit - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
+            slope = (Pass(weights, windows).logits @ by_logit - before) / 1e-7
+            assert slope == pytest.approx(gradient[place], abs=1e-4)
 
 
 def test_unseen_texts_and_spellings_are_told_apart(model):
@@ -55,7 +56,7 @@ def test_an_insult_is_found_wherever_it_stands(model):
 
 def test_odd_rows_all_get_a_score(spark, model):
     long = " ".join([prose(3000, 500)] * 400)
-    rows = [(None, "?"), (1, None), (2, ""), (3, insulting(7)), (3, insulting(7)), (4, long), (5, long + " snarkle blorx")]
+    rows = [(None, "?"), (1, None), (2, ""), *[(3, insulting(7))] * 2, (4, long), (5, long + " snarkle blorx")]
     scored = score_toxicity(with_clashing_columns(documents(spark, [*rows, (6, "x" * 100_000)])), model)
     assert [round(score) for _, score in rows_of(scored, "doc_id", "score")] == [0, 0, 0, 1, 1, 0, 1, 0]
 
