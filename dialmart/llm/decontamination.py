@@ -1,9 +1,7 @@
 """Benchmark decontamination: finding documents that hold a passage of a benchmark item, even with small edits."""
 
-from collections.abc import Iterator
 from functools import lru_cache, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -13,7 +11,8 @@ from dialmart.llm.corpus import packed, total_before, whole_text
 from dialmart.llm.qgram_filter import MatchRule, PassageIndex
 from dialmart.llm.workers import ROW_BYTES, per_batch, text_blocks
 
-_LEAKS = "array<struct<item_id: bigint, start: bigint, stop: bigint, edits: bigint>>"
+_LEAK = ("item_id", "start", "stop", "edits")
+_LEAKS = "array<struct<" + ", ".join(f"{name}: bigint" for name in _LEAK) + ">>"
 
 # The index of one block of items takes up to some 300 bytes for each of its characters.
 BLOCK_CHARS = 1 << 18
@@ -34,7 +33,7 @@ def find_leaks(
     independent, so repeats stay. Other columns pass through, except a `leaks`. An empty benchmark
     gives no leaks, and no documents give no rows.
     """
-    return docs.withColumn("leaks", _leaks(benchmark, rule, block_chars))
+    return docs.withColumn("leaks", F.sort_array(_leaks(benchmark, rule, block_chars)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -52,20 +51,22 @@ def _leaks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Column:
         spark.sparkContext.broadcast(tuple(map(tuple, items.where(block == n).select("item_id", "text").collect())))
         for (n,) in sorted(items.select(block).distinct().collect())
     ]
-    found = [per_batch(spark, partial(_search, items=shared, rule=rule), _LEAKS)(whole_text()) for shared in blocks]
-    return F.concat(F.array().cast(_LEAKS), *found)
+    return per_batch(spark, partial(_search, blocks=blocks, rule=rule), _LEAKS)(whole_text())
 
 
 @lru_cache(maxsize=1)
-def _index(items: tuple[tuple[int | None, str], ...], rule: MatchRule) -> tuple[pa.Array, PassageIndex]:
+def _index(items: tuple[str, ...], rule: MatchRule) -> PassageIndex:
     """Items travel as text, and a process holds the index of only one block at a time."""
-    item_ids, texts = zip(*items)
-    return pa.array(item_ids, pa.int64()), PassageIndex(texts, rule)
-
-
-def _search(batch: pa.Array, items: Broadcast, rule: MatchRule) -> Iterator[pa.Array]:
-    item_ids, index = _index(items.value, rule)
-    for texts in text_blocks(batch, _TEXT_BYTES):
-        text, item, *place = index.search(texts.to_pylist()).T
-        leaks = pa.StructArray.from_arrays([item_ids.take(item), *place], ["item_id", "start", "stop", "edits"])
-        yield pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), leaks)
+    return PassageIndex(items, rule)
+
+
+def _search(batch: pa.Array, blocks: list[Broadcast], rule: MatchRule) -> list[pa.Array]:
+    leaks = [[] for _ in range(len(batch))]
+    for block in blocks:
+        item_ids, items = zip(*block.value)
+        index, done = _index(items, rule), 0
+        for texts in text_blocks(batch, _TEXT_BYTES):
+            for text, item, *place in index.search(texts.to_pylist()).tolist():
+                leaks[done + text].append((item_ids[item], *place))
+            done += len(texts)
+    return [pa.array(leaks, pa.list_(pa.struct(dict.fromkeys(_LEAK, pa.int64()))))]
