@@ -20,7 +20,8 @@ PROSE = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 
 # The elements, and the words in a class, id or role, by which pages mark their content and what surrounds it.
-CONTENT_MARKS = frozenset("article content entry main post story".split())
+ARTICLE_MARKS = frozenset("article entry post story".split())
+CONTENT_MARKS = ARTICLE_MARKS | {"content", "main"}
 FURNITURE_MARKS = frozenset(
     "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog discussion foot footer form header masthead menu modal nav navbar "
@@ -72,7 +73,8 @@ class _Element:
         self.is_link = (name == "a" and "href" in values) or bool(parent and parent.is_link)
         self.block_name = parent.block_name if name in INLINE else name
         self.container = parent.container if name in INLINE or name in PROSE else self
-        self.article = self if name in ("article", "main") else parent and parent.article
+        is_article = name in ("article", "main") or bool(marks & ARTICLE_MARKS and not self.is_furniture)
+        self.article = self if is_article else parent and parent.article
 
 
 @dataclass(slots=True)

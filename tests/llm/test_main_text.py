@@ -28,6 +28,7 @@ PAGES = {
     "unmarked": f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>All rights reserved.</div>",
     "wrapped": f"<body class='sidebar'><form><div class='ads-on'><main>{STORY}</main></div>Sign in here</form>",
     "inserts": f"<article>{STORY}<div class=ad>{CHATTER}</div><p hidden>x<p style='display: none'>y</article>",
+    "post header": "<div class=post><div class=post-header>" + STORY.replace("</h1>", "</h1>By somebody</div>"),
     "cut off": f"<nav>{MENU}</nav><article>{STORY}<a href='/nex",
 }
 
