@@ -50,7 +50,7 @@ class IncrementalFact:
         # A day counts as touched even if the fact's filters keep none of the load's rows for it.
         days = load.select(leading_day("data_dt").alias("data_dt")).distinct()
         evidence = items.unionByName(days.where(F.col("data_dt") >= rules.fact_start), allowMissingColumns=True)
-        self._running.absorb(evidence, number, loads=[*applied, number], built_by=fact_recipe(self._warehouse))
+        self._running.absorb(evidence, number, loads=[*applied, number])
 
     def catch_up(self, first_loads: Sequence[Column]) -> None:
         """Take in the files of the current feed that no load has covered.
@@ -60,11 +60,12 @@ class IncrementalFact:
         changed or gone, or the rules are others, the fact is built anew.
         """
         listing, recipe = self._warehouse.checked_source("sales_current").listing(), fact_recipe(self._warehouse)
-        if self.table.notes().get("built_by", recipe) != recipe or not self._ledger.is_intact(listing):
+        recipe.append(len(first_loads))
+        if self._ledger.table.notes().get("recipe") != recipe or not self._ledger.is_intact(listing):
             self._running.start_over(loads=[])
             self._ledger.clear()
         if not (unseen := self._ledger.unseen(listing)).isEmpty():
-            self._ledger.record(unseen)
+            self._ledger.record(unseen, recipe=recipe)
         reader = self._warehouse.spark.read.schema(SCHEMAS["sales_current"])
         loads = [(1, condition) for condition in first_loads]
         loads += [(delivery, F.lit(True)) for delivery in range(2, self._ledger.last() + 1)]
@@ -91,8 +92,8 @@ def fact_sales_incremental(
     """Catch the incremental fact up with the files of the current feed.
 
     On the first run, load 1 is the backlog, with the rows whose export date is unreadable, and
-    each of `load_starts` opens the next load; keep them the same from run to run. The files that
-    have arrived by a later run are one further load, whatever their export dates.
+    each of `load_starts` opens the next load. The files that have arrived by a later run are one
+    further load, whatever their export dates. A sale's call must be there by the time of its load.
     """
     fact = IncrementalFact(Warehouse(spark, source_dir, **options))
     starts = sorted(load_starts)

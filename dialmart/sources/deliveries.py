@@ -29,10 +29,10 @@ class DeliveryLedger:
         """Whether every file on record is still listed just as it was."""
         return not self.last() or self.table.read().join(listing, listing.columns, "anti").isEmpty()
 
-    def record(self, listing: DataFrame) -> None:
+    def record(self, listing: DataFrame, **notes) -> None:
         """Make the listed files the next delivery."""
         number = self.last() + 1
-        self.table.append(listing.withColumn("delivery", F.lit(number)).hint("rebalance"), delivery=number)
+        self.table.append(listing.withColumn("delivery", F.lit(number)).hint("rebalance"), delivery=number, **notes)
 
     def files(self, delivery: int) -> list[Location]:
         """The files of one delivery."""
@@ -41,4 +41,5 @@ class DeliveryLedger:
 
     def clear(self) -> None:
         """Forget all deliveries."""
-        self.table.replace(self.table.read().limit(0), delivery=0)
+        if self.last():
+            self.table.replace(self.table.read().limit(0), delivery=0)
