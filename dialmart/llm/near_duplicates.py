@@ -6,9 +6,10 @@ and are candidates. No step lists the pairs of a bucket. Instead:
 1. Each candidate follows the most central node of its buckets, its anchor. An anchor's followers
    are dealt into blocks of bounded size, and each block is compared exactly, with the anchor added.
    That settles a family of copies, however large, in work proportional to its size.
-2. In a bucket that is left with unconnected nodes of different blocks, tiles of signatures are
-   compared, but never two tiles of its largest connected part. Where that finds a likely link, the
-   nodes of those two blocks meet for an exact comparison.
+2. A bucket may be left with unconnected nodes of different blocks. Two of them can be linked only
+   if they share one of their rarest shingles (prefix filtering; Xiao and others, 2008), which
+   splits such a bucket into small groups and loses no link. Within a group, tiles of signatures
+   are compared, and where that finds a likely link, the nodes meet for an exact comparison.
 
 Each comparison emits a spanning forest, and the classes are the connected components of all of them.
 """
@@ -28,7 +29,6 @@ from dialmart.llm.dart_minhash import signatures, similarities, weighted_shingle
 from dialmart.llm.workers import per_block
 from dialmart.operators.graphs import connected_components
 from dialmart.operators.joins import lookup
-from dialmart.operators.rows import first_per_key
 from dialmart.session import materialize
 
 # Each coordinate is stored in two bytes. Chance agreement only adds candidates.
@@ -40,6 +40,8 @@ _DOUBT = 5
 # The text that fills one place in a block; a longer text takes several.
 _PLACE_BYTES = 4096
 
+_ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -84,21 +86,25 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `duplicate_classes`, with all its columns: that with the least `doc_id`, nulls last."""
     firsts = _classes_by_digest(docs, likeness).where(F.col("digest") == F.col("first_digest"))
-    # Each task sends on only its first copy of a text, and the join reuses that shuffle.
-    by_id = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")))
-    distinct = packed(docs, "doc_id", _digest()).withColumn("copy", F.row_number().over(by_id)).where("copy = 1")
-    return distinct.join(materialize(firsts.select("digest")), "digest", "semi").select("row.*")
+    return _first_copies(docs).join(materialize(firsts.select("digest")), "digest", "semi").select("row.*")
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text())).alias("digest")
 
 
+def _first_copies(docs: DataFrame) -> DataFrame:
+    """The first `row` of each `digest`. A task sends on only its own first copy, and a join can reuse that shuffle."""
+    by_id = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")))
+    copies = packed(docs, "doc_id", _digest()).withColumn("copy", F.row_number().over(by_id))
+    return copies.where(F.col("copy") == 1).select("digest", "row")
+
+
 def _classes_by_digest(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each distinct text's `digest`: `class_id`, `class_size`, and the `first_digest`, which that id has."""
     nodes = materialize(_sketch(docs, likeness))
     roots = connected_components(_links(docs, nodes, likeness))
-    rooted = lookup(nodes.select("node", "digest", "doc_id", "copies"), roots, "node")
+    rooted = nodes.select("node", "digest", "doc_id", "copies").join(roots, "node", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     classes = rooted.groupBy("root").agg(
@@ -121,74 +127,96 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs of `node` and `root` that connect just what the verified links connect."""
     members = materialize(_bucket_members(nodes, likeness))
-    placed = lookup(_blocks(members, likeness), nodes.select("node", "doc_id", "digest", "signature"), "node")
-    originals = docs.select("doc_id", _digest(), whole_text().alias("text"))
-    candidates = lookup(originals, placed, ["doc_id", "digest"], "inner", nulls_match=True)
-    candidates = materialize(first_per_key(candidates, ["node"], [F.col("doc_id")]))
-
-    followers = candidates.where(F.col("node") != F.col("anchor")).select("block", "node", "centrality", "text")
-    led_blocks = candidates.select(F.col("anchor").alias("node"), "block").distinct()
-    anchors = lookup(led_blocks, candidates.select("node", "centrality", "text"), "node")
-    near = materialize(_verify(followers.unionByName(anchors), "block", likeness))
-
-    parts = near.groupBy("node").agg(F.max(F.struct("root_centrality", "root")).root.alias("part"))
-    known = lookup(candidates.select("node", "block"), parts, "node").withColumn("part", F.coalesce("part", "node"))
-    tiles = _open_tiles(materialize(lookup(members.select("bucket", "node"), known, "node")), likeness)
-    tiles = lookup(tiles, candidates.select("node", "signature"), "node").groupBy("bucket", "tiles")
+    texts = _first_copies(docs.select("doc_id", whole_text().alias("text"))).select("digest", "row.text")
+    candidates = materialize(texts.join(_blocks(members, nodes, likeness), "digest"))
+    to_compare = candidates.select("node", "block", "centrality", "text")
+
+    led = candidates.groupBy(F.col("anchor").alias("node")).agg(F.collect_set("block").alias("meetings"))
+    anchors = to_compare.join(led, "node").select(*to_compare.columns, F.explode("meetings").alias("meeting"))
+    followers = candidates.where(F.col("node") != F.col("anchor")).select(*to_compare.columns, "block")
+    near = materialize(_verify(anchors.union(followers), likeness))
+
+    unsettled = _unsettled(candidates, members, near)
+    tiles = _tiles(materialize(_rare_shingles(unsettled, likeness)), likeness)
+    tiles = tiles.join(candidates.select("node", "signature"), "node").groupBy("shingle", "tiles")
     meetings = tiles.applyInArrow(lambda tile: _likely_meetings(tile, likeness), "meeting bigint, node bigint")
-    met = lookup(meetings.distinct(), candidates.select("node", "centrality", "text"), "node")
-    return near.unionByName(_verify(met, "meeting", likeness)).select("node", "root")
+    invited = to_compare.join(meetings.groupBy("node").agg(F.collect_set("meeting").alias("meetings")), "node")
+    met = invited.select(*to_compare.columns, F.explode("meetings").alias("meeting"))
+    return near.union(_verify(met, likeness)).select("node", "root")
 
 
 def _bucket_members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """`bucket`, `node` and its `bytes`, and the `count` of nodes in the bucket, where that is more than one."""
+    """Each `node` in each `bucket` that it shares with another, and its `centrality`: the summed sizes of those."""
     band_bytes = likeness.band_rows * _COORDINATE.itemsize
     bands = nodes.select("*", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))).alias("band"))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
-    members = bands.select(bucket.alias("bucket"), "node", "bytes")
+    members = bands.select(bucket.alias("bucket"), "node")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    return lookup(members, shared.hint("shuffle_hash"), "bucket", "inner")
+    centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
+    return lookup(members, shared.hint("shuffle_hash"), "bucket", "inner").select("bucket", "node", centrality)
 
 
-def _blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each candidate `node`, its `centrality` (the summed sizes of its buckets), its `anchor` and its `block`."""
-    centralities = members.groupBy("node").agg(F.sum("count").alias("centrality"))
-    ranked = materialize(lookup(members.drop("count"), centralities, "node"))
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
-    anchored = lookup(ranked, leaders, "bucket").groupBy("node", "centrality", "bytes")
-    anchored = materialize(anchored.agg(F.max("leader").node.alias("anchor")))
+def _blocks(members: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `nodes` that are candidates, each with its `centrality`, its `anchor` and its `block`."""
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("leader"))
+    anchored = lookup(members, leaders, "bucket").groupBy("node")
+    anchored = anchored.agg(F.max("centrality").alias("centrality"), F.max("leader").node.alias("anchor"))
+    anchored = materialize(anchored.join(nodes, "node"))
     places = F.sum(F.greatest(F.col("bytes") / _PLACE_BYTES, F.lit(1.0)))
     counts = anchored.groupBy("anchor").agg(F.ceil(places / likeness.block_texts).alias("blocks"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return lookup(anchored, counts, "anchor").select("node", "centrality", "anchor", block.alias("block"))
+    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block")
+    return lookup(anchored, counts, "anchor").select("digest", "node", "signature", "centrality", "anchor", block)
+
+
+def _unsettled(candidates: DataFrame, members: DataFrame, forests: DataFrame) -> DataFrame:
+    """The candidates in a bucket that is neither one block nor one `part`, a set of nodes known to be connected."""
+    part = F.max(F.struct("root_centrality", "root")).root.alias("part")
+    known = forests.groupBy("node").agg(F.max("block").alias("block"), part)
+    buckets = members.join(known, "node").groupBy("bucket")
+    is_open = (F.min("block") != F.max("block")) & (F.min("part") != F.max("part"))
+    in_open = lookup(members, buckets.agg(is_open.alias("is_open")).where("is_open"), "bucket", "semi")
+    return candidates.select("node", "text").join(known, "node").join(in_open, "node", "semi")
 
 
-def _open_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of buckets that may hide a link, each once for every pair of `tiles` that it takes part in.
+def _rare_shingles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node under every `shingle` that could be the rarest one that it shares with a linked node.
 
-    The largest part of a bucket fills the tiles below 0, which need not meet each other.
+    Their overlap is then at most the weight of that shingle and all commoner ones. That bounds
+    the other node's total weight, its `size`, by this one's `reach`.
     """
-    parts = members.groupBy("bucket", "part").agg(
-        F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
-    )
-    largest = F.max(F.struct("size", "part"))
-    buckets = parts.groupBy("bucket").agg(
-        largest.part.alias("largest"),
-        F.ceil(F.max("size") / likeness.block_texts).alias("inner"),
-        F.ceil((F.sum("size") - F.max("size")) / likeness.block_texts).alias("outer"),
-        (F.min("low") != F.max("high")).alias("is_split"),
+    listed = "array<struct<shingle: bigint, weight: double, size: double>>"
+    shingles = per_block(nodes.sparkSession, partial(_list_shingles, likeness=likeness), listed)("text")
+    held = materialize(nodes.withColumn("held", shingles).select("node", "block", "part", F.inline("held")))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
+    overlap = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    reach = (overlap / likeness.threshold + overlap - F.col("size")) * (1 + _ROUNDING)
+    shared = lookup(held, holders.where(F.col("holders") > 1), "shingle", "inner").withColumn("reach", reach)
+    return shared.where(F.col("reach") >= F.greatest("smallest", F.col("size") * likeness.threshold))
+
+
+def _tiles(holders: DataFrame, likeness: Likeness) -> DataFrame:
+    """The holders of each shingle that may hide a link, once for every pair of `tiles` that they take part in.
+
+    The largest part among a shingle's holders fills the tiles below 0, which need not meet each other.
+    """
+    parts = holders.groupBy("shingle", "part").count()
+    groups = parts.groupBy("shingle").agg(
+        F.max(F.struct("count", "part")).part.alias("largest"),
+        F.ceil(F.max("count") / likeness.block_texts).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / likeness.block_texts).alias("outer"),
     )
     is_inner, scatter = F.col("part") == F.col("largest"), F.xxhash64("node")
     own = F.when(is_inner, -1 - F.pmod(scatter, F.col("inner"))).otherwise(F.pmod(scatter, F.col("outer")))
     others = F.sequence(F.when(is_inner, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
-    opened = lookup(members, buckets.where(F.col("is_split") & (F.col("outer") > 0)), "bucket", "inner")
+    opened = lookup(holders, groups.where(F.col("outer") > 0), "shingle", "inner")
     paired = opened.withColumn("other", F.explode(others)).where(F.col("other") != own)
-    return paired.select("bucket", F.sort_array(F.array(own, "other")).alias("tiles"), "node", "block", "part")
+    tiles = F.sort_array(F.array(own, "other")).alias("tiles")
+    return paired.select("shingle", tiles, "node", "block", "part", "size", "reach")
 
 
-def _verify(texts: DataFrame, group: str, likeness: Likeness) -> DataFrame:
-    columns = "node bigint, root bigint, root_centrality bigint"
-    return texts.groupBy(group).applyInArrow(lambda block: _spanning_forest(block, likeness), columns)
+def _verify(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    columns = "node bigint, block bigint, root bigint, root_centrality bigint"
+    return texts.groupBy("meeting").applyInArrow(lambda meeting: _spanning_forest(meeting, likeness), columns)
 
 
 def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
@@ -196,25 +224,33 @@ def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
     return binary_rows(signatures(sets, likeness.coordinates).astype(_COORDINATE))
 
 
-def _spanning_forest(block: pa.Table, likeness: Likeness) -> pa.Table:
-    """Compare a block's texts exactly, and give each linked node the most central node that it is connected to."""
-    block = block.sort_by([("centrality", "descending"), ("node", "descending")])
-    sets = weighted_shingles(block["text"].combine_chunks(), likeness.shingle_words, likeness.count_power)
-    linked = (similarities(sets) >= likeness.threshold - 1e-12) | np.eye(len(block), dtype=bool)
-    roots = own = np.arange(len(block))
-    while not np.array_equal(roots, lower := np.where(linked, roots, len(block)).min(axis=1)):
+def _list_shingles(texts: pa.Array, likeness: Likeness) -> pa.Array:
+    shingles, weights = weighted_shingles(texts, likeness.shingle_words, likeness.count_power)
+    sizes = np.repeat(np.add.reduceat(weights, shingles.bounds[:-1]), shingles.lengths)
+    held = pa.StructArray.from_arrays([shingles.values.view(np.int64), weights, sizes], ["shingle", "weight", "size"])
+    return pa.ListArray.from_arrays(shingles.bounds, held)
+
+
+def _spanning_forest(meeting: pa.Table, likeness: Likeness) -> pa.Table:
+    """Compare the texts of a meeting exactly, and give each node the most central one that it is connected to."""
+    nodes = meeting.sort_by([("centrality", "descending"), ("node", "descending")])
+    sets = weighted_shingles(nodes["text"].combine_chunks(), likeness.shingle_words, likeness.count_power)
+    linked = (similarities(sets) >= likeness.threshold - _ROUNDING) | np.eye(len(nodes), dtype=bool)
+    roots = np.arange(len(nodes))
+    while not np.array_equal(roots, lower := np.where(linked, roots, len(nodes)).min(axis=1)):
         roots = lower[lower]
-    found = block.select(["node", "centrality"]).take(roots).rename_columns(["root", "root_centrality"])
-    return found.add_column(0, "node", block["node"]).filter(roots != own)
+    found = [*nodes.select(["node", "block"]), *nodes.select(["node", "centrality"]).take(roots)]
+    return pa.table(found, ["node", "block", "root", "root_centrality"])
 
 
 def _likely_meetings(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Send each node to one `meeting` for every other block that holds a node that it may be linked to."""
-    nodes, blocks, parts = (tile[name].to_numpy() for name in ("node", "block", "part"))
+    nodes, blocks, parts, sizes, reaches = map(np.asarray, tile.select(["node", "block", "part", "size", "reach"]))
     signed = matrix_of(tile["signature"].combine_chunks(), _COORDINATE, likeness.coordinates)
     expected = likeness.threshold * likeness.coordinates
     least = expected - _DOUBT * math.sqrt(expected * (1 - likeness.threshold))
-    likely = np.triu((blocks[:, None] != blocks) & (parts[:, None] != parts))
+    in_reach = sizes[:, None] <= reaches
+    likely = np.triu((blocks[:, None] != blocks) & (parts[:, None] != parts) & in_reach & in_reach.T)
     for signature, partners in zip(signed, likely):
         partners[partners] = np.count_nonzero(signed[partners] == signature, axis=1) >= least
     own, other = np.nonzero(likely | likely.T)

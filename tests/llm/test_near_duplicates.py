@@ -14,7 +14,7 @@ from tests.llm.texts import documents, no_documents, prose, reworded, with_clash
 from tests.support import rows_of
 
 BASE = prose("base", 200)
-VARIED = [BASE, reworded(BASE, 3, 1), reworded(BASE, 20, 2), f"{BASE} {BASE} {BASE}", "ba " * 9, "ba " * 30, "ba de", ""]
+VARIED = [BASE, reworded(BASE, 3, 1), reworded(BASE, 20, 2), f"{BASE} " * 3, "ba " * 9, "ba " * 30, "ba de", ""]
 
 
 def shingles(text: str | None, power: float = 1.0) -> Counter:
@@ -69,9 +69,9 @@ def test_classes_equal_those_of_all_pairs_however_small_the_blocks(spark, block_
 def test_a_large_family_is_verified_in_linear_work(spark, monkeypatch):
     compared, verify = [], near_duplicates._verify
 
-    def counting(texts, group, likeness):
-        compared.extend(count for _, count in texts.groupBy(group).count().collect())
-        return verify(texts, group, likeness)
+    def counting(texts, likeness):
+        compared.extend(count for _, count in texts.groupBy("meeting").count().collect())
+        return verify(texts, likeness)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
     texts = [*(reworded(BASE, 4, n) for n in range(1500)), BASE]
