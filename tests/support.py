@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import numpy as np
@@ -23,6 +22,7 @@ from dialmart.sources.schemas import SCHEMAS
 
 EXPORT_HEADER = ",".join(SCHEMAS["sales_current"].names)
 
+_STOPPED_TABLES: set[str] = set()
 _WRITTEN_PLANS: ContextVar[list[str] | None] = ContextVar("written_plans", default=None)
 
 
@@ -163,13 +163,23 @@ def _watch_writes() -> None:
 
 @contextmanager
 def stopped_before_commit(table: str) -> Iterator[None]:
-    """Expect the block to be stopped after it has written files for `table` but before it commits them."""
+    """Expect the block to be stopped after it has written files for `table`, a name or a path, but not committed."""
+    _watch_commits()
+    _STOPPED_TABLES.add(table)
+    try:
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+    finally:
+        _STOPPED_TABLES.remove(table)
+
+
+@cache
+def _watch_commits() -> None:
     write_once = Location.write_once
 
-    def fail(file: Location, content: bytes) -> None:
-        if f"/{table}/commits/" in file.uri:
+    def watched(file: Location, content: bytes) -> None:
+        if any(f"/{table.lstrip('/')}/commits/" in file.uri for table in set(_STOPPED_TABLES)):
             raise OSError("stopped by the test")
         write_once(file, content)
 
-    with mock.patch.object(Location, "write_once", fail), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    Location.write_once = watched

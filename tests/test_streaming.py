@@ -16,7 +16,7 @@ from dialmart.streaming.queues import stream_queue_efficiency
 from dialmart.streaming.runner import LiveWarehouse
 from dialmart.streaming.sales import stream_fact_sales_daily, stream_sale_call_match
 from tests.records import leg, mapping, message, mobility_form, product, sale, target
-from tests.support import assert_same, defined, plan_of, rows_of, stopped_before_commit
+from tests.support import Sandbox, assert_same, defined, plan_of, rows_of, stopped_before_commit
 
 # Each job with the table that it commits last and the raw tables that it reads as streams.
 STREAMS = {
@@ -30,15 +30,17 @@ STREAMS = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", STREAMS)
-def test_a_stream_is_exact_after_each_run_and_resumes_after_a_stop(sandbox, messy_rows, job):
+def test_a_stream_is_exact_after_each_run_and_resumes_after_a_stop(spark, tmp_path_factory, messy_rows, job):
+    sandbox = Sandbox(spark, tmp_path_factory.mktemp(job.__name__))
     table, streamed = STREAMS[job]
     sandbox.deliver(**{name: rows[::3] if name in streamed else rows for name, rows in messy_rows.items()})
     assert_same(sandbox.run(job), defined(sandbox.source_dir, job.__name__))
 
     for part in (1, 2):
         sandbox.deliver(**{name: messy_rows[name][part::3] for name in streamed})
-    with stopped_before_commit(table):
+    with stopped_before_commit(f"{sandbox.warehouse_dir}/{table}"):
         sandbox.run(job, files_per_batch=1)
     assert_same(sandbox.run(job, files_per_batch=1), defined(sandbox.source_dir, job.__name__))
     if job is stream_intake_ingest:
@@ -46,6 +48,7 @@ def test_a_stream_is_exact_after_each_run_and_resumes_after_a_stop(sandbox, mess
         assert_same(lines, defined(sandbox.source_dir, "intake_conformed"))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_matches_its_sql_on_the_sample(spark, sample, job):
     expected = defined(sample, job.__name__)
@@ -64,6 +67,15 @@ def test_a_sale_is_unmatched_only_until_its_call_arrives(sandbox):
     assert rows_of(sandbox.run(stream_sale_call_match), "queue", "seconds_to_sale") == [("HOME", 7200)]
 
 
+def test_a_crowded_call_id_is_matched_hour_by_hour(sandbox):
+    times = [datetime(2025, 6, 10, hour, 30) for hour in range(24)]
+    sales = [sale(record, data_dt=str(time)) for record, time in enumerate(times)]
+    sandbox.deliver(sales_current=sales, calls_current=[leg(call_start=time) for time in times])
+    assert sandbox.run(stream_sale_call_match).count() == 24 + 23 + 22
+    legs_met = sandbox.stored("live_sale_calls_evidence").dropna(subset="call_start").groupBy("hour").count()
+    assert max(rows_of(legs_met, "count")) == (3,)
+
+
 def test_a_later_batch_reads_only_its_own_calls_until_those_change(sandbox):
     sandbox.deliver(sales_current=[sale(1)], calls_current=[leg()], product_map=[mapping()])
     sandbox.run(stream_fact_sales_daily)
@@ -80,8 +92,10 @@ def test_a_later_batch_reads_only_its_own_calls_until_those_change(sandbox):
         assert re.search(r"PushedFilters: \[[^]]*EqualTo\(shelf,", plan_of(items))
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("job", [stream_sale_call_match, stream_queue_efficiency, stream_target_reached])
-def test_a_later_batch_leaves_the_rest_of_its_day_untouched(sandbox, job):
+def test_a_later_batch_leaves_the_rest_of_its_day_untouched(spark, tmp_path_factory, job):
+    sandbox = Sandbox(spark, tmp_path_factory.mktemp(job.__name__))
     sandbox.deliver(product_file=[product()], agent_targets=[target(n, agent_id=f"X0000{n}") for n in (10, 15, 20)])
     files = []
     for hour in (10, 15, 20):
