@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import readable_date
@@ -46,12 +46,12 @@ def sales_safe_cast(spark: SparkSession, source_dir: str, **options) -> DataFram
     """
     warehouse = Warehouse(spark, source_dir, **options)
     feeds = {feed: warehouse.source(feed.sales) for feed in FEEDS}
-    read, typed = {feed: Observation() for feed in FEEDS}, Observation()
-    counted = [cast_feed(raw.observe(read[feed], F.count("*").alias("rows")), feed) for feed, raw in feeds.items()]
-    rows = reduce(DataFrame.unionByName, counted).withColumn("raw", F.when(~F.col("accepted"), F.col("raw")))
-    with materialized(rows.observe(typed, F.count("accepted").alias("rows"))) as rows:
-        if (judged := typed.get["rows"]) != (total := sum(seen.get["rows"] for seen in read.values())):
-            raise RowsLost(f"{total} rows were read but {judged} accepted or quarantined")
+    typed = reduce(DataFrame.unionByName, [cast_feed(raw, feed) for feed, raw in feeds.items()])
+    # This count reads only Parquet footers. An `Observation` would leave the session unfit for Spark ML's models.
+    read = reduce(DataFrame.union, [raw.select() for raw in feeds.values()]).count()
+    with materialized(typed.withColumn("raw", F.when(~F.col("accepted"), F.col("raw")))) as rows:
+        if (judged := rows.dropna(subset="accepted").count()) != read:
+            raise RowsLost(f"{read} rows were read but {judged} accepted or quarantined")
         quarantined = warehouse.table("sales_quarantine").replace(rows.where(~F.col("accepted")))
         accepted = warehouse.table("sales_typed").replace(rows.where("accepted").drop("raw"))
     return accepted.read().unionByName(quarantined.read().drop("raw"))

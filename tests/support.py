@@ -80,9 +80,8 @@ def export_file(path: Path, *lines: str) -> None:
 def run_sql(source_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the raw tables in `source_dir`."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(source_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(source_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
