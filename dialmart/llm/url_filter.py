@@ -60,7 +60,7 @@ def canonical_url(url: Column) -> Column:
     tracking parameters, and sorts the other parameters.
     """
     host = F.regexp_replace(url_host(url), r"(?s)^(.*@)?(www\.)?|(?<!\.)\.*+(:80|:443)?\z", "")
-    path = F.rtrim(url_path(url), F.lit("/"))
+    path = F.regexp_replace(url_path(url), r"(?<!/)/++\z", "")
     parameters = F.filter(F.split(_part(url, 3), "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
