@@ -7,7 +7,7 @@ and are candidates. No step lists the pairs of a bucket. Instead:
    are dealt into blocks of bounded size, and each block is compared exactly, with the anchor added.
    That settles a family of copies, however large, in work proportional to its size.
 2. A bucket may be left with unconnected nodes of different blocks. Two of them can be linked only
-   if they share one of their rarest shingles (prefix filtering; Xiao and others, 2008), which
+   if they share one of their rarest shingles (see `prefix_filter`), which
    splits such a bucket into small groups and loses no link. Within a group, tiles of signatures
    are compared, and where that finds a likely link, the nodes meet for an exact comparison.
 
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import binary_rows, matrix_of
 from dialmart.llm.corpus import packed, whole_text
-from dialmart.llm.dart_minhash import signatures, similarities, weighted_shingles
+from dialmart.llm.dart_minhash import WeightedSets, signatures, similarities, weighted_shingles
+from dialmart.llm.prefix_filter import rare_shingles
 from dialmart.llm.workers import per_block
 from dialmart.operators.graphs import connected_components
 from dialmart.operators.joins import lookup
@@ -68,6 +69,10 @@ class Likeness:
         """The length of a signature."""
         return self.bands * self.band_rows
 
+    def shingles(self, texts: pa.Array) -> WeightedSets:
+        """The weighted shingles of each text."""
+        return weighted_shingles(texts, self.shingle_words, self.count_power)
+
 
 def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each row of `docs`: its `doc_id`, its `class_id` and the rows of that class, `class_size`.
@@ -136,8 +141,8 @@ def _links(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     followers = candidates.where(F.col("node") != F.col("anchor")).select(*to_compare.columns, "block")
     near = materialize(_verify(anchors.union(followers), likeness))
 
-    unsettled = _unsettled(candidates, members, near)
-    tiles = _tiles(materialize(_rare_shingles(unsettled, likeness)), likeness)
+    unsettled = materialize(_unsettled(candidates, members, near))
+    tiles = _tiles(materialize(rare_shingles(unsettled, likeness.shingles, likeness.threshold)), likeness)
     tiles = tiles.join(candidates.select("node", "signature"), "node").groupBy("shingle", "tiles")
     meetings = tiles.applyInArrow(lambda tile: _likely_meetings(tile, likeness), "meeting bigint, node bigint")
     invited = to_compare.join(meetings.groupBy("node").agg(F.collect_set("meeting").alias("meetings")), "node")
@@ -178,22 +183,6 @@ def _unsettled(candidates: DataFrame, members: DataFrame, forests: DataFrame) ->
     return candidates.select("node", "text").join(known, "node").join(in_open, "node", "semi")
 
 
-def _rare_shingles(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node under every `shingle` that could be the rarest one that it shares with a linked node.
-
-    Their overlap is then at most the weight of that shingle and all commoner ones. That bounds
-    the other node's total weight, its `size`, by this one's `reach`.
-    """
-    listed = "array<struct<shingle: bigint, weight: double, size: double>>"
-    shingles = per_block(nodes.sparkSession, partial(_list_shingles, likeness=likeness), listed)("text")
-    held = materialize(nodes.withColumn("held", shingles).select("node", "block", "part", F.inline("held")))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("size").alias("smallest"))
-    overlap = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    reach = (overlap / likeness.threshold + overlap - F.col("size")) * (1 + _ROUNDING)
-    shared = lookup(held, holders.where(F.col("holders") > 1), "shingle", "inner").withColumn("reach", reach)
-    return shared.where(F.col("reach") >= F.greatest("smallest", F.col("size") * likeness.threshold))
-
-
 def _tiles(holders: DataFrame, likeness: Likeness) -> DataFrame:
     """The holders of each shingle that may hide a link, once for every pair of `tiles` that they take part in.
 
@@ -220,21 +209,13 @@ def _verify(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _sign(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    sets = weighted_shingles(texts, likeness.shingle_words, likeness.count_power)
-    return binary_rows(signatures(sets, likeness.coordinates).astype(_COORDINATE))
-
-
-def _list_shingles(texts: pa.Array, likeness: Likeness) -> pa.Array:
-    shingles, weights = weighted_shingles(texts, likeness.shingle_words, likeness.count_power)
-    sizes = np.repeat(np.add.reduceat(weights, shingles.bounds[:-1]), shingles.lengths)
-    held = pa.StructArray.from_arrays([shingles.values.view(np.int64), weights, sizes], ["shingle", "weight", "size"])
-    return pa.ListArray.from_arrays(shingles.bounds, held)
+    return binary_rows(signatures(likeness.shingles(texts), likeness.coordinates).astype(_COORDINATE))
 
 
 def _spanning_forest(meeting: pa.Table, likeness: Likeness) -> pa.Table:
     """Compare the texts of a meeting exactly, and give each node the most central one that it is connected to."""
     nodes = meeting.sort_by([("centrality", "descending"), ("node", "descending")])
-    sets = weighted_shingles(nodes["text"].combine_chunks(), likeness.shingle_words, likeness.count_power)
+    sets = likeness.shingles(nodes["text"].combine_chunks())
     linked = (similarities(sets) >= likeness.threshold - _ROUNDING) | np.eye(len(nodes), dtype=bool)
     roots = np.arange(len(nodes))
     while not np.array_equal(roots, lower := np.where(linked, roots, len(nodes)).min(axis=1)):
