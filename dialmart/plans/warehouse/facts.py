@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.parsing import leading_day, readable_integer
-from dialmart.functions.sales import UNKNOWN_TENURE, business_key, is_add_on, is_agent_id, is_core, is_successful
+from dialmart.functions.sales import UNKNOWN_TENURE, business_key, is_add_on, is_agent_id, is_core
 from dialmart.operators.calls import successful_calls
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import tenure_periods, valid_on

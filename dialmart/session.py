@@ -2,8 +2,9 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PASSING_STEPS: ContextVar[list[ScratchFolder]] = ContextVar("passing_steps")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session fit for the jobs; without `master`, spark-submit decides where it runs."""
@@ -81,9 +84,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, "step")
     copy = _copy(rows, folder)
     folder.remove_at_exit()
+    _PASSING_STEPS.get([]).append(folder)
     return copy
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(build())`, after which the copies that `build` made on its way are removed."""
+    outer = _PASSING_STEPS.set(steps := [])
+    try:
+        rows = build()
+    finally:
+        _PASSING_STEPS.reset(outer)
+    result = materialize(rows)
+    for folder in steps:
+        folder.remove()
+    return result
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As `materialize`, but the copy lasts only for the block, so that a stream leaves none behind."""

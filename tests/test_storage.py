@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dialmart import Warehouse
-from dialmart.session import CHECKPOINT_SETTING, fresh_folder, materialize, materialized
+from dialmart.session import CHECKPOINT_SETTING, fresh_folder, materialize, materialize_result, materialized
 from dialmart.sources import tables
+from dialmart.sources.files import Location
 from dialmart.sources.schemas import SchemaMismatch
 from tests.support import plan_of, rows_of, stopped_before_commit
 
@@ -115,3 +116,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         fresh_folder(cluster, "step")
+
+
+def test_only_the_result_of_a_chain_of_steps_stays_on_disk(spark):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def build():
+        steps.append(materialize(earlier.where("id > 0")))
+        return steps[0]
+
+    assert (materialize_result(build).count(), earlier.count()) == (2, 3)
+    assert not any(Location(spark, file).exists() for file in steps[0].inputFiles())
