@@ -30,7 +30,7 @@ from dialmart.llm.prefix_filter import rare_shingles
 from dialmart.llm.workers import per_block
 from dialmart.operators.graphs import connected_components
 from dialmart.operators.joins import lookup
-from dialmart.session import materialize
+from dialmart.session import materialize, materialize_result
 
 # Each coordinate is stored in two bytes. Chance agreement only adds candidates.
 _COORDINATE = np.dtype(np.uint16)
@@ -90,8 +90,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class of `duplicate_classes`, with all its columns: that with the least `doc_id`, nulls last."""
-    firsts = _classes_by_digest(docs, likeness).where(F.col("digest") == F.col("first_digest"))
-    return _first_copies(docs).join(materialize(firsts.select("digest")), "digest", "semi").select("row.*")
+    is_first = F.col("digest") == F.col("first_digest")
+    firsts = materialize_result(lambda: _classes_by_digest(docs, likeness).where(is_first).select("digest"))
+    return _first_copies(docs).join(firsts, "digest", "semi").select("row.*")
 
 
 def _digest() -> Column:

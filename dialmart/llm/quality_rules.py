@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialmart.llm.corpus import WORD, packed, whole_text
+from dialmart.llm.corpus import WORD, whole_text
 from dialmart.llm.robust_covariance import chi_square_quantile, fit_robust_estimates, on_grid, squared_distance
 from dialmart.operators.joins import lookup
 from dialmart.session import materialize
@@ -60,14 +60,15 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     repeated ids pass through, and repeated rows each count and get the same verdict. Texts of any
     length are read whole. Other columns are ignored, and no rows give no rows.
     """
-    return _verdicts(docs, rules).drop("content")
+    return _verdicts(docs, F.col("doc_id"), rules).withColumnRenamed("row", "doc_id")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules).where(~F.col("kept")).select("doc_id", "content").distinct()
-    rows = packed(docs, "doc_id", _content())
-    return lookup(rows, materialize(rejected), ["doc_id", "content"], "anti", nulls_match=True).select("row.*")
+    """The rows of `docs` that `judge_quality` keeps, with all their columns.
+
+    Each row is stored beside its counts, so no text is shuffled to meet its verdict.
+    """
+    return _verdicts(docs, F.struct("*"), rules).where("kept").select("row.*")
 
 
 def text_counts(text: Column) -> Column:
@@ -115,18 +116,13 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW, _let(_let(windows, repeated_starts), covered)).otherwise(0)
 
 
-def _content() -> Column:
-    """A hash of all that a verdict depends on, which tells apart rows that share an id."""
-    return F.xxhash64(_scope("lang", "source"), whole_text()).alias("content")
-
-
 def _scope(*columns: str) -> Column:
     return F.to_json(F.array(F.lit("corpus"), *[F.col(name).cast("string") for name in columns]))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, row: Column, rules: QualityRules) -> DataFrame:
     scopes = F.array(_scope("lang", "source"), _scope("lang"), _scope()).alias("scopes")
-    counted = docs.select("doc_id", _content(), scopes, F.inline(F.array(text_counts(whole_text()))))
+    counted = docs.select(row.alias("row"), scopes, F.inline(F.array(text_counts(whole_text()))))
     is_short = F.col("n_words") < max(rules.min_words, 1)
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     counted = materialize(counted.withColumn("base_failed", is_short | is_repetitive))
@@ -143,7 +139,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     measured = measured.withColumn("distance", F.sqrt(squared_distance(len(spreads))))
     is_outlier = F.col("distance") > chi_square_quantile(rules.confidence, len(spreads)) ** 0.5
     kept = ~F.col("base_failed") & ~is_outlier.eqNullSafe(True)
-    return measured.select("doc_id", "content", *COUNTS, "base_failed", "distance", kept.alias("kept"))
+    return measured.select("row", *COUNTS, "base_failed", "distance", kept.alias("kept"))
 
 
 def _narrowest(counted: DataFrame, estimates: DataFrame) -> DataFrame:
