@@ -35,6 +35,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Column `digest`: 16 bytes that stand for the whole text."""
+    return F.unhex(F.md5(whole_text())).alias("digest")
+
+
 def is_held_out() -> Column:
     """Whether a document is in the fifth whose labels are kept back for judging a classifier; a null id is not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(0)

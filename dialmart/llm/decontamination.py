@@ -1,56 +1,101 @@
-"""Benchmark decontamination: finding documents that hold a passage of a benchmark item, even with small edits."""
+"""Benchmark decontamination: finding documents that hold a passage of a benchmark item, even with small edits.
 
-from functools import lru_cache, partial
+Documents are searched where they are read. The benchmark comes to them in passes of bounded size,
+one broadcast at a time, so neither its size nor the corpus's decides how much memory a process needs.
+"""
+
+from dataclasses import dataclass
+from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmart.llm.corpus import packed, total_before, whole_text
+from dialmart.llm.corpus import packed, text_digest, total_before, whole_text
 from dialmart.llm.qgram_filter import MatchRule, PassageIndex
 from dialmart.llm.workers import ROW_BYTES, per_batch, text_blocks
+from dialmart.operators.joins import lookup
+from dialmart.session import materialize
 
 _LEAK = ("item_id", "start", "stop", "edits")
 _LEAKS = "array<struct<" + ", ".join(f"{name}: bigint" for name in _LEAK) + ">>"
-
-# The index of one block of items takes up to some 300 bytes for each of its characters.
-BLOCK_CHARS = 1 << 18
 _TEXT_BYTES = 1 << 18
 
 
+@dataclass(frozen=True)
+class Portions:
+    """How much of the benchmark is in memory at a time. No result depends on it, and no item is cut.
+
+    Attributes:
+        block_chars: about how many characters are indexed together. An index takes some 300 bytes for each.
+        pass_blocks: how many blocks are broadcast for one pass over the documents.
+    """
+
+    block_chars: int = 1 << 18
+    pass_blocks: int = 64
+
+    def __post_init__(self):
+        if self.block_chars < 1 or self.pass_blocks < 1:
+            raise ValueError("block_chars and pass_blocks must be at least 1")
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), block_chars: int = BLOCK_CHARS
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), portions: Portions = Portions()
 ) -> DataFrame:
     """Add `leaks`: each stretch of `text` that matches passages of an item, by `rule`.
 
     A leak has its `item_id`, its `start` and `stop` in code points from 0, and the `edits` of its
-    closest passage. Documents are searched where they are read, and never shuffled. The items are
-    broadcast in blocks of about `block_chars`, and every block is tried on every document.
+    closest passage. Every item is tried on every document.
 
     A null or empty text has no leaks, and a long one is searched to its end. An item with a null
     text is ignored; one with a null id is reported under it; repeated items count once. Rows are
     independent, so repeats stay. Other columns pass through, except a `leaks`. An empty benchmark
     gives no leaks, and no documents give no rows.
     """
-    return docs.withColumn("leaks", F.sort_array(_leaks(benchmark, rule, block_chars)))
+    searched = _searched(docs.drop("leaks"), benchmark, rule, portions)
+    return searched.select("row.*", F.sort_array("leaks").alias("leaks"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), portions: Portions = Portions()
+) -> DataFrame:
     """The rows of `docs` in which `find_leaks` finds nothing, with all their columns."""
-    searched = packed(docs, _leaks(benchmark, rule, BLOCK_CHARS).alias("leaks"))
-    return searched.where(F.size("leaks") == 0).select("row.*")
-
-
-def _leaks(benchmark: DataFrame, rule: MatchRule, block_chars: int) -> Column:
-    spark = benchmark.sparkSession
+    return _searched(docs, benchmark, rule, portions).where(F.size("leaks") == 0).select("row.*")
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, portions: Portions) -> DataFrame:
+    """Each `row` with its `leaks`. A pass before the last stores only its finds, under the digests of their texts."""
+    spark, items = docs.sparkSession, _dealt(benchmark, portions)
+    *earlier, last = sorted(number for (number,) in items.select("pass").distinct().collect()) or [0]
+    finds = []
+    for number in earlier:
+        blocks = _broadcast_pass(items, number)
+        finds.append(materialize(docs.select(text_digest(), F.explode(_leaks(spark, blocks, rule)).alias("leak"))))
+        blocks.destroy()
+    searched = packed(docs, text_digest(), _leaks(spark, _broadcast_pass(items, last), rule).alias("leaks"))
+    if not finds:
+        return searched
+    known = reduce(DataFrame.union, finds).groupBy("digest").agg(F.collect_set("leak").alias("earlier"))
+    return lookup(searched, known, "digest").withColumn("leaks", F.coalesce(F.concat("earlier", "leaks"), "leaks"))
+
+
+def _dealt(benchmark: DataFrame, portions: Portions) -> DataFrame:
+    """The distinct items, each with its `block` and its `pass`."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     items = total_before(items, ["item_id", "text"], F.length("text") + ROW_BYTES, "before")
-    block = F.floor(F.col("before") / block_chars)
-    blocks = [
-        spark.sparkContext.broadcast(tuple(map(tuple, items.where(block == n).select("item_id", "text").collect())))
-        for (n,) in sorted(items.select(block).distinct().collect())
-    ]
+    block = F.floor(F.col("before") / portions.block_chars)
+    return items.withColumns({"block": block, "pass": F.floor(block / portions.pass_blocks)})
+
+
+def _broadcast_pass(items: DataFrame, number: int) -> Broadcast:
+    """The ids and the texts of the items in each block of one pass."""
+    listed = F.sort_array(F.collect_list(F.struct("item_id", "text")))
+    blocks = items.where(F.col("pass") == number).groupBy("block").agg(listed).collect()
+    return items.sparkSession.sparkContext.broadcast([tuple(zip(*block)) for _, block in blocks])
+
+
+def _leaks(spark: SparkSession, blocks: Broadcast, rule: MatchRule) -> Column:
     return per_batch(spark, partial(_search, blocks=blocks, rule=rule), _LEAKS)(whole_text())
 
 
@@ -60,10 +105,9 @@ def _index(items: tuple[str, ...], rule: MatchRule) -> PassageIndex:
     return PassageIndex(items, rule)
 
 
-def _search(batch: pa.Array, blocks: list[Broadcast], rule: MatchRule) -> list[pa.Array]:
+def _search(batch: pa.Array, blocks: Broadcast, rule: MatchRule) -> list[pa.Array]:
     leaks = [[] for _ in range(len(batch))]
-    for block in blocks:
-        item_ids, items = zip(*block.value)
+    for item_ids, items in blocks.value:
         index, done = _index(items, rule), 0
         for texts in text_blocks(batch, _TEXT_BYTES):
             for text, item, *place in index.search(texts.to_pylist()).tolist():

@@ -20,11 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialmart.llm.arrays import binary_rows, matrix_of
-from dialmart.llm.corpus import packed, whole_text
+from dialmart.llm.corpus import packed, text_digest, whole_text
 from dialmart.llm.dart_minhash import WeightedSets, signatures, similarities, weighted_shingles
 from dialmart.llm.prefix_filter import rare_shingles
 from dialmart.llm.workers import per_block
@@ -85,7 +85,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
     `class_id`. Other columns are ignored, and no rows give no rows.
     """
     classes = _classes_by_digest(docs, likeness).drop("first_digest")
-    return lookup(docs.select("doc_id", _digest()), classes, "digest").drop("digest")
+    return lookup(docs.select("doc_id", text_digest()), classes, "digest").drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -95,14 +95,10 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return _first_copies(docs).join(firsts, "digest", "semi").select("row.*")
 
 
-def _digest() -> Column:
-    return F.unhex(F.md5(whole_text())).alias("digest")
-
-
 def _first_copies(docs: DataFrame) -> DataFrame:
     """The first `row` of each `digest`. A task sends on only its own first copy, and a join can reuse that shuffle."""
     by_id = Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id"), F.xxhash64(F.col("row").cast("string")))
-    copies = packed(docs, "doc_id", _digest()).withColumn("copy", F.row_number().over(by_id))
+    copies = packed(docs, "doc_id", text_digest()).withColumn("copy", F.row_number().over(by_id))
     return copies.where(F.col("copy") == 1).select("digest", "row")
 
 
@@ -123,7 +119,7 @@ def _sketch(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """One `node` per distinct text, with its `digest`, least `doc_id`, `copies`, `bytes` and `signature`."""
     sign = per_block(docs.sparkSession, partial(_sign, likeness=likeness), "binary")
     signed = docs.select(
-        "doc_id", _digest(), F.octet_length(whole_text()).alias("bytes"), sign(whole_text()).alias("signature")
+        "doc_id", text_digest(), F.octet_length(whole_text()).alias("bytes"), sign(whole_text()).alias("signature")
     )
     texts = signed.groupBy("digest", "bytes", "signature")
     texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))

@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from dialmart.llm import qgram_filter
-from dialmart.llm.decontamination import drop_contaminated, find_leaks
+from dialmart.llm import decontamination, qgram_filter
+from dialmart.llm.decontamination import Portions, drop_contaminated, find_leaks
 from dialmart.llm.qgram_filter import MatchRule, PassageIndex
 from tests.llm.texts import documents, no_documents, prose, with_clashing_columns
 from tests.support import plan_of, rows_of
@@ -69,7 +69,7 @@ def test_leaks_among_odd_rows_do_not_depend_on_the_blocks(spark):
     rows = [(1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, f"{prose(4, 300_000)} {ITEMS[0]}")]
     docs = with_clashing_columns(documents(spark, [*rows, (None, f"{ITEMS[2]} {ITEMS[1]}"), (5, ITEMS[3])]))
     for block_chars in (400, 1 << 18):
-        found = find_leaks(docs, with_clashing_columns(benchmark), block_chars=block_chars)
+        found = find_leaks(docs, with_clashing_columns(benchmark), portions=Portions(block_chars))
         assert "Exchange" not in plan_of(found)
         items_found = rows_of(found.selectExpr("doc_id", "sort_array(leaks.item_id)"))
         assert items_found == [(None, [1, 2]), (1, []), (2, []), (3, []), (3, []), (4, [0]), (5, [None])]
@@ -77,3 +77,25 @@ def test_leaks_among_odd_rows_do_not_depend_on_the_blocks(spark):
     assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text") == rows[:4]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 7
     assert drop_contaminated(no_documents(spark), benchmark).count() == 0
+
+
+def test_a_large_benchmark_is_broadcast_a_portion_at_a_time_and_finds_the_same(spark, monkeypatch):
+    benchmark = spark.createDataFrame([*enumerate(ITEMS[:3]), (None, ITEMS[3])], "item_id int, text string")
+    rows = [(1, None), (2, prose(2)), (3, ITEMS[3]), (3, ITEMS[3]), (None, " ".join(ITEMS * 2)), (4, ITEMS[2])]
+    docs = with_clashing_columns(documents(spark, rows))
+    at_once = rows_of(find_leaks(docs, benchmark).selectExpr("doc_id", "size(leaks)", "to_json(leaks)"))
+    assert [count for _, count, _ in at_once] == [8, 0, 0, 1, 1, 1]
+
+    sent, broadcast_pass = [], decontamination._broadcast_pass
+
+    def counting(items, number):
+        blocks = broadcast_pass(items, number)
+        sent.append(sum(len(texts) for _, texts in blocks.value))
+        return blocks
+
+    monkeypatch.setattr(decontamination, "_broadcast_pass", counting)
+    small = Portions(block_chars=100, pass_blocks=2)
+    in_passes = find_leaks(docs, benchmark, portions=small)
+    assert rows_of(in_passes.selectExpr("doc_id", "size(leaks)", "to_json(leaks)")) == at_once
+    assert sent == [1, 1, 1, 1]
+    assert rows_of(drop_contaminated(docs, benchmark, portions=small), "doc_id") == [(1,), (2,)]
