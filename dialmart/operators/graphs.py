@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialmart.functions.measures import or_zero
 from dialmart.operators.joins import lookup
 from dialmart.session import materialize
 
@@ -30,6 +31,26 @@ def follow_chains(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return paths
 
 
+def totals_below(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Every `superior` with the number of `people` below them, the `total` of their `value`, and the most `levels`.
+
+    This sums up `follow_chains` without listing its pairs, so a line of any depth takes one row
+    per person and pass. Only the members of a loop are paired, each standing for all who hang from them.
+    """
+    key = [*scope, "person"]
+    branches = _branches(links.where(F.col("person") != F.col("superior")), scope)
+    hanging = _handed_up(branches.where(~F.col("is_open")), scope, "superior", F.lit(1))
+    looped = branches.where("is_open").select(*key, "superior", "value")
+    members = lookup(looped.drop("superior"), hanging.withColumnRenamed("superior", "person"), key).select(
+        *key,
+        (or_zero("people") + 1).alias("people"),
+        (or_zero("total") + F.col("value")).alias("total"),
+        or_zero("levels").alias("levels"),
+    )
+    around = _handed_up(lookup(follow_chains(looped, scope), members, key), scope, "superior", F.col("depth"))
+    return _handed_up(hanging.unionByName(around), scope, "superior", F.lit(0))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every `node` that is linked to another the `root` that stands for its component.
 
@@ -51,6 +72,42 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _handed_up(branches: DataFrame, scope: Sequence[str], to: str, steps: Column) -> DataFrame:
+    """Add branches up under the person in column `to`, who is `steps` above their heads."""
+    return branches.groupBy(*scope, to).agg(
+        F.sum("people").alias("people"),
+        F.sum("total").alias("total"),
+        F.max(F.col("levels") + steps).cast("int").alias("levels"),
+    )
+
+
+def _branches(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Each link with the `people`, `total` and `levels` of the branch that its person heads, themselves included.
+
+    In a pass everyone hands what they have gathered to the one `reach` steps `ahead`, and the reach
+    doubles. A branch `is_open` while it still receives. Once a pass closes none, the open ones are
+    just the members of loops, whose figures mean nothing.
+    """
+    key, value = [*scope, "person"], or_zero("value")
+    alone = {"ahead": F.col("superior"), "people": F.lit(1), "total": value, "levels": F.lit(0), "is_open": F.lit(True)}
+    branches = materialize(links.select(*key, "superior", value.alias("value")).withColumns(alone))
+    reach, were_open = 1, None
+    while (are_open := branches.where("is_open").count()) not in (0, were_open):
+        received = _handed_up(branches.dropna(subset="ahead"), scope, "ahead", F.lit(reach))
+        grown = lookup(branches, received.toDF(*key, "more_people", "more_total", "deeper"), key)
+        onward = branches.select(*key, "ahead").toDF(*scope, "ahead", "further")
+        updates = {
+            "ahead": F.col("further"),
+            "people": F.col("people") + or_zero("more_people"),
+            "total": F.col("total") + or_zero("more_total"),
+            "levels": F.coalesce("deeper", "levels"),
+            "is_open": F.col("deeper").isNotNull(),
+        }
+        branches = materialize(lookup(grown, onward, [*scope, "ahead"]).withColumns(updates).select(*branches.columns))
+        reach, were_open = 2 * reach, are_open
+    return branches
+
+
 def _roots_by_task(edges: DataFrame) -> DataFrame:
     """Each node's `root` of least rank, and the `other_roots` that tasks found for it.
 

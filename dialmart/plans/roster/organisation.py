@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_ends, month_of
 from dialmart.functions.measures import or_zero
-from dialmart.operators.graphs import follow_chains
+from dialmart.operators.graphs import follow_chains, totals_below
 from dialmart.operators.joins import flag_matches, lookup
 from dialmart.operators.versions import of_newest_version, usable_versions, valid_on
 from dialmart.plans.warehouse.activations import read_core_sales
+from dialmart.session import materialize
 from dialmart.sources.warehouse import Warehouse
 
 
@@ -39,16 +40,16 @@ def org_sales_rollup(spark: SparkSession, source_dir: str, **options) -> DataFra
     warehouse = Warehouse(spark, source_dir, **options)
     days = month_ends(warehouse.rules.period_start, warehouse.rules.period_end)
     links = direct_superiors(warehouse.source("agent_roster_scd"), days).withColumn("month", month_of("day"))
-    closed = read_core_sales(warehouse).groupBy("month", F.col("handler").alias("person")).count()
-    organisations = (
-        lookup(follow_chains(links, scope=["month"]), closed, ["month", "person"])
-        .groupBy("month", F.col("superior").alias("leader"))
-        .agg(
-            F.count("*").alias("people"),
-            F.count_if(F.col("depth") == 1).alias("direct_reports"),
-            F.max("depth").alias("levels"),
-            F.sum("count").alias("below"),
-        )
+    closed = read_core_sales(warehouse).groupBy("month", F.col("handler").alias("person"))
+    closed = materialize(closed.agg(F.count("*").alias("value")))
+    below = totals_below(lookup(links, closed, ["month", "person"]), scope=["month"])
+    teams = links.where(F.col("person") != F.col("superior")).groupBy("month", "superior").count()
+    leader = ["month", "superior"]
+    return lookup(lookup(below, teams, leader), closed.withColumnRenamed("person", "superior"), leader).select(
+        "month",
+        F.col("superior").alias("leader"),
+        "people",
+        F.col("count").alias("direct_reports"),
+        "levels",
+        (F.col("total") + or_zero("value")).alias("core_sales"),
     )
-    with_own = lookup(organisations, closed.toDF("month", "leader", "own"), ["month", "leader"])
-    return with_own.withColumn("core_sales", or_zero("below") + or_zero("own")).drop("below", "own")

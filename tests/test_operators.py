@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import days_between
-from dialmart.operators.graphs import connected_components, follow_chains
+from dialmart.operators import graphs
+from dialmart.operators.graphs import connected_components, follow_chains, totals_below
 from dialmart.operators.joins import flag_matches, lookup
 from dialmart.operators.quantiles import nth_time
 from dialmart.operators.rollups import rollup_with_distinct
 from dialmart.operators.rows import REPEAT_BLOCK, in_blocks, number_rows, repeat_rows, top_per_key
 from dialmart.operators.versions import END, START, timeline, with_every_version, with_version
-from dialmart.session import scoped_settings
+from dialmart.session import materialize, scoped_settings
 from dialmart.sources.warehouse import Warehouse
 from tests.support import assert_same, final_plan, most_rows_in_a_step, plan_of, rows_of
 
@@ -152,6 +153,36 @@ def test_chains_equal_a_walk_through_deep_lines_and_loops(spark):
     assert rows_of(follow_chains(links)) == sorted(expected)
 
 
+def test_totals_below_equal_a_walk_through_random_lines_and_loops(spark):
+    draw, links, expected = random.Random(2), [], defaultdict(list)
+    for firm in range(30):
+        bosses = {person: draw.randrange(22) for person in range(20)}
+        for person, superior in bosses.items():
+            value, walked = draw.choice([None, 0, 3, 10]), [person]
+            links.append((firm, person, superior, value))
+            while walked[-1] in bosses and bosses[walked[-1]] not in walked:
+                walked.append(bosses[walked[-1]])
+                expected[firm, walked[-1]].append((value or 0, len(walked) - 1))
+    found = totals_below(spark.createDataFrame(links, "firm int, person int, superior int, value int"), ["firm"])
+    assert rows_of(found) == [
+        (*leader, len(below), sum(value for value, _ in below), max(depth for _, depth in below))
+        for leader, below in sorted(expected.items())
+    ]
+
+
+def test_totals_of_a_deep_line_take_one_row_per_person_and_pass(spark, monkeypatch):
+    stored, depth = [], 1000
+
+    def counting(rows: DataFrame) -> DataFrame:
+        stored.append((copy := materialize(rows)).count())
+        return copy
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    line = spark.range(depth).selectExpr("id AS person", "id + 1 AS superior", "2 AS value")
+    assert rows_of(totals_below(line)) == [(n, n, 2 * n, n) for n in range(1, depth + 1)]
+    assert max(stored) == depth and len(stored) <= depth.bit_length() + 3
+
+
 def test_components_are_found_when_their_links_lie_in_many_tasks(spark):
     draw = random.Random(1)
     chain, star, tangle = range(3000), range(10_000, 13_000), draw.sample(range(-(10**15), 0), 1000)
