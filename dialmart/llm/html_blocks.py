@@ -1,33 +1,23 @@
-"""Flattening HTML into text blocks, each described by a few numbers about itself and its neighbours."""
+"""Describing each text block of a page by a few numbers: about itself, its neighbours and its place in the page."""
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html import unescape
+from itertools import accumulate, takewhile
+
+from dialmart.llm.html_reader import INLINE, Block, Element, read_page
 
-# Elements that do not interrupt a run of text, that have no content, and whose content no reader sees as text.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
-)
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
-UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+CELLS = frozenset(("caption", "td", "th"))
 
-# An element of these kinds ends where the next of its own kind begins.
-SELF_ENDING = frozenset("a dd dt li option td th tr".split())
-
-# The elements, and the words in a class, id or role, by which pages mark their content and what surrounds it.
-ARTICLE_MARKS = frozenset("article entry post story".split())
-CONTENT_MARKS = ARTICLE_MARKS | {"content", "main"}
-FURNITURE_MARKS = frozenset(
-    "ad ads advert advertisement alert aside banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog discussion foot footer form header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share side sidebar social sponsor "
-    "sponsored subscribe widget".split()
-)
+# Elements that give a text its structure without setting a part of the page apart.
+_FLOWING = INLINE | (PROSE - {"li"}) | frozenset("figure table tbody tfoot thead tr".split())
+_LANDMARKS = frozenset(("aside", "footer", "header", "nav"))
+
+# More words than the byline and date that may share an element with the title.
+_TITLE_EXTRAS = 14
+
+# An element with less of the text that follows its title is only the story's introduction.
+_STORY_SHARE = 0.4
 
 FEATURES = (
     "words",
@@ -38,154 +28,149 @@ FEATURES = (
     "next_link_density",
     "is_heading",
     "is_prose",
+    "is_cell",
     "in_furniture",
     "in_content",
+    "in_story",
+    "story_is_marked",
+    "is_title",
+    "before_title",
+    "body_distance",
+    "body_kinship",
     "container_share",
+    "lead_words",
+    "lead_link_density",
+    "lead_is_heading",
 )
 
-# Every alternative may also end with the input, so broken markup is passed over once and never searched again.
-_MARKUP = re.compile(
-    r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
-    r"""|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)""",
-    re.DOTALL,
-)
-_RAW_END = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in RAW}
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
-_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
-
-class _Element:
-    """An element, with the nearest `block_name`, `container` and `article` that are it or enclose it."""
-
-    def __init__(self, name: str, attributes: str = "", parent: "_Element | None" = None):
-        values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-        marks = {name}
-        if values and name not in ("html", "body", "h1"):
-            names = _STATE_CLASS.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-            marks.update(word.lower() for word in _NAME_WORD.findall(names))
-        is_hidden = name in UNSEEN or "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
-        self.name, self.parent, self.plain_words = name, parent, 0
-        self.is_furniture, self.is_content = bool(marks & FURNITURE_MARKS), bool(marks & CONTENT_MARKS)
-        self.is_unseen = bool(is_hidden or (parent and parent.is_unseen))
-        self.is_link = (name == "a" and "href" in values) or bool(parent and parent.is_link)
-        self.block_name = parent.block_name if name in INLINE else name
-        self.container = parent.container if name in INLINE or name in PROSE else self
-        is_article = name in ("article", "main") or bool(marks & ARTICLE_MARKS and not self.is_furniture)
-        self.article = self if is_article else parent and parent.article
-
-
-@dataclass(slots=True)
-class _Block:
-    text: str
-    words: int
-    link_density: float
-    element: _Element
-
 
 def text_blocks(html: str) -> tuple[list[str], list[list[float]]]:
-    """The visible text blocks of a page in order, and a row of `FEATURES` for each.
-
-    `in_furniture` and `in_content` tell whether an enclosing element is marked so; the latter is
-    -1 on a page that marks no content. `container_share` compares the unlinked words in the
-    block's container with those in the page's fullest container.
-    """
-    reader = _Reader()
-    reader.read(html)
-    blocks, elements = reader.blocks, reader.elements
-    _inherit_marks(elements)
-    for block in blocks:
-        if not block.element.is_furniture:
-            block.element.container.plain_words += round(block.words * (1 - block.link_density))
-    fullest = max(element.plain_words for element in elements) or 1
-    marks_content = any(block.element.is_content and not block.element.is_furniture for block in blocks)
+    """The visible text blocks of a page in order, and a row of `FEATURES` for each."""
+    blocks, elements = read_page(html)
+    if not blocks:
+        return [], []
+    _inherit_marks(blocks, elements)
+    outline = _Outline(blocks, elements)
     measures = [(0, 0.0), *[(block.words, block.link_density) for block in blocks], (0, 0.0)]
     rows = [
-        [
-            *own,
-            *previous,
-            *following,
-            block.element.block_name in HEADINGS,
-            block.element.block_name in PROSE,
-            block.element.is_furniture,
-            block.element.is_content if marks_content else -1,
-            block.element.container.plain_words / fullest,
-        ]
-        for block, previous, own, following in zip(blocks, measures, measures[1:], measures[2:])
+        [*measures[n + 1], *measures[n], *measures[n + 2], *_markup(block.element), *outline.place(n)]
+        for n, block in enumerate(blocks)
     ]
     return [block.text for block in blocks], rows
 
 
-class _Reader:
-    """One pass over a page. It forgives unclosed and stray tags, and takes time in proportion to the page."""
-
-    def __init__(self):
-        self.elements, self.blocks = [_Element("")], []
-        self._open, self._open_names = self.elements[:], Counter()
-        self._pieces: list[tuple[str, _Element]] = []
-
-    def read(self, html: str) -> None:
-        position = 0
-        while markup := _MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            position, (is_end, name, attributes) = markup.end(), markup.groups("")
-            name = name.lower()
-            if is_end:
-                self._end(name)
-            elif name in RAW:
-                position = position if attributes.endswith("/") else _RAW_END[name].search(html, position).end()
-            elif name:
-                self._start(name, attributes)
-        self._add_text(html[position:])
-        self._close_block()
-
-    def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].is_unseen:
-            self._pieces.append((unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)), self._open[-1]))
-
-    def _start(self, name: str, attributes: str) -> None:
-        if name not in INLINE and name not in UNSEEN:
-            self._close_block()
-            if name != "br":
-                self._end("p")
-        if name in SELF_ENDING and self._open[-1].name == name:
-            self._end(name)
-        if name in VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
-            return
-        element = _Element(name, attributes, self._open[-1])
-        self.elements.append(element)
-        self._open.append(element)
-        self._open_names[name] += 1
-
-    def _end(self, name: str) -> None:
-        if name not in INLINE and name not in UNSEEN:
-            self._close_block()
-        closed = None
-        while self._open_names[name] and closed != name:
-            closed = self._open.pop().name
-            self._open_names[closed] -= 1
-
-    def _close_block(self) -> None:
-        if self._pieces and (words := "".join(text for text, _ in self._pieces).split()):
-            linked = sum(len(text.split()) for text, element in self._pieces if element.is_link)
-            _, element = max(self._pieces, key=lambda piece: len(piece[0].strip()))
-            self.blocks.append(_Block(" ".join(words), len(words), min(linked / len(words), 1.0), element))
-        self._pieces = []
-
-
-def _inherit_marks(elements: list[_Element]) -> None:
+class _Outline:
+    """Where a page's text is concentrated, whether or not its markup says so.
+
+    A block's *container* is the nearest element that sets it and other blocks apart. The *title* is
+    the `h1` that the most text follows, and the *story* the smallest element that holds it and a
+    real text, or else the fullest article or container. The *body* is the story's fullest container.
+    """
+
+    def __init__(self, blocks: list[Block], elements: list[Element]):
+        page, self._blocks = elements[0], blocks
+        plain = [0 if block.element.is_furniture else _unlinked_words(block) for block in blocks]
+        self._before = [0, *accumulate(plain)]
+        nearest = {page: page}
+        for element in elements[1:]:
+            sets_apart = element.stop - element.start > 1 and element.name not in _FLOWING
+            nearest[element] = element if sets_apart else nearest[element.parent]
+        self._containers, self._words = [nearest[block.element] for block in blocks], Counter()
+        for container, words in zip(self._containers, plain):
+            self._words[container] += words
+
+        self._title = self._find_title()
+        self._story = story = self._find_story(elements)
+        self._body = max(self._containers[story.start : story.stop], key=self._words.get)
+        own = [n for n in range(story.start, story.stop) if self._containers[n] is self._body]
+        self._first, self._last = own[0], own[-1]
+
+    def place(self, number: int) -> tuple[float, ...]:
+        """The features of a block from `in_story` on. The *lead* is the first block of its container."""
+        story, container = self._story, self._containers[number]
+        lead = self._blocks[container.start]
+        return (
+            story.start <= number < story.stop,
+            story.article is story,
+            number == self._title,
+            number < (self._title or 0),
+            min(number - self._first, 0) + max(number - self._last, 0),
+            self._kinship(container),
+            self._words[container] / (self._words[self._body] or 1),
+            lead.words,
+            lead.link_density,
+            lead.element.block_name in HEADINGS,
+        )
+
+    def _words_in(self, element: Element) -> int:
+        return self._before[element.stop] - self._before[element.start]
+
+    def _find_title(self) -> int | None:
+        """An `h1` heads the text up to the next one or a menu. Outside an article, one without text names the site."""
+        merits, end, links_follow = {}, len(self._blocks), False
+        for number, block in reversed(list(enumerate(self._blocks))):
+            if block.element.block_name == "h1" and not block.element.is_furniture:
+                headed, end = self._before[end] - self._before[number + 1], number
+                if block.element.article or headed > _TITLE_EXTRAS:
+                    merits[number] = block.element.article is not None, headed
+            elif _is_links(block) and links_follow:
+                end = number
+            links_follow = _is_links(block)
+        return max(merits, key=merits.get, default=None)
+
+    def _find_story(self, elements: list[Element]) -> Element:
+        if self._title is None:
+            fullest = max(self._words, key=self._words.get)
+            articles = [element for element in elements if element.name == "article"]
+            article = max(articles, key=self._words_in, default=fullest)
+            return article if 2 * self._words_in(article) > self._words[fullest] else fullest
+        title = self._blocks[self._title]
+        unbroken = takewhile(lambda block: not _is_links(block), self._blocks[self._title :])
+        following = sum(block.words for block in unbroken if not block.element.is_furniture)
+        needed = max(title.words + _TITLE_EXTRAS, following * _STORY_SHARE)
+        marked = title.element.article
+        story = marked if marked and marked.name != "main" else title.element
+        while story.parent and story.name not in ("article", "main") and self._words_in(story) <= needed:
+            story = story.parent
+        return story
+
+    def _kinship(self, container: Element) -> int:
+        """3 for the body, 2 for its parent, 1 for a sibling of its kind or a child, and 0 for any other container."""
+        body = self._body
+        if container is body or container is body.parent:
+            return 2 + (container is body)
+        return int(container.parent is body or (container.parent is body.parent and container.kind == body.kind))
+
+
+def _unlinked_words(block: Block) -> int:
+    return round(block.words * (1 - block.link_density))
+
+
+def _is_links(block: Block) -> bool:
+    return block.link_density > 0.5
+
+
+def _markup(element: Element) -> tuple[bool, ...]:
+    name = element.block_name
+    return name in HEADINGS, name in PROSE, name in CELLS, element.is_furniture, element.is_content
+
+
+def _inherit_marks(blocks: list[Block], elements: list[Element]) -> None:
     """Hand the marks of content and furniture down the tree.
 
-    Nothing around the page's `main`, or around the article with its title, is furniture, whatever
-    it is called; nor is that title, though it may stand in the article's header.
+    Whatever it is called, no wrapper is furniture: an element around the page's `main`, around the
+    article with its title, or around an `h1` and most of the page's words. Nor is the article's
+    title, though it may stand in a header.
     """
     title = next((element for element in elements if element.name == "h1" and element.article), None)
     wrapper = title.article if title else next((element for element in elements if element.name == "main"), None)
     while wrapper:
         wrapper.is_furniture = False
         wrapper = wrapper.parent
+    words = [0, *accumulate(map(_unlinked_words, blocks))]
+    titles = [0, *accumulate(block.element.block_name == "h1" for block in blocks)]
     for element in elements[1:]:
+        if element.is_furniture and element.name not in _LANDMARKS and titles[element.stop] > titles[element.start]:
+            element.is_furniture = 2 * (words[element.stop] - words[element.start]) <= words[-1]
         element.is_furniture |= element.parent.is_furniture and element is not title
         element.is_content |= element.parent.is_content

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages by shallow text features (Kohlschütter, Fankhauser and Nejdl, 2010).
 
 A page is flattened into text blocks. A decision tree keeps or drops each by its word count and
-link density, those of its two neighbours, and how the markup around it is labelled.
+link density, those of its two neighbours, the markup around it, and its place in the page.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,7 +19,7 @@ from dialmart.llm.html_blocks import FEATURES, text_blocks
 from dialmart.llm.page_layouts import MAIN_WORD, example_pages
 from dialmart.llm.workers import per_block
 
-MAX_DEPTH, MIN_LEAF = 8, 10
+MAX_DEPTH, MIN_LEAF = 12, 5
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:

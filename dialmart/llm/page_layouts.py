@@ -2,6 +2,7 @@
 
 In a layout, a capitalised name in braces is main text and any other is not. Each layout is filled
 several times with made-up words, in lengths drawn anew, so that no split can rest on one length.
+Further layouts are put together from labelled parts, with and without markup that names them.
 """
 
 import random
@@ -23,14 +24,49 @@ LAYOUTS = (
     "<div><div><p>{note}</p></div><div><p>{note}</p></div></div><div>{note} {links}</div>",
     "<table><tr><td>{links}<tr><td>{menu}<td><h2>{Title}</h2>{Long}<br>{Text}<br>{Title}<td>{note}</table>"
     "<p>{note}</p>",
+    "<table><tr><td>{note}<td><h1>{Title}</h1>{Story}</td><td>{note}<tr><td>{links}</table>",
     "<header>{text}</header><nav>{links}</nav><h1>{Title}</h1>{Body}<p>{links}</p><footer>{texts}</footer>",
     "<div>{links}</div><div><div>{Long}</div><div>{Long}</div></div><div>{note}</div><div class='footer'>{text}</div>",
     "<div>{links}</div><div>{texts}</div><article><h1>{Title}</h1>{Body}</article>",
+    "<nav>{menu}</nav><h1>{Title}</h1><article>{Story}</article><div>{note}</div>",
+    "<div>{menu}</div><div><h1>{Title}</h1><div class='post'>{Story}</div><div>{comments}</div></div><p>{note}</p>",
+    "<div><h1>{title}</h1><p>{title}</p></div>{menu}<article><h2>{Title}</h2>{Story}</article><div>{note}</div>",
+    "<h1>{title}</h1><div>{note}</div><div>{menu}</div><div><h2>{Title}</h2><p>{Long}</p>{Story}</div><p>{note}</p>",
+    "{menu}<h1>{Title}</h1><p>{Long}</p>{Body}<p>{Text}</p>{menu}<div>{note} {link}</div>",
+    "<p>{links}</p><h1>{Title}</h1>{Story}<p>{Long}</p><div>{note} {link}</div>",
     "<main>{Body}</main>",
     "{Body}",
     "{Text}",
 )
 
+# Parts of pages: the tags that may name each, and the ways to lay it out.
+PARTS = {
+    "header": (("header", "div class='masthead'"), ("<h1>{title}</h1>{menu}", "<div>{title}</div>{menu}", "{links}")),
+    "menu": (("nav", "div class='menu'"), ("{menu}", "{links}")),
+    "notice": (("div class='notice'", "div class='ad'"), ("{note}", "<p>{note} {link}</p>", "<p>{note}</p>{links}")),
+    "sidebar": (("aside", "div id='sidebar'"), ("<h3>{title}</h3>{menu}<p>{note}</p>", "{menu}", "{teasers}")),
+    "related": (("aside", "div class='related'"), ("<h3>{title}</h3>{menu}", "<h2>{title}</h2>{teasers}", "{teasers}")),
+    "comments": (("section class='comments'",), ("<h3>{title}</h3>{comments}", "{comments}")),
+    "footer": (("footer", "div class='footer'"), ("{note}", "<p>{note}</p>{menu}", "{links}<p>{note}</p>")),
+}
+STORIES = (
+    *["<h1>{Title}</h1>{Story}"] * 4,
+    "<h1>{Title}</h1><div class='text'>{Story}</div>",
+    "<div><h1>{Title}</h1><p>{Title} {Title}</p></div><div class='text'>{Story}<p>{Long}</p></div>",
+    "<h1>{Title}</h1><p>{Text}</p><div><div><div>{Story}</div></div><div>{Story}</div></div>",
+    "<article><header><h1>{Title}</h1>{title}</header>{Story}</article>",
+    "<article><header><h1>{Title}</h1></header><p>{Text}</p><div>{Story}</div><div>{Story}</div></article>",
+    "<div><h1>{Title}</h1></div><div>{links}</div><div class='text'>{Story}</div><div>{links}</div>",
+    "<h1>{Title}</h1>{Story}<div class='ad'>{note}</div>{Body}",
+    "<h1>{Title}</h1><section>{Story}</section><section><h2>{Title}</h2>{Body}</section>",
+    "<h1>{Title}</h1><div class='one'>{Story}</div><aside>{note}</aside><div class='two'>{Story}</div>",
+    "<h1>{Title}</h1>{Story}<div><div>{Body}</div><div><div>{Story}</div><div>{Body}</div></div></div>",
+    "<h1>{Title}</h1>{Story}<section><h3>{title}</h3>{teasers}</section>",
+    "<h2>{Title}</h2><p>{Long}</p>{Body}",
+    "{Body}<p>{Long}</p>",
+)
+_COMPOSED_PER_FILLING = 40
+
 
 def example_pages(fillings: int = 20, seed: int = 0) -> list[str]:
     """Pages in which just the blocks of the main text hold `MAIN_WORD`."""
@@ -47,7 +83,22 @@ def example_pages(fillings: int = 20, seed: int = 0) -> list[str]:
         text, short = words(MAIN_WORD, 1, 150), words(MAIN_WORD, 1, 8)
         cited = f"<p>{short} {text} <a href='/'>{short}</a></p>"
         others = f"<h2>{short}</h2>", f"<ul><li>{short}<li>{text}</ul>", f"<blockquote>{text}</blockquote>"
-        return draw.choice([f"<p>{text}</p>", f"<p>{short}</p>", cited, *others])
+        table = "<table>" + f"<tr><td>{short}<td>{words(MAIN_WORD, 1, 4)}" * draw.randint(1, 3) + "</table>"
+        nested = draw.choice([table, f"<section><h2>{short}</h2><p>{text}</p></section>", f"<pre>{text}</pre>"])
+        return draw.choice([f"<p>{text}</p>", f"<p>{short}</p>", cited, nested, *others])
+
+    def story() -> str:
+        passages = [f"<p>{words(MAIN_WORD, 20, 150)}</p>" for _ in range(draw.randint(1, 3))]
+        passages += [passage() for _ in range(draw.randint(0, 5))]
+        text = "".join(draw.sample(passages, len(passages)))
+        opening, closing = draw.choice([*[("<p>", "</p>")] * 4, ("<div>", "</div>"), ("", "<br><br>")])
+        return text.replace("<p>", opening).replace("</p>", closing)
+
+    def records(*templates: str) -> str:
+        return fill(draw.choice(templates) * draw.randint(1, 4))
+
+    def fill(layout: str) -> str:
+        return re.sub(r"\{(\w+)\}", lambda name: parts[name[1]](), layout)
 
     parts = {
         "Title": lambda: words(MAIN_WORD, 1, 14),
@@ -60,5 +111,38 @@ def example_pages(fillings: int = 20, seed: int = 0) -> list[str]:
         "texts": lambda: "".join(f"<p>{words(OTHER_WORD, 1, 150)}</p>" for _ in range(draw.randint(1, 4))),
         "links": lambda: links("{}"),
         "menu": lambda: f"<ul>{links('<li>{}</li>')}</ul>",
+        "link": lambda: f"<a href='/'>{words(OTHER_WORD, 1, 6)}</a>",
+        "Story": story,
+        "teasers": lambda: records("<article><h3>{link}</h3><p>{note}</p></article>", "<div>{link}<p>{note}</p></div>"),
+        "comments": lambda: records(
+            "<div>{link}<p>{text}</p></div>",
+            "<div><div>{link} {title}</div><div>{note}</div></div>",
+            "<div><b>{title}</b><p>{text}</p>{link}</div>",
+            "<li><p>{title}</p><p>{note}</p></li>",
+        ),
     }
-    return [re.sub(r"\{(\w+)\}", lambda name: parts[name[1]](), layout) for layout in LAYOUTS * fillings]
+    composed = [_composed_layout(draw) for _ in range(fillings * _COMPOSED_PER_FILLING)]
+    return [fill(layout) for layout in (*LAYOUTS * fillings, *composed)]
+
+
+def _composed_layout(draw: random.Random) -> str:
+    """One of the `STORIES` amid some `PARTS`, all, some or none of which are named by their markup."""
+    named = draw.choice([0, 0, 0.6, 1])
+
+    def element(content: str, *tags: str) -> str:
+        tag = draw.choice(tags) if draw.random() < named else draw.choice(["div", f"div class='c{draw.randrange(99)}'"])
+        return f"<{tag}>{content}</{tag.split()[0]}>"
+
+    def some(*names: str) -> str:
+        chosen = [PARTS[name] for name in names if draw.random() < 0.6]
+        return "".join(element(draw.choice(layouts), *tags) for tags, layouts in chosen)
+
+    def perhaps_wrapped(content: str, *tags: str) -> str:
+        return element(content, *tags) if draw.random() < 0.6 else content
+
+    story = element(draw.choice(STORIES), "article", "article", "div class='post'", "div class='content'")
+    column = perhaps_wrapped(some("menu") + story + some("notice", "related", "comments"), "main", "div id='content'")
+    cells = draw.sample([column, some("sidebar"), some("notice")], 3)
+    row = draw.choice(["{}{}{}", "{}{}{}", "<table><tr><td>{}</td><td>{}</td><td>{}</td></tr></table>"])
+    columns = perhaps_wrapped(row.format(*cells), "div id='main'")
+    return perhaps_wrapped(some("header", "menu", "notice") + columns + some("footer"), "div", "div id='content'")

@@ -1,6 +1,7 @@
-"""Main-text extraction on pages that are made up for the test, in layouts that the tree has not seen."""
+"""Main-text extraction on pages that are made up for the test, and that the tree has not seen."""
 
 import html
+import random
 import re
 import time
 
@@ -19,6 +20,8 @@ from tests.support import rows_of
 
 FIRST, SECOND, CHATTER = (" ".join(prose(seed, 60).split()) for seed in range(3))
 MENU = "<ul>" + "<li><a href='/x'>Section name</a>" * 5 + "</ul>"
+NOTE = " ".join(CHATTER.split()[:18])
+REPLY = f"<div><a href='/u'>Some reader</a><p>{CHATTER}</p></div>"
 STORY = f"<h1>A title</h1><p>{FIRST}<p>Short.</p><h2>Part two</h2><p>{SECOND}</p>"
 
 PAGES = {
@@ -30,6 +33,16 @@ PAGES = {
     "inserts": f"<article>{STORY}<div class=ad>{CHATTER}</div><p hidden>x<p style='display: none'>y</article>",
     "post header": "<div class=post><div class=post-header>" + STORY.replace("</h1>", "</h1>By somebody</div>"),
     "cut off": f"<nav>{MENU}</nav><article>{STORY}<a href='/nex",
+    "unnamed comments": f"<main><div>{STORY}</div><section><h3>Two replies</h3>{REPLY * 2}</section></main>",
+    "longer comments": f"<div>{MENU}</div><div>{STORY}</div><div>{REPLY * 9}</div>",
+    "teasers": f"<main><article>{STORY}</article><article><h3><a href='/'>Next up</a></h3><p>{NOTE}</article></main>",
+    "all is content": f"<div id='content'>{MENU}<div>{NOTE}</div><div>{STORY}</div>{MENU}<div>{NOTE}</div></div>",
+    "columns": f"<table><tr><td>{MENU}</td><td>{STORY}</td><td>{NOTE}</td></tr></table><center>{NOTE}</center>",
+    "no paragraphs": f"{MENU}<div><h1>A title</h1><div>{FIRST}</div><div>Short.</div><h2>Part two</h2>{SECOND}</div>",
+    "site name": f"<div><h1>Site</h1><p>News daily</div>{MENU}<article>{STORY.replace('h1', 'h2')}</article>{NOTE}",
+    "title outside": f"<nav>{MENU}</nav>{STORY.replace('</h1>', '</h1><article>')}</article><div>{NOTE}</div>",
+    "introduction": f"{MENU}<article><div>{STORY.replace('<p>Short', '</div><div><p>Short')}</div></article>",
+    "one form": f"<form><div>{MENU}</div><div>{STORY}</div><div>{NOTE}</div></form>",
 }
 
 
@@ -69,6 +82,15 @@ def test_hostile_markup_takes_linear_time(piece):
     assert time.process_time() - started < 10
 
 
+def test_any_jumble_of_tags_gives_each_block_its_features():
+    names = "h1 article main div p a b li td table nav form section br".split()
+    pieces = [*map("<{}>".format, names), *map("</{}>".format, names), "<a href=x>", "<i class=post>", "x ", NOTE]
+    draw = random.Random(0)
+    for _ in range(5000):
+        texts, rows = text_blocks("".join(draw.choices(pieces, [1] * (len(pieces) - 2) + [5, 5], k=draw.randrange(40))))
+        assert np.isfinite(np.array(rows, float).reshape(len(texts), len(FEATURES))).all()
+
+
 def test_the_tree_is_right_on_fillings_that_it_was_not_trained_on():
     blocks = [pair for page in example_pages(5, seed=1) for pair in zip(*text_blocks(page))]
     predicted = default_tree().predict(np.array([row for _, row in blocks], float)) >= 0.5
