@@ -11,20 +11,45 @@ from dialmart.session import shuffle_partitions
 REPEAT_BLOCK = 4096
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str, in_key_order: bool = False
+) -> DataFrame:
     """The first `count` rows of each key by `order`, numbered from 1 in column `rank`.
 
     Spark applies the limit before the shuffle too (`WindowGroupLimit`), so a hot key sends only
     `count` rows from each task to the one that ranks it. A hash leads the keys because Spark sorts
-    by the first eight bytes, in which order numbers hardly differ.
+    by the first eight bytes, in which order numbers hardly differ. With `in_key_order` it is left
+    out: like rows then stay neighbours, and wide ones compress better in shuffles and files.
     """
-    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
+    lead = [] if in_key_order else [F.xxhash64(*keys)]
+    position = F.row_number().over(Window.partitionBy(*lead, *keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], in_key_order: bool = False
+) -> DataFrame:
     """One whole row for each key: the first by `order`."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
+    return top_per_key(rows, keys, order, 1, "_position", in_key_order).drop("_position")
+
+
+def first_per_key_by_day(
+    rows: DataFrame, key: str, day: Column, ties: Sequence[Column], latest: bool = False
+) -> DataFrame:
+    """One whole row for each key, arranged by `day`: of its earliest or `latest` day, the first by `ties`.
+
+    A null day loses to any other. Picking by key and then arranging by day would shuffle the rows
+    twice. Here only keys and days are shuffled by key. Each day that a key loses gets a marker,
+    which outranks its rows when they are shuffled by day. A hot key is split by its days, and a
+    hot day by its keys. `rows` is read more than once, so it should be cheap to read.
+    """
+    dated, keys = rows.withColumn("_day", day), ["_day", key]
+    days = dated.groupBy(key).agg(F.collect_set(F.struct("_day")).alias("_days"))
+    winner = (F.array_max if latest else F.array_min)("_days._day").alias("_winner")
+    lost = days.select(key, winner, F.inline("_days")).where(~F.col("_day").eqNullSafe(F.col("_winner")))
+    marked = dated.unionByName(lost.select(*keys, F.lit(True).alias("_lost")), allowMissingColumns=True)
+    firsts = first_per_key(marked.repartitionByRange(*keys), keys, [F.desc("_lost"), *ties], in_key_order=True)
+    return firsts.where(F.col("_lost").isNull()).drop("_day", "_lost")
 
 
 def in_blocks(rows: DataFrame, copies: str, block: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
 from dialmart.functions.parsing import readable_date
-from dialmart.operators.rows import distinct_days, first_per_key
+from dialmart.operators.rows import distinct_days, first_per_key, first_per_key_by_day
 from dialmart.session import materialized
 from dialmart.sources.feeds import exported_between
 from dialmart.sources.schemas import SCHEMAS
@@ -21,8 +21,13 @@ def latest_records(rows: DataFrame) -> DataFrame:
 
     The order is total, so neither the order of loads nor their repetition changes the winner.
     """
-    order = [readable_date("file_export_dt").desc(), *[F.desc(name) for name in sorted(COLUMNS)]]
-    return first_per_key(rows, ["sale_rec_id"], order)
+    order = [readable_date("file_export_dt").desc(), *_greatest_first()]
+    return first_per_key(rows, ["sale_rec_id"], order, in_key_order=True)
+
+
+def latest_records_by_day(rows: DataFrame) -> DataFrame:
+    """The `latest_records`, arranged by the day of their export."""
+    return first_per_key_by_day(rows, "sale_rec_id", readable_date("file_export_dt"), _greatest_first(), latest=True)
 
 
 class RecordStore:
@@ -39,7 +44,7 @@ class RecordStore:
         """
         incoming = load.select(*COLUMNS, month_of(readable_date("file_export_dt")).alias("export_month"))
         if not self.table.exists():
-            self.table.replace(latest_records(incoming), **notes)
+            self.table.replace_arranged(latest_records_by_day(incoming), **notes)
             return
         with materialized(incoming.select("sale_rec_id", "export_month").distinct()) as arrivals:
             ids = arrivals.select("sale_rec_id")
@@ -69,3 +74,7 @@ def sales_records_upsert(
     for load in (exported_between(first=recent_from), older, ~exported_between()):
         store.merge(feed.where(load))
     return store.records()
+
+
+def _greatest_first() -> list[Column]:
+    return [F.desc(name) for name in sorted(COLUMNS)]

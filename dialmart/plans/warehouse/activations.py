@@ -1,12 +1,12 @@
 """Activations: each successful sale once, however many exports, call legs or feeds repeat it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmart.functions.dates import month_of
 from dialmart.functions.sales import KEY_PIECES, business_key, is_core
 from dialmart.operators.calls import successful_sales
-from dialmart.operators.rows import first_per_key
+from dialmart.operators.rows import first_per_key, first_per_key_by_day
 from dialmart.rules import Rules
 from dialmart.session import materialized
 from dialmart.sources.feeds import FEEDS
@@ -44,8 +44,12 @@ def keyed_sales(sales: DataFrame, calls: DataFrame, products: DataFrame, rules:
 
 def one_per_key(keyed: DataFrame) -> DataFrame:
     """Reduce keyed sales to activations. `agent` is credited with the sale and `handler` closed it."""
-    complete = keyed.where(F.col("core_sales_id").isNotNull()).select(*COLUMNS, "order_id")
-    return first_per_key(complete, ["core_sales_id"], [F.asc_nulls_last(name) for name in _PRECEDENCE])
+    return first_per_key(_complete(keyed), ["core_sales_id"], _by_precedence(), in_key_order=True)
+
+
+def one_per_key_by_day(keyed: DataFrame) -> DataFrame:
+    """The rows of `one_per_key`, arranged by day."""
+    return first_per_key_by_day(_complete(keyed), "core_sales_id", F.col("data_dt"), _by_precedence())
 
 
 def derive_activations(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def store_activations(warehouse: Warehouse) -> StoredTable:
     with materialized(keyed.select(*COLUMNS, "order_id", "feed", missing.alias("missing"))) as keyed:
         warehouse.table("sales_without_key").replace(keyed.where(F.col("core_sales_id").isNull()).drop("core_sales_id"))
         table = warehouse.table("sales_activations", partition_by="month", cluster_by="data_dt")
-        return table.replace(one_per_key(keyed).withColumn("month", month_of("data_dt")), origin=origin)
+        return table.replace_arranged(one_per_key_by_day(keyed).withColumn("month", month_of("data_dt")), origin=origin)
 
 
 def sales_activations(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:
@@ -96,3 +100,11 @@ def activations_origin(warehouse: Warehouse) -> list:
     rules = warehouse.rules
     files = warehouse.fingerprint("product_file", *[name for feed in FEEDS for name in (feed.sales, feed.calls)])
     return [files, rules.cutover.isoformat(), sorted(rules.success_codes), rules.key_separator]
+
+
+def _complete(keyed: DataFrame) -> DataFrame:
+    return keyed.where(F.col("core_sales_id").isNotNull()).select(*COLUMNS, "order_id")
+
+
+def _by_precedence() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _PRECEDENCE]

@@ -12,6 +12,9 @@ from dialmart.sources.files import Location, ScratchFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Ids and keys are mostly digits, which Parquet's default codec hardly shrinks.
+PARQUET_CODEC = "zstd"
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -112,5 +115,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression=PARQUET_CODEC)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)

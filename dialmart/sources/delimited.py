@@ -6,15 +6,20 @@ lines only from one with an odd number of quotes to the next such line, and thos
 if together they are one well-formed record. Every other line stands alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dialmart.operators.joins import lookup
+from dialmart.session import materialize
 from dialmart.sources.files import Location
 
 # A field and the comma after it: in quotes, with those inside doubled, or else up to the comma.
@@ -27,16 +32,13 @@ def numbered_lines(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
     lines = text.select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("number"),
         F.col("value").alias("line"),
         (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("is_odd"),
     )
     split = ["source_file", "split"]
     earlier = F.sum("odd").over(Window.partitionBy("source_file").orderBy("split")) - F.col("odd")
     splits = lines.groupBy(*split).agg(F.count_if("is_odd").alias("odd")).select(*split, earlier.alias("earlier"))
-    in_split = Window.partitionBy(*split).orderBy("number")
-    counted = lines.withColumns({"odd": F.count_if("is_odd").over(in_split), "row": F.row_number().over(in_split)})
-    body = counted.join(splits, split).where((F.col("split") > 0) | (F.col("row") > 1))
+    body = _counted_in_split(lines).join(F.broadcast(splits), split).where((F.col("split") > 0) | (F.col("row") > 1))
     place, odd_lines = F.struct("split", "row"), F.col("earlier") + F.col("odd")
     return body.select("source_file", place.alias("place"), "line", "is_odd", odd_lines.alias("odd_lines"))
 
@@ -59,6 +61,29 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return split.select(*values, "source_file", F.when(~fits, F.col("record")).alias("malformed_line"))
 
 
+def _counted_in_split(lines: DataFrame) -> DataFrame:
+    """Add each line's `row` in its split and the `odd` lines through it, while the lines are still in reading order.
+
+    A window would shuffle and sort every line only to restore that order.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, rows, odd = None, 0, 0
+        for batch in batches:
+            ends = np.union1d(*[pc.run_end_encode(batch[name]).run_ends for name in ("source_file", "split")])
+            for start, stop in pairwise([0, *ends.tolist()]):
+                run = batch[start:stop]
+                if (split := (run["source_file"][0].as_py(), run["split"][0].as_py())) != current:
+                    current, rows, odd = split, 0, 0
+                numbers = rows + np.arange(1, len(run) + 1)
+                totals = odd + np.cumsum(run["is_odd"].to_numpy(zero_copy_only=False))
+                rows, odd = numbers[-1], totals[-1]
+                yield run.append_column("row", pa.array(numbers)).append_column("odd", pa.array(totals))
+
+    counts = [StructField(name, LongType()) for name in ("row", "odd")]
+    return lines.mapInArrow(count, StructType([*lines.schema, *counts]))
+
+
 def _fields(text: Column) -> Column:
     """The fields of a text as they are written; null unless they make up all of it."""
     found = F.array(F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1))
@@ -72,14 +97,27 @@ def _unquoted(field: Column) -> Column:
 
 def _records(lines: DataFrame, width: int) -> DataFrame:
     """The text of each `record`. Span n runs from a file's n-th odd line through the next one."""
-    roles = F.stack(F.lit(3), "span", F.lit(True), "span", F.lit(False), F.col("span") + 1, F.lit(True))
-    spans = _record_spans(lines, width).select("source_file", "span", roles.alias("odd_lines", "is_odd"))
-    placed = lookup(lines, spans, ["source_file", "odd_lines", "is_odd"])
+    placed = _with_span(lines, _record_spans(lines, width))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line"))).line, "\n")
     joined = placed.dropna(subset="span").groupBy("source_file", "span").agg(text.alias("record"))
     return joined.drop("span").union(placed.where(F.col("span").isNull()).select("source_file", "line"))
 
 
+def _with_span(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the `span` among `spans` that each line belongs to, or null.
+
+    Where spans open and close is stored as bitmaps of 64 odd lines each. Spark then knows how
+    small they are, and can broadcast them instead of shuffling the lines.
+    """
+    word, bit = F.shiftright("odd_lines", 6), F.expr("shiftleft(1L, int(odd_lines & 63))")
+    roles = F.stack(F.lit(2), "span", F.lit("opens"), F.col("span") + 1, F.lit("closes")).alias("odd_lines", "role")
+    bitmaps = [F.bit_or(F.when(F.col("role") == role, bit)).alias(role) for role in ("opens", "closes")]
+    marks = materialize(spans.select("source_file", roles).groupBy("source_file", word.alias("word")).agg(*bitmaps))
+    opens, closes = (F.col(role).bitwiseAND(bit) != 0 for role in ("opens", "closes"))
+    span = F.when(opens, F.col("odd_lines")).when(closes & F.col("is_odd"), F.col("odd_lines") - 1)
+    return lookup(lines.withColumn("word", word), marks, ["source_file", "word"]).withColumn("span", span)
+
+
 def _record_spans(lines: DataFrame, width: int) -> DataFrame:
     """The spans that are records. Their lines are judged one by one, so no broken span is ever put together.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialmart.session import scoped_settings
+from dialmart.session import PARQUET_CODEC, scoped_settings
 from dialmart.sources.files import Location
 
 # Appends are merged into one write once there are this many, so that small files do not pile up.
@@ -65,6 +65,10 @@ class StoredTable:
         """Make `rows` the whole table."""
         return self._commit(self._head(), self._clustered(rows), [], notes)
 
+    def replace_arranged(self, rows: DataFrame, **notes) -> "StoredTable":
+        """Make `rows` the whole table without a shuffle; they should lie together by the cluster column already."""
+        return self._commit(self._head(), rows, [], notes)
+
     def replace_unfolded(self, rows: DataFrame, spread: str, unfold: Callable[[DataFrame], DataFrame]) -> "StoredTable":
         """Make `unfold(rows)` the whole table. Rows are shuffled before they multiply, and also by column `spread`."""
         return self._commit(self._head(), unfold(rows.hint("rebalance", self.cluster_by, spread)), [], {})
@@ -156,12 +160,13 @@ class StoredTable:
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         target = self._data / name
         if not self.partition_by:
-            (rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows).write.parquet(target.uri)
+            arranged = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+            arranged.write.parquet(target.uri, compression=PARQUET_CODEC)
             return [name]
         # A small write that spans many partitions is bound by opening files, so it is not merged into a single task.
         arranged = rows.sortWithinPartitions(self.partition_by, self.cluster_by)
         with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            arranged.write.partitionBy(self.partition_by).parquet(target.uri)
+            arranged.write.partitionBy(self.partition_by).parquet(target.uri, compression=PARQUET_CODEC)
         return [f"{name}/{partition}" for partition in target.names()]
 
 

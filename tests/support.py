@@ -136,6 +136,24 @@ def most_rows_in_a_step(frame: DataFrame) -> int:
     return most
 
 
+def metric_total(frame: DataFrame, metric: str) -> int:
+    """Run a frame, and add up one metric over the steps of its plan."""
+    frame.toArrow()
+    steps, total = [frame._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains(metric):
+            total += step.metrics().apply(metric).value()
+        children = [step.children().apply(place) for place in range(step.children().size())]
+        steps += [step.plan()] if "QueryStage" in step.nodeName() else children
+    return total
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame, and count the rows that its shuffles carry."""
+    return metric_total(frame, "shuffleRecordsWritten")
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """The physical plans of the frames that this thread writes as Parquet during the block."""
