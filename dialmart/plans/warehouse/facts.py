@@ -17,11 +17,13 @@ from dialmart.operators.calls import successful_calls
 from dialmart.operators.joins import lookup
 from dialmart.operators.versions import tenure_periods, valid_on
 from dialmart.rules import Rules
+from dialmart.session import materialized
 from dialmart.sources.feeds import order_id
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
-_SHARED_GRAIN = ("orig_agent_id", "data_dt", "css_portfolio_id", "queue", "call_release_code")
+_SALE_GRAIN = ("orig_agent_id", "data_dt", "css_portfolio_id")
+_SHARED_GRAIN = (*_SALE_GRAIN, "queue", "call_release_code")
 FACT_GRAIN = (*_SHARED_GRAIN, "tenure_bucket")
 BREAKDOWN_GRAIN = (*_SHARED_GRAIN, "product_text", "prod_name")
 
@@ -30,6 +32,9 @@ FACT_SOURCES = ("sales_current", "calls_current", "product_map", "agent_roster_s
 # Call ids are handed out in order, so those that differ only in their last characters are stored on one shelf.
 _SHELVES, _SHELF_CHARACTERS = 1 << 14, 3
 
+# Sales take far more memory as items than in their files, so several tasks count what one has read.
+_COUNTING_TASKS_PER_SPLIT = 4
+
 
 def reportable_sales(raw: DataFrame, rules: Rules) -> DataFrame:
     """Rows of the raw current feed that the facts cover: in their period, by their vendor and a real agent."""
@@ -57,6 +62,22 @@ def on_successful_calls(sales: DataFrame, calls: DataFrame) -> DataFrame:
     return lookup(sales, calls, "connect_rec_id", "inner")
 
 
+def with_tenure(sales: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Each sale under every `tenure_bucket` that the `tenure_periods` give its agent on its day."""
+    return lookup(sales, tenures, "person", where=valid_on("data_dt")).fillna(UNKNOWN_TENURE, "tenure_bucket")
+
+
+def gathered(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Bring together the sales of each agent, day and portfolio, before they multiply into lines and items.
+
+    Both grains only divide these groups further, so items are made distinct and counted without
+    another shuffle. The number of tasks grows with the feed, which bounds the items in each.
+    """
+    splits = warehouse.source("sales_current").rdd.getNumPartitions()
+    tasks = max(splits * _COUNTING_TASKS_PER_SPLIT, warehouse.spark.sparkContext.defaultParallelism)
+    return sales.repartition(tasks, *_SALE_GRAIN)
+
+
 def sale_lines(sales: DataFrame, product_map: DataFrame) -> DataFrame:
     """Each sale under every queue and every successful code of its call, with its mapped products."""
     mapped = sales.join(product_map, "css_product_id", "left")
@@ -93,17 +114,14 @@ def count_items(items: DataFrame, grain: Sequence[str]) -> DataFrame:
     )
 
 
-def fact_items(warehouse: Warehouse, sales: DataFrame, calls: DataFrame, tenures: DataFrame) -> DataFrame:
-    """The items that reportable sales bring to the daily fact, by their `successful_calls` and `tenure_periods`."""
-    placed = lookup(on_successful_calls(sales, calls), tenures, "person", where=valid_on("data_dt"))
-    lines = sale_lines(placed.fillna(UNKNOWN_TENURE, "tenure_bucket"), warehouse.product_map())
-    return distinct_items(lines, FACT_GRAIN, warehouse.rules)
+def fact_items(warehouse: Warehouse, placed: DataFrame) -> DataFrame:
+    """The items that reportable sales bring to the daily fact, once they have their calls and tenures."""
+    return distinct_items(sale_lines(placed, warehouse.product_map()), FACT_GRAIN, warehouse.rules)
 
 
 def count_sales(warehouse: Warehouse, sales: DataFrame, legs: DataFrame) -> DataFrame:
     """The daily fact over some reportable sales, given at least the `legs` of their calls."""
-    calls, tenures = successful_calls(legs, warehouse.rules), tenure_periods(warehouse.source("agent_roster_scd"))
-    return count_items(fact_items(warehouse, sales, calls, tenures), FACT_GRAIN)
+    return derive_sales_fact(warehouse, on_successful_calls(sales, successful_calls(legs, warehouse.rules)))
 
 
 def batch_items(warehouse: Warehouse, sales: DataFrame, owner: str) -> DataFrame:
@@ -119,21 +137,28 @@ def batch_items(warehouse: Warehouse, sales: DataFrame, owner: str) -> DataFrame
         summary = successful_calls(warehouse.source("calls_current"), warehouse.rules)
         calls.replace(summary.withColumn("shelf", _shelf()), origin=origin)
     shelves = ", ".join(str(shelf) for (shelf,) in sales.select(_shelf()).distinct().collect())
-    return fact_items(warehouse, sales, calls.read().where(f"shelf IN ({shelves or 'NULL'})"), tenures.read())
+    called = on_successful_calls(sales, calls.read().where(f"shelf IN ({shelves or 'NULL'})"))
+    return fact_items(warehouse, with_tenure(called, tenures.read()))
 
 
-def derive_sales_fact(warehouse: Warehouse) -> DataFrame:
-    """The daily fact over the whole current feed. `total_loads` counts each load once, whatever its flag."""
+def called_sales(warehouse: Warehouse) -> DataFrame:
+    """What both facts count: the current feed's reportable sales on successful calls."""
     sales = reportable_sales(warehouse.source("sales_current"), warehouse.rules)
-    return count_sales(warehouse, sales, warehouse.source("calls_current"))
+    return on_successful_calls(sales, successful_calls(warehouse.source("calls_current"), warehouse.rules))
+
+
+def derive_sales_fact(warehouse: Warehouse, called: DataFrame | None = None) -> DataFrame:
+    """The daily fact over `called`, or all `called_sales`. `total_loads` counts each load once, whatever its flag."""
+    sales = called_sales(warehouse) if called is None else called
+    placed = with_tenure(sales, tenure_periods(warehouse.source("agent_roster_scd")))
+    return count_items(fact_items(warehouse, gathered(warehouse, placed)), FACT_GRAIN)
 
 
-def derive_breakdown(warehouse: Warehouse) -> DataFrame:
+def derive_breakdown(warehouse: Warehouse, called: DataFrame | None = None) -> DataFrame:
     """The per-product fact. Its `total_loads` is core plus add-on loads, so unflagged ones are left out."""
     rules = warehouse.rules
-    sales = reportable_sales(warehouse.source("sales_current"), rules)
-    calls = successful_calls(warehouse.source("calls_current"), rules)
-    lines = sale_lines(on_successful_calls(sales, calls), warehouse.product_map())
+    sales = called_sales(warehouse) if called is None else called
+    lines = sale_lines(gathered(warehouse, sales), warehouse.product_map())
     return (
         count_items(distinct_items(lines, BREAKDOWN_GRAIN, rules), BREAKDOWN_GRAIN)
         .withColumn("total_loads", F.col("core_sales") + F.col("non_core_sales"))
@@ -141,10 +166,10 @@ def derive_breakdown(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def store_sales_fact(warehouse: Warehouse) -> StoredTable:
+def store_sales_fact(warehouse: Warehouse, called: DataFrame | None = None) -> StoredTable:
     """Replace `fact_sales_daily` in full, restated days included."""
     fact = warehouse.table("fact_sales_daily", partition_by="data_dt")
-    return fact.replace(derive_sales_fact(warehouse), restated=[], built_by=fact_recipe(warehouse))
+    return fact.replace(derive_sales_fact(warehouse, called), restated=[], built_by=fact_recipe(warehouse))
 
 
 def stored_sales_fact(warehouse: Warehouse) -> StoredTable:
@@ -160,9 +185,19 @@ def fact_recipe(warehouse: Warehouse) -> list:
     return [sources, rules.fact_start.isoformat(), rules.vendor_id, codes, portfolios, rules.key_separator]
 
 
-def store_breakdown(warehouse: Warehouse) -> StoredTable:
+def store_breakdown(warehouse: Warehouse, called: DataFrame | None = None) -> StoredTable:
     """Replace `product_breakdown_daily` in full."""
-    return warehouse.table("product_breakdown_daily", partition_by="data_dt").replace(derive_breakdown(warehouse))
+    breakdown = warehouse.table("product_breakdown_daily", partition_by="data_dt")
+    return breakdown.replace(derive_breakdown(warehouse, called))
+
+
+def store_facts(warehouse: Warehouse) -> dict[str, StoredTable]:
+    """Replace both facts in full, matching sales to calls once for the two, and return them by name."""
+    with materialized(called_sales(warehouse)) as called:
+        return {
+            "fact_sales_daily": store_sales_fact(warehouse, called),
+            "product_breakdown_daily": store_breakdown(warehouse, called),
+        }
 
 
 def fact_sales_daily(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from dialmart.functions.measures import or_zero, sum_if
 from dialmart.plans.reports.executive import store_overview
 from dialmart.plans.warehouse.dimensions import store_roster_dimension
-from dialmart.plans.warehouse.facts import store_breakdown, store_sales_fact
+from dialmart.plans.warehouse.facts import store_facts
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
-PUBLISHED = {
-    "fact_sales_daily": store_sales_fact,
-    "product_breakdown_daily": store_breakdown,
-    "dim_agent_roster": store_roster_dimension,
-    "executive_overview_monthly": store_overview,
-}
+
+def store_reporting_tables(warehouse: Warehouse) -> dict[str, StoredTable]:
+    """Replace the four tables that are published, and return them by name."""
+    return {
+        **store_facts(warehouse),
+        "dim_agent_roster": store_roster_dimension(warehouse),
+        "executive_overview_monthly": store_overview(warehouse),
+    }
 
 
 def publish(table: StoredTable, name: str) -> None:
@@ -60,7 +62,7 @@ def warehouse_publish(spark: SparkSession, source_dir: str, *, database: str = "
     Nothing is published until all four are stored, so a failed build leaves the earlier ones in place.
     """
     warehouse = Warehouse(spark, source_dir, **options)
-    stored = {name: store(warehouse) for name, store in PUBLISHED.items()}
+    stored = store_reporting_tables(warehouse)
     warehouse.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
     profiles = []
     for name, table in stored.items():

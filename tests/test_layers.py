@@ -18,6 +18,7 @@ from tests.support import (
     plan_of,
     rows_of,
     stopped_before_commit,
+    written_plans,
 )
 
 JUNE = date(2025, 6, 1)
@@ -79,3 +80,14 @@ def test_another_session_reads_only_the_live_rows_by_name(spark, shop):
     shop.run(fact_sales_restatement)
     publish(shop.warehouse.table("fact_sales_daily"), f"{database}.fact_sales_daily")
     assert days() == [6, 8]
+
+
+def test_publishing_matches_calls_once_for_both_facts_and_shuffles_no_items(shop):
+    shop.deliver(sales_current=[sale(1), sale(1), sale(2)])
+    with written_plans() as plans:
+        shop.run(warehouse_publish, database=f"mart_{uuid.uuid4().hex}")
+    steps = [step for plan in plans for step in plan.splitlines()]
+    assert [step for step in steps if "Exchange hashpartitioning" in step and "item#" in step] == []
+    assert sum("partial_collect_set(struct(queue" in step for step in steps) == 1
+    for fact in ("fact_sales_daily", "product_breakdown_daily"):
+        assert rows_of(shop.stored(fact), "total_loads") == [(2,)]
