@@ -22,28 +22,36 @@ def rollup_with_distinct(
     added up and to the column whose values are counted.
 
     `cube` with distinct counts shuffles every row once per level and count. Here the rows are
-    first reduced to one per cell and counted value, and those of one value are brought together.
-    Its repeats at every level then meet in one task, and only the cells' counts are shuffled.
-    However hot a value is, it has no more rows than there are cells.
+    first reduced to one per cell and counted value, and the cells of one value are put in a list.
+    Its repeats at every level are found within that list, so a task unfolds one value at a time
+    and keeps only the cells' counts. However hot a value is, its list is no longer than there are cells.
     """
     totals = [F.sum(name).alias(name) for name in sums]
     members = F.array(*[F.col(name).cast("string") for name in distinct.values()])
-    finest = (
+    values = (
         rows.select(*dimensions, *[value.alias(name) for name, value in sums.items()], F.posexplode(members))
         .groupBy(*dimensions, "pos", "col")
         .agg(*totals)
-        .repartition("pos", "col")
+        .groupBy("pos", "col")
+        .agg(F.collect_list(F.struct(*dimensions, *sums)).alias("entries"))
     )
     bits = {name: len(dimensions) - 1 - place for place, name in enumerate(dimensions)}
-    masked = {name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name)) for name, bit in bits.items()}
+
+    def at_level(entry: Column) -> Column:
+        kept = [F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, entry[name]).alias(name) for name, bit in bits.items()]
+        return F.struct(F.struct(*kept).alias("cell"), *[entry[name].alias(name) for name in sums])
+
+    def marked(entry: Column, place: Column) -> Column:
+        return entry.withField("is_first", ~entry["cell"].eqNullSafe(F.get("entries", place - 1)["cell"]))
+
+    is_counted = F.col("is_first") & F.col("col").isNotNull()
     return (
-        finest.withColumn("rolled_up", F.explode(F.lit(list(levels))))
-        .withColumns(masked)
-        .groupBy("rolled_up", *dimensions, "pos", "col")
-        .agg(*totals)
-        .groupBy("rolled_up", *dimensions)
+        values.withColumn("rolled_up", F.explode(F.lit(list(levels))))
+        .withColumn("entries", F.sort_array(F.transform("entries", at_level)))
+        .select("rolled_up", "pos", "col", F.inline(F.transform("entries", marked)))
+        .groupBy("rolled_up", *[F.col("cell")[name].alias(name) for name in dimensions])
         .agg(
             *[sum_if(F.col("pos") == 0, name).alias(name) for name in sums],
-            *[F.count(F.when(F.col("pos") == pos, F.col("col"))).alias(name) for pos, name in enumerate(distinct)],
+            *[F.count_if(is_counted & (F.col("pos") == pos)).alias(name) for pos, name in enumerate(distinct)],
         )
     )

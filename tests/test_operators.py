@@ -18,7 +18,7 @@ from dialmart.operators.rows import REPEAT_BLOCK, in_blocks, number_rows, repeat
 from dialmart.operators.versions import END, START, timeline, with_every_version, with_version
 from dialmart.session import materialize, scoped_settings
 from dialmart.sources.warehouse import Warehouse
-from tests.support import assert_same, final_plan, most_rows_in_a_step, plan_of, rows_of
+from tests.support import assert_same, final_plan, metric_total, most_rows_in_a_step, plan_of, rows_of
 
 # Spark's size limits, scaled down so that a few thousand rows are treated as billions would be.
 AS_IF_LARGE = {
@@ -101,6 +101,18 @@ def test_rollup_equals_a_cube_with_distinct_counts(skewed):
     assert_same(rolled_up, cube.toArrow())
 
 
+def test_more_levels_of_a_rollup_take_no_more_memory(spark):
+    dimensions = {f"d{n}": F.col("id") % n for n in (2, 3, 5, 7)}
+    rows = spark.range(100_000, numPartitions=2).withColumns(dimensions)
+
+    def memory(levels: range) -> int:
+        rolled_up = rollup_with_distinct(rows, list(dimensions), levels, {"rows": F.lit(1)}, {"ids": "id"})
+        return metric_total(rolled_up, "peakMemory")
+
+    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert memory(range(16)) < 1.2 * memory(range(2))
+
+
 def test_nth_time_equals_sorting(spark):
     draw = random.Random(1)
     times = sorted(datetime(2025, 1, 1) + timedelta(seconds=10 * draw.randrange(30)) for _ in range(40))
