@@ -12,54 +12,63 @@ from dialmart.operators.joins import lookup
 from dialmart.operators.rows import in_blocks, repeat_rows
 from dialmart.operators.versions import with_every_version
 from dialmart.rules import Rules
-from dialmart.sources.feeds import FEEDS, as_delivered, sale_day
+from dialmart.sources.feeds import FEEDS, as_delivered, order_id, sale_day
 from dialmart.sources.schemas import SCHEMAS
 from dialmart.sources.tables import StoredTable
 from dialmart.sources.warehouse import Warehouse
 
+# All that a sale's call and roster versions depend on.
+_OCCASION = (*CALL, "agent_id", "data_dt")
 
-def unify_sales(
-    sales: DataFrame, calls: DataFrame, products: DataFrame, roster: DataFrame, queue_map: DataFrame, rules: Rules
-) -> DataFrame:
+_SALE_COLUMNS = SCHEMAS["sales_legacy"].names
+_MATCHES = ("queue", "agent_roster_key", "call_release_code")
+
+
+def unify_sales(sales: DataFrame, calls: DataFrame, roster: DataFrame, queue_map: DataFrame) -> DataFrame:
     """Enrich conformed sales, giving each combination of matches with its number of `copies`.
 
-    A sale appears once per distinct queue of its call, leg of its call, product row, roster
-    version and queue-map row. Sales cross the network once for both call lookups, and the copies
-    that differ in no column are only counted.
+    A sale appears once per distinct queue of its call, leg of its call, roster version and
+    queue-map row. Calls and versions are looked up for each distinct call, agent and day, so the wide
+    sales cross the network once for all lookups. The copies that differ in no column are only counted.
     """
     mapped = queue_map.groupBy(F.col("portfolio_id").alias("css_portfolio_id"), "queue").count()
 
-    staffed = with_every_version(sales.withColumn("person", F.lower("agent_id")), roster)
-    called = lookup(staffed, call_context(calls), CALL).join(products, "css_product_id", "left")
+    occasions = sales.select(*_OCCASION).distinct().withColumn("person", F.lower("agent_id"))
+    context = lookup(with_every_version(occasions, roster).drop("person"), call_context(calls), CALL)
+    called = lookup(sales, context, _OCCASION, "inner", nulls_match=True)
     matched = called.select("*", F.inline_outer("queues")).select("*", F.inline_outer("outcomes"))
     return matched.join(mapped, ["css_portfolio_id", "queue"], "left").select(
-        *SCHEMAS["sales_legacy"].names,
-        business_key("prod_name", rules.key_separator).alias("core_sales_id"),
-        "prod_lob",
-        "prod_name",
-        "core_sale",
-        "queue",
-        "agent_roster_key",
-        "call_release_code",
+        *_SALE_COLUMNS,
+        "sold_phone_text",
+        *_MATCHES,
         (F.coalesce("legs", F.lit(1)) * F.coalesce("count", F.lit(1))).alias("copies"),
     )
 
 
+def with_products(unified: DataFrame, products: DataFrame, rules: Rules) -> DataFrame:
+    """Unified sales once per row of their product, with the business key."""
+    named = unified.withColumn("order_id", order_id()).join(products, "css_product_id", "left")
+    key = business_key("prod_name", rules.key_separator).alias("core_sales_id")
+    return named.select(*_SALE_COLUMNS, key, "prod_lob", "prod_name", "core_sale", *_MATCHES, "copies")
+
+
 def store_unified_sales(warehouse: Warehouse) -> StoredTable:
     """Replace `sales_unified`, stored by `month`, and `sales_undated` with the raw rows whose day cannot be read."""
     undated = [as_delivered(warehouse.source(feed.sales).where(sale_day(feed).isNull()), feed) for feed in FEEDS]
     unified = unify_sales(
         warehouse.booked_sales(),
         warehouse.all_calls(),
-        warehouse.product_file(),
         warehouse.source("agent_roster_scd"),
         warehouse.source("queue_portfolio_map"),
-        warehouse.rules,
     )
+
+    def unfold(blocks: DataFrame) -> DataFrame:
+        named = with_products(blocks, warehouse.product_file(), warehouse.rules)
+        return repeat_rows(named.withColumn("month", month_of("data_dt")), "copies")
+
     warehouse.table("sales_undated").replace(reduce(DataFrame.unionByName, undated))
-    blocks = in_blocks(unified.withColumn("month", month_of("data_dt")), "copies", "block")
     table = warehouse.table("sales_unified", partition_by="month", cluster_by="data_dt")
-    return table.replace_unfolded(blocks, "block", lambda spread: repeat_rows(spread.drop("block"), "copies"))
+    return table.replace_unfolded(in_blocks(unified, "copies", "block"), "block", unfold)
 
 
 def sales_unified(spark: SparkSession | None = None, source_dir: str | None = None, **options) -> DataFrame:

@@ -189,3 +189,13 @@ def test_a_refresh_writes_nothing_if_any_source_is_wrong(shop):
     with pytest.raises(SchemaMismatch, match="product_map"):
         shop.run(warehouse_refresh)
     assert not Path(shop.warehouse_dir).exists()
+
+
+def test_whole_sales_meet_calls_and_roster_in_a_single_join(shop):
+    shop.deliver(sales_current=[sale(1), sale(2, agent_id=None), sale(3, connect_rec_id=None)])
+    with scoped_settings(shop.warehouse.spark, {"spark.sql.debug.maxToStringFields": 99}), written_plans() as plans:
+        unified = shop.run(sales_unified)
+    wide_steps = [step for step in plans[-1].splitlines() if "miscvar2#" in step]
+    assert wide_steps and [step for step in wide_steps if "person#" in step] == []
+    matches = rows_of(unified, "sale_rec_id", "agent_roster_key", "queue")
+    assert matches == [("1", 1, "HOME"), ("2", None, "HOME"), ("3", 1, None)]
