@@ -8,13 +8,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dialmart.llm.arrays import GOLDEN, bounds_of, mix, run_bounds
+from dialmart.llm.arrays import GOLDEN, bounds_of, mix
 
 # A pass takes the pairs that are at least this fraction as frequent as the most frequent one.
 _FREQUENCY_BAND = 1 / 16
 _SLOTS_PER_PAIR = 8
 _CHUNK = 1 << 16
 
+# While all symbols fit 16 bits, a pair fits 32, and sorts and hashes in about half the time.
+_NARROW_SYMBOLS = 1 << 16
+
 
 class Grammar(NamedTuple):
     """Symbols below `terminals` are token ids. Symbol `terminals + r` stands for `left[r]` and then `right[r]`."""
@@ -33,19 +36,22 @@ def compress(ids: np.ndarray, min_uses: int = 4, min_saving: float = 0.02) -> Gr
         min_uses: how often a pair must occur to get a rule, which takes three numbers to store.
         min_saving: passes end when one that took all such pairs saved less than this share of the symbols.
     """
-    sequence = ids.astype(np.uint32)
-    terminals = int(sequence.max(initial=0)) + 1
-    rules, lengths = np.zeros(0, np.uint64), np.ones(terminals, np.uint32)
+    terminals = int(ids.max(initial=0)) + 1
+    sequence = ids.astype(np.uint16 if terminals <= _NARROW_SYMBOLS else np.uint32)
+    rules, lengths = np.zeros((0, 2), np.uint32), np.ones(terminals, np.uint32)
     least = len(sequence)
     while len(sequence) > min_uses:
         pairs, least = _frequent_pairs(sequence, least // 2, min_uses)
-        before = len(sequence)
-        sequence, used = _replace(sequence, pairs, len(lengths), min_uses)
+        places, numbers, used = _choose(sequence, pairs, min_uses)
+        before, first_new, used = len(sequence), len(lengths), used.view(sequence.dtype).reshape(-1, 2)
         rules = np.concatenate([rules, used])
-        lengths = np.concatenate([lengths, lengths[used.astype(np.uint32)] + lengths[used >> 32]])
+        lengths = np.concatenate([lengths, lengths[used[:, 0]] + lengths[used[:, 1]]])
+        if len(lengths) > _NARROW_SYMBOLS:
+            sequence = sequence.astype(np.uint32, copy=False)
+        sequence = _replace(sequence, places, first_new + numbers)
         if least == min_uses and before - len(sequence) <= min_saving * before:
             break
-    return Grammar(terminals, rules.astype(np.uint32), (rules >> 32).astype(np.uint32), lengths[terminals:], sequence)
+    return Grammar(terminals, *rules.T.copy(), lengths[terminals:], sequence.astype(np.uint32, copy=False))
 
 
 class Decoder:
@@ -95,7 +101,7 @@ def unpack(data: bytes) -> np.ndarray:
 
 def _pairs(sequence: np.ndarray) -> np.ndarray:
     """Each symbol and its successor as one number, the first in the low half: an overlapping view, not a copy."""
-    return np.ndarray(len(sequence) - 1, "<u8", sequence, strides=(4,))
+    return np.ndarray(len(sequence) - 1, f"<u{2 * sequence.itemsize}", sequence, strides=(sequence.itemsize,))
 
 
 def _frequent_pairs(sequence: np.ndarray, at_most: int, min_uses: int) -> tuple[np.ndarray, int]:
@@ -104,34 +110,38 @@ def _frequent_pairs(sequence: np.ndarray, at_most: int, min_uses: int) -> tuple[
     Ties in frequency are shuffled, so that a long repeated passage shrinks everywhere at once.
     """
     ordered = np.sort(_pairs(sequence))
-    # Of each run of equal pairs, this keeps all but `min_uses - 1`, and so drops the many rare ones early.
+    is_bound = np.ones(len(ordered) + 1, bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_bound[1:-1])
+    # Only runs of at least `min_uses` equal pairs are located, which drops the many rare ones early.
     later = ordered[min_uses - 1 :]
-    ordered = later[later == ordered[: len(later)]]
-    bounds = run_bounds(ordered)
-    counts = np.diff(bounds) + min_uses - 1
+    is_long = later == ordered[: len(later)]
+    starts = np.flatnonzero(is_long & is_bound[: len(later)])
+    counts = np.flatnonzero(is_long & is_bound[min_uses:]) + min_uses - starts
     least = max(min_uses, min(at_most, int(counts.max(initial=0) * _FREQUENCY_BAND)))
-    pairs, counts = ordered[bounds[:-1][counts >= least]], counts[counts >= least]
-    return pairs[np.argsort((counts.astype(np.uint64) << 32) | (mix(pairs) >> 32))], least
+    pairs, counts = ordered[starts[counts >= least]], counts[counts >= least]
+    return pairs[np.argsort((counts.astype(np.uint64) << 32) | (mix(pairs.astype(np.uint64)) >> 32))], least
 
 
 def _occurrences(sequence: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where `pairs` occur, and which. Of two pairs that share a hash slot, the rarer waits for a later pass."""
-    bits = (len(pairs) * _SLOTS_PER_PAIR).bit_length() + 1
+    bits, width = (len(pairs) * _SLOTS_PER_PAIR).bit_length() + 1, 8 * pairs.itemsize
+    factor, shift = pairs.dtype.type(GOLDEN >> (64 - width)), max(width - bits, 0)
     table = np.zeros(1 << bits, np.int32)
-    np.maximum.at(table, (pairs * GOLDEN) >> (64 - bits), np.arange(1, len(pairs) + 1, dtype=np.int32))
+    np.maximum.at(table, (pairs * factor) >> shift, np.arange(1, len(pairs) + 1, dtype=np.int32))
     neighbours, places, found = _pairs(sequence), [], []
     for start in range(0, len(neighbours), _CHUNK):
         keys = neighbours[start : start + _CHUNK].copy()
-        entries = table.take(((keys * GOLDEN) >> (64 - bits)).view(np.int64))
+        entries = table.take(((keys * factor) >> shift).astype(np.int64))
         hits = np.flatnonzero(entries != 0)
-        hits = hits[pairs.take(entries.take(hits) - 1) == keys.take(hits)]
-        places.append((hits + start).astype(np.int32))
-        found.append(entries.take(hits) - 1)
+        entries = entries.take(hits) - 1
+        equal = np.flatnonzero(pairs.take(entries) == keys.take(hits))
+        places.append((hits.take(equal) + start).astype(np.int32))
+        found.append(entries.take(equal))
     return np.concatenate(places), np.concatenate(found)
 
 
-def _replace(sequence: np.ndarray, pairs: np.ndarray, next_symbol: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace occurrences of `pairs` that do not overlap; return the shorter sequence and the pairs that got a symbol.
+def _choose(sequence: np.ndarray, pairs: np.ndarray, min_uses: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places to replace, which do not overlap, the number of the new rule for each, and those rules' pairs.
 
     Where two overlap, the more frequent wins, and in a run of one symbol the one at an even place.
     """
@@ -142,11 +152,16 @@ def _replace(sequence: np.ndarray, pairs: np.ndarray, next_symbol: int, min_uses
     wins[:-1] &= ~(touch & rises)
     wins[1:] &= ~(touch & ~rises)
     winners = np.flatnonzero(wins)
-    places, found = places.take(winners), found.take(winners)
+    places, found = places.take(winners), found.take(winners).astype(np.int64)
     is_used = np.bincount(found, minlength=len(pairs)) >= min_uses
     winners = np.flatnonzero(is_used.take(found))
-    places = places.take(winners)
-    sequence[places] = (next_symbol - 1 + np.cumsum(is_used)).astype(np.uint32).take(found.take(winners))
+    return places.take(winners).astype(np.int64), (np.cumsum(is_used) - 1).take(found.take(winners)), pairs[is_used]
+
+
+def _replace(sequence: np.ndarray, places: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The shorter sequence in which the pair at each of `places` is one of `symbols`."""
+    sequence[places] = symbols
     stays = np.ones(len(sequence), bool)
-    stays[places + 1] = False
-    return sequence[stays], pairs[is_used]
+    stays[1:][places] = False
+    chunks = (slice(start, start + _CHUNK) for start in range(0, len(sequence), _CHUNK))
+    return np.concatenate([sequence[chunk].compress(stays[chunk]) for chunk in chunks])

@@ -1,6 +1,5 @@
 """Encoding blocks of texts with the `tokenizers` library, each distinct word only once."""
 
-import codecs
 import json
 import os
 import string
@@ -11,9 +10,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models
 
-from dialmart.llm.arrays import Ragged, bounds_of, portions, split_words
+from dialmart.llm.arrays import Ragged, bounds_of, bytes_of, hash_strings, portions, split_words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
@@ -37,6 +36,14 @@ _PLAIN_PUNCTUATION = string.punctuation.replace("'", "").replace("<", "")
 # The library keeps some hundred bytes for each token of a call.
 _CALL_BYTES = 1 << 12
 
+# Pieces are merged in runs of this size. The last character of each is moved up, beyond the byte alphabet.
+_RUN_BYTES = 1 << 9
+_END_SHIFT = 512
+
+# Room for the pieces that an encoder remembers between blocks, with their ids, and the hash slots that find them.
+_MEMORY_BYTES = 32 << 20
+_MEMORY_SLOTS = 1 << 22
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default the one in `TOKENIZER_DIR`. Executors need no copy of the file."""
@@ -91,7 +98,7 @@ def split_pieces(words: pa.Array) -> tuple[Ragged, pa.Array, pa.Array]:
 class BlockEncoder:
     """Gives the ids that the library gives, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memory_bytes: int = _MEMORY_BYTES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library, parsed = Tokenizer.from_str(definition), json.loads(definition)
         self._library.no_truncation()
@@ -99,11 +106,14 @@ class BlockEncoder:
         self._by_word = is_word_level(parsed)
         if self._by_word:
             vocabulary, word_end = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"]
-            model = models.BPE(vocabulary, merges_of(parsed), end_of_word_suffix=word_end, cache_capacity=0)
-            self._merger, self._alphabet = Tokenizer(model), byte_alphabet()
-            self._merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(self._alphabet[ord(" ")])
+            spelled = {token: _with_shifted_end(token, word_end) for token in vocabulary}
+            merges = [(spelled[first], spelled[second]) for first, second in merges_of(parsed)]
+            model = models.BPE({spelled[token]: vocabulary[token] for token in vocabulary}, merges, cache_capacity=0)
+            self._merger, self._alphabet = Tokenizer(model), np.frombuffer(byte_alphabet().encode("utf-16-le"), "<u2")
             self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
             self._ends_piece[[number for token, number in vocabulary.items() if token.endswith(word_end)]] = True
+            self._memory_bytes = memory_bytes
+            self._forget()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -111,19 +121,44 @@ class BlockEncoder:
             return self._encode_whole(texts)
         words, distinct = split_words(texts)
         parts, pieces, others = split_pieces(distinct)
-        return words.substitute(parts.substitute(self._merge_pieces(pieces).append(self._encode_whole(others))))
+        return words.substitute(parts.substitute(self._recall_pieces(pieces).append(self._encode_whole(others))))
+
+    def _recall_pieces(self, pieces: pa.Array) -> Ragged:
+        """The ids of distinct pieces. Blocks share most of their words, so only new ones go to the library.
+
+        A hash slot names the last piece that fell into it, and a hit counts only if the texts are equal.
+        A full memory is emptied; the frequent words are back after one block.
+        """
+        slots = (hash_strings(pieces) & (_MEMORY_SLOTS - 1)).view(np.int64)
+        rows = self._slots.take(slots)
+        new = np.flatnonzero(pc.not_equal(self._known.take(rows), pieces).to_numpy(zero_copy_only=False))
+        unknown = pieces.take(new)
+        self._known_ids = self._known_ids.append(self._merge_pieces(unknown))
+        rows[new] = self._slots[slots.take(new)] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, unknown])
+        ids = self._known_ids.take(rows)
+        if sum(part.nbytes for part in (self._known, *self._known_ids)) > self._memory_bytes:
+            self._forget()
+        return ids
+
+    def _forget(self) -> None:
+        """Remember only the empty piece, which has no ids; unused slots name it."""
+        self._known, self._known_ids = pa.array([""]), Ragged(np.zeros(0, np.uint32), bounds_of([0]))
+        self._slots = np.zeros(_MEMORY_SLOTS, np.int32)
 
     def _merge_pieces(self, pieces: pa.Array) -> Ragged:
         """Finished pieces skip the library's normaliser and splitter, which take most of its time.
 
-        Many go into one call, and the word-end tokens tell them apart again.
+        Many are merged as one word. No merge reaches over a word end, and those tokens tell them apart again.
         """
-        sizes, found = pc.binary_length(pieces).to_numpy(), [np.zeros(0, np.uint32)]
-        for start, stop in portions(sizes, _CALL_BYTES):
-            joined = " ".join(pieces[start:stop].to_numpy(zero_copy_only=False)).encode()
-            spelled, _ = codecs.charmap_decode(joined, "strict", self._alphabet)
-            (encoding,) = self._merger.encode_batch_fast([spelled], add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.uint32))
+        data, found = bytes_of(pieces), [np.zeros(0, np.uint32)]
+        sizes, characters = data.lengths, self._alphabet[data.values]
+        characters[data.bounds[1:][sizes > 0] - 1] += _END_SHIFT
+        spelled = characters.tobytes().decode("utf-16-le")
+        runs = [spelled[data.bounds[start] : data.bounds[stop]] for start, stop in portions(sizes, _RUN_BYTES)]
+        for start, stop in portions([len(run) for run in runs], _CALL_BYTES):
+            encodings = self._merger.encode_batch_fast(runs[start:stop], add_special_tokens=False)
+            found.append(np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32))
         ids = np.concatenate(found)
         ends = np.append(0, np.flatnonzero(self._ends_piece[ids]) + 1)
         return Ragged(ids, ends[bounds_of(sizes > 0)])
@@ -143,6 +178,12 @@ def block_encoder(definition: str) -> BlockEncoder:
     return BlockEncoder(definition)
 
 
+def _with_shifted_end(token: str, word_end: str) -> str:
+    """A token whose word end, if it has one, is marked on its last character instead of by a suffix."""
+    stem = token.removesuffix(word_end)
+    return stem[:-1] + chr(ord(stem[-1]) + _END_SHIFT) if stem and stem != token else token
+
+
 def _cut_in_two(words: pa.StringArray, first_bytes: pa.Array) -> pa.StringArray:
     """Each word as two strings, which only takes more offsets into the same bytes."""
     offsets = np.repeat(bounds_of(pc.binary_length(words).to_numpy()), 2)[:-1].astype(np.int32)

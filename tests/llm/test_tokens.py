@@ -4,6 +4,7 @@ import os
 import zlib
 from functools import cache
 from itertools import accumulate
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -128,3 +129,27 @@ def test_budgets_are_answered_from_the_stored_counts(spark):
     for budget in (2, 7):
         longest = max(end for end in range(len(text)) if len(ids_of(text[:end])) <= budget)
         assert truncate(with_prefix_counts(documents(spark, [(1, text)])), budget).first().text == text[:longest]
+
+
+def test_a_later_block_sends_only_its_new_words_to_the_library():
+    encoder, later = BlockEncoder(read_tokenizer()), ["Beta gamma, alpha", ""]
+    encoded(encoder, ["alpha, beta"])
+    with mock.patch.object(encoder, "_merge_pieces", wraps=encoder._merge_pieces) as merge:
+        assert encoded(encoder, later) == [ids_of(text) for text in later]
+    assert merge.call_args.args[0].to_pylist() == ["gamma"]
+
+
+def test_shared_slots_and_a_full_memory_change_no_ids():
+    with mock.patch("dialmart.llm.tokenizer._MEMORY_SLOTS", 16):
+        encoder = BlockEncoder(read_tokenizer(), memory_bytes=4000)
+        for text in (prose(seed % 5, 40) for seed in range(20)):
+            assert encoded(encoder, [text]) == [ids_of(text)]
+            assert encoder._known.nbytes < 4000
+
+
+@pytest.mark.parametrize("greatest", [65_500, 65_535, 65_536])
+def test_a_grammar_whose_symbols_outgrow_sixteen_bits_reads_back(greatest):
+    ids = greatest - np.random.default_rng(1).integers(0, 12, 20_000)
+    grammar = compress(ids)
+    assert grammar.terminals + len(grammar.left) > 1 << 16
+    assert np.array_equal(Decoder(grammar).read(0, len(ids)), ids)
